@@ -1,0 +1,161 @@
+"""Synthetic events of any volume, for staging stores, load tests and alert drills.
+
+Every value is a hash of the seed, the date and the row's number, so a day comes out the same on
+any cluster, and no two days are alike even under one seed.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.dates import date_key, day_text, parse_day, time_in_day
+from funnelhouse.functions.draws import Draws, date_seed
+from funnelhouse.functions.text import padded_id
+from funnelhouse.operators.payments import KNOWN_REASONS
+
+DEFAULT_ROWS = 20_000
+DRILL_CAMPAIGN = "C007"
+
+_SECONDS_PER_DAY = 86_400
+_ROWS_PER_CHUNK = 50_000
+_REASON_WEIGHTS = dict.fromkeys(KNOWN_REASONS, 1.0)
+
+# The shares of event types, devices and countries in generated traffic.
+_EVENT_TYPES = {"impression": 0.88, "click": 0.10, "conversion": 0.02}
+_DEVICES = {"iOS": 0.45, "Android": 0.45, "Web": 0.10}
+_COUNTRIES = {"KR": 0.55, "JP": 0.20, "US": 0.10, "SG": 0.10, "TW": 0.05}
+
+
+@dataclass(frozen=True)
+class Traffic:
+    """The distributions of generated events. Money is gamma-distributed, as (shape, scale)."""
+
+    event_types: Mapping[str, float] = field(default_factory=_EVENT_TYPES.copy)
+    devices: Mapping[str, float] = field(default_factory=_DEVICES.copy)
+    countries: Mapping[str, float] = field(default_factory=_COUNTRIES.copy)
+    campaigns: int = 20
+    ads: int = 400
+    users: int = 199_999
+    click_cost: tuple[int, float] = (2, 0.3)
+    conversion_revenue: tuple[int, float] = (4, 3.0)
+    payment_amount: tuple[int, float] = (3, 10.0)
+    payments_per_conversion: float = 0.6
+    min_payments: int = 300
+    fail_chance: float = 0.06
+    currency: str = "KRW"
+
+
+DEFAULT_TRAFFIC = Traffic()
+
+
+def generate_ad_events(
+    volumes: DataFrame, seed: int | None = None, traffic: Traffic = DEFAULT_TRAFFIC
+) -> DataFrame:
+    """``row_count`` ad events for each ``day`` of ``volumes``. The seed defaults to the date's."""
+    draws = Draws("seed", "day", "serial", F.lit("ads"))
+
+    def money(event_type: str, distribution: tuple[int, float]) -> Column:
+        drawn = draws.gamma("money", *distribution)
+        return F.when(F.col("event_type") == event_type, drawn).otherwise(0.0)
+
+    return (
+        _numbered_rows(volumes, seed)
+        .withColumn("event_type", draws.choice("type", traffic.event_types))
+        .select(
+            *_day_and_time(draws),
+            "event_type",
+            _campaign(draws, traffic),
+            padded_id("A", draws.integer("ad", 1, traffic.ads), 4).alias("ad_id"),
+            _user(draws, traffic),
+            draws.choice("device", traffic.devices).alias("device_os"),
+            draws.choice("country", traffic.countries).alias("country"),
+            money("click", traffic.click_cost).alias("cost"),
+            money("conversion", traffic.conversion_revenue).alias("revenue"),
+        )
+    )
+
+
+def generate_payment_events(
+    ads: DataFrame, seed: int | None = None, traffic: Traffic = DEFAULT_TRAFFIC
+) -> DataFrame:
+    """Payments for each day of ``ads``: in number after its conversions, but not tied to them."""
+    expected = f"floor(count_if(event_type = 'conversion') * {traffic.payments_per_conversion})"
+    volumes = daily_volumes(ads, F.expr(f"bigint(greatest({expected}, {traffic.min_payments}))"))
+    draws = Draws("seed", "day", "serial", F.lit("payments"))
+    rows = _numbered_rows(volumes, seed).withColumns(_outcome(draws, traffic.fail_chance))
+    return rows.select(
+        *_day_and_time(draws),
+        F.format_string("O%s%06d", date_key("day"), "serial").alias("order_id"),
+        _user(draws, traffic),
+        _campaign(draws, traffic),
+        F.bround(draws.gamma("amount", *traffic.payment_amount), 2).alias("amount"),
+        F.lit(traffic.currency).alias("currency"),
+        "status",
+        "fail_reason",
+    )
+
+
+def daily_volumes(events: DataFrame, volume: Column | None = None) -> DataFrame:
+    """Each valid ``day`` of some events with its ``row_count``, or another aggregate in its place."""
+    volume = F.count("*") if volume is None else volume
+    return (
+        events.groupBy("event_date")
+        .agg(volume.alias("row_count"))
+        .select(parse_day().alias("day"), "row_count")
+        .where("day IS NOT NULL")
+    )
+
+
+def inject_revenue_drop(
+    ads: DataFrame, campaign: str = DRILL_CAMPAIGN, factor: float = 0.15
+) -> DataFrame:
+    """Scale down the revenue of one campaign's conversions."""
+    hit = (F.col("campaign_id") == campaign) & (F.col("event_type") == "conversion")
+    return ads.withColumn("revenue", F.col("revenue") * F.when(hit, factor).otherwise(1.0))
+
+
+def inject_failure_spike(
+    payments: DataFrame, campaign: str = DRILL_CAMPAIGN, fail_chance: float = 0.25
+) -> DataFrame:
+    """Draw the outcomes of one campaign's payments anew, with a higher chance to fail."""
+    hit = F.col("campaign_id") == campaign
+    redrawn = _outcome(Draws("order_id", "event_ts", "user_id"), fail_chance)
+    return payments.withColumns(
+        {name: F.when(hit, value).otherwise(F.col(name)) for name, value in redrawn.items()}
+    )
+
+
+def _numbered_rows(volumes: DataFrame, seed: int | None) -> DataFrame:
+    """One row per event to be. Days are dealt out in chunks, so a large day uses many tasks."""
+    tasks = volumes.sparkSession.sparkContext.defaultParallelism
+    last_of_chunk = f"least(chunk + {_ROWS_PER_CHUNK}, row_count) - 1"
+    return (
+        volumes.where("row_count > 0")
+        .withColumn("seed", date_seed("day") if seed is None else F.lit(seed).cast("long"))
+        .selectExpr("*", f"explode(sequence(0L, row_count - 1, {_ROWS_PER_CHUNK})) AS chunk")
+        .repartition(tasks, "day", "chunk")
+        .selectExpr("day", "seed", f"explode(sequence(chunk, {last_of_chunk})) AS serial")
+    )
+
+
+def _day_and_time(draws: Draws) -> list[Column]:
+    second = draws.integer("second", 0, _SECONDS_PER_DAY - 1)
+    return [day_text("day").alias("event_date"), time_in_day("day", second).alias("event_ts")]
+
+
+def _campaign(draws: Draws, traffic: Traffic) -> Column:
+    return padded_id("C", draws.integer("campaign", 1, traffic.campaigns), 3).alias("campaign_id")
+
+
+def _user(draws: Draws, traffic: Traffic) -> Column:
+    return draws.integer("user", 1, traffic.users).cast("string").alias("user_id")
+
+
+def _outcome(draws: Draws, fail_chance: float) -> dict[str, Column]:
+    fails = draws.uniform("outcome") < fail_chance
+    return {
+        "status": F.when(fails, "failed").otherwise("success"),
+        "fail_reason": F.when(fails, draws.choice("reason", _REASON_WEIGHTS)),
+    }
