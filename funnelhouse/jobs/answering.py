@@ -1,21 +1,16 @@
 """From natural-language questions to SQL, and on to results."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.sql_text import without_fence_marks
 from funnelhouse.jobs import guard
+from funnelhouse.jobs.statement_runner import run_statements
 from funnelhouse.operators.questions import SQL_BRIEFING, distinct_questions
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
-from funnelhouse.schemas import LONG, TEXT, schema_of
-from funnelhouse.session import materialize, run_together, scratch_folder
+from funnelhouse.session import materialize
 from funnelhouse.sources.language_models import LanguageModel, ask_once
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import Table
 
 
 def translate_questions(store: Store, log: DataFrame, model: LanguageModel) -> DataFrame:
@@ -28,6 +23,31 @@ def translate_questions(store: Store, log: DataFrame, model: LanguageModel) -> D
     return answers.withColumn("sql_text", without_fence_marks(F.coalesce("response", F.lit(""))))
 
 
+def answer_questions(
+    store: Store, log: DataFrame, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Translate, check and run each distinct question of ``log`` on the published tables.
+
+    ``status`` is 'answered', with the rows as JSON in ``result``, or else 'model_error', 'refused'
+    or 'failed', with the reason in ``detail``. The policy sees the raw response, so prose around a
+    fenced statement does no harm.
+    """
+    audited = guard.audit_for_running(translate_questions(store, log, model), policy=policy)
+    questions = materialize(
+        audited.select("model", "question", "requests", "safe_sql", "reason", "error")
+    )
+    return questions.join(run_statements(questions, policy), "safe_sql", "left").selectExpr(
+        "model",
+        "question",
+        "requests",
+        "coalesce(status, if(error IS NULL, 'refused', 'model_error')) AS status",
+        "coalesce(detail, error, reason) AS detail",
+        "safe_sql",
+        "row_count",
+        "result",
+    )
+
+
 def ask(
     spark: SparkSession, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
 ) -> DataFrame:

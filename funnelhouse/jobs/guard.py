@@ -16,7 +16,8 @@ ENGINE_BLOCKED_WORDS = ("reflect", "try_reflect", "java_method", "identifier")
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 _RELATION = re.compile(r"UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
-_OTHER_SOURCE = re.compile("ScriptTransformation|UnresolvedTableValuedFunction")
+# Scripts, table functions, or a description that Spark cut short and that may hide either.
+_OTHER_SOURCE = re.compile(r"ScriptTransformation|TableValuedFunction|\d more characters\s*\Z")
 
 
 class StatementRefused(Exception):
@@ -39,35 +40,34 @@ def audit_for_running(
     return audit_sql(responses, response, replace(policy, blocked_words=blocked), strict=True)
 
 
-def plan_statement(
-    spark: SparkSession, safe_sql: str, policy: SqlPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The lazy, capped result of a statement that :func:`audit_for_running` accepted.
+def check_sources(spark: SparkSession, safe_sql: str, policy: SqlPolicy = DEFAULT_POLICY) -> None:
+    """Refuse an accepted statement that would still read anything but the policy's tables.
 
     Text rules miss quoted names and unusual syntax, so Spark's parser is asked what the statement
-    reads before any name is resolved. The cap also holds for ``LIMIT ALL`` and inner limits.
+    reads, before any name is resolved. ``${...}`` would paste in settings or the environment.
     """
     if "${" in safe_sql:
         raise StatementRefused("variable")
     syntax = spark._jsparkSession.sessionState().sqlParser().parseQuery(safe_sql).treeString()
     tables = {name.replace(", ", ".").lower() for name in _RELATION.findall(syntax)}
-    if _OTHER_SOURCE.search(syntax) or not tables.issubset(policy.tables):
+    if _OTHER_SOURCE.search(syntax) or not tables or not tables.issubset(policy.tables):
         raise StatementRefused("table_not_allowed")
-    return spark.sql(safe_sql).limit(policy.max_limit)
 
 
 def run_guarded(spark: SparkSession, text: str, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
     """Check a model's response and run its statement.
 
     Raises :class:`StatementRefused` or :class:`StatementFailed`. The result has been computed
-    when this returns, so no error is left to surface later.
+    when this returns, so no error is left to surface later. The cap on its rows also holds for
+    ``LIMIT ALL`` and for a limit that only a subquery has.
     """
     response = spark.sql("SELECT string(:text) AS response", {"text": text})
     verdict = audit_for_running(response, policy=policy).select("reason", "safe_sql").first()
     if verdict.reason:
         raise StatementRefused(verdict.reason)
     try:
-        return materialize(plan_statement(spark, verdict.safe_sql, policy))
+        check_sources(spark, verdict.safe_sql, policy)
+        return materialize(spark.sql(verdict.safe_sql).limit(policy.max_limit))
     except SPARK_FAILURES as failure:
         raise StatementFailed(describe_failure(failure)) from failure
 

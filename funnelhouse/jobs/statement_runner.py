@@ -1,0 +1,95 @@
+"""Running a whole table of accepted statements on the serving tables.
+
+Spark plans SQL text only in the application's own process, so the texts pass through it, one wave
+at a time. Their results do not: each batch is one Spark job that writes them to a table.
+"""
+
+from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from funnelhouse.jobs import guard
+from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
+from funnelhouse.schemas import LONG, TEXT, schema_of
+from funnelhouse.session import cached, materialize, run_together, scratch_folder
+from funnelhouse.sources.tables import BatchTable
+
+STATEMENTS_PER_JOB = 32
+JOBS_PER_WAVE = 256
+
+_OUTCOMES = schema_of(statement_id=LONG, status=TEXT, detail=TEXT, row_count=LONG, result=TEXT)
+
+_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.jsonGenerator.ignoreNullFields": "false",
+    # Statements run side by side, so a table is split by its size alone, not to fill the cluster.
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.shuffle.partitions": "1",
+    # For a one-off statement on the mart, compiling and re-planning cost more than they save.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def run_statements(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Run each distinct ``safe_sql`` once.
+
+    ``status`` is 'answered', with ``row_count`` and the rows as a JSON array in ``result``, or else
+    'refused' or 'failed', with the reason in ``detail``.
+    """
+    spark = statements.sparkSession
+    distinct = statements.select("safe_sql").dropna().distinct()
+    numbered = materialize(distinct.withColumn("statement_id", F.monotonically_increasing_id()))
+    outcomes = BatchTable(spark, f"{scratch_folder(spark, 'answers')}/outcomes", _OUTCOMES)
+
+    session = spark.newSession()
+    for name, value in _SETTINGS.items():
+        session.conf.set(name, value)
+    with ExitStack() as stack:
+        tables = [stack.enter_context(cached(session.table(name))) for name in policy.tables]
+        partitions = max(1, *(table.rdd.getNumPartitions() for table in tables))
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        batches = batched(numbered.toLocalIterator(), STATEMENTS_PER_JOB)
+        for wave in batched(batches, JOBS_PER_WAVE):
+            jobs = (partial(_run_batch, session, batch, outcomes, policy) for batch in wave)
+            run_together(session, *jobs)
+    return numbered.join(outcomes.read(), "statement_id").drop("statement_id")
+
+
+def _run_batch(
+    session: SparkSession, batch: Sequence[Row], outcomes: BatchTable, policy: SqlPolicy
+) -> None:
+    """Run the statements as one union. If that fails, halve it until the culprits stand alone."""
+    first_id = batch[0].statement_id
+    try:
+        for statement in batch:
+            guard.check_sources(session, statement.safe_sql, policy)
+        union = " UNION ALL ".join(_as_one_row(statement, policy) for statement in batch)
+        outcomes.put(session.sql(union).toDF(*outcomes.columns).coalesce(1), first_id)
+    except (guard.StatementRefused, *guard.SPARK_FAILURES) as failure:
+        if len(batch) > 1:
+            middle = len(batch) // 2
+            _run_batch(session, batch[:middle], outcomes, policy)
+            _run_batch(session, batch[middle:], outcomes, policy)
+            return
+        if isinstance(failure, guard.StatementRefused):
+            outcome = ["refused", failure.reason]
+        else:
+            outcome = ["failed", guard.describe_failure(failure)]
+        row = session.sql(f"SELECT {first_id}L, ?, ?, bigint(NULL), string(NULL)", outcome)
+        outcomes.put(row.toDF(*outcomes.columns), first_id)
+
+
+def _as_one_row(statement: Row, policy: SqlPolicy) -> str:
+    """A query for a statement's outcome. The row cap bounds what is gathered into one value."""
+    capped = f"SELECT * FROM ({statement.safe_sql}) LIMIT {policy.max_limit}"
+    gathered = "count(*), to_json(collect_list(struct(*)))"
+    return f"SELECT {statement.statement_id}L, 'answered', string(NULL), {gathered} FROM ({capped})"
