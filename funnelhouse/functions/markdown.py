@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
-from funnelhouse.functions.text import LINE_BREAKS, SPACES, VISIBLE, WHITE, find_all
+from funnelhouse.functions.text import VISIBLE, WHITE, find_all
 
 # The heading of the summary section ("today's summary"), and how the headline is taken from it.
 SUMMARY_HEADING = "## 1) 오늘 요약"
@@ -25,24 +25,30 @@ RISK_KEYWORDS = {
 }
 DEFAULT_RISK = "LOW"
 
-_LINE_START = f"(?<![^{LINE_BREAKS}])[{SPACES}]*+"
-_REST_OF_LINE = f"[^{LINE_BREAKS}]*+"
+# In Java, \v is any of Unicode's line breaks and \V is any other character.
+_LINE_START = r"\v[\t\p{Zs}]*+"
+_NEXT_CONTENT = rf"\v{WHITE}*+"
 
 
-def content_lines(text: ColumnOrName) -> Column:
-    """The trimmed, non-empty lines of a text."""
-    return find_all(text, f"{VISIBLE}(?:[^{LINE_BREAKS}]*{VISIBLE})?")
+def _with_leading_break(text: ColumnOrName) -> Column:
+    """Lets the first line be found like any other, by the break in front of it."""
+    return F.concat(F.lit("\n"), text)
 
 
-def text_after(text: ColumnOrName, heading: str) -> Column:
-    """Everything after the first line that starts with ``heading``; empty without such a line."""
-    return F.regexp_extract(text, rf"(?s){_LINE_START}\Q{heading}\E{_REST_OF_LINE}(.*)", 1)
+def lines_starting(text: ColumnOrName, pattern: str) -> Column:
+    """The first group of ``pattern`` for each line that starts with it, leading white space aside."""
+    return find_all(_with_leading_break(text), _LINE_START + pattern, 1)
+
+
+def _first_line_starting(text: ColumnOrName, pattern: str) -> Column:
+    return F.regexp_extract(_with_leading_break(text), _LINE_START + pattern, 1)
 
 
 def headline(text: ColumnOrName) -> Column:
     """The first bullet shortly after the summary heading, or a default."""
-    nearby = F.slice(content_lines(text_after(text, SUMMARY_HEADING)), 1, HEADLINE_SEARCH_LINES)
-    bullet = F.get(F.filter(nearby, lambda line: line.startswith("-")), 0)
+    next_lines = rf"((?:{_NEXT_CONTENT}\V++){{0,{HEADLINE_SEARCH_LINES}}})"
+    nearby = _first_line_starting(text, rf"\Q{SUMMARY_HEADING}\E\V*+{next_lines}")
+    bullet = F.get(lines_starting(nearby, rf"(-(?:\V*{VISIBLE})?)"), 0)
     words = F.regexp_replace(bullet, rf"\A-+{WHITE}*", "")
     return F.coalesce(F.substring(words, 1, HEADLINE_LENGTH), F.lit(DEFAULT_HEADLINE))
 
@@ -58,7 +64,7 @@ def risk_level(
     uses it is LOW only with ``ignore_headings``.
     """
     if ignore_headings:
-        text = F.regexp_replace(text, f"{_LINE_START}#{_REST_OF_LINE}", "")
+        text = F.regexp_replace(_with_leading_break(text), rf"{_LINE_START}#\V*+", "")
     lowered = F.lower(text)
     levels = [
         F.when(reduce(or_, (lowered.contains(word) for word in words)), level)
@@ -70,11 +76,10 @@ def risk_level(
 
 def section_order(text: ColumnOrName) -> Column:
     """The digits of the headings ``## 1)`` to ``## 4)``, in text order."""
-    return F.array_join(find_all(text, rf"{_LINE_START}## ([1-4])\)", 1), "")
+    return F.array_join(lines_starting(text, r"## ([1-4])\)"), "")
 
 
 def section_bullets(text: ColumnOrName, section: int) -> Column:
     """How many bullets stand between a numbered section's first heading and the next heading."""
-    following = text_after(text, f"## {section})")
-    body = F.regexp_replace(following, f"(?s){_LINE_START}#.*", "")
-    return F.regexp_count(body, F.lit(f"{_LINE_START}-"))
+    body = _first_line_starting(text, rf"## {section}\)\V*+((?:{_NEXT_CONTENT}(?!#)\V*+)*+)")
+    return F.array_size(lines_starting(body, "(-)"))

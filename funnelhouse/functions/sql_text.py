@@ -13,18 +13,20 @@ from funnelhouse.functions.columns import ColumnOrName, as_column
 from funnelhouse.functions.text import (
     WHITE,
     WORD_END,
-    WORD_START,
     collapse_white_space,
     find_all,
     strip,
     whole_words,
+    word_start,
 )
 
 FENCE = "```"
 
 _FENCED = f"(?is){FENCE}sql(.*?){FENCE}"
-_TABLE_REFERENCE = f"{WORD_START}from ([a-z0-9_.]++)"
-_NUMERIC_LIMIT = f"{WORD_START}(?i:limit){WHITE}++([0-9]++)"
+_TABLE_REFERENCE = word_start("from") + " ([a-z0-9_.]++)"
+_NUMERIC_LIMIT = f"(?i){word_start('limit')}{WHITE}++([0-9]++)"
+_SELECT_LIST = f"{word_start('select')} (.*?) from{WORD_END}"
+_ALIAS = f"{word_start('as')} [a-z0-9_]++{WORD_END}"
 
 
 def is_fenced(response: ColumnOrName) -> Column:
@@ -79,9 +81,9 @@ def has_comma_join(normalized: ColumnOrName) -> Column:
 
 def select_list_tokens(normalized: ColumnOrName) -> Column:
     """The names used in the first select list, aliases aside; none for ``select *``."""
-    select_list = F.regexp_extract(normalized, f"{WORD_START}select (.*?) from{WORD_END}", 1)
-    ignored = rf"\A\* .*|{WORD_START}as [a-z0-9_]++{WORD_END}"
-    return find_all(F.regexp_replace(select_list, ignored, ""), "[a-z_][a-z0-9_]*+")
+    select_list = F.regexp_extract(normalized, _SELECT_LIST, 1)
+    names_only = F.regexp_replace(select_list, rf"\A\* .*|{_ALIAS}", "")
+    return find_all(names_only, "[a-z_][a-z0-9_]*+")
 
 
 def limit_action(statement: ColumnOrName, normalized: ColumnOrName, max_limit: int) -> Column:

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
 
-# The characters with Unicode's White_Space property: those that end a line, and the others.
-LINE_BREAKS = r"\n\x0B\f\r\x85\u2028\u2029"
-SPACES = r"\t \xA0\u1680\u2000-\u200A\u202F\u205F\u3000"
-WHITE = f"[{SPACES}{LINE_BREAKS}]"
-VISIBLE = f"[^{SPACES}{LINE_BREAKS}]"
+WHITE = r"\p{IsWhite_Space}"
+VISIBLE = r"\P{IsWhite_Space}"
 
 # U+10000 is a letter anyway. Naming it makes Java look behind by code point, not by UTF-16 unit.
-WORD_START = "(?<![\\p{L}\\p{N}_\U00010000])"
-WORD_END = r"(?![\p{L}\p{N}_])"
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
+WORD_END = f"(?!{_WORD_CHARACTER})"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -30,7 +27,8 @@ def has_content(text: ColumnOrName) -> Column:
 
 
 def collapse_white_space(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, f"{WHITE}+", " ")
+    """The text with one plain space for each run of white space."""
+    return F.regexp_replace(text, f"{WHITE}(?:{WHITE}++|(?<! ))", " ")
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
@@ -42,10 +40,19 @@ def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def word_start(word: str) -> str:
+    """A pattern for ``word`` where no letter, digit or underscore comes right before it.
+
+    Looking back after the word has matched is far cheaper than looking back at every position.
+    """
+    literal = re.escape(word)
+    return f"{literal}(?<!{_WORD_CHARACTER}{literal})"
+
+
 def whole_words(words: Iterable[str]) -> str:
     """A pattern for any of ``words`` where it touches no letter, digit or underscore."""
-    choices = "|".join(re.escape(word) for word in words) or "(?!)"
-    return f"{WORD_START}(?:{choices}){WORD_END}"
+    choices = "|".join(word_start(word) for word in words) or "(?!)"
+    return f"(?<![a-z_])(?:{choices}){WORD_END}"
 
 
 def text_array(values: Iterable[str]) -> Column:

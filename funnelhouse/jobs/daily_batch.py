@@ -20,7 +20,6 @@ from funnelhouse.sources.csv_export import write_daily_csv
 from funnelhouse.sources.landing import Landing, read_landing_folder, runs_for_days
 from funnelhouse.sources.language_models import LanguageModel
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import distinct_days
 
 
 def run_daily_batch(
@@ -36,8 +35,9 @@ def run_daily_batch(
     applied = load_runs(store, runs, landing)
     refresh_mart(store)
 
-    days = distinct_days(applied, "run_date")
-    loaded = applied.withColumnRenamed("run_date", "report_date")
+    days = applied.keys()
+    requests = runs.withColumnRenamed("run_date", "report_date")
+    loaded = requests.where(F.col("run_id").isin(list(applied.values())))
     mart = store.mart.read(with_history(days))
 
     def write_up() -> DataFrame:
@@ -51,7 +51,7 @@ def run_daily_batch(
         store.spark, lambda: report_quality(store, loaded, *store.events(days), mart), write_up
     )
     revenue = mart.groupBy(F.col("event_date").alias("report_date")).agg(*sums("ad_revenue"))
-    summary = runs.selectExpr("run_date AS report_date").distinct()
+    summary = requests.select("report_date").distinct()
     for figures in (loaded, scores, revenue, labels):
         summary = summary.join(figures, "report_date", "left")
     return materialize(

@@ -1,14 +1,15 @@
 """Loading delivered files into the raw tables, one whole date at a time."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import utc_now
-from funnelhouse.operators import deliveries
+from funnelhouse.operators.deliveries import RequestedLoads, final_runs
 from funnelhouse.schemas import ADS, FEEDS, PAYMENTS, Feed
-from funnelhouse.session import materialize, run_together
+from funnelhouse.session import run_together
 from funnelhouse.sources.landing import Landing
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import distinct_days
@@ -27,33 +28,35 @@ def import_history(store: Store, ads: DataFrame, payments: DataFrame) -> None:
     run_together(store.spark, partial(fill, ADS, ads), partial(fill, PAYMENTS, payments))
 
 
-def validate_runs(store: Store, runs: DataFrame, landing: Landing) -> DataFrame:
+def validate_runs(store: Store, loads: RequestedLoads) -> DataFrame:
     """Judge each run, and put the lines that stop it into the quarantine.
 
     The lines are parsed once: the verdicts count what was quarantined. For each date the
     quarantine keeps the findings of the latest validation.
     """
-    days = distinct_days(runs, "run_date")
-    store.refused_lines.replace_days(deliveries.refused_lines(runs, landing), days)
-    return deliveries.judge_runs(runs, landing, store.refused_lines.read(days))
+    days = distinct_days(loads.runs, "run_date")
+    store.refused_lines.replace_days(loads.refused_lines(), days)
+    return loads.judge(store.refused_lines.read(days))
 
 
-def load_runs(store: Store, runs: DataFrame, landing: Landing) -> DataFrame:
-    """Replace each date that has an accepted run, in both raw tables. Returns the runs applied.
+def load_runs(store: Store, runs: DataFrame, landing: Landing) -> dict[date, int]:
+    """Replace each date that has an accepted run, in both raw tables. Returns each date's run.
 
     Both files of a run are validated before either table changes. No transaction spans the two
     tables, but a replacement depends only on the files, so running again repairs a stop between
     them. The load is logged last, which is what tells the mart to follow.
     """
     store.create()
-    applied = materialize(deliveries.final_runs(validate_runs(store, runs, landing)))
-    days = distinct_days(applied, "run_date")
+    loads = RequestedLoads(runs, landing)
+    applied = final_runs(validate_runs(store, loads))
+    run_ids = list(applied.values())
 
     def replace(feed: Feed) -> None:
-        store.raw(feed).replace_days(deliveries.events_of_runs(applied, landing, feed), days)
+        store.raw(feed).replace_days(loads.events(feed, run_ids), applied.keys())
 
     run_together(store.spark, *(partial(replace, feed) for feed in FEEDS))
-    store.load_log.append(applied.withColumns({"load_id": F.uuid(), "loaded_at": utc_now()}))
+    entries = runs.where(F.col("run_id").isin(run_ids))
+    store.load_log.append(entries.withColumns({"load_id": F.uuid(), "loaded_at": utc_now()}))
     return applied
 
 

@@ -9,10 +9,10 @@ from funnelhouse.operators.mart import funnel_measures
 CELL = ["campaign_id", "device_os", "country"]
 
 
-def click_cells(ads: DataFrame) -> DataFrame:
+def click_cells(ads: DataFrame, *also_by: str) -> DataFrame:
     """Impressions and clicks of each campaign, device and country that had an impression."""
-    counted = ads.where("campaign_id IS NOT NULL").groupBy(CELL).agg(*funnel_measures())
-    return counted.where("impressions > 0").select(*CELL, "impressions", "clicks")
+    counted = ads.where("campaign_id IS NOT NULL").groupBy(*also_by, *CELL).agg(*funnel_measures())
+    return counted.where("impressions > 0").select(*also_by, *CELL, "impressions", "clicks")
 
 
 def fit(cells: DataFrame, width: int = 2**16) -> Classifier:

@@ -45,13 +45,13 @@ def last_click_attribution(
     )
     instants = (
         slice_hot_keys(clicks.unionByName(paid, allowMissingColumns=True), ["user_id"])
-        .groupBy("user_id", SLICE, "at", "tag")
-        .agg(F.expr("min(clicked) AS clicked"), *sums("payments", "amount"))
+        .groupBy("user_id", SLICE, "at", "tag", "clicked")
+        .agg(*sums("payments", "amount"))
     )
-    click = F.expr("if(clicked IS NOT NULL, struct(at, clicked), NULL)")
+    latest_first = F.expr("if(clicked IS NOT NULL, struct(-at, clicked, at), NULL)")
     credited = f"if(at - last_click.at <= {micros(lookback)}, last_click.clicked, NULL)"
     return (
-        running(instants, ["user_id"], {"last_click": max_so_far(click)})
+        running(instants, ["user_id"], {"last_click": min_so_far(latest_first)})
         .where("payments > 0")
         .withColumn("campaign_id", F.expr(credited))
         .groupBy("campaign_id")

@@ -1,6 +1,7 @@
-"""Reading delivered CSV lines into typed events, and judging the load runs they belong to."""
+"""Reading delivered CSV lines into typed events, and judging the load runs that bring them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,22 @@ from funnelhouse.functions.dates import date_key, parse_time
 from funnelhouse.functions.numbers import parse_number
 from funnelhouse.functions.text import text_array
 from funnelhouse.schemas import DOUBLE, FEEDS, TIME, Feed
+from funnelhouse.session import as_lookup
 from funnelhouse.sources.landing import Landing
 
 _STRICT_PARSERS = {TIME: parse_time, DOUBLE: parse_number}
 
+_VERDICT = """CASE WHEN (has_ads AND has_payments) IS NOT TRUE THEN 'missing_file'
+                   WHEN NOT headers_complete THEN 'missing_column'
+                   WHEN bad_lines > 0 THEN 'bad_line'
+                   WHEN stray_lines > 0 THEN 'stray_date'
+                   ELSE 'ok' END"""
 
-def read_headers(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The files of ``feeds``, with ``feed``, the lower-cased ``header`` and ``header_complete``."""
+
+def read_headers(files: DataFrame) -> DataFrame:
+    """The files of either feed, with ``feed``, a lower-cased ``header`` and ``header_complete``."""
     feed_name, required = [], []
-    for feed in feeds:
+    for feed in FEEDS:
         belongs = F.startswith("file_name", F.lit(f"{feed.name}_"))
         feed_name.append(F.when(belongs, feed.name))
         required.append(F.when(belongs, text_array(feed.columns)))
@@ -43,9 +51,9 @@ def parse_lines(headers: DataFrame, lines: DataFrame, feeds: Sequence[Feed] = FE
     """
     fields = list({field.name: field for feed in feeds for field in feed.schema}.values())
     typed = [field for field in fields if field.dataType in _STRICT_PARSERS]
-    layouts = headers.selectExpr(
-        "*", "size(header) AS width", *(_position(field, feeds) for field in fields)
-    ).drop("header")
+    layouts = headers.where(F.col("feed").isin([feed.name for feed in feeds])).selectExpr(
+        "* EXCEPT (header)", "size(header) AS width", *(_position(field, feeds) for field in fields)
+    )
     placed = lines.where("line_text <> ''").join(layouts, "file_id")
     texts = with_columns_once(placed, cells=split_record("line_text")).selectExpr(
         "*", *(f"nullif(get(cells, {f.name}_at), '') AS {f.name}" for f in fields)
@@ -81,81 +89,77 @@ def _problem(typed: Sequence[StructField]) -> Column:
 
 def read_feed(landing: Landing, feed: Feed) -> DataFrame:
     """One row per non-empty line of a feed's files: its typed event, or the reason it has none."""
-    parsed = parse_lines(read_headers(landing.files, [feed]), landing.lines, [feed])
+    parsed = parse_lines(read_headers(landing.files), landing.lines, [feed])
     return parsed.select("line_id", "file_id", "problem", *feed.columns)
 
 
-def files_of_runs(runs: DataFrame, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The headers of the files that bear exactly the name their run expects, with ``run_date``."""
-    expected_name = F.concat("feed", F.lit("_"), date_key("run_date"), F.lit(".csv"))
-    return (
-        read_headers(files, feeds)
-        .join(runs.select("run_id", "run_date"), "run_id")
-        .where(F.col("file_name") == expected_name)
-    )
+class RequestedLoads:
+    """Load runs together with what was delivered for them.
 
+    Only a file that bears exactly the name that its run expects counts as delivered.
+    """
 
-def refused_lines(runs: DataFrame, landing: Landing) -> DataFrame:
-    """The lines that stop their run, with the reason: unreadable, or booked under another date."""
-    stray = "if(event_date <=> string(run_date), NULL, 'stray_date')"
-    return (
-        parse_lines(files_of_runs(runs, landing.files), landing.lines)
-        .withColumn("reason", F.expr(f"coalesce(problem, {stray})"))
-        .where("reason IS NOT NULL")
-        .select("run_id", "run_date", "file_id", "file_name", "line_id", "line_text", "reason")
-    )
+    def __init__(self, runs: DataFrame, landing: Landing):
+        expected_name = F.concat("feed", F.lit("_"), date_key("run_date"), F.lit(".csv"))
+        self.runs = runs
+        self._lines = landing.lines
+        self._files = as_lookup(
+            read_headers(landing.files)
+            .join(runs.select("run_id", "run_date"), "run_id")
+            .where(F.col("file_name") == expected_name)
+        )
 
+    def refused_lines(self) -> DataFrame:
+        """The lines that stop their run, with the reason: unreadable, or of another date."""
+        stray = "if(event_date <=> string(run_date), NULL, 'stray_date')"
+        return (
+            parse_lines(self._files, self._lines)
+            .withColumn("reason", F.expr(f"coalesce(problem, {stray})"))
+            .where("reason IS NOT NULL")
+            .select("run_id", "run_date", "file_id", "file_name", "line_id", "line_text", "reason")
+        )
 
-def judge_runs(runs: DataFrame, landing: Landing, refused: DataFrame) -> DataFrame:
-    """Each run with its line counts and its verdict, given its :func:`refused_lines`."""
-    line_counts = landing.lines.where("line_text <> ''").groupBy("file_id").count()
-    delivered = (
-        files_of_runs(runs, landing.files)
-        .join(line_counts, "file_id", "left")
-        .groupBy("run_id")
-        .agg(
-            F.expr("sum(coalesce(count, 0)) FILTER (WHERE feed = 'ad_events') AS ad_lines"),
-            F.expr(
-                "sum(coalesce(count, 0)) FILTER (WHERE feed = 'payment_events') AS payment_lines"
-            ),
-            F.expr("any(feed = 'ad_events') AND any(feed = 'payment_events') AS both_files"),
+    def judge(self, refused: DataFrame) -> DataFrame:
+        """Each run with its line counts and its ``verdict``, given the :meth:`refused_lines`."""
+        line_counts = self._lines.where("line_text <> ''").groupBy("file_id").count()
+        delivered = self._files.groupBy("run_id").agg(
+            F.expr("any(feed = 'ad_events') AS has_ads"),
+            F.expr("any(feed = 'payment_events') AS has_payments"),
             F.expr("every(header_complete) AS headers_complete"),
         )
-    )
-    faults = refused.groupBy("run_id").agg(
-        F.expr("count_if(reason <> 'stray_date') AS bad_lines"),
-        F.expr("count_if(reason = 'stray_date') AS stray_lines"),
-    )
-    verdict = """CASE WHEN both_files IS NOT TRUE THEN 'missing_file'
-                      WHEN NOT headers_complete THEN 'missing_column'
-                      WHEN bad_lines > 0 THEN 'bad_line'
-                      WHEN stray_lines > 0 THEN 'stray_date'
-                      ELSE 'ok' END"""
-    return (
-        runs.join(delivered, "run_id", "left")
-        .join(faults, "run_id", "left")
-        .selectExpr(
-            *runs.columns,
-            "ad_lines",
-            "payment_lines",
-            "coalesce(bad_lines, 0) AS bad_lines",
-            "coalesce(stray_lines, 0) AS stray_lines",
-            f"{verdict} AS verdict",
+        sizes = (
+            line_counts.join(self._files, "file_id")
+            .groupBy("run_id")
+            .agg(
+                F.expr("sum(if(feed = 'ad_events', count, 0)) AS ad_lines"),
+                F.expr("sum(if(feed = 'payment_events', count, 0)) AS payment_lines"),
+            )
+        )
+        faults = refused.groupBy("run_id").agg(
+            F.expr("count_if(reason <> 'stray_date') AS bad_lines"),
+            F.expr("count_if(reason = 'stray_date') AS stray_lines"),
+        )
+        return (
+            self.runs.join(delivered, "run_id", "left")
+            .join(faults, "run_id", "left")
+            .join(sizes, "run_id", "left")
+            .selectExpr(
+                *self.runs.columns,
+                "if(has_ads, coalesce(ad_lines, 0), NULL) AS ad_lines",
+                "if(has_payments, coalesce(payment_lines, 0), NULL) AS payment_lines",
+                "coalesce(bad_lines, 0) AS bad_lines",
+                "coalesce(stray_lines, 0) AS stray_lines",
+                f"{_VERDICT} AS verdict",
+            )
         )
-    )
-
 
-def final_runs(judged: DataFrame) -> DataFrame:
-    """The last accepted run of each date. It replaces the whole date, so earlier ones are moot."""
-    return (
-        judged.where("verdict = 'ok'")
-        .groupBy("run_date")
-        .agg(F.expr("max(struct(requested_at, run_id, with_insight)) AS last"))
-        .select("last.run_id", "run_date", "last.requested_at", "last.with_insight")
-    )
+    def events(self, feed: Feed, run_ids: Collection[int]) -> DataFrame:
+        """The events that some accepted runs deliver for one feed, repeats included."""
+        files = self._files.where(F.col("run_id").isin(list(run_ids)))
+        return parse_lines(files, self._lines, [feed]).select(feed.columns)
 
 
-def events_of_runs(runs: DataFrame, landing: Landing, feed: Feed) -> DataFrame:
-    """The events that accepted ``runs`` deliver for one feed, repeats included."""
-    headers = files_of_runs(runs, landing.files, [feed])
-    return parse_lines(headers, landing.lines, [feed]).select(feed.columns)
+def final_runs(judged: DataFrame) -> dict[date, int]:
+    """The last accepted run of each date. It replaces the whole date, so earlier ones are moot."""
+    last = F.expr("max(struct(requested_at, run_id)).run_id")
+    return dict(judged.where("verdict = 'ok'").groupBy("run_date").agg(last).collect())

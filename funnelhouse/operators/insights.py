@@ -46,8 +46,8 @@ Three measurable actions with owner and due date, each as "- [Owner: who | DUE:
 The missing data that would settle the open questions, or "- 없음".
 """
 
-_ACTION_LINE = r"(?s)\A- *\[Owner:([^|\]]*)\| *DUE:([^\]]*)\](.*)"
-_CAMPAIGN_MENTION = "(?<![A-Za-z0-9])C[0-9]{3,}+(?![A-Za-z0-9])"
+_ACTION_LINE = r"- *\[Owner:([^|\]\v]*)\| *DUE:([^\]\v]*)\](\V*)"
+_CAMPAIGN_MENTION = "C(?<![A-Za-z0-9]C)[0-9]{3,}+(?![A-Za-z0-9])"
 
 
 def insight_prompts(mart: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def format_check(responses: DataFrame) -> DataFrame:
 
 def action_items(responses: DataFrame) -> DataFrame:
     """One row per line of the form ``- [Owner: who | DUE: when] task``."""
-    lines = F.filter(markdown.content_lines("summary_md"), lambda line: line.rlike(_ACTION_LINE))
+    lines = markdown.lines_starting("summary_md", f"({_ACTION_LINE})")
     parts = {
         name: empty_as_null(strip(F.regexp_extract("line", _ACTION_LINE, group)))
         for group, name in enumerate(["owner", "due_text", "task"], start=1)

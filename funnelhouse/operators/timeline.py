@@ -105,16 +105,19 @@ def running(
     earlier_slices = (
         Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    summaries, carries, results = [], [], []
+    summaries, carries, within_slice, results = [], [], [], []
     for name, fold in folds.items():
         summary = fold.aggregate(fold.value)
         summaries.append(summary.alias(name))
         carries.append(fold.aggregate(name).over(earlier_slices).alias(f"carried_{name}"))
-        results.append(fold.combine(F.col(f"carried_{name}"), summary.over(in_order)).alias(name))
+        within_slice.append(summary.over(in_order).alias(name))
+        results.append(fold.combine(F.col(f"carried_{name}"), F.col(name)).alias(name))
     carried = (
         rows.where(F.isnotnull(SLICE))
         .groupBy(*keys, SLICE)
         .agg(*summaries)
         .select(*keys, SLICE, *carries)
     )
-    return rows.join(carried, [*keys, SLICE], "left").select(*rows.columns, *results)
+    # The join comes after the window, so that it can reuse the window's shuffle and its sort.
+    joined = rows.select("*", *within_slice).join(carried, [*keys, SLICE], "left")
+    return joined.select(*rows.columns, *results)

@@ -42,9 +42,10 @@ def click_rate_model(
     spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """The predicted click rate of each campaign, device and country, beside its later counts."""
-    earlier, later = _split(dated(read_ads(spark, data_dir)), "event_date", cutoff)
-    classifier = _keep(spark, click_rate.fit(click_rate.click_cells(earlier)), folder)
-    return click_rate.predict(classifier, click_rate.click_cells(later))
+    ads = dated(read_ads(spark, data_dir)).withColumn("is_earlier", F.col("event_date") < cutoff)
+    cells = materialize(click_rate.click_cells(ads, "is_earlier"))
+    classifier = _keep(spark, click_rate.fit(cells.where("is_earlier")), folder)
+    return click_rate.predict(classifier, cells.where("NOT is_earlier").drop("is_earlier"))
 
 
 def payment_failure_model(

@@ -9,10 +9,15 @@ from funnelhouse.operators import deliveries, mart, profiling
 from funnelhouse.operators.insights import replayed_writer
 from funnelhouse.plans.common import mart_of, open_store, work_folder
 from funnelhouse.schemas import ADS, FEEDS, PAYMENTS
-from funnelhouse.session import materialize, run_together
+from funnelhouse.session import run_together
 from funnelhouse.sources.csv_export import read_daily_csv
 from funnelhouse.sources.inputs import read_events, read_landing, read_table
-from funnelhouse.sources.tables import among_days, distinct_days
+from funnelhouse.sources.landing import Landing
+from funnelhouse.sources.tables import among_days
+
+
+def _runs_and_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Landing]:
+    return read_table(spark, data_dir, "load_runs"), read_landing(spark, data_dir)
 
 
 def read_ad_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +32,8 @@ def read_payment_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_load_runs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Whether each requested load has both its files, readable and of the right date."""
-    runs = read_table(spark, data_dir, "load_runs")
-    judged = loading.validate_runs(open_store(spark, folder), runs, read_landing(spark, data_dir))
+    loads = deliveries.RequestedLoads(*_runs_and_landing(spark, data_dir))
+    judged = loading.validate_runs(open_store(spark, folder), loads)
     return judged.drop("requested_at", "with_insight")
 
 
@@ -36,10 +41,10 @@ def load_daily_files(spark: SparkSession, data_dir: str, folder: str | None = No
     """Apply the requested loads to the raw history, and total what is then stored per date."""
     store = open_store(spark, folder)
     loading.import_history(store, *read_events(spark, data_dir))
-    loading.load_runs(store, read_table(spark, data_dir, "load_runs"), read_landing(spark, data_dir))
+    loading.load_runs(store, *_runs_and_landing(spark, data_dir))
     totals = profiling.for_both_feeds(profiling.load_totals, *store.events())
-    suppliers = loading.supplying_runs(store)
-    return totals.join(suppliers, F.col("event_date") == day_text("run_date"), "left").drop("run_date")
+    same_date = F.col("event_date") == day_text("run_date")
+    return totals.join(loading.supplying_runs(store), same_date, "left").drop("run_date")
 
 
 def daily_campaign_kpi(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -57,29 +62,24 @@ def refresh_reloaded_days(
     A load replaces its whole date, so the raw history of the other dates is not even copied.
     """
     store = open_store(spark, folder)
-    runs = read_table(spark, data_dir, "load_runs")
+    runs, landing = _runs_and_landing(spark, data_dir)
 
     def store_starting_mart() -> None:
         if not store.mart.is_complete():
             store.mart.replace_all(mart_of(spark, data_dir))
 
-    run_together(
-        spark,
-        store_starting_mart,
-        lambda: loading.load_runs(store, runs, read_landing(spark, data_dir)),
-    )
+    run_together(spark, store_starting_mart, lambda: loading.load_runs(store, runs, landing))
     days = mart_refresh.refresh_mart(store)
     return store.mart.read().withColumn("refreshed", among_days(store.mart.day, days))
 
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that the requested loads would add, remove or change. Nothing is loaded."""
-    runs, landing = read_table(spark, data_dir, "load_runs"), read_landing(spark, data_dir)
-    judged = deliveries.judge_runs(runs, landing, deliveries.refused_lines(runs, landing))
-    applied = materialize(deliveries.final_runs(judged))
-    reloaded = F.col("event_date").isin([str(day) for day in distinct_days(applied, "run_date")])
+    loads = deliveries.RequestedLoads(*_runs_and_landing(spark, data_dir))
+    applied = deliveries.final_runs(loads.judge(loads.refused_lines()))
+    reloaded = F.col("event_date").isin([day.isoformat() for day in applied])
     stored = [events.where(reloaded) for events in read_events(spark, data_dir)]
-    delivered = [deliveries.events_of_runs(applied, landing, feed) for feed in FEEDS]
+    delivered = [loads.events(feed, applied.values()) for feed in FEEDS]
     return mart.restatements(mart.daily_campaign_kpi(*stored), mart.daily_campaign_kpi(*delivered))
 
 
@@ -97,12 +97,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Run the whole batch for the requested dates, with the recorded write-ups as the model."""
     store = open_store(spark, folder)
     loading.import_history(store, *read_events(spark, data_dir))
-    return daily_batch.run_daily_batch(
-        read_table(spark, data_dir, "load_runs"),
-        read_landing(spark, data_dir),
-        store.root,
-        replayed_writer(read_table(spark, data_dir, "insight_responses")),
-    )
+    model = replayed_writer(read_table(spark, data_dir, "insight_responses"))
+    return daily_batch.run_daily_batch(*_runs_and_landing(spark, data_dir), store.root, model)
 
 
 def export_daily_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

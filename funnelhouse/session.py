@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelhouse.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` for joins: broadcast if they prove small enough, else left to shuffle."""
+    stored = materialize(rows)
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from the source."""

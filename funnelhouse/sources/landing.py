@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.operators import timeline
-from funnelhouse.schemas import LOAD_RUNS
-from funnelhouse.session import scratch_folder
+from funnelhouse.schemas import LOAD_RUNS, LONG, TEXT, schema_of
+from funnelhouse.session import as_lookup, materialize, scratch_folder
+from funnelhouse.sources.paths import SharedPath
+from funnelhouse.sources.tables import Table
+
+_SNAPSHOT = schema_of(path=TEXT, file_id=LONG, split_start=LONG, line_id=LONG, line_text=TEXT)
+_WITHOUT_CARRIAGE_RETURN = (
+    "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+)
 
 
 @dataclass(frozen=True)
@@ -40,31 +47,36 @@ def read_landing_folder(
     if a file is redelivered meanwhile. Set ``multiline`` if quoted values hold line feeds, which
     costs a shuffle.
     """
-    path = F.col("_metadata.file_path")
-    flat_path = F.regexp_replace(path, r"/date_key=([0-9]{8})/[^/]*\.csv\z", "_$1.csv")
-    file_name = F.substring_index(flat_path, "/", -1)
-    run_id = F.regexp_extract(flat_path, r"_([0-9]{8})\.[^/]*\z", 1).try_cast("long")
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    if days is not None:
-        text = text.where(run_id.isin([_run_id(day) for day in days]))
-    snapshot = f"{scratch_folder(spark, 'landing')}/lines"
-    text.select(
-        F.xxhash64(path).alias("file_id"),
-        run_id.alias("run_id"),
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-    ).write.parquet(snapshot)
-
-    records = spark.read.parquet(snapshot)
-    if multiline:
-        records = _join_quoted_lines(records)
-    records = records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    files = (
+    keys = "[0-9]*" if days is None else "{" + ",".join(str(_run_id(day)) for day in days) + "}"
+    root = SharedPath(spark, folder)
+    paths = root.glob(f"*_{keys}.csv") + root.glob(f"*/date_key={keys}")
+    snapshot = Table(spark, f"{scratch_folder(spark, 'landing')}/lines", _SNAPSHOT)
+    if paths:
+        snapshot.append(
+            spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+                "_metadata.file_path AS path",
+                "xxhash64(_metadata.file_path) AS file_id",
+                "_metadata.file_block_start AS split_start",
+                "monotonically_increasing_id() AS line_id",
+                "value AS line_text",
+            )
+        )
+    records = materialize(_join_quoted_lines(snapshot.read())) if multiline else snapshot.read()
+    records = records.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
+
+    flat_path = F.regexp_replace("path", r"/date_key=([0-9]{8})/[^/]*\z", "_$1.csv")
+    files = as_lookup(
         records.where("split_start = 0")
-        .groupBy("file_id", "run_id", "file_name")
-        .agg(F.expr("min_by(line_text, line_id) AS header_line"), F.expr("min(line_id) AS line_id"))
+        .groupBy("file_id")
+        .agg(F.expr("min(struct(line_id, line_text, path)) AS first"))
+        .select("file_id", "first.*")
+        .select(
+            "file_id",
+            F.regexp_extract(flat_path, r"([0-9]{8})\.csv\z", 1).try_cast(LONG).alias("run_id"),
+            F.substring_index(flat_path, "/", -1).alias("file_name"),
+            F.col("line_text").alias("header_line"),
+            "line_id",
+        )
     )
     lines = records.join(files, "line_id", "left_anti").select("line_id", "file_id", "line_text")
     return Landing(files.drop("line_id"), lines)
@@ -99,7 +111,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct(place, "line_text")))
     return (
         timeline.running(counted, ["file_id"], {"record": timeline.max_so_far(start)})
-        .groupBy("file_id", "run_id", "file_name", "record")
+        .groupBy("path", "file_id", "record")
         .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
-        .select("file_id", "run_id", "file_name", "record.*", "line_text")
+        .select("path", "file_id", "record.*", "line_text")
     )

@@ -56,6 +56,11 @@ class SharedPath:
         entries = system.listStatus(path) if system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a Hadoop glob pattern."""
+        system, path = (self / pattern)._resolve()
+        return [entry.getPath().toString() for entry in system.globStatus(path) or []]
+
     def any_child(self) -> "SharedPath | None":
         """One entry of this folder, or None if it is empty or missing."""
         system, path = self._resolve()

@@ -1,5 +1,7 @@
 """Input tables read as streams of their files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,8 +33,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int
         table = read_table(spark, data_dir, name)
         files = len(table.inputFiles())
         if files < min_batches:
-            path, files = f"{scratch_folder(spark, 'replay')}/{name}", min_batches
-            table.repartition(files).write.parquet(path)
+            path = f"{scratch_folder(spark, 'replay')}/{name}"
+            rows_per_file = math.ceil(table.count() / min_batches)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
         largest = FILES_PER_CORE * spark.sparkContext.defaultParallelism
         files_per_batch = min(files // min_batches, largest)
     if not SharedPath(spark, path).is_folder():

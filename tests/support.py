@@ -1,9 +1,6 @@
 """Building small tables and comparing results."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +9,6 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from funnelhouse import plans
 from funnelhouse.plans.plain_sql import plain_sql
 from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.sources.inputs import INPUT_SCHEMAS
@@ -90,18 +86,6 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def all_plans() -> dict:
-    """Every ready-made query by name."""
-    found = {}
-    for listed in pkgutil.iter_modules(plans.__path__):
-        if listed.name not in ("common", "plain_sql"):
-            module = importlib.import_module(f"{plans.__name__}.{listed.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or a list, in an order that rounding noise does not change."""
     rows = result if isinstance(result, list) else result.collect()
