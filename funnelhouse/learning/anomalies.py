@@ -10,7 +10,8 @@ from funnelhouse.operators.mart import KEY, campaign_days
 from funnelhouse.operators.ranking import leaders
 from funnelhouse.session import materialize
 
-# Each signal is an observed figure and what it should be proportional to.
+# Each signal is an observed figure and what it should be proportional to. The success rate is
+# split into its two causes, so that one incident is not counted twice.
 SIGNALS = {
     "impressions": ("impressions", "ad_weekday_index"),
     "ctr": ("clicks", "impressions"),
@@ -18,8 +19,8 @@ SIGNALS = {
     "cost_per_click": ("ad_cost", "clicks"),
     "revenue_per_conversion": ("ad_revenue", "conversions"),
     "payments_total": ("payments_total", "payment_weekday_index"),
-    "payment_success_rate": ("payments_success", "payments_total"),
     "payment_fail_rate": ("payments_failed", "payments_total"),
+    "payment_open_rate": ("payments_total - payments_success - payments_failed", "payments_total"),
     "amount_per_payment": ("pay_amount_success", "payments_success"),
 }
 

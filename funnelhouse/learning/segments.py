@@ -30,18 +30,22 @@ def campaign_traits(ads: DataFrame) -> DataFrame:
 
 
 def campaign_segments(ads: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
-    """The :func:`campaign_traits` with a ``segment`` from k-means on their standard scores."""
+    """The :func:`campaign_traits` with a ``segment`` from k-means on their standard scores.
+
+    A trait that all campaigns share tells none apart and is left out.
+    """
     traits = materialize(campaign_traits(ads))
-    moments = traits.select(
-        F.count("*").alias("campaigns"),
-        *(F.array(F.avg(finite(t)), F.stddev_pop(finite(t))).alias(t) for t in _TRAITS),
+    statistics = (F.min, F.max, F.avg, F.stddev_pop)
+    summary = traits.select(
+        *(F.array(*(of(finite(trait)) for of in statistics)) for trait in _TRAITS)
     ).first()
-    if moments.campaigns < 2:
+    scores = [
+        ratio(finite(trait) - mean, F.lit(deviation))
+        for trait, (least, greatest, mean, deviation) in zip(_TRAITS, summary)
+        if least != greatest
+    ]
+    if not scores:
         return traits.withColumn("segment", F.lit(0))
-    scores = []
-    for trait in _TRAITS:
-        mean, deviation = moments[trait]
-        scores.append(ratio(finite(trait) - (mean or 0.0), F.lit(deviation or 0.0)))
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=count, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

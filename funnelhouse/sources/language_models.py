@@ -137,10 +137,11 @@ def ask_once(
     if not ask_again:
         unanswered = keyed.join(log.read().where(is_answer), "request_key", "left_anti")
     log.append(model.answer(unanswered, briefing).withColumn("answered_at", utc_now()))
+    preference = ["answered_at"] if ask_again else [is_answer, "answered_at"]
     latest = (
         log.read()
         .groupBy("request_key")
-        .agg(F.expr("max(struct(answered_at, response, error)) AS latest"))
-        .select("request_key", "latest.*")
+        .agg(F.max(F.struct(*preference, "response", "error")).alias("latest"))
+        .select("request_key", "latest.response", "latest.error", "latest.answered_at")
     )
     return keyed.join(latest, "request_key").drop("request_key")

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from funnelhouse.operators import timeline
 from funnelhouse.session import local_session
+from funnelhouse.sources.store import Store
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +26,24 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, tmp_path / "store").create()
+
+
+@pytest.fixture
+def many_hot_keys(monkeypatch):
+    """Makes keys with a few rows count as hot, so that small tables get sliced."""
+    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 8)

@@ -1,12 +1,16 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from funnelhouse.plans.plain_sql import plain_sql
@@ -86,6 +90,24 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_before_write(table: str) -> Iterator[None]:
+    """Make the next writes to the table whose path ends in ``table`` fail."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, *arguments, **options):
+        if path.endswith(table):
+            raise Stopped(path)
+        write(writer, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_or_stop):
+        yield
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or a list, in an order that rounding noise does not change."""
     rows = result if isinstance(result, list) else result.collect()

@@ -1,0 +1,19 @@
+"""Every query that plain SQL can state gives exactly what its statement gives."""
+
+import pytest
+
+from funnelhouse.plans.catalog import all_plans
+from funnelhouse.plans.plain_sql import stated_queries
+from funnelhouse.session import temporary_setting
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_on_typical_data(spark, data_dir, name):
+    assert_matches_sql(all_plans()[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, many_hot_keys, name):
+    with temporary_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"):
+        assert_matches_sql(all_plans()[name](spark, awkward_dir), name, awkward_dir)
