@@ -90,8 +90,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Check one statement against the policy and run it."""
-    publishing.publish_serving_tables(Store(spark, options.store))
-    _show(guard.run_guarded(spark, options.text))
+    _show(guard.run_guarded(Store(spark, options.store), options.text))
 
 
 def ask(spark: SparkSession, options: Namespace) -> None:
@@ -99,8 +98,7 @@ def ask(spark: SparkSession, options: Namespace) -> None:
     model = language_models.hosted_model(spark)
     if model is None:
         raise ConnectionError(f"Set {language_models.URL_SETTING} to the model's endpoint.")
-    publishing.publish_serving_tables(Store(spark, options.store))
-    _show(answering.ask(spark, options.text, model))
+    _show(answering.ask(Store(spark, options.store), options.text, model))
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

@@ -1,6 +1,6 @@
 """From natural-language questions to SQL, and on to results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.sql_text import without_fence_marks
@@ -8,7 +8,6 @@ from funnelhouse.jobs import guard
 from funnelhouse.jobs.statement_runner import run_statements
 from funnelhouse.operators.questions import SQL_BRIEFING, distinct_questions
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
-from funnelhouse.session import materialize
 from funnelhouse.sources.language_models import LanguageModel, ask_once
 from funnelhouse.sources.store import Store
 
@@ -26,17 +25,16 @@ def translate_questions(store: Store, log: DataFrame, model: LanguageModel) -> D
 def answer_questions(
     store: Store, log: DataFrame, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Translate, check and run each distinct question of ``log`` on the published tables.
+    """Translate, check and run each distinct question of ``log`` on the serving tables.
 
     ``status`` is 'answered', with the rows as JSON in ``result``, or else 'model_error', 'refused'
     or 'failed', with the reason in ``detail``. The policy sees the raw response, so prose around a
     fenced statement does no harm.
     """
-    audited = guard.audit_for_running(translate_questions(store, log, model), policy=policy)
-    questions = materialize(
-        audited.select("model", "question", "requests", "safe_sql", "reason", "error")
+    audited = guard.audit_for_running(translate_questions(store, log, model), policy).select(
+        "model", "question", "requests", "safe_sql", "local_sql", "reason", "error"
     )
-    return questions.join(run_statements(questions, policy), "safe_sql", "left").selectExpr(
+    return run_statements(store, audited, policy).selectExpr(
         "model",
         "question",
         "requests",
@@ -49,13 +47,13 @@ def answer_questions(
 
 
 def ask(
-    spark: SparkSession, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
+    store: Store, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Answer one question from the published tables. Raises as :func:`guard.run_guarded` does."""
-    request = spark.range(1).select(
+    """Answer one question from the serving tables. Raises as :func:`guard.run_guarded` does."""
+    request = store.require().spark.range(1).select(
         F.lit(model.name).alias("model"), F.lit(question.strip()).alias("question")
     )
     answer = model.answer(request.withColumn("prompt", F.col("question")), SQL_BRIEFING).first()
     if answer.error:
         raise ConnectionError(f"The model did not answer: {answer.error}")
-    return guard.run_guarded(spark, answer.response, policy)
+    return guard.run_guarded(store, answer.response, policy)

@@ -1,20 +1,31 @@
-"""Running one model-written statement, read-only, on the published serving tables."""
+"""Running one model-written statement, read-only, on a store's serving tables.
+
+The statement gets the tables as DataFrames under one-part names, so it neither needs nor changes
+anything in the catalog.
+"""
 
 import re
+from collections.abc import Collection
 from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelhouse import schemas
+from funnelhouse.functions.text import VISIBLE, find_all, whole_words
+from funnelhouse.operators.insights import newest
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy, audit_sql
 from funnelhouse.session import materialize
+from funnelhouse.sources.store import Store
 
 # What lets a Spark SELECT call into the JVM, or build a name that no text rule can see.
 ENGINE_BLOCKED_WORDS = ("reflect", "try_reflect", "java_method", "identifier")
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
+_QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`)"""
 _RELATION = re.compile(r"UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
 # Scripts, table functions, or a description that Spark cut short and that may hide either.
 _OTHER_SOURCE = re.compile(r"ScriptTransformation|TableValuedFunction|\d more characters\s*\Z")
@@ -32,46 +43,68 @@ class StatementFailed(Exception):
     """The policy allows the statement, but Spark could not run it."""
 
 
-def audit_for_running(
-    responses: DataFrame, response: str = "response", policy: SqlPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The strict audit, with Spark's own dangerous words blocked too."""
-    blocked = (*policy.blocked_words, *ENGINE_BLOCKED_WORDS)
-    return audit_sql(responses, response, replace(policy, blocked_words=blocked), strict=True)
-
-
-def check_sources(spark: SparkSession, safe_sql: str, policy: SqlPolicy = DEFAULT_POLICY) -> None:
-    """Refuse an accepted statement that would still read anything but the policy's tables.
-
-    Text rules miss quoted names and unusual syntax, so Spark's parser is asked what the statement
-    reads, before any name is resolved. ``${...}`` would paste in settings or the environment.
-    """
-    if "${" in safe_sql:
-        raise StatementRefused("variable")
-    syntax = spark._jsparkSession.sessionState().sqlParser().parseQuery(safe_sql).treeString()
-    tables = {name.replace(", ", ".").lower() for name in _RELATION.findall(syntax)}
-    if _OTHER_SOURCE.search(syntax) or not tables or not tables.issubset(policy.tables):
-        raise StatementRefused("table_not_allowed")
-
-
-def run_guarded(spark: SparkSession, text: str, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
+def run_guarded(store: Store, text: str | None, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
     """Check a model's response and run its statement.
 
     Raises :class:`StatementRefused` or :class:`StatementFailed`. The result has been computed
     when this returns, so no error is left to surface later. The cap on its rows also holds for
     ``LIMIT ALL`` and for a limit that only a subquery has.
     """
-    response = spark.sql("SELECT string(:text) AS response", {"text": text})
-    verdict = audit_for_running(response, policy=policy).select("reason", "safe_sql").first()
+    spark, tables = store.spark, readable_tables(store, policy)
+    response = spark.range(1, numPartitions=1).select(F.lit(text or "").alias("response"))
+    verdict = audit_for_running(response, policy).select("reason", "local_sql").first()
     if verdict.reason:
         raise StatementRefused(verdict.reason)
+    bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    statement = verdict.local_sql.replace("{", "{{").replace("}", "}}")
     try:
-        check_sources(spark, verdict.safe_sql, policy)
-        return materialize(spark.sql(verdict.safe_sql).limit(policy.max_limit))
+        check_sources(spark, verdict.local_sql, tables)
+        result = spark.sql(f"WITH {bindings} {statement}", **tables)
+        return materialize(result.limit(policy.max_limit))
     except SPARK_FAILURES as failure:
         raise StatementFailed(describe_failure(failure)) from failure
 
 
+def readable_tables(store: Store, policy: SqlPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The serving tables that the policy allows, by the last part of their names."""
+    insights = store.require().published_insights()
+    serving = {
+        schemas.MART_NAME: store.mart.read(),
+        schemas.INSIGHTS_NAME: insights,
+        schemas.LATEST_INSIGHTS_NAME: newest(insights, ties=["summary_md"]),
+    }
+    return {name.rpartition(".")[2]: serving[name] for name in serving if name in policy.tables}
+
+
+def audit_for_running(responses: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The strict audit with Spark's own dangerous words blocked too, and ``local_sql`` to run."""
+    blocked = (*policy.blocked_words, *ENGINE_BLOCKED_WORDS)
+    audited = audit_sql(responses, policy=replace(policy, blocked_words=blocked), strict=True)
+    return audited.withColumn("local_sql", _localize("safe_sql"))
+
+
+def _localize(statement: str) -> Column:
+    """Outside quotes, drop the mart's namespace and write each run of white space as one space."""
+    namespace, _, table = schemas.MART_NAME.partition(".")
+    qualifier = rf"{whole_words([namespace])}\.(?={whole_words([table])})"
+    short = F.regexp_replace(statement, f"(?is)({_QUOTED})|{qualifier}", "$1")
+    return F.array_join(find_all(short, f"(?s)(?:{_QUOTED}|{VISIBLE})++"), " ")
+
+
+def check_sources(spark: SparkSession, local_sql: str, tables: Collection[str]) -> None:
+    """Refuse an accepted statement that would still read anything but ``tables``.
+
+    Text rules miss quoted names and unusual syntax, so Spark's parser is asked what the statement
+    reads, before any name is resolved. ``${...}`` would paste in settings or the environment.
+    """
+    if "${" in local_sql:
+        raise StatementRefused("variable")
+    syntax = spark._jsparkSession.sessionState().sqlParser().parseQuery(local_sql).treeString()
+    named = {name.lower() for name in _RELATION.findall(syntax)}
+    if _OTHER_SOURCE.search(syntax) or not named or not named.issubset(tables):
+        raise StatementRefused("table_not_allowed")
+
+
 def describe_failure(failure: Exception) -> str:
     """The first line of Spark's message."""
     message = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else failure

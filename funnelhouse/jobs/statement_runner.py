@@ -1,27 +1,30 @@
-"""Running a whole table of accepted statements on the serving tables.
+"""Running a whole table of accepted statements on a store's serving tables.
 
 Spark plans SQL text only in the application's own process, so the texts pass through it, one wave
 at a time. Their results do not: each batch is one Spark job that writes them to a table.
 """
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from funnelhouse.jobs import guard
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
-from funnelhouse.schemas import LONG, TEXT, schema_of
+from funnelhouse.schemas import INT, LONG, TEXT, schema_of
 from funnelhouse.session import cached, materialize, run_together, scratch_folder
+from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import BatchTable
 
 STATEMENTS_PER_JOB = 32
 JOBS_PER_WAVE = 256
 
-_OUTCOMES = schema_of(statement_id=LONG, status=TEXT, detail=TEXT, row_count=LONG, result=TEXT)
+_OUTCOMES = schema_of(body_id=LONG, status=TEXT, detail=TEXT, rows=ArrayType(TEXT))
+_FINAL_LIMIT = r"(?i) limit ([0-9]++)\z"
 
 _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -29,7 +32,6 @@ _SETTINGS = {
     # Statements run side by side, so a table is split by its size alone, not to fill the cluster.
     "spark.sql.files.minPartitionNum": "1",
     "spark.sql.files.openCostInBytes": "1",
-    "spark.sql.shuffle.partitions": "1",
     # For a one-off statement on the mart, compiling and re-planning cost more than they save.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
@@ -39,57 +41,87 @@ _SETTINGS = {
 }
 
 
-def run_statements(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Run each distinct ``safe_sql`` once.
+def run_statements(
+    store: Store, audited: DataFrame, policy: SqlPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Add the outcome of each row's ``local_sql``, as given by :func:`guard.audit_for_running`.
 
     ``status`` is 'answered', with ``row_count`` and the rows as a JSON array in ``result``, or else
-    'refused' or 'failed', with the reason in ``detail``.
+    'refused' or 'failed', with the reason in ``detail``. Statements that differ only in their
+    spacing or in their final limit share one run.
     """
-    spark = statements.sparkSession
-    distinct = statements.select("safe_sql").dropna().distinct()
-    numbered = materialize(distinct.withColumn("statement_id", F.monotonically_increasing_id()))
-    outcomes = BatchTable(spark, f"{scratch_folder(spark, 'answers')}/outcomes", _OUTCOMES)
+    final_limit = F.regexp_extract("local_sql", _FINAL_LIMIT, 1).try_cast(INT)
+    requests = materialize(
+        audited.withColumn("body", F.regexp_replace("local_sql", _FINAL_LIMIT, ""))
+        .withColumn("row_limit", F.least(final_limit, F.lit(policy.max_limit)))
+        .drop("local_sql")
+    )
+    bodies = materialize(
+        requests.where("body IS NOT NULL")
+        .groupBy("body")
+        .agg(F.expr("max(row_limit) AS largest_limit"))
+        .withColumn("body_id", F.monotonically_increasing_id())
+    )
+    outcomes = BatchTable(store.spark, scratch_folder(store.spark, "answers"), _OUTCOMES)
+    with _serving_session(store, policy) as (session, tables):
+        run_batch = partial(_run_batch, session, tables, outcomes)
+        for wave in batched(batched(bodies.toLocalIterator(), STATEMENTS_PER_JOB), JOBS_PER_WAVE):
+            run_together(session, *(partial(run_batch, batch) for batch in wave))
+    return (
+        requests.join(bodies.join(outcomes.read(), "body_id"), "body", "left")
+        .withColumn("rows", F.expr("slice(rows, 1, row_limit)"))
+        .selectExpr(
+            *audited.drop("local_sql").columns,
+            "status",
+            "detail",
+            "array_size(rows) AS row_count",
+            "'[' || array_join(rows, ',') || ']' AS result",
+        )
+    )
 
-    session = spark.newSession()
+
+@contextmanager
+def _serving_session(store: Store, policy: SqlPolicy) -> Iterator[tuple[SparkSession, list[str]]]:
+    """A private session in which the readable tables are cached views, and their names."""
+    session = store.spark.newSession()
     for name, value in _SETTINGS.items():
         session.conf.set(name, value)
-    with ExitStack() as stack:
-        tables = [stack.enter_context(cached(session.table(name))) for name in policy.tables]
-        partitions = max(1, *(table.rdd.getNumPartitions() for table in tables))
-        session.conf.set("spark.sql.shuffle.partitions", partitions)
-        batches = batched(numbered.toLocalIterator(), STATEMENTS_PER_JOB)
-        for wave in batched(batches, JOBS_PER_WAVE):
-            jobs = (partial(_run_batch, session, batch, outcomes, policy) for batch in wave)
-            run_together(session, *jobs)
-    return numbered.join(outcomes.read(), "statement_id").drop("statement_id")
+    private_store = Store(session, store.root)
+    partitions = max(1, private_store.mart.read().rdd.getNumPartitions())
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    tables = guard.readable_tables(private_store, policy)
+    with ExitStack() as caches:
+        for name, table in tables.items():
+            # Told that a small table is one partition, Spark plans its statements without shuffles.
+            caches.enter_context(cached(table)).coalesce(partitions).createTempView(name)
+        yield session, list(tables)
 
 
 def _run_batch(
-    session: SparkSession, batch: Sequence[Row], outcomes: BatchTable, policy: SqlPolicy
+    session: SparkSession, tables: Collection[str], outcomes: BatchTable, batch: Sequence[Row]
 ) -> None:
     """Run the statements as one union. If that fails, halve it until the culprits stand alone."""
-    first_id = batch[0].statement_id
+    first_id = batch[0].body_id
     try:
         for statement in batch:
-            guard.check_sources(session, statement.safe_sql, policy)
-        union = " UNION ALL ".join(_as_one_row(statement, policy) for statement in batch)
-        outcomes.put(session.sql(union).toDF(*outcomes.columns).coalesce(1), first_id)
+            guard.check_sources(session, statement.body, tables)
+        union = session.sql(" UNION ALL ".join(map(_as_one_row, batch)))
+        outcomes.put(union.toDF(*outcomes.columns).coalesce(1), first_id)
     except (guard.StatementRefused, *guard.SPARK_FAILURES) as failure:
         if len(batch) > 1:
-            middle = len(batch) // 2
-            _run_batch(session, batch[:middle], outcomes, policy)
-            _run_batch(session, batch[middle:], outcomes, policy)
+            for half in batched(batch, (len(batch) + 1) // 2):
+                _run_batch(session, tables, outcomes, half)
             return
         if isinstance(failure, guard.StatementRefused):
             outcome = ["refused", failure.reason]
         else:
             outcome = ["failed", guard.describe_failure(failure)]
-        row = session.sql(f"SELECT {first_id}L, ?, ?, bigint(NULL), string(NULL)", outcome)
+        row = session.sql(f"SELECT {first_id}L, ?, ?, CAST(NULL AS ARRAY<STRING>)", outcome)
         outcomes.put(row.toDF(*outcomes.columns), first_id)
 
 
-def _as_one_row(statement: Row, policy: SqlPolicy) -> str:
-    """A query for a statement's outcome. The row cap bounds what is gathered into one value."""
-    capped = f"SELECT * FROM ({statement.safe_sql}) LIMIT {policy.max_limit}"
-    gathered = "count(*), to_json(collect_list(struct(*)))"
-    return f"SELECT {statement.statement_id}L, 'answered', string(NULL), {gathered} FROM ({capped})"
+def _as_one_row(statement: Row) -> str:
+    """A query for a statement's outcome. The row limit bounds what is gathered into one value."""
+    limited = f"({statement.body}) LIMIT {statement.largest_limit}"
+    rows = "collect_list(to_json(struct(*)))"
+    return f"SELECT {statement.body_id}L, 'answered', string(NULL), {rows} FROM ({limited})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.dates import day_text, utc_now
 from funnelhouse.functions.text import has_content
 from funnelhouse.operators import insights
-from funnelhouse.schemas import INSIGHTS, LONG, TIME
+from funnelhouse.schemas import LONG, TIME
 from funnelhouse.session import materialize, run_together
 from funnelhouse.sources.language_models import LanguageModel, ask_once
 from funnelhouse.sources.reports import report_name, write_reports
@@ -96,10 +96,5 @@ def upsert_insights(store: Store, responses: DataFrame) -> None:
         table.replace_days(insights.with_labels(winners.where(among_days(table.day, changed_days))))
 
 
-def stored_insights(store: Store) -> DataFrame:
-    """The insight table as it is published."""
-    return store.insights.read().select(INSIGHTS.fieldNames())
-
-
 def _write_reports(store: Store, rows: DataFrame) -> None:
     write_reports(rows, store.reports, report_name("insight", "event_date"), "summary_md")

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.columns import sums
 from funnelhouse.functions.numbers import ratio
 from funnelhouse.operators.mart import funnel_measures
-from funnelhouse.session import materialize
+from funnelhouse.session import cached, fits_broadcast, materialize
 
 
 def mix_adjusted_ctr(ads: DataFrame, iterations: int = 10) -> DataFrame:
     """Each campaign's click rate as it would be under the overall mix of devices and countries.
 
     Fits clicks = impressions × campaign rate × segment factor by alternating between the rates and
-    the factors. Events are read once; the iterations work on one row per campaign and segment.
+    the factors. Events are read once. The iterations work on one row per campaign and segment,
+    placed by campaign, so that only the per-segment sums are shuffled.
     """
     cells = materialize(
         ads.where("campaign_id IS NOT NULL")
@@ -22,23 +23,26 @@ def mix_adjusted_ctr(ads: DataFrame, iterations: int = 10) -> DataFrame:
         .where("impressions > 0")
         .selectExpr("campaign_id", "struct(device_os, country) AS segment", "impressions", "clicks")
     )
-    fitted = ratio(F.sum("clicks"), F.expr("sum(impressions * effect)")).alias("effect")
-
-    def refit(key: str, fixed_effects: DataFrame, fixed_key: str) -> DataFrame:
-        return cells.join(fixed_effects, fixed_key).groupBy(key).agg(fitted)
-
-    factors = cells.select("segment").distinct().withColumn("effect", F.lit(1.0))
-    for _ in range(iterations):
-        rates = refit("campaign_id", factors, "segment")
-        factors = materialize(refit("segment", rates, "campaign_id"))
-
-    weighted = cells.join(factors, "segment")
-    mean_factor = weighted.selectExpr("sum(impressions * effect) / sum(impressions)").scalar()
-    return (
-        cells.groupBy("campaign_id")
-        .agg(*sums("impressions", "clicks"))
-        .join(rates, "campaign_id")
-        .withColumn("raw_ctr", F.expr("clicks / impressions"))
-        .withColumn("adjusted_ctr", F.col("effect") * mean_factor)
-        .drop("effect")
-    )
+    with cached(cells.repartition(max(1, cells.rdd.getNumPartitions()), "campaign_id")) as placed:
+        factors = materialize(placed.select("segment").distinct().withColumn("effect", F.lit(1.0)))
+        strategy = "broadcast" if fits_broadcast(factors) else "merge"
+        for _ in range(iterations):
+            rates = _refit(placed.join(factors.hint(strategy), "segment"), "campaign_id")
+            factors = materialize(_refit(placed.join(rates.hint("merge"), "campaign_id"), "segment"))
+
+        weighted = placed.join(factors.hint(strategy), "segment")
+        mean_factor = weighted.selectExpr("sum(impressions * effect) / sum(impressions)").scalar()
+        return materialize(
+            placed.groupBy("campaign_id")
+            .agg(*sums("impressions", "clicks"))
+            .join(rates.hint("merge"), "campaign_id")
+            .withColumn("raw_ctr", F.expr("clicks / impressions"))
+            .withColumn("adjusted_ctr", F.col("effect") * mean_factor)
+            .drop("effect")
+        )
+
+
+def _refit(cells: DataFrame, key: str) -> DataFrame:
+    """The ``effect`` of each ``key`` that explains its clicks, given the other side's effects."""
+    effect = ratio(F.sum("clicks"), F.expr("sum(impressions * effect)")).alias("effect")
+    return cells.groupBy(key).agg(effect)

@@ -11,6 +11,7 @@ Rows have their time in the column ``at``, in microseconds. Callers merge rows o
 instant before the window, so that a flood of copies is absorbed ahead of the shuffle.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -27,6 +28,8 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 50_000
 MAX_SLICE = timedelta(minutes=30)
 
+_ROWS_TO_SPOT_A_KEY = 200
+
 
 def in_cells(rows: DataFrame, width: timedelta, reach: Column) -> DataFrame:
     """Place each row in the time cell of ``at``, and copy it to the cell of ``at + reach``.
@@ -43,17 +46,21 @@ def in_cells(rows: DataFrame, width: timedelta, reach: Column) -> DataFrame:
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add :data:`SLICE`: null for ordinary keys, and rising with ``at`` for the busiest ones.
 
-    A key with n rows gets at least √n slices, which balances the size of a slice against the
-    number of summaries to carry. Slicing changes no result, only where the work is done.
+    A key with n rows gets some √n slices or more, which balances the size of a slice against the
+    number of summaries to carry. Slicing keeps every row and only decides where it is worked on,
+    so key sizes are estimated from a share of the instants, picked by hash to be repeatable.
 
     The broadcast holds two longs for each of at most ``MAX_HOT_KEYS`` keys. A key that misses
-    this list has no more than one row in ``MAX_HOT_KEYS``, which is a fair share for one task.
+    this list has about one row in ``MAX_HOT_KEYS`` at most, which is a fair share for one task.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    width = f"least(ceil((max(at) - min(at) + 1) / sqrt(count(*))), {micros(MAX_SLICE)})"
+    one_in = math.ceil(HOT_KEY_ROWS / _ROWS_TO_SPOT_A_KEY)
+    key_rows = f"count(*) * {one_in}"
+    width = f"least(ceil((max(at) - min(at) + 1) / sqrt({key_rows})), {micros(MAX_SLICE)})"
     busiest = (
-        hashed.groupBy("key_hash")
-        .agg(F.expr("count(*) AS key_rows"), F.expr(f"{width} AS slice_width"))
+        hashed.where(f"abs(double(xxhash64(key_hash, at))) <= {2**63 / one_in}")
+        .groupBy("key_hash")
+        .agg(F.expr(f"{key_rows} AS key_rows"), F.expr(f"{width} AS slice_width"))
         .where(f"key_rows > {HOT_KEY_ROWS}")
         .orderBy(F.desc("key_rows"), "key_hash")
         .limit(MAX_HOT_KEYS)

@@ -46,7 +46,7 @@ def upsert_insights(
     batch_number = F.pmod(F.xxhash64("response_id"), F.lit(batches))
     for number in range(batches):
         write_ups.upsert_insights(store, responses.where(batch_number == number))
-    return write_ups.stored_insights(store)
+    return store.published_insights()
 
 
 def insight_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,22 +22,24 @@ ORDER BY clicks DESC, event_date, campaign_id;
 ```"""
 
 
-def _published_store(spark: SparkSession, data_dir: str, folder: str | None) -> Store:
+def _filled_store(spark: SparkSession, data_dir: str, folder: str | None) -> Store:
     store = open_store(spark, folder)
     run_together(
         spark,
         lambda: store.mart.replace_all(mart_of(spark, data_dir)),
         lambda: write_ups.upsert_insights(store, read_table(spark, data_dir, "insight_responses")),
     )
-    publishing.publish_serving_tables(store)
     return store
 
 
 def publish_serving_tables(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store and publish the serving tables, and describe each by querying it under its name."""
-    _published_store(spark, data_dir, folder)
+    """Store and publish the serving tables, and describe each by querying it under its name.
+
+    The names then point at this store, so with a shared metastore give a lasting ``folder``.
+    """
+    publishing.publish_serving_tables(_filled_store(spark, data_dir, folder))
 
     def describe(name: str) -> DataFrame:
         table = spark.table(name)
@@ -56,11 +58,10 @@ def publish_serving_tables(
 def guarded_query(
     spark: SparkSession, data_dir: str, folder: str | None = None, text: str = BUSIEST_DAYS_RESPONSE
 ) -> DataFrame:
-    """Store and publish the mart, then check a model's response and run it read-only."""
+    """Store the mart, then check a model's response and run it read-only."""
     store = open_store(spark, folder)
     store.mart.replace_all(mart_of(spark, data_dir))
-    publishing.publish_serving_tables(store)
-    return guard.run_guarded(spark, text)
+    return guard.run_guarded(store, text)
 
 
 def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -73,5 +74,5 @@ def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = No
 def answer_questions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The result, refusal or error of each distinct logged question, from end to end."""
     log = read_table(spark, data_dir, "ask_log")
-    store = _published_store(spark, data_dir, folder)
+    store = _filled_store(spark, data_dir, folder)
     return answering.answer_questions(store, log, replayed_translator(log))

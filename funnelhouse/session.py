@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are small, so many groups fit in memory before an aggregation has to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -75,11 +77,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are small enough to be sent to every executor."""
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` for joins: broadcast if they prove small enough, else left to shuffle."""
+    """Materialize ``rows`` for joins: broadcast if they prove small, else left to shuffle."""
     stored = materialize(rows)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 @contextmanager

@@ -66,6 +66,10 @@ class Store:
         """The stored ad events and payment events of ``days``, or of all history."""
         return self.raw(schemas.ADS).read(days), self.raw(schemas.PAYMENTS).read(days)
 
+    def published_insights(self) -> DataFrame:
+        """The insight table as its readers see it."""
+        return self.insights.read().select(schemas.INSIGHTS.fieldNames())
+
     def create(self) -> "Store":
         """Create the raw, mart and insight tables where they are missing."""
         for table in self._core_tables():

@@ -45,12 +45,18 @@ class LiveMart(StreamJob):
         self.mart = Store(spark, root).create().mart
 
     def prepare(self, ads: DataFrame, payments: DataFrame) -> DataFrame:
-        return ads.selectExpr("*", "true AS is_ad").unionByName(
-            payments.selectExpr("*", "false AS is_ad"), allowMissingColumns=True
-        )
+        of_ads = ads.selectExpr(*mart.KEY, "event_type", "cost", "revenue", "true AS is_ad")
+        of_payments = payments.selectExpr(*mart.KEY, "status", "amount", "false AS is_ad")
+        return of_ads.unionByName(of_payments, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delta = mart.daily_campaign_kpi(batch.where("is_ad"), batch.where("NOT is_ad"))
+        sides = (
+            mart.normalize_event_date(batch)
+            .groupBy(*mart.KEY, "is_ad")
+            .agg(*mart.funnel_measures(), *mart.payment_measures())
+            .withColumn("payments_total", F.expr("if(is_ad, 0, payments_total)"))
+        )
+        delta = mart.with_ratios(sides, *mart.RATIOS).drop("is_ad")
         accumulate(self.mart, delta, batch_id, mart.add_up_marts)
 
     def result(self) -> DataFrame:

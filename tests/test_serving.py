@@ -1,6 +1,7 @@
 """Publishing and guarded queries. The hostile statements and model answers are made up."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -55,18 +56,12 @@ HOSTILE_STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def filled_store(spark, data_dir, tmp_path_factory):
+def published(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("serving") / "team's store"
     serving.publish_serving_tables(spark, data_dir, folder)
     return Store(spark, folder)
 
 
-@pytest.fixture
-def published(filled_store):
-    publishing.publish_serving_tables(filled_store)
-    return filled_store
-
-
 def serving_database(data_dir):
     """DuckDB with the three serving tables."""
     database = connect(data_dir)
@@ -98,29 +93,35 @@ def test_raw_tables_are_published_with_their_own_columns(spark, store):
 
 
 @pytest.mark.parametrize("kind", ANALYST_STATEMENTS)
-def test_what_analysts_ask_runs_through_the_guard(spark, published, data_dir, kind):
+def test_what_analysts_ask_runs_through_the_guard(published, data_dir, kind):
     expected = serving_database(data_dir).sql(ANALYST_STATEMENTS[kind]).fetchall()
     assert expected
-    assert_same_rows(guard.run_guarded(spark, ANALYST_STATEMENTS[kind]), expected)
+    assert_same_rows(guard.run_guarded(published, ANALYST_STATEMENTS[kind]), expected)
 
 
-def test_hostile_statements_are_refused(spark, published):
+def test_hostile_statements_are_refused(published):
     publishing.publish_raw_tables(published)
     for text, reason in HOSTILE_STATEMENTS.items():
         with pytest.raises(guard.StatementRefused, match=reason):
-            guard.run_guarded(spark, text)
+            guard.run_guarded(published, text)
 
 
 @pytest.mark.parametrize("select_list", ["invented", "clicks / 0", "((clicks"])
-def test_errors_are_not_refusals(spark, published, select_list):
+def test_errors_are_not_refusals(published, select_list):
     with pytest.raises(guard.StatementFailed):
-        guard.run_guarded(spark, f"SELECT {select_list} FROM {KPI}")
+        guard.run_guarded(published, f"SELECT {select_list} FROM {KPI}")
 
 
 @pytest.mark.parametrize("limit, rows", [("", 1000), ("LIMIT 9999", 5000), ("LIMIT ALL", 5000)])
-def test_results_are_capped(spark, published, limit, rows):
+def test_results_are_capped(published, limit, rows):
     text = f"SELECT clicks FROM {KPI} UNION ALL SELECT clicks FROM {KPI} {limit}"
-    assert guard.run_guarded(spark, text).count() == rows
+    assert guard.run_guarded(published, text).count() == rows
+
+
+def test_quoted_text_reaches_the_engine_unchanged(published):
+    quoted = f"{{from  {KPI}}}"
+    text = f"SELECT '{quoted}', min({KPI}.clicks)\xa0FROM {KPI.upper()}"
+    assert_same_rows(guard.run_guarded(published, text), [(quoted, 0)])
 
 
 def test_a_fenced_statement_after_prose_keeps_its_order(spark, data_dir):
@@ -144,11 +145,11 @@ def echoing_model() -> ClientModel:
     return ClientModel(lambda: client, "echo", attempts=1)
 
 
-def test_one_question(spark, published):
-    answer = answering.ask(spark, f" SELECT max(event_date) FROM {KPI} ", echoing_model())
+def test_one_question(published):
+    answer = answering.ask(published, f" SELECT max(event_date) FROM {KPI} ", echoing_model())
     assert_same_rows(answer, published.mart.read().selectExpr("max(event_date)"))
     with pytest.raises(ConnectionError):
-        answering.ask(spark, "unreachable", echoing_model())
+        answering.ask(published, "unreachable", echoing_model())
 
 
 def test_a_bad_question_does_not_spoil_the_others(spark, published):
@@ -179,12 +180,13 @@ def test_every_logged_question_gets_the_rows_of_its_statement(spark, data_root):
     answers = serving.answer_questions(spark, data_dir).collect()
     assert len(answers) == len(database.sql(plain_sql("questions_to_sql")).fetchall())
     assert {row.status for row in answers} == {"answered", "refused"}
-    for row in answers:
-        if row.status == "answered":
-            expected = database.sql(row.safe_sql).fetchall()
-            result = json.loads(row.result)
-            assert row.row_count == len(result) == len(expected)
-            if "desc limit" in " ".join(row.safe_sql.lower().split()) and len(expected[0:1]) == 1:
-                figures = [list(values.values())[-1] for values in result]
-                if len(expected[0]) == 2 and not isinstance(figures[0], str):
-                    assert figures == pytest.approx([values[-1] for values in expected])
+    rankings = 0
+    for row in (row for row in answers if row.status == "answered"):
+        expected = database.sql(row.safe_sql).fetchall()
+        result = [list(values.values()) for values in json.loads(row.result)]
+        assert row.row_count == len(result) == len(expected)
+        # Tied rows may differ between engines, but the figures of a ranking and their order do not.
+        if re.match(r"(?is)select\s+campaign_id,.*\sdesc\s+limit", row.safe_sql):
+            assert [figure for _, figure in result] == pytest.approx([f for _, f in expected])
+            rankings += 1
+    assert rankings > 10

@@ -65,11 +65,11 @@ def test_each_day_gets_its_outcome_and_only_open_days_are_asked_again(
     model = scripted_model(tmp_path, {f"2026-02-0{day}": "later" for day in (1, 2, 3)})
     write_ups.write_daily_insights(store, *days_and_mart, model)
     assert calls_in(tmp_path) == [f"2026-02-0{day} 0.2" for day in (1, 2, 2, 3, 3, 3)]
-    texts = write_ups.stored_insights(store).select("summary_md")
+    texts = store.published_insights().select("summary_md")
     assert_same_rows(texts, [(WRITE_UP,), ("later",), ("later",)])
 
     write_ups.write_daily_insights(store, *days_and_mart, model, ask_again=True)
-    assert_same_rows(write_ups.stored_insights(store).select("summary_md"), [("later",)] * 3)
+    assert_same_rows(store.published_insights().select("summary_md"), [("later",)] * 3)
 
 
 def test_a_failed_rewrite_does_not_hide_the_earlier_answer(store, tmp_path, days_and_mart):
