@@ -36,7 +36,7 @@ def _with_leading_break(text: ColumnOrName) -> Column:
 
 
 def lines_starting(text: ColumnOrName, pattern: str) -> Column:
-    """The first group of ``pattern`` for each line that starts with it, leading white space aside."""
+    """The first group of ``pattern`` for each line that starts with it, indentation aside."""
     return find_all(_with_leading_break(text), _LINE_START + pattern, 1)
 
 

@@ -20,8 +20,8 @@ from funnelhouse.session import cached, materialize, run_together, scratch_folde
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import BatchTable
 
-STATEMENTS_PER_JOB = 32
-JOBS_PER_WAVE = 256
+STATEMENTS_PER_JOB = 48
+JOBS_PER_WAVE = 128
 
 _OUTCOMES = schema_of(body_id=LONG, status=TEXT, detail=TEXT, rows=ArrayType(TEXT))
 _FINAL_LIMIT = r"(?i) limit ([0-9]++)\z"
@@ -32,6 +32,8 @@ _SETTINGS = {
     # Statements run side by side, so a table is split by its size alone, not to fill the cluster.
     "spark.sql.files.minPartitionNum": "1",
     "spark.sql.files.openCostInBytes": "1",
+    # Small cached batches let a filter on the date skip most of them.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
     # For a one-off statement on the mart, compiling and re-planning cost more than they save.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",

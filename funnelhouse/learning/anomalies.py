@@ -26,6 +26,8 @@ SIGNALS = {
 
 MIN_OTHER_DAYS = 4
 
+_WEEKDAY_INDEXES = {"impressions": "ad_weekday_index", "payments_total": "payment_weekday_index"}
+
 # A count's square root has a variance of about 1/4. A few such days steady a short history.
 _PRIOR_DAYS = 4
 _PRIOR_VARIANCE = 0.25
@@ -71,16 +73,18 @@ def most_unusual(mart: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _signals(rows: DataFrame) -> DataFrame:
-    """One row per campaign day and signal that can be measured on it."""
-    days = rows.groupBy("event_date").agg(*sums("impressions", "payments_total"))
-    days = with_weekday_index(days, "impressions", "ad_weekday_index")
-    days = with_weekday_index(days, "payments_total", "payment_weekday_index")
+    """One row per campaign day and signal that can be measured. The broadcast has one per day."""
+    days = rows.groupBy("event_date").agg(*sums(*_WEEKDAY_INDEXES))
+    for volume, index in _WEEKDAY_INDEXES.items():
+        # A day on which a whole feed is missing says nothing about any one campaign.
+        days = with_weekday_index(days, volume, index)
+        days = days.withColumn(index, F.expr(f"if({volume} > 0, {index}, 0)"))
     triples = ", ".join(
         f"'{name}', double({observed}), double({exposure})"
         for name, (observed, exposure) in SIGNALS.items()
     )
     return (
-        rows.join(F.broadcast(days.drop("impressions", "payments_total")), "event_date")
+        rows.join(F.broadcast(days.drop(*_WEEKDAY_INDEXES)), "event_date")
         .selectExpr(*KEY, f"stack({len(SIGNALS)}, {triples}) AS (signal, observed, exposure)")
         .where((F.col("exposure") > 0) & F.isnotnull(finite("observed")))
     )

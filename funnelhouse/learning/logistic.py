@@ -35,7 +35,9 @@ class Classifier:
         blanks = examples.sparkSession.range(2, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(0.0), width)), F.expr("double(id)"), F.lit(1.0)
         )
-        typed = examples.selectExpr("features", "double(label) AS label", "double(weight) AS weight")
+        typed = examples.selectExpr(
+            "features", "double(label) AS label", "double(weight) AS weight"
+        )
         training = materialize(typed.where("weight > 0").union(blanks))
         total_weight = training.select(F.sum("weight")).first()[0]
         regression = LogisticRegression(

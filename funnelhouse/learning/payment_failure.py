@@ -39,8 +39,9 @@ def payment_attempts(payments: DataFrame) -> DataFrame:
 
 
 def fit(attempts: DataFrame, width: int = 2**16) -> Classifier:
-    examples = _with_features(attempts, width).selectExpr("features", "failed AS label", "1 AS weight")
-    return Classifier.fit(examples, width, prior_spread=0.5)
+    """Learn from :func:`payment_attempts`, with their inputs hashed into ``width`` coefficients."""
+    examples = attempts.selectExpr(*_INPUTS, "failed AS label", "1 AS weight")
+    return Classifier.fit(_with_features(examples, width), width, prior_spread=0.5)
 
 
 def predict(classifier: Classifier, attempts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def predict(classifier: Classifier, requests: DataFrame) -> DataFrame:
 
 
 def _with_terms(requests: DataFrame) -> DataFrame:
-    """The model's name and the question's words in any script. Dates and ids would only add noise."""
+    """The model's name and the question's words in any script. Digits would add noise."""
     model = F.array(F.concat(F.lit("model:"), "model"))
     return requests.withColumn("terms", F.concat(model, find_all(F.lower("question"), r"\p{L}+")))
 

@@ -138,7 +138,7 @@ def _touches_and_edges(ads: DataFrame, lookback: int) -> DataFrame:
     points = (
         ads.where(f"event_type = 'conversion' OR ({is_touch})")
         .withColumn("time", epoch_micros())
-        .withColumn("edge", F.expr("explode(if(event_type = 'conversion', array(1, -1), array(0)))"))
+        .selectExpr("*", "explode(if(event_type = 'conversion', array(1, -1), array(0))) AS edge")
         .selectExpr(
             "user_id",
             "edge",

@@ -120,7 +120,7 @@ def audience_overlap(ads: DataFrame, min_shared: int = 3, tile_size: int = 64) -
 
 
 def _shared_by_tiles(members: DataFrame) -> DataFrame:
-    """Count the users of each campaign pair, with a user's campaigns hashed into ``tiles`` lists."""
+    """Count each pair's users, with a user's campaigns hashed into ``tiles`` short lists."""
     tiles = members.groupBy(
         "user_id", "tiles", F.expr("pmod(xxhash64(campaign_id), tiles) AS tile")
     ).agg(F.expr("collect_list(campaign_id) AS campaigns"))

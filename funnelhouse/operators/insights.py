@@ -134,7 +134,7 @@ def latest_versions(responses: DataFrame) -> DataFrame:
 
 
 def format_check(responses: DataFrame) -> DataFrame:
-    """Whether each write-up has the four sections in order, three summary lines and three actions."""
+    """Whether each write-up has four sections in order, three summary lines and three actions."""
     return (
         usable(responses)
         .select(
@@ -184,5 +184,8 @@ def campaign_mentions(responses: DataFrame, mart: DataFrame) -> DataFrame:
     )
     known = campaign_days(mart).withColumn("event_date", day_text("event_date"))
     return mentioned.join(known, KEY, "left").selectExpr(
-        *mentioned.columns, "payments_failed IS NOT NULL AS in_mart", "ad_revenue", "payments_failed"
+        *mentioned.columns,
+        "payments_failed IS NOT NULL AS in_mart",
+        "ad_revenue",
+        "payments_failed",
     )

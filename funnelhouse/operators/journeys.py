@@ -45,7 +45,7 @@ def journey_steps(ads: DataFrame) -> DataFrame:
 
 
 def _campaigns(steps: DataFrame) -> DataFrame:
-    """Per clicked campaign: its ``moves``, the journeys it ``starts``, and its ``direct_chance``."""
+    """Per campaign: its ``moves``, the journeys it ``starts``, and its ``direct_chance``."""
     return (
         steps.groupBy(F.expr("coalesce(target, source) AS campaign_id"))
         .agg(
@@ -63,7 +63,7 @@ def _chances(
 ) -> DataFrame:
     """Per campaign and scenario n, ``chance_n`` of converting within ``max_moves``.
 
-    In scenario n, the campaign whose ``off_in`` is n is switched off. All scenarios share the joins.
+    In scenario n, the campaign whose ``off_in`` is n is switched off. Scenarios share the joins.
     """
     names = [f"chance_{n}" for n in scenarios]
     direct = campaigns.selectExpr(
@@ -86,7 +86,7 @@ def _chances(
 
 
 def conversion_chance(ads: DataFrame, max_moves: int = MAX_MOVES) -> DataFrame:
-    """The chance that a click on each campaign leads to a conversion, at once or after more clicks."""
+    """The chance that a click on each campaign leads to a conversion, now or after more clicks."""
     steps = materialize(journey_steps(ads))
     campaigns = materialize(_campaigns(steps).withColumn("off_in", F.expr("int(NULL)")))
     return campaigns.join(_chances(steps, campaigns, max_moves, [0]), "campaign_id").selectExpr(

@@ -28,7 +28,8 @@ def mix_adjusted_ctr(ads: DataFrame, iterations: int = 10) -> DataFrame:
         strategy = "broadcast" if fits_broadcast(factors) else "merge"
         for _ in range(iterations):
             rates = _refit(placed.join(factors.hint(strategy), "segment"), "campaign_id")
-            factors = materialize(_refit(placed.join(rates.hint("merge"), "campaign_id"), "segment"))
+            with_rates = placed.join(rates.hint("merge"), "campaign_id")
+            factors = materialize(_refit(with_rates, "segment"))
 
         weighted = placed.join(factors.hint(strategy), "segment")
         mean_factor = weighted.selectExpr("sum(impressions * effect) / sum(impressions)").scalar()

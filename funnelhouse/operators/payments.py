@@ -74,7 +74,7 @@ def failed_orders(payments: DataFrame) -> DataFrame:
     ).select(
         "order_id",
         epoch_micros().alias("at"),
-        F.expr("if(status = 'failed', coalesce(nullif(fail_reason, ''), '(none)'), NULL) AS reason"),
+        F.expr("if(status = 'failed', ifnull(nullif(fail_reason, ''), '(none)'), NULL) AS reason"),
     )
     instants = (
         slice_hot_keys(attempts, ["order_id"])

@@ -71,7 +71,7 @@ def with_keywords(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) ->
 
 
 def with_tables(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``first_table``, ``first_allowed``, ``reference_count`` and the array ``other_tables``."""
+    """Add ``first_table``, ``first_allowed``, ``reference_count`` and ``other_tables``."""
     allowed = text_array(policy.tables)
     first = F.get("references", 0)
     return (
@@ -89,7 +89,7 @@ def with_tables(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> Da
 
 
 def with_unknown_tokens(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
-    """After :func:`with_tables`, add the sorted array ``unknown_tokens`` and ``too_many_unknown``."""
+    """After :func:`with_tables`, add the sorted ``unknown_tokens`` and ``too_many_unknown``."""
     known_per_table = [
         F.when(
             F.col("first_table") == table,
@@ -97,7 +97,8 @@ def with_unknown_tokens(statements: DataFrame, policy: SqlPolicy = DEFAULT_POLIC
         )
         for table, columns in policy.tables.items()
     ]
-    unknown = F.array_except(sql_text.select_list_tokens("normalized"), F.coalesce(*known_per_table))
+    tokens = sql_text.select_list_tokens("normalized")
+    unknown = F.array_except(tokens, F.coalesce(*known_per_table))
     return statements.withColumn("unknown_tokens", F.sort_array(unknown)).withColumn(
         "too_many_unknown", F.array_size("unknown_tokens") > policy.max_unknown_tokens
     )

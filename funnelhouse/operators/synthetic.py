@@ -98,7 +98,7 @@ def generate_payment_events(
 
 
 def daily_volumes(events: DataFrame, volume: Column | None = None) -> DataFrame:
-    """Each valid ``day`` of some events with its ``row_count``, or another aggregate in its place."""
+    """Each valid ``day`` of some events with its ``row_count``, or ``volume`` in its place."""
     volume = F.count("*") if volume is None else volume
     return (
         events.groupBy("event_date")

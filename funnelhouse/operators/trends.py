@@ -51,7 +51,9 @@ def with_history(days: Collection[date]) -> set[date]:
 
 def daily_totals(mart: DataFrame) -> DataFrame:
     """The mart per day. Ratios are plain means over the day's rows, not ratios of the sums."""
-    figures = [F.expr(f"{'avg' if name in RATIOS else 'sum'}({name}) AS {name}") for name in METRICS]
+    figures = [
+        F.expr(f"{'avg' if name in RATIOS else 'sum'}({name}) AS {name}") for name in METRICS
+    ]
     return (
         mart.where("event_date IS NOT NULL")
         .groupBy("event_date")
@@ -75,7 +77,7 @@ def trailing_week(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = (
 def kpi_comparison(mart: DataFrame) -> DataFrame:
     """The daily totals with their previous-day and trailing-week baselines."""
     with_previous = previous_day(daily_totals(mart), COMPARED_METRICS)
-    week_range = F.concat_ws("~", days_before("event_date", WEEK_DAYS), days_before("event_date", 1))
+    week_range = F.concat_ws("~", *(days_before("event_date", days) for days in (WEEK_DAYS, 1)))
     return trailing_week(with_previous, COMPARED_METRICS).withColumns(
         {"prev_date": F.date_sub("event_date", 1), "week_range": week_range}
     )

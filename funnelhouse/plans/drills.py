@@ -2,13 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.jobs import daily_batch
 from funnelhouse.operators import synthetic
-from funnelhouse.plans.common import open_store
-from funnelhouse.session import materialize
 from funnelhouse.sources.inputs import read_ads, read_payments
-from funnelhouse.sources.language_models import insight_writer
-from funnelhouse.sources.tables import distinct_days
 
 
 def generate_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +24,3 @@ def inject_revenue_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_failure_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment events with one campaign failing a quarter of the time."""
     return synthetic.inject_failure_spike(read_payments(spark, data_dir))
-
-
-def synthetic_batch_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rehearse the batch at the real daily volumes: generate files with an incident, and run it."""
-    store = open_store(spark, folder)
-    landing_folder = f"{store.root}/landing"
-    volumes = materialize(synthetic.daily_volumes(read_ads(spark, data_dir)))
-    daily_batch.deliver_synthetic_days(volumes, landing_folder, anomaly=True)
-    days = distinct_days(volumes, "day")
-    return daily_batch.run_from_folder(store, landing_folder, days, insight_writer(spark))

@@ -61,7 +61,7 @@ def payment_failure_model(
 def payer_propensity_model(
     spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The predicted chance that each known user pays in the next two weeks, and whether they did."""
+    """The predicted chance that each known user pays within two weeks, and whether they did."""
     days = materialize(payer_propensity.user_days(*read_events(spark, data_dir)))
     classifier = _keep(spark, payer_propensity.fit(days, cutoff), folder)
     return payer_propensity.predict(classifier, payer_propensity.users_as_of(days, cutoff))
@@ -72,9 +72,10 @@ def question_rejection_model(
 ) -> DataFrame:
     """The predicted chance that each later question's SQL is refused, beside the verdict."""
     audited = audit_sql(requests_of(spark, data_dir))
-    requests = materialize(audited.select("request_id", "asked_at", "question", "model", "accepted"))
-    earlier, later = _split(requests, "asked_at", cutoff)
-    scored = question_rejection.predict(_keep(spark, question_rejection.fit(earlier), folder), later)
+    requests = audited.select("request_id", "asked_at", "question", "model", "accepted")
+    earlier, later = _split(materialize(requests), "asked_at", cutoff)
+    classifier = _keep(spark, question_rejection.fit(earlier), folder)
+    scored = question_rejection.predict(classifier, later)
     return scored.selectExpr("request_id", "NOT accepted AS rejected", "reject_probability")
 
 

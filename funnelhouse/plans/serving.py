@@ -66,8 +66,8 @@ def guarded_query(
 
 def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The SQL for each distinct logged question, with the logged responses as the model."""
-    log = read_table(spark, data_dir, "ask_log")
-    answers = answering.translate_questions(open_store(spark, folder), log, replayed_translator(log))
+    store, log = open_store(spark, folder), read_table(spark, data_dir, "ask_log")
+    answers = answering.translate_questions(store, log, replayed_translator(log))
     return answers.select("model", "question", "requests", "sql_text")
 
 

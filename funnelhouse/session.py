@@ -92,8 +92,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from the source."""
+    # Otherwise even a handful of cached rows keep the session's full number of shuffle partitions.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with temporary_setting(rows.sparkSession, may_coalesce, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -60,7 +60,9 @@ class ClientModel:
     first_pause_seconds: float = 1.0
 
     def answer(self, requests: DataFrame, briefing: Briefing) -> DataFrame:
-        make_client, system, temperature = self.client_factory, briefing.system, briefing.temperature
+        # The tasks capture only plain values, so executors need not have this package installed.
+        make_client = self.client_factory
+        system, temperature = briefing.system, briefing.temperature
         pauses = [0, *(self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1))]
 
         def ask(client, model, prompt):

@@ -17,7 +17,7 @@ def stream_folder(
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``. By default a batch is sized to the cluster."""
     files = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    # Without a practically endless age limit, Spark skips a file that is a week older than the newest.
+    # Under the default age limit, Spark may skip a file that is a week older than the newest.
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
     return reader.parquet(str(folder))
 

@@ -1,5 +1,6 @@
 """Stored Parquet tables with fixed schemas."""
 
+import secrets
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -46,6 +47,15 @@ def partitioned_writer(rows: DataFrame, column: str) -> Iterator[DataFrameWriter
         yield rows.hint("rebalance", column).write.partitionBy(column)
 
 
+def _own_attempt_folder() -> dict[str, str]:
+    """Writer options under which an append commits only its own files.
+
+    By default all writes to a table share one temporary folder, so an append would also publish
+    what the finished tasks of a crashed one left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 class Table:
     """An unpartitioned table: a log, a quarantine or a set of model weights."""
 
@@ -74,7 +84,8 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(self.columns).write.mode("append").parquet(self.path)
+        writer = rows.select(self.columns).write.options(**_own_attempt_folder())
+        writer.mode("append").parquet(self.path)
 
     def replace_all(self, rows: DataFrame) -> None:
         rows.select(self.columns).write.mode("overwrite").parquet(self.path)
@@ -128,10 +139,11 @@ class DayTable(Table):
         return reader.parquet(*paths).select(self.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(rows, "append", **_own_attempt_folder())
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Replace the whole table. The old rows stay readable until the new ones are written."""
+        self.replace_days(rows, self.days())
         self.mark_complete()
 
     def replace_days(self, rows: DataFrame, days: Days = ()) -> None:

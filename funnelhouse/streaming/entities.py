@@ -1,7 +1,7 @@
-"""Streams that follow single conversions, orders and visits while their events come in any order."""
+"""Streams that follow single conversions, orders and visits, whose events come in any order."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ class OrderStatus(StreamJob):
             self.attempts.append(attempts)
 
     def _merge(self, updates: DataFrame) -> Rewrite:
-        """An order may be retried at any age, so its day is looked up among all stored order ids."""
+        """An order may be retried at any age, so its day is looked up among all order ids."""
         known = self.orders.read().join(updates.select("order_id").distinct(), "order_id")
         days = distinct_days(known.unionByName(updates), self.orders.day)
         return merge_orders(self.orders.read(days).unionByName(updates)), days
@@ -122,7 +122,8 @@ class UserSessions(StreamJob):
         first = (F.col("session_start") - self.gap).cast("date")
         last = (F.col("session_end") + self.gap).cast("date")
         near = distinct_days(pieces, F.explode(F.sequence(first, last)))
-        later = [day for day in self.sessions.days() if near and day > min(near) and day not in near]
+        earliest = min(near, default=date.max)
+        later = [day for day in self.sessions.days() if day > earliest and day not in near]
         if not later:
             return near
         start_day = F.col("session_start").cast("date")

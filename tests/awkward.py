@@ -15,7 +15,7 @@ _ANCHORS = [
 ]
 _OFFSET_SECONDS = [0, 0, 0, 1, 30, 60, 1800, 3600, 5400, 86_400, 604_800]
 _BAD_DATES = [None, "", "2026-2-9", "2026-02-30", "2026-02-16 ", "2026-02-16\n", "0000-01-01"]
-_CAMPAIGNS = ["C001"] * 6 + ["C002", "C003", "C007", "c001", " C001", "", "캠페인", "😀", "￮"]
+_CAMPAIGNS = ["C001"] * 6 + ["C002", "C003", "C007", "c001", " C001", "", "캠페인", "😀", "\uffee"]
 _USERS = ["77"] * 12 + [str(number) for number in range(20)] + ["077", "", "A1"]
 
 _WRITE_UP_LINES = [
@@ -62,8 +62,9 @@ def _maybe(dice, value, null_share=0.04):
 
 
 def _time(dice) -> datetime:
-    offset = timedelta(seconds=dice.choice(_OFFSET_SECONDS), microseconds=dice.choice([0, 0, 1, -1]))
-    return dice.choice(_ANCHORS) + offset
+    offset = timedelta(seconds=dice.choice(_OFFSET_SECONDS))
+    nudge = timedelta(microseconds=dice.choice([0, 0, 1, -1]))
+    return dice.choice(_ANCHORS) + offset + nudge
 
 
 def _money(dice) -> float | None:
@@ -144,9 +145,9 @@ def _line(dice, event: dict, columns: list[str]) -> str:
 
 def _write_up(dice, number: int) -> tuple:
     text = "".join(
-        dice.choice(["", "", " ", "　\t"])
+        dice.choice(["", "", " ", "\u3000\t"])
         + line
-        + dice.choice(["\n", "\n", "\r\n", "\r", "\xa0 ", "\x85", "\n \n"])
+        + dice.choice(["\n", "\n", "\r\n", "\r", "\xa0\u2028", "\x85", "\n \n"])
         for line in dice.choices(_WRITE_UP_LINES, k=dice.choice([0, 1, 6, 14]))
     )
     day = dice.choice([f"2026-02-{dice.randrange(8, 26):02}"] * 9 + ["20260216", "../x", ""])
@@ -162,7 +163,7 @@ def _request(dice, number: int) -> tuple:
         *dice.choices(_SQL_TAILS, k=dice.randrange(4)),
     ]
     words = " ".join(parts).split(" ")
-    text = "".join(word + dice.choice([" "] * 6 + ["\n\t", "\xa0", "  "]) for word in words)
-    response = dice.choices([text, None, "　", ";", "```"], [60, 1, 1, 1, 1])[0]
+    text = "".join(word + dice.choice([" "] * 6 + ["\n\t", "\xa0", "\u2028 "]) for word in words)
+    response = dice.choices([text, None, "\u3000", ";", "```"], [60, 1, 1, 1, 1])[0]
     question = dice.choice(["", "\xa0"]) + dice.choice(["", "매출은?", "Clicks?", "clicks?"])
     return number, _time(dice), question, dice.choice("ab"), response

@@ -51,7 +51,9 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_key(spark, many_hot
 
 def test_exact_medians(spark):
     dice = random.Random(2)
-    groups = {str(size): [int(10 ** dice.uniform(0, 5)) - 1 for _ in range(size)] for size in range(1, 40)}
+    groups = {
+        str(size): [int(10 ** dice.uniform(0, 5)) - 1 for _ in range(size)] for size in range(1, 40)
+    }
     counts = [(key, *item) for key, values in groups.items() for item in Counter(values).items()]
     histogram = frame(spark, counts, schema_of(key=TEXT, value=LONG, count=LONG))
     expected = [(key, float(statistics.median(values))) for key, values in groups.items()]
@@ -151,8 +153,9 @@ def test_components_of_chains_and_hubs_that_no_batch_sees_whole(spark):
     edges += [("hub", f"spoke{n}") for n in range(300)]
     edges += [(str(dice.randrange(300)), str(dice.randrange(300))) for _ in range(150)]
     dice.shuffle(edges)
+    graph = frame(spark, edges, schema_of(one=TEXT, other=TEXT))
     with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        labels = connected_components(frame(spark, edges, schema_of(one=TEXT, other=TEXT))).collect()
+        labels = connected_components(graph).collect()
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)

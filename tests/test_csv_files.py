@@ -14,7 +14,7 @@ from tests.support import ad, ads_of, assert_same_rows, at, payment
 AWKWARD_TEXTS = [
     *("a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', " padded ", " ", "\t", "#hash"),
     *("line\nfeed", "\n", "carriage\rreturn", "both\r\nends", "\r", '"\n\n"', "한국 😀", "NA", "null"),
-    *("nul\0byte", "﻿mark", "x" * 100_000),
+    *("nul\0byte", "\ufeffmark", "x" * 100_000),
 ]
 AWKWARD_ADS = [
     ad("click", at(microseconds=number), ad_id=text, cost=0.1 + 0.2, revenue=-1e-300)
@@ -25,7 +25,8 @@ AWKWARD_ADS = [
 def test_every_value_survives_the_export(spark, tmp_path):
     rows = [*AWKWARD_ADS, ad(None, None, cost=None, revenue=float("inf"))]
     write_daily_csv(ads_of(spark, [*rows, ad(user_id="")]), tmp_path, ADS)
-    assert_same_rows(read_daily_csv(spark, tmp_path, ADS).drop("date_key"), [*rows, ad(user_id=None)])
+    exported = read_daily_csv(spark, tmp_path, ADS).drop("date_key")
+    assert_same_rows(exported, [*rows, ad(user_id=None)])
 
 
 def test_an_export_replaces_its_days_and_sets_undated_rows_aside(spark, tmp_path):
@@ -52,9 +53,9 @@ def test_an_export_can_be_loaded_even_when_records_straddle_splits(spark, tmp_pa
 def folder(tmp_path):
     files = {
         "payment_events_20260216.csv": (
-            '﻿STATUS,"amount",remark,status,event_date,event_ts,order_id,user_id,campaign_id,'
+            '\ufeffSTATUS,"amount",remark,status,event_date,event_ts,order_id,user_id,campaign_id,'
             "currency,fail_reason\r\n"
-            + 'success,1e1,"a, b",other,2026-02-16,2026-02-16T12:00:00,O1,1,C001,KRW,""\r\n\r\n' * 30
+            + 'success,1e1,"a, b",x,2026-02-16,2026-02-16T12:00:00,O1,1,C001,KRW,""\r\n\r\n' * 30
         ),
         "ad_events_20260216.csv": ",".join(ADS.columns),
         "payment_events_20260217.csv": ",".join(PAYMENTS.columns) + '\n"cut,short\n,noon,,,,,,,\n',

@@ -70,9 +70,9 @@ def test_padded_ids_are_never_cut(check):
 
 
 def test_unicode_white_space(check):
-    check(text.strip("x"), {"　 a b\xa0\n": "a b", " ": "", "😀": "😀", None: None})
+    check(text.strip("x"), {"\u3000 a b\xa0\n": "a b", " ": "", "😀": "😀", None: None})
     check(text.collapse_white_space("x"), {"a b\tc \xa0d\r\n": "a b c d "})
-    check(text.has_content("x"), {"\xa0\x85": False, "​": True, None: False})
+    check(text.has_content("x"), {"\xa0\x85": False, "\u200b": True, None: False})
 
 
 def test_whole_words_respect_every_script(check):

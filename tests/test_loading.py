@@ -70,7 +70,8 @@ def assert_final_state(store) -> None:
 
 
 def files_of(store, day: date) -> set[Path]:
-    return {path for layer in ("raw", "mart") for path in Path(store.root, layer).glob(f"*/*{day}/*")}
+    layers = [Path(store.root, "raw"), Path(store.root, "mart")]
+    return {path for layer in layers for path in layer.glob(f"*/*{day}/*")}
 
 
 def test_a_load_replaces_only_its_dates_and_can_be_repeated(spark, history):

@@ -78,8 +78,10 @@ def test_a_date_range_on_raw_rows_skips_malformed_text_inside_it(spark):
 
 def test_marts_of_parts_add_up_to_the_mart_of_the_whole(spark, kpis):
     first, second = (
-        mart.daily_campaign_kpi(ads_of(spark, AD_ROWS[part]), payments_of(spark, PAYMENT_ROWS[part]))
-        for part in (slice(0, None, 2), slice(1, None, 2))
+        mart.daily_campaign_kpi(
+            ads_of(spark, AD_ROWS[half::2]), payments_of(spark, PAYMENT_ROWS[half::2])
+        )
+        for half in (0, 1)
     )
     assert_same_rows(mart.add_up_marts(first.union(second)), kpis)
 
@@ -98,7 +100,7 @@ def test_baselines_follow_the_calendar_across_gaps(kpis):
 
 
 def test_campaigns_without_spend_rank_last(kpis):
-    ranking = dashboards.top_campaigns_by_roas(kpis, DAY, DAY).select("place", "campaign_id", "roas")
+    ranking = dashboards.top_campaigns_by_roas(kpis, DAY, DAY).drop("ad_cost", "ad_revenue")
     assert_same_rows(ranking, [(1, "C001", 6.0), (2, "C002", 0.0), (3, "C003", None)])
 
 
@@ -142,7 +144,8 @@ def test_the_quarantine_holds_each_row_once_with_all_its_broken_rules(spark, sto
     for _ in range(2):
         quarantine_rule_breakers(store, ads, payments_of(spark, [payment()]))
     stored = store.rule_breakers(ADS).read().select("ad_id", "broken_rules")
-    assert_same_rows(stored, [("bad", ["no_time", "negative_money", "unknown_type", "stray_revenue"])])
+    broken = ["no_time", "negative_money", "unknown_type", "stray_revenue"]
+    assert_same_rows(stored, [("bad", broken)])
     assert store.rule_breakers(PAYMENTS).read().isEmpty()
 
 

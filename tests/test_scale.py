@@ -32,7 +32,8 @@ def test_every_query_handles_empty_tables_without_cross_joins_or_row_udfs(
 
 def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(kpis.top_campaigns_by_roas(spark, data_dir))
-    assert len(re.findall(r"PushedFilters:.*GreaterThanOrEqual\(event_date,2026-02-15\)", plan)) == 2
+    pushed = re.findall(r"PushedFilters:.*GreaterThanOrEqual\(event_date,2026-02-15\)", plan)
+    assert len(pushed) == 2
     assert "struct<event_date:string,campaign_id:string,cost:double,revenue:double>" in plan
 
 

@@ -18,7 +18,8 @@ from tests.support import NOON, ad, ads_of, assert_same_rows, connect, frame
 ANALYST_STATEMENTS = {
     "filter": f"""SELECT campaign_id, CASE WHEN clicks > 2 THEN ad_revenue - ad_cost END AS margin
                   FROM {KPI} WHERE event_date BETWEEN '2026-02-01' AND '2026-02-03'
-                  AND (campaign_id LIKE 'C00%' OR campaign_id IN ('C012') OR campaign_id IS NULL)""",
+                  AND (campaign_id LIKE 'C00%' OR campaign_id IN ('C012')
+                       OR campaign_id IS NULL)""",
     "aggregate": f"""SELECT campaign_id, sum(clicks), avg(ctr), min(ad_cost), max(ad_cost)
                      FROM {KPI} GROUP BY campaign_id HAVING count(*) > 7""",
     "distinct": f"SELECT DISTINCT count(DISTINCT campaign_id) FROM {KPI} GROUP BY event_date",
@@ -32,7 +33,8 @@ ANALYST_STATEMENTS = {
                   WHERE event_date = '2026-02-01'""",
     "subqueries": f"""SELECT count(*) FROM (SELECT * FROM {KPI} WHERE conversions > 0) busy
                       WHERE clicks > (SELECT avg(clicks) FROM {KPI})
-                      AND campaign_id IN (SELECT campaign_id FROM {KPI} WHERE payments_failed > 2)""",
+                      AND campaign_id IN (SELECT campaign_id FROM {KPI}
+                                          WHERE payments_failed > 2)""",
     "scalars": f"""SELECT lower(campaign_id), ad_revenue / nullif(ad_cost, 0) FROM {KPI}
                    WHERE month(event_date) = 3 AND abs(round(ad_cost)) < 100""",
     "latest insights": "SELECT event_date, headline, risk_level FROM mart_daily_insight_latest",
@@ -171,7 +173,8 @@ def test_a_bad_question_does_not_spoil_the_others(spark, published):
 
     silent = ClientModel(lambda: lambda *request: "asked again", "echo")
     stored = answering.translate_questions(published, log, silent)
-    assert_same_rows(stored.where("sql_text = 'asked again'").select("question"), [("unreachable",)])
+    asked_again = stored.where("sql_text = 'asked again'").select("question")
+    assert_same_rows(asked_again, [("unreachable",)])
 
 
 def test_every_logged_question_gets_the_rows_of_its_statement(spark, data_root):

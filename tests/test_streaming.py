@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
@@ -50,7 +51,7 @@ class Inbox:
 
 
 def run_with_a_stop(spark, folder, make_job, tables: list[str]):
-    """Stream shuffled thirds of the tables, stopping once the second is stored but not committed."""
+    """Stream shuffled thirds of the tables, stopping when the second is stored but uncommitted."""
     streams = []
     for table in tables:
         rows = awkward_tables()[table]
@@ -89,7 +90,16 @@ def test_replayed_landing_lines_are_stored_once(spark, tmp_path, awkward_dir):
 
 def test_copies_are_dropped_across_batches_and_restarts(spark, tmp_path, awkward_dir):
     stored = run_with_a_stop(spark, tmp_path, ingest.DistinctAdEvents, ["ad_events"])
-    assert_same_rows(stored, connect(awkward_dir).sql("SELECT DISTINCT * FROM ad_events").fetchall())
+    distinct = connect(awkward_dir).sql("SELECT DISTINCT * FROM ad_events")
+    assert_same_rows(stored, distinct.fetchall())
+
+
+def test_files_left_by_a_crashed_write_are_never_published(spark, tmp_path):
+    job = ingest.DistinctAdEvents(spark, tmp_path / "job")
+    leftovers = Path(job.events.path, "_temporary/0/task_1_0001_m_000000/day=2026-02-16")
+    leftovers.mkdir(parents=True)
+    pyarrow.parquet.write_table(arrow_table([ad()], ADS.schema), leftovers / "part-0.parquet")
+    assert_same_rows(job.catch_up(Inbox(spark, tmp_path, ADS.name).deliver([ad()]).stream), [ad()])
 
 
 @pytest.mark.parametrize("table", ["orders_staged", "orders", "attempts"])

@@ -33,7 +33,8 @@ def test_ad_distributions(ads):
     assert shares(rows.country) == pytest.approx(traffic.countries, abs=0.004)
     assert set(rows.campaign_id) == {f"C{number:03}" for number in range(1, 21)}
     assert set(rows.ad_id) == {f"A{number:04}" for number in range(1, 401)}
-    for kind, money, mean, variance in [("click", "cost", 0.6, 0.18), ("conversion", "revenue", 12, 36)]:
+    moments = [("click", "cost", 0.6, 0.18), ("conversion", "revenue", 12, 36)]
+    for kind, money, mean, variance in moments:
         assert ((rows[money] > 0) == (rows.event_type == kind)).all()
         drawn = rows[money][rows.event_type == kind]
         assert drawn.mean() == pytest.approx(mean, rel=0.03)
@@ -75,8 +76,6 @@ def test_a_failure_spike_hits_one_campaign_only(ads):
     assert_same_rows(spiked.exceptAll(calm).select("campaign_id").distinct(), [("C007",)])
 
 
-def test_a_rehearsal_runs_every_day_at_its_real_volume(spark, awkward_dir):
-    volumes = synthetic.daily_volumes(read_ads(spark, awkward_dir))
-    assert_same_rows(synthetic.daily_volumes(drills.generate_ad_events(spark, awkward_dir)), volumes)
-    summary = drills.synthetic_batch_run(spark, awkward_dir).dropna().where("score = 100")
-    assert_same_rows(summary.select("run_date", "ad_rows"), volumes)
+def test_the_twin_of_a_table_has_its_daily_volumes(spark, awkward_dir):
+    real, twin = read_ads(spark, awkward_dir), drills.generate_ad_events(spark, awkward_dir)
+    assert_same_rows(synthetic.daily_volumes(twin), synthetic.daily_volumes(real))

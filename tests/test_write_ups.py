@@ -48,7 +48,7 @@ def days_and_mart(spark):
 def test_each_day_gets_its_outcome_and_only_open_days_are_asked_again(
     store, tmp_path, days_and_mart
 ):
-    model = scripted_model(tmp_path, {"2026-02-01": WRITE_UP, "2026-02-02": "　\n"})
+    model = scripted_model(tmp_path, {"2026-02-01": WRITE_UP, "2026-02-02": "\u3000\n"})
     outcomes = write_ups.write_daily_insights(store, *days_and_mart, model, now=NOON)
     assert_same_rows(
         outcomes,
@@ -121,7 +121,7 @@ def test_replayed_days_get_their_newest_write_up(spark, awkward_dir):
 
 def test_prompts_show_every_figure_under_its_name(spark, data_dir):
     sources = [f"({plain_sql(name)})" for name in ("daily_totals", "kpi_comparison", "kpi_changes")]
-    prompts = {r.event_date: r.prompt for r in narratives.insight_prompts(spark, data_dir).collect()}
+    prompts = dict(narratives.insight_prompts(spark, data_dir)["event_date", "prompt"].collect())
     for source in sources:
         days = connect(data_dir).sql(f"FROM {source}").to_arrow_table().to_pylist()
         assert len(days) == len(prompts)
@@ -174,5 +174,8 @@ def test_the_hosted_client_sends_a_chat_request(spark, monkeypatch):
     assert json.loads(sent[0].data) == {
         "model": "writer",
         "temperature": 0.2,
-        "messages": [{"role": "system", "content": "rules"}, {"role": "user", "content": "figures"}],
+        "messages": [
+            {"role": "system", "content": "rules"},
+            {"role": "user", "content": "figures"},
+        ],
     }
