@@ -1,4 +1,4 @@
-"""Reading a model's Markdown write-up: its lines, sections, headline and risk level."""
+"""Markdown reports: their file names, and a write-up's sections, headline and risk level."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
+from funnelhouse.functions.dates import date_key, day_text, parse_day
 from funnelhouse.functions.text import VISIBLE, WHITE, find_all
 
 # The heading of the summary section ("today's summary"), and how the headline is taken from it.
@@ -30,6 +31,16 @@ _LINE_START = r"\v[\t\p{Zs}]*+"
 _NEXT_CONTENT = rf"\v{WHITE}*+"
 
 
+def report_name(prefix: str, day: ColumnOrName) -> Column:
+    """A file name such as ``insight_20260219.md``.
+
+    Text that is no valid date is replaced by its digest, so that data never chooses a path.
+    """
+    text = day_text(day)
+    label = F.coalesce(date_key(parse_day(text)), F.sha2(text, 256))
+    return F.concat(F.lit(f"{prefix}_"), label, F.lit(".md"))
+
+
 def _with_leading_break(text: ColumnOrName) -> Column:
     """Lets the first line be found like any other, by the break in front of it."""
     return F.concat(F.lit("\n"), text)

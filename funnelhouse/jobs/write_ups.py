@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import day_text, utc_now
+from funnelhouse.functions.markdown import report_name
 from funnelhouse.functions.text import has_content
 from funnelhouse.operators import insights
 from funnelhouse.schemas import LONG, TIME
 from funnelhouse.session import materialize, run_together
 from funnelhouse.sources.language_models import LanguageModel, ask_once
-from funnelhouse.sources.reports import report_name, write_reports
+from funnelhouse.sources.reports import write_reports
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import among_days, distinct_days
 

@@ -188,19 +188,22 @@ def ordered_user_funnel(ads: DataFrame) -> DataFrame:
         "first_seen": min_so_far(F.expr("if(event_type = 'impression', at, NULL)")),
         "last_click": max_so_far(F.expr("if(event_type = 'click', at, NULL)")),
     }
-    completes = "event_type = 'conversion' AND last_click >= first_seen"
+    # Users are told apart only from their click on, so most rows merge ahead of the next shuffle.
+    clicker = F.expr("if(last_click >= first_seen, user_id, NULL)")
+    completes = "event_type = 'conversion' AND clicker IS NOT NULL"
     return (
         running(steps, keys, progress)
         .where("first_seen IS NOT NULL")
-        .groupBy(keys)
+        .withColumn("clicker", clicker)
+        .groupBy("campaign_id", "clicker")
         .agg(
-            F.expr("any(last_click >= first_seen) AS has_clicked"),
+            F.expr("count_if(event_type = 'impression' AND at = first_seen) AS saw"),
             F.expr(f"min(at - first_seen) FILTER (WHERE {completes}) AS time_to_convert"),
         )
         .groupBy("campaign_id")
         .agg(
-            F.expr("count(*) AS saw"),
-            F.expr("count_if(has_clicked) AS clicked"),
+            *sums("saw"),
+            F.expr("count(clicker) AS clicked"),
             F.expr("count(time_to_convert) AS converted"),
             F.expr(f"avg(time_to_convert) / {MICROS_PER_SECOND} AS mean_seconds_to_convert"),
         )

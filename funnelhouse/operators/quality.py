@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import sums
 from funnelhouse.functions.dates import day_text, parse_day
+from funnelhouse.functions.markdown import report_name
 from funnelhouse.functions.numbers import fixed_text, ratio
-from funnelhouse.sources.reports import report_name
 
 FULL_SCORE = 100
 

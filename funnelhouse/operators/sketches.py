@@ -6,7 +6,7 @@ grow with its audience.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.operators.mart import KEY, dated
@@ -16,6 +16,20 @@ from funnelhouse.operators.trends import WEEK_DAYS
 # Sketches have 2**14 slots, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# Quantile sketches of this size are off by about 0.15% in rank, and exact for fewer values.
+QUANTILE_SKETCH_SIZE = 2048
+
+MERGE_LANES = 1024
+
+
+def _merge_lane() -> Column:
+    """A grouping column that has a group's sketches merged in two steps.
+
+    A large campaign gets a sketch from each of up to a million scan tasks, which is too many for
+    one task to merge. Any split into lanes gives a valid sketch, so retries do no harm.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))
+
 
 def _impressions(ads: DataFrame) -> DataFrame:
     """Impressions with a hash of their user as ``viewer``; a sketch would skip an empty id."""
@@ -63,8 +77,10 @@ def reach_overlap(ads: DataFrame, count: int = 20) -> DataFrame:
     largest = leaders(sizes, [F.desc("count"), "campaign_id"], count).select("campaign_id", "place")
     audiences = (
         impressions.join(F.broadcast(largest), "campaign_id")
-        .groupBy("campaign_id", "place")
+        .groupBy("campaign_id", "place", _merge_lane())
         .agg(F.theta_sketch_agg("viewer", SKETCH_BITS).alias("viewers"))
+        .groupBy("campaign_id", "place")
+        .agg(F.theta_union_agg("viewers", SKETCH_BITS).alias("viewers"))
     )
     return (
         audiences.withColumn("partner", F.explode(F.sequence(F.lit(1), F.lit(count))))
@@ -84,7 +100,7 @@ def reach_overlap(ads: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
-def money_percentiles(ads: DataFrame, payments: DataFrame, rank_error: float = 5e-4) -> DataFrame:
+def money_percentiles(ads: DataFrame, payments: DataFrame) -> DataFrame:
     """Per campaign, the range and estimated quantiles of click costs, revenues and paid amounts."""
     of_ads = ads.where("event_type IN ('click', 'conversion')").selectExpr(
         "if(event_type = 'click', 'click_cost', 'conversion_revenue') AS measure",
@@ -94,15 +110,23 @@ def money_percentiles(ads: DataFrame, payments: DataFrame, rank_error: float = 5
     of_payments = payments.where("status = 'success'").selectExpr(
         "'paid_amount' AS measure", "campaign_id", "amount AS value"
     )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     return (
         of_ads.unionByName(of_payments)
         .where("campaign_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
-        .groupBy("measure", "campaign_id")
+        .groupBy("measure", "campaign_id", _merge_lane())
         .agg(
             F.expr("count(*) AS value_count"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
-            F.percentile_approx("value", [0.5, 0.9, 0.99], math.ceil(1 / rank_error)).alias("p"),
+            F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+        .groupBy("measure", "campaign_id")
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+            F.expr(f"kll_sketch_get_quantile_double({merged}, array(0.5D, 0.9D, 0.99D)) AS p"),
         )
         .selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
@@ -113,17 +137,15 @@ def heavy_clickers(ads: DataFrame, share: float = 0.002) -> DataFrame:
 
     None with under half that share is listed. A frequent-items sketch with m counters is off by
     less than 3.5 / m of all clicks; m keeps that under a quarter of ``share``, and the cut lies
-    halfway between the two shares. The tasks' sketches are merged in two steps, so that no task
-    has to merge them all.
+    halfway between the two shares.
     """
     counters = math.ceil(16 / share)
     candidates = math.ceil(2 / share)
-    mergers = ads.sparkSession.sparkContext.defaultParallelism
     return (
         ads.where("event_type = 'click'")
         .unpivot([], ["user_id", "ad_id"], "dimension", "item")
         .where("item IS NOT NULL")
-        .groupBy("dimension", F.pmod(F.spark_partition_id(), F.lit(mergers)))
+        .groupBy("dimension", _merge_lane())
         .agg(
             F.expr("count(*) AS clicks"),
             F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"),

@@ -7,7 +7,7 @@ from funnelhouse.operators import timeline
 from funnelhouse.session import local_session
 from funnelhouse.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import FEW_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,5 +45,4 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def many_hot_keys(monkeypatch):
-    """Makes keys with a few rows count as hot, so that small tables get sliced."""
-    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(timeline, "HOT_KEY_ROWS", FEW_ROWS)

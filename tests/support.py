@@ -19,6 +19,9 @@ from funnelhouse.sources.inputs import INPUT_SCHEMAS
 
 NOON = datetime(2026, 2, 16, 12)
 
+# A size from which a key counts as hot, low enough for small tables to get sliced.
+FEW_ROWS = 8
+
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -108,6 +111,12 @@ def stopping_before_write(table: str) -> Iterator[None]:
         yield
 
 
+def plan_of(result) -> str:
+    """What ``explain("formatted")`` would print."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or a list, in an order that rounding noise does not change."""
     rows = result if isinstance(result, list) else result.collect()

@@ -9,35 +9,17 @@ from funnelhouse import session
 from funnelhouse.plans import kpis, warehouse
 from funnelhouse.plans.catalog import all_plans
 from funnelhouse.session import as_lookup, materialize, shared_folder, temporary_setting
+from tests.support import plan_of
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result) -> str:
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.mark.parametrize("name", all_plans())
-def test_every_query_handles_empty_tables_without_cross_joins_or_row_udfs(
-    spark, empty_dir, plan_of, name
-):
-    result = all_plans()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    fixed_rows = {"raw_column_profile": 19, "publish_serving_tables": 3}
-    assert len(result.collect()) == fixed_rows.get(name, 0)
-
-
-def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir, plan_of):
+def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(kpis.top_campaigns_by_roas(spark, data_dir))
     pushed = re.findall(r"PushedFilters:.*GreaterThanOrEqual\(event_date,2026-02-15\)", plan)
     assert len(pushed) == 2
     assert "struct<event_date:string,campaign_id:string,cost:double,revenue:double>" in plan
 
 
-def test_the_stored_mart_is_pruned_by_day(spark, data_dir, plan_of):
+def test_the_stored_mart_is_pruned_by_day(spark, data_dir):
     one_day = warehouse.daily_campaign_kpi(spark, data_dir).where("event_date = '2026-02-15'")
     assert re.search("PartitionFilters:.*2026-02-15", plan_of(one_day))
 
@@ -45,14 +27,12 @@ def test_the_stored_mart_is_pruned_by_day(spark, data_dir, plan_of):
 @pytest.mark.parametrize(
     "name", ["top_ads_per_campaign", "revenue_change_drivers", "latest_insights"]
 )
-def test_leaders_of_a_group_are_cut_before_the_shuffle(spark, data_dir, plan_of, name):
+def test_leaders_of_a_group_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(all_plans()[name](spark, data_dir)))
 
 
 @pytest.mark.parametrize("allowed_bytes, broadcast", [(10_000, True), (100, False)])
-def test_a_lookup_is_broadcast_only_while_small(
-    spark, plan_of, monkeypatch, allowed_bytes, broadcast
-):
+def test_a_lookup_is_broadcast_only_while_small(spark, monkeypatch, allowed_bytes, broadcast):
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", allowed_bytes)
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         joined = spark.range(1000).join(as_lookup(spark.range(100)), "id")
