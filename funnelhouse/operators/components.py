@@ -1,33 +1,38 @@
 """Connected components by repeated contraction."""
 
+import math
+
+import numpy
+import pandas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.session import materialize
+from funnelhouse.session import materialize_as_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = 500_000) -> DataFrame:
     """Label each ``node`` of the text edges (``one``, ``other``) with a node of its ``component``.
 
-    In each pass every node merges into the lowest-ranked node that it is known to reach, and the
-    edges between the merged groups form the next, smaller graph. Ranks are hashes that change
-    with the pass, so even a chain shrinks by a constant share each time and the number of passes
-    is logarithmic. Edges are never grouped by node, so a hub is no hot spot.
+    Each pass cuts the edges into arbitrary blocks of about ``block_size``, so a hub is no hot spot.
+    Every node merges into the lowest-ranked node that it reaches within any block, and the edges
+    between the merged groups form the next, smaller graph. Ranks are hashes that change with the
+    pass, so even a chain shrinks by a constant share each time, in logarithmically many passes.
 
-    ``edges`` is read twice, so it should be stored or materialized.
+    ``edges`` is read several times, so it should be stored or materialized.
     """
     merges = []
-    while not (merges and edges.isEmpty()):
-        merged = materialize(_merge_neighbours(edges, seed=len(merges)))
+    while edge_count := edges.count():
+        blocks = edges.coalesce(math.ceil(edge_count / block_size))
+        merged = materialize_as_table(_merge_within_blocks(blocks, block_size, seed=len(merges)))
         merges.append(merged)
-        edges = materialize(
+        edges = materialize_as_table(
             edges.join(merged.toDF("one", "first"), "one")
             .join(merged.toDF("other", "second"), "other")
             .where("first <> second")
             .selectExpr("least(first, second) AS one", "greatest(first, second) AS other")
             .distinct()
         )
-    labels = merges.pop()
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
@@ -35,33 +40,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranked node that it reaches within any one batch of edges."""
+def _merge_within_blocks(edges: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """For each node, the lowest-ranked node that it reaches within any one block of edges.
+
+    The task code is nested so that it travels to the executors by value.
+    """
 
-    def label_batches(batches):
-        import numpy
-        import pandas
+    def label_block(block):
+        ends, nodes = pandas.factorize(pandas.concat([block["one"], block["other"]]))
+        ranks = numpy.empty(len(nodes), numpy.int64)
+        ranks[ends] = numpy.concatenate([block["one_rank"], block["other_rank"]])
+        by_rank = numpy.argsort(ranks)
+        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        one, other = numpy.argsort(by_rank)[ends].reshape(2, -1)
+        # Hook each root under its lowest neighbouring root, then flatten the trees.
+        root = numpy.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            low, high = numpy.sort([root[one], root[other]], axis=0)
+            numpy.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+        return pandas.DataFrame({"node": nodes, "rank": ranks[root], "component": nodes[root]})
 
+    def label_partition(batches):
+        block = []
         for batch in batches:
-            ends, nodes = pandas.factorize(pandas.concat([batch["one"], batch["other"]]))
-            ranks = numpy.empty(len(nodes), numpy.int64)
-            ranks[ends] = numpy.concatenate([batch["one_rank"], batch["other_rank"]])
-            by_rank = numpy.argsort(ranks)
-            nodes, ranks = nodes[by_rank], ranks[by_rank]
-            one, other = numpy.argsort(by_rank)[ends].reshape(2, -1)
-            root = numpy.arange(len(nodes))
-            while (root[one] != root[other]).any():
-                low, high = numpy.sort([root[one], root[other]], axis=0)
-                numpy.minimum.at(root, high, low)
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pandas.DataFrame({"node": nodes, "rank": ranks[root], "component": nodes[root]})
+            block.append(batch)
+            if sum(map(len, block)) >= block_size:
+                yield label_block(pandas.concat(block))
+                block = []
+        if block:
+            yield label_block(pandas.concat(block))
 
+    ranks = [f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("one", "other")]
     return (
-        edges.selectExpr(
-            "*", f"xxhash64(one, {seed}) AS one_rank", f"xxhash64(other, {seed}) AS other_rank"
-        )
-        .mapInPandas(label_batches, "node string, rank long, component string")
+        edges.selectExpr("*", *ranks)
+        .mapInPandas(label_partition, "node string, rank long, component string")
         .groupBy("node")
         .agg(F.expr("min(struct(rank, component)).component AS component"))
     )

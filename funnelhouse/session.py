@@ -77,6 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join a result with itself.
+
+    A checkpoint keeps the size estimate of its plan. Each self-join squares that number, until
+    planning alone takes hours. A written table starts afresh from its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to be sent to every executor."""
     size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

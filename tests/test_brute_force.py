@@ -147,15 +147,16 @@ def groups_of(edges) -> set[frozenset]:
     return set(group.values())
 
 
-def test_components_of_chains_and_hubs_that_no_batch_sees_whole(spark):
+def test_components_of_chains_and_hubs_that_no_block_sees_whole(spark):
     dice = random.Random(3)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(400)]
     edges += [("hub", f"spoke{n}") for n in range(300)]
     edges += [(str(dice.randrange(300)), str(dice.randrange(300))) for _ in range(150)]
+    edges += [("nul\0one", "left"), ("nul\0two", "right")]
     dice.shuffle(edges)
     graph = frame(spark, edges, schema_of(one=TEXT, other=TEXT))
     with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        labels = connected_components(graph).collect()
+        labels = connected_components(graph, block_size=7).collect()
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)
