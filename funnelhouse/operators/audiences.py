@@ -7,7 +7,7 @@ from funnelhouse.functions.columns import sums, total
 from funnelhouse.functions.dates import week_start
 from funnelhouse.operators.mart import dated, funnel_measures, with_ratios
 from funnelhouse.operators.ranking import leaders
-from funnelhouse.session import materialize
+from funnelhouse.session import as_lookup, materialize
 
 _PAIR = ["campaign_a", "campaign_b"]
 
@@ -96,7 +96,7 @@ def audience_overlap(ads: DataFrame, min_shared: int = 3, tile_size: int = 64) -
         .distinct()
     )
     broad_users = members.groupBy("user_id").count().where(F.col("count") > tile_size)
-    broad = materialize(members.join(broad_users, "user_id"))
+    broad = as_lookup(members.join(as_lookup(broad_users), "user_id"))
     held = leaders(broad, [F.desc("count"), "user_id"], min_shared - 1, per=["campaign_id"])
     proposers = (
         members.join(broad, ["user_id", "campaign_id"], "left")

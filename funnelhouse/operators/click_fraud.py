@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import sums, total
 from funnelhouse.functions.dates import epoch_micros, micros
 from funnelhouse.operators.components import connected_components
-from funnelhouse.operators.timeline import in_cells
-from funnelhouse.session import materialize
+from funnelhouse.operators.timeline import running, slice_hot_keys, sum_so_far
+from funnelhouse.session import as_lookup, materialize
 
 _PAIR = ["user_id", "ad_id"]
 
@@ -23,27 +23,28 @@ def click_bursts(
 ) -> DataFrame:
     """The users and ads with a click that was at least the ``min_clicks``-th ``within`` a moment.
 
-    Exact copies of a row are redeliveries and count once.
+    Exact copies of a row are redeliveries and count once. The clicks within a span are the running
+    count at its end less the one just before its start. Only the few pairs with enough clicks
+    overall get that far.
     """
-    reach = micros(within)
-    instants = (
-        _clicks(ads)
+    clicks = _clicks(ads)
+    frequent = as_lookup(clicks.groupBy(_PAIR).count().where(F.col("count") >= min_clicks))
+    # Grouping by one struct needs a shuffle of its own, which frees Spark to split a skewed join.
+    instants = materialize(
+        clicks.join(frequent, _PAIR, "left_semi")
+        .select(F.struct("*").alias("click"))
         .distinct()
-        .groupBy(*_PAIR, "event_ts")
-        .agg(F.expr("count(*) AS clicks"), *sums("cost"))
-        .withColumn("at", epoch_micros())
+        .groupBy("click.user_id", "click.ad_id", "click.event_ts")
+        .agg(F.expr("count(*) AS clicks"), F.expr("sum(click.cost) AS cost"))
     )
-
-    # Two growing frames cost one step per row; a sliding one would be summed anew for each row.
-    def clicks_up_to(offset: int) -> Column:
-        in_order = Window.partitionBy(*_PAIR, "cell").orderBy("at")
-        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("clicks").over(frame), F.lit(0))
-
+    ends = instants.withColumn("time", epoch_micros()).selectExpr(
+        "*", f"stack(2, true, time, false, time - {micros(within) + 1}) AS (is_end, at)"
+    )
+    counter = {"so_far": sum_so_far(F.expr("if(is_end, clicks, 0)"))}
     return (
-        in_cells(instants, 30 * within, F.lit(reach))
-        .withColumn("flagged", clicks_up_to(0) - clicks_up_to(-reach - 1) >= min_clicks)
-        .where("at_home")
+        running(slice_hot_keys(ends, _PAIR), _PAIR, counter)
+        .groupBy(instants.columns)
+        .agg(F.expr(f"sum(if(is_end, so_far, -so_far)) >= {min_clicks} AS flagged"))
         .groupBy(_PAIR)
         .agg(
             *sums("clicks"),
@@ -74,6 +75,6 @@ def click_rings(ads: DataFrame, min_clicks: int = 5) -> DataFrame:
         links.groupBy(F.col("one").alias("node"))
         .agg(F.expr("count(*) AS linked_ads"))
         .join(components, "node")
-        .join(rings, "component")
+        .join(as_lookup(rings), "component")
         .selectExpr("substr(node, 2) AS user_id", "linked_ads", "ring_id", "ring_users", "ring_ads")
     )

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import sums, total
 from funnelhouse.functions.dates import MICROS_PER_SECOND, epoch_micros, micros
 from funnelhouse.operators.mart import dated
 from funnelhouse.operators.ranking import exact_median
-from funnelhouse.operators.timeline import SLICE, in_cells, min_so_far, running, slice_hot_keys
+from funnelhouse.operators.timeline import SLICE, max_so_far, min_so_far, running, slice_hot_keys
 from funnelhouse.session import materialize
 
 # The failure reasons that get a column of their own.
@@ -111,32 +111,29 @@ def conversion_payment_match(
     """Per campaign, the conversions and successful payments with and without a counterpart.
 
     They match if user and campaign agree and the payment follows ``within`` the given time. Only
-    the nearest row of the other side matters, so no pairs are formed.
+    the nearest row of the other side matters, so no pairs are formed: a payment looks back for the
+    latest conversion, and on a mirrored timeline a conversion looks back for the latest payment.
     """
-    keys = ["user_id", "campaign_id"]
-    reach = micros(within)
+    pair = ["user_id", "campaign_id"]
+    keys = [*pair, "mirrored"]
 
     def side(events: DataFrame, is_payment: bool, money: str) -> DataFrame:
-        return events.dropna(subset=[*keys, "event_ts"]).select(
-            *keys,
-            epoch_micros().alias("at"),
-            F.lit(is_payment).alias("is_payment"),
-            F.col(money).alias("money"),
+        return (
+            events.dropna(subset=[*pair, "event_ts"])
+            .select(*pair, epoch_micros().alias("time"), F.col(money).alias("money"))
+            .selectExpr("*", "stack(2, false, time, true, -time) AS (mirrored, at)")
+            .withColumn("is_looking", F.col("mirrored") != is_payment)
         )
 
+    conversions = side(ads.where("event_type = 'conversion'"), False, "revenue")
+    paid = side(payments.where("status = 'success'"), True, "amount")
     instants = (
-        side(ads.where("event_type = 'conversion'"), False, "revenue")
-        .unionByName(side(payments.where("status = 'success'"), True, "amount"))
-        .groupBy(*keys, "at", "is_payment")
+        slice_hot_keys(conversions.unionByName(paid), keys)
+        .groupBy(*keys, SLICE, "at", "is_looking")
         .agg(F.expr("count(*) AS events"), *sums("money"))
     )
-    placed = in_cells(instants, 4 * within, F.expr(f"if(is_payment, -{reach}, {reach})"))
-    cell = Window.partitionBy(*keys, "cell")
-    last_conversion = F.expr("max(if(is_payment, NULL, at))").over(cell.orderBy("at"))
-    next_payment = F.expr("min(if(is_payment, at, NULL))").over(cell.orderBy(F.desc("at")))
-    nearest = F.when(F.col("is_payment"), last_conversion).otherwise(next_payment)
 
-    def figures(of_side: str, name: str, money: str) -> list:
+    def figures(of_side: str, name: str, money: str) -> list[Column]:
         return [
             F.expr(f"sum(if({of_side}, events, 0)) AS {name}"),
             F.expr(f"sum(if({of_side} AND matched, events, 0)) AS matched_{name}"),
@@ -144,12 +141,12 @@ def conversion_payment_match(
         ]
 
     return (
-        placed.withColumn("nearest", nearest)
-        .where("at_home")
-        .withColumn("matched", F.expr(f"(abs(nearest - at) <= {reach}) IS TRUE"))
+        running(instants, keys, {"nearest": max_so_far(F.expr("if(is_looking, NULL, at)"))})
+        .where("is_looking")
+        .withColumn("matched", F.expr(f"(at - nearest <= {micros(within)}) IS TRUE"))
         .groupBy("campaign_id")
         .agg(
-            *figures("NOT is_payment", "conversions", "revenue"),
-            *figures("is_payment", "payments", "amount"),
+            *figures("mirrored", "conversions", "revenue"),
+            *figures("NOT mirrored", "payments", "amount"),
         )
     )

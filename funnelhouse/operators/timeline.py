@@ -1,14 +1,11 @@
 """Ordered work per user, order or other key that stays parallel when one key is huge.
 
-A window partitioned by user puts all of a bot's events into one task. Two exact ways around it:
-
-* For a short look-around, :func:`in_cells` cuts time into cells and copies the rows near a
-  border into the neighbouring cell, so that a window over key and cell sees all it needs.
-* For a long or unlimited look-back, :func:`slice_hot_keys` cuts the busiest keys into time slices
-  and :func:`running` carries each slice's summary forward into the later ones.
+A window partitioned by user puts all of a bot's events into one task. Instead,
+:func:`slice_hot_keys` cuts the busiest keys into time slices, and :func:`running` aggregates within
+each slice and then adds what the earlier slices carry over. The results are exact.
 
 Rows have their time in the column ``at``, in microseconds. Callers merge rows of the same key and
-instant before the window, so that a flood of copies is absorbed ahead of the shuffle.
+instant between the two steps, so that a flood of copies is absorbed ahead of the shuffle.
 """
 
 import math
@@ -25,51 +22,50 @@ from funnelhouse.functions.dates import micros
 SLICE = "time_slice"
 
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 50_000
-MAX_SLICE = timedelta(minutes=30)
+MAX_HOT_SPOTS = 100_000
+PERIOD = timedelta(hours=1)
+SLICES_PER_HOT_PERIOD = 256
 
 _ROWS_TO_SPOT_A_KEY = 200
 
 
-def in_cells(rows: DataFrame, width: timedelta, reach: Column) -> DataFrame:
-    """Place each row in the time cell of ``at``, and copy it to the cell of ``at + reach``.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add :data:`SLICE`: null for ordinary keys, and rising with ``at`` for the busiest ones.
 
-    ``reach`` is in microseconds, may be negative, and must not exceed ``width``. Adds ``cell``,
-    and ``at_home``, which is false on the copies.
+    A hot key gets one slice per period. A period that is hot by itself is cut further, into slices
+    of at most 15 seconds.
     """
-    own = F.call_function("div", F.col("at"), F.lit(micros(width)))
-    reached = F.call_function("div", F.col("at") + reach, F.lit(micros(width)))
-    placed = rows.withColumn("cell", F.explode(F.array_distinct(F.array(own, reached))))
-    return placed.withColumn("at_home", F.col("cell") == own)
-
+    hashed = rows.selectExpr("*", f"at - pmod(at, {micros(PERIOD)}) AS period").withColumns(
+        {"key_hash": F.xxhash64(*keys), "period_hash": F.xxhash64(*keys, "period")}
+    )
+    hot = F.broadcast(_hot_spots(hashed))
+    # Arithmetic, unlike a CASE, shows Catalyst that only rows which match a hot key have a slice.
+    place = "period + coalesce((at - period) div slice_width, 0) + 0 * key_width"
+    return (
+        hashed.join(hot.toDF("key_hash", "key_width"), "key_hash", "left")
+        .join(hot.toDF("period_hash", "slice_width"), "period_hash", "left")
+        .selectExpr(*rows.columns, f"{place} AS {SLICE}")
+    )
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add :data:`SLICE`: null for ordinary keys, and rising with ``at`` for the busiest ones.
 
-    A key with n rows gets some √n slices or more, which balances the size of a slice against the
-    number of summaries to carry. Slicing keeps every row and only decides where it is worked on,
-    so key sizes are estimated from a share of the instants, picked by hash to be repeatable.
+def _hot_spots(hashed: DataFrame) -> DataFrame:
+    """The hashes of the busiest keys and key periods, each with a width that would cut it up.
 
-    The broadcast holds two longs for each of at most ``MAX_HOT_KEYS`` keys. A key that misses
-    this list has about one row in ``MAX_HOT_KEYS`` at most, which is a fair share for one task.
+    Slicing keeps every row and only decides where it is worked on, so sizes are estimated from a
+    share of the instants, picked by hash to be repeatable. The list holds two longs for each of at
+    most ``MAX_HOT_SPOTS`` entries. Whatever misses a full list has too small a share of the rows
+    to hold up a stage.
     """
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     one_in = math.ceil(HOT_KEY_ROWS / _ROWS_TO_SPOT_A_KEY)
-    key_rows = f"count(*) * {one_in}"
-    width = f"least(ceil((max(at) - min(at) + 1) / sqrt({key_rows})), {micros(MAX_SLICE)})"
-    busiest = (
-        hashed.where(f"abs(double(xxhash64(key_hash, at))) <= {2**63 / one_in}")
-        .groupBy("key_hash")
-        .agg(F.expr(f"{key_rows} AS key_rows"), F.expr(f"{width} AS slice_width"))
-        .where(f"key_rows > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("key_rows"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .drop("key_rows")
-    )
     return (
-        hashed.join(F.broadcast(busiest), "key_hash", "left")
-        .withColumn(SLICE, F.expr("at div slice_width"))
-        .drop("key_hash", "slice_width")
+        hashed.where(f"abs(double(xxhash64(key_hash, at))) <= {2**63 / one_in}")
+        .selectExpr("explode(array(key_hash, period_hash)) AS hash", "at")
+        .groupBy("hash")
+        .agg(F.expr(f"count(*) * {one_in} AS size"), F.expr("max(at) - min(at) + 1 AS span"))
+        .where(f"size > {HOT_KEY_ROWS}")
+        .orderBy(F.desc("size"), "hash")
+        .limit(MAX_HOT_SPOTS)
+        .selectExpr("hash", f"ceil(span / {SLICES_PER_HOT_PERIOD})")
     )
 
 

@@ -34,7 +34,7 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_key(spark, many_hot
     dice = random.Random(1)
     rows = [
         ("hot" if dice.random() < 0.7 else str(dice.randrange(60)), time, dice.choice([None, time]))
-        for time in dice.sample(range(-5000, 5000), 600)
+        for time in dice.sample(range(-5000, 5000), 300) + dice.sample(range(10**10, 10**11), 300)
     ]
     events = frame(spark, rows, schema_of(key=TEXT, at=LONG, value=LONG))
     sliced = timeline.slice_hot_keys(events, ["key"])
