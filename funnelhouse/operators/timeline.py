@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.functions.dates import micros
+from funnelhouse.session import materialize
 
 SLICE = "time_slice"
 
@@ -38,7 +39,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashed = rows.selectExpr("*", f"at - pmod(at, {micros(PERIOD)}) AS period").withColumns(
         {"key_hash": F.xxhash64(*keys), "period_hash": F.xxhash64(*keys, "period")}
     )
-    hot = F.broadcast(_hot_spots(hashed))
+    hot = F.broadcast(materialize(_hot_spots(hashed)))
+    if hot.isEmpty():
+        return rows.withColumn(SLICE, F.lit(None).cast("long"))
     # Arithmetic, unlike a CASE, shows Catalyst that only rows which match a hot key have a slice.
     place = "period + coalesce((at - period) div slice_width, 0) + 0 * key_width"
     return (
@@ -52,7 +55,7 @@ def _hot_spots(hashed: DataFrame) -> DataFrame:
     """The hashes of the busiest keys and key periods, each with a width that would cut it up.
 
     Slicing keeps every row and only decides where it is worked on, so sizes are estimated from a
-    share of the instants, picked by hash to be repeatable. The list holds two longs for each of at
+    share of the instants, picked by their hash. The list holds two longs for each of at
     most ``MAX_HOT_SPOTS`` entries. Whatever misses a full list has too small a share of the rows
     to hold up a stage.
     """

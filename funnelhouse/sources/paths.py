@@ -71,19 +71,23 @@ class SharedPath:
 
     def write_marker(self, text: str = "") -> None:
         """Create a small file that is either absent or whole. An existing one is kept."""
-        system, path = self._resolve()
-        if system.exists(path):
+        if self.exists():
             return
-        draft = path.suffix(".draft")
-        stream = system.create(draft, True)
+        draft = SharedPath(self._spark, f"{self._location}.draft")
+        draft.write_text(text)
+        system, path = self._resolve()
+        if not system.rename(draft._resolve()[1], path):
+            raise OSError(f"Could not create {self._location}")
+
+    def write_text(self, text: str) -> None:
+        system, path = self._resolve()
+        stream = system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not system.rename(draft, path):
-            raise OSError(f"Could not create {self._location}")
 
-    def read_marker(self) -> str:
+    def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)
         try:

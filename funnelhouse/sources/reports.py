@@ -1,5 +1,7 @@
 """Markdown reports as real, individually named files."""
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.columns import ColumnOrName
@@ -10,18 +12,30 @@ def write_reports(reports: DataFrame, folder: str, name: ColumnOrName, text: Col
     """Write each row's text as a UTF-8 file in ``folder``, replacing a file of the same name.
 
     Spark's own writers choose their file names, so the executors write through Arrow's file
-    systems instead. A task that is retried writes the same bytes again.
+    systems instead. A task that is retried writes the same bytes again. Where Arrow lacks the file
+    system, the reports, one per date, are fetched and written through Hadoop.
     """
     target = SharedPath(reports.sparkSession, folder)
     target.make_folder()
     uri = target.uri().replace("s3a://", "s3://", 1)
+    documents = reports.select(name, text)
 
     def write_partition(rows) -> None:
-        from pyarrow.fs import FileSystem
-
         system, path = FileSystem.from_uri(uri)
         for file_name, content in rows:
             with system.open_output_stream(f"{path}/{file_name}") as stream:
                 stream.write(content.encode())
 
-    reports.select(name, text).foreachPartition(write_partition)
+    if _arrow_supports(uri):
+        documents.foreachPartition(write_partition)
+    else:
+        for file_name, content in documents.toLocalIterator():
+            (target / file_name).write_text(content)
+
+
+def _arrow_supports(uri: str) -> bool:
+    try:
+        FileSystem.from_uri(uri)
+    except (ArrowException, OSError):
+        return False
+    return True

@@ -64,7 +64,7 @@ def rewrite_once(table: DayTable, batch_id: int, compute: Callable[[], Rewrite])
         rows, days = compute()
         staged.replace_all(rows)
         marker.write_marker(json.dumps(list(days), default=date.isoformat))
-    days = [day and date.fromisoformat(day) for day in json.loads(marker.read_marker())]
+    days = [day and date.fromisoformat(day) for day in json.loads(marker.read_text())]
     rows = staged.read()
     table.replace_days(rows, days)
     return rows, days

@@ -9,7 +9,7 @@ from funnelhouse import session
 from funnelhouse.plans import kpis, warehouse
 from funnelhouse.plans.catalog import all_plans
 from funnelhouse.session import as_lookup, materialize, shared_folder, temporary_setting
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 
 def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir):
@@ -46,6 +46,15 @@ def test_work_files_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_the_batch_runs_on_a_file_system_that_only_hadoop_can_reach(spark, awkward_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.trial.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    summary = warehouse.daily_batch_run(spark, awkward_dir, "viewfs://trial/shared/store")
+    assert_matches_sql(summary, "daily_batch_run", awkward_dir)
+    reports = list(tmp_path.glob("store/reports/dq_report_*.md"))
+    assert len(reports) == summary.where("status = 'done'").count() > 0
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
