@@ -40,6 +40,12 @@ def days_before(day: ColumnOrName, days: int) -> Column:
     return day_text(F.date_sub(day, days))
 
 
+def storage_day(time: ColumnOrName) -> Column:
+    """The date of a time, for partitioning. Placeholder years such as 1 or 9999 share one day."""
+    day = as_column(time).cast("date")
+    return F.least(F.greatest(day, F.expr("DATE '1900-01-01'")), F.expr("DATE '2200-01-01'"))
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

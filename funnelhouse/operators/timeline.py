@@ -55,9 +55,9 @@ def _hot_spots(hashed: DataFrame) -> DataFrame:
     """The hashes of the busiest keys and key periods, each with a width that would cut it up.
 
     Slicing keeps every row and only decides where it is worked on, so sizes are estimated from a
-    share of the instants, picked by their hash. The list holds two longs for each of at
-    most ``MAX_HOT_SPOTS`` entries. Whatever misses a full list has too small a share of the rows
-    to hold up a stage.
+    share of the instants, picked by their hash. The list holds two longs for each of at most
+    ``MAX_HOT_SPOTS`` entries, which bounds its broadcast. Whatever misses a full list has too small
+    a share of the rows to hold up a stage.
     """
     one_in = math.ceil(HOT_KEY_ROWS / _ROWS_TO_SPOT_A_KEY)
     return (

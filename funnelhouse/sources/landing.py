@@ -13,6 +13,8 @@ from funnelhouse.session import as_lookup, materialize, scratch_folder
 from funnelhouse.sources.paths import SharedPath
 from funnelhouse.sources.tables import Table
 
+MAX_RECORD_LINES = 100_000
+
 _SNAPSHOT = schema_of(path=TEXT, file_id=LONG, split_start=LONG, line_id=LONG, line_text=TEXT)
 _WITHOUT_CARRIAGE_RETURN = (
     "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
@@ -96,22 +98,28 @@ def _run_id(day: date) -> int:
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. A record starts after an even number of quotes in its file."""
-    in_splits = lines.selectExpr(
-        "*",
-        f"split_start AS {timeline.SLICE}",
-        "line_id AS at",
-        "regexp_count(line_text, '\"') AS quotes",
-    )
-    counted = timeline.running(
-        in_splits, ["file_id"], {"quotes_before": timeline.sum_so_far("quotes")}, before=True
-    )
-    place = F.struct("split_start", "line_id")
-    start = F.when(F.expr("quotes_before % 2 = 0"), place)
-    pieces = F.sort_array(F.collect_list(F.struct(place, "line_text")))
+    """Join the lines of each record. A record starts after an even number of quotes in its file.
+
+    A stray quote would swallow the rest of its file, so an overlong record is cut into parts,
+    which are then refused for their broken quoting.
+    """
+    in_splits = lines.selectExpr("*", f"split_start AS {timeline.SLICE}", "line_id AS at")
+    counters = {
+        "number": timeline.sum_so_far(F.lit(1)),
+        "quotes": timeline.sum_so_far(F.regexp_count("line_text", F.lit('"'))),
+    }
+    counted = timeline.running(in_splits, ["file_id"], counters, before=True)
+    start = timeline.max_so_far(F.expr("if(quotes % 2 = 0, number, NULL)"))
+    pieces = F.sort_array(F.collect_list(F.struct("number", "split_start", "line_id", "line_text")))
     return (
-        timeline.running(counted, ["file_id"], {"record": timeline.max_so_far(start)})
-        .groupBy("path", "file_id", "record")
-        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
-        .select("path", "file_id", "record.*", "line_text")
+        timeline.running(counted, ["file_id"], {"start": start})
+        .groupBy("path", "file_id", "start", F.expr(f"(number - start) div {MAX_RECORD_LINES}"))
+        .agg(pieces.alias("pieces"))
+        .selectExpr(
+            "path",
+            "file_id",
+            "pieces[0].split_start AS split_start",
+            "pieces[0].line_id AS line_id",
+            "array_join(pieces.line_text, chr(10)) AS line_text",
+        )
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from funnelhouse.functions.columns import ColumnOrName
+from funnelhouse.functions.dates import storage_day
 from funnelhouse.schemas import DATE
 from funnelhouse.session import temporary_setting
 from funnelhouse.sources.paths import SharedPath
@@ -22,7 +23,7 @@ _NO_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 def day_of(time_column: str) -> Callable[[], Column]:
     """For a :class:`DayTable` that stores each row under the date of one of its times."""
-    return lambda: F.col(time_column).cast("date")
+    return lambda: storage_day(time_column)
 
 
 def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[date | None]:
@@ -57,7 +58,7 @@ def _own_attempt_folder() -> dict[str, str]:
 
 
 class Table:
-    """An unpartitioned table: a log, a quarantine or a set of model weights."""
+    """An unpartitioned table: a log, a quarantine or a staging area."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.dates import storage_day
 from funnelhouse.operators import sessions
 from funnelhouse.operators.attribution import CLICK_TO_CONVERSION, click_before_conversion
 from funnelhouse.operators.payments import attempts_as_orders, merge_orders
@@ -119,14 +120,14 @@ class UserSessions(StreamJob):
 
     def _affected_days(self, pieces: DataFrame) -> Days:
         """The days within a gap of a new piece, and the end days of sessions that span those."""
-        first = (F.col("session_start") - self.gap).cast("date")
-        last = (F.col("session_end") + self.gap).cast("date")
+        first = storage_day(F.col("session_start") - self.gap)
+        last = storage_day(F.col("session_end") + self.gap)
         near = distinct_days(pieces, F.explode(F.sequence(first, last)))
         earliest = min(near, default=date.max)
         later = [day for day in self.sessions.days() if day > earliest and day not in near]
         if not later:
             return near
-        start_day = F.col("session_start").cast("date")
+        start_day = storage_day("session_start")
         spans_one = F.exists(F.lit(near), lambda day: day.between(start_day, self.sessions.day))
         return near + distinct_days(self.sessions.read(later).where(spans_one), self.sessions.day)
 

@@ -49,6 +49,13 @@ def test_an_export_can_be_loaded_even_when_records_straddle_splits(spark, tmp_pa
     assert_same_rows(read_feed(landing, ADS).select(ADS.columns), rows)
 
 
+def test_a_stray_quote_does_not_gather_a_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("funnelhouse.sources.landing.MAX_RECORD_LINES", 4)
+    (tmp_path / "ad_events_20260216.csv").write_text('header\n"stray' + "\nline" * 9)
+    records = read_landing_folder(spark, tmp_path, multiline=True).lines.collect()
+    assert [len(record.line_text.split()) for record in sorted(records)] == [4, 4, 2]
+
+
 @pytest.fixture
 def folder(tmp_path):
     files = {
