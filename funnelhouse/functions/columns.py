@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -20,6 +21,13 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, picked by name and cast. In ANSI mode a bad value is an error."""
+    return rows.selectExpr(
+        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    )
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

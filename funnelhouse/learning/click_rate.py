@@ -2,8 +2,9 @@
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelhouse.learning.logistic import Classifier
+from funnelhouse.learning.logistic import Classifier, hash_width
 from funnelhouse.operators.mart import funnel_measures
 
 CELL = ["campaign_id", "device_os", "country"]
@@ -15,11 +16,12 @@ def click_cells(ads: DataFrame, *also_by: str) -> DataFrame:
     return counted.where("impressions > 0").select(*also_by, *CELL, "impressions", "clicks")
 
 
-def fit(cells: DataFrame, width: int = 2**16) -> Classifier:
-    """Learn one effect per campaign, device and country, hashed into ``width`` coefficients.
+def fit(cells: DataFrame) -> Classifier:
+    """Learn one effect per campaign, device and country.
 
     A cell is two weighted examples, so training never revisits the events.
     """
+    width = hash_width(cells, F.array(*CELL))
     outcomes = """stack(2, true, least(clicks, impressions), false, impressions - clicks)
                   AS (label, weight)"""
     examples = _with_features(cells, width).selectExpr("features", outcomes)

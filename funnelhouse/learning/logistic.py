@@ -4,17 +4,26 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.session import materialize
 
 _CERTAINTY = 1e-9
+_SLOTS_PER_VALUE = 16
+_MIN_WIDTH, _MAX_WIDTH = 2**12, 2**22
+
+
+def hash_width(rows: DataFrame, values: Column) -> int:
+    """How many coefficients the members of the array ``values`` need for collisions to be rare."""
+    members = rows.select(F.explode(values).alias("value"))
+    distinct = members.select(F.approx_count_distinct("value")).first()[0]
+    return min(max(2 ** (distinct * _SLOTS_PER_VALUE).bit_length(), _MIN_WIDTH), _MAX_WIDTH)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model over a ``features`` vector. Its size does not depend on the training data."""
+    """A fitted model over a ``features`` vector."""
 
     model: LogisticRegressionModel
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import epoch_micros
 from funnelhouse.functions.numbers import finite
-from funnelhouse.learning.logistic import Classifier
+from funnelhouse.learning.logistic import Classifier, hash_width
 from funnelhouse.operators.timeline import SLICE, max_so_far, running, slice_hot_keys
 
 _INPUTS = ["log_amount", "currency", "campaign_id", "hour", "previous_outcome"]
@@ -38,8 +38,9 @@ def payment_attempts(payments: DataFrame) -> DataFrame:
     )
 
 
-def fit(attempts: DataFrame, width: int = 2**16) -> Classifier:
-    """Learn from :func:`payment_attempts`, with their inputs hashed into ``width`` coefficients."""
+def fit(attempts: DataFrame) -> Classifier:
+    """Learn from :func:`payment_attempts`."""
+    width = hash_width(attempts, F.array("currency", "campaign_id"))
     examples = attempts.selectExpr(*_INPUTS, "failed AS label", "1 AS weight")
     return Classifier.fit(_with_features(examples, width), width, prior_spread=0.5)
 

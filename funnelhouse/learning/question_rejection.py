@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import find_all
-from funnelhouse.learning.logistic import Classifier
+from funnelhouse.learning.logistic import Classifier, hash_width
+from funnelhouse.session import materialize
 
 
-def fit(audited: DataFrame, width: int = 2**16) -> Classifier:
+def fit(audited: DataFrame) -> Classifier:
     """Learn from audited requests. Those with the same terms become one weighted example."""
-    examples = (
+    examples = materialize(
         _with_terms(audited)
         .groupBy("terms", F.expr("NOT accepted AS label"))
         .agg(F.expr("count(*) AS weight"))
     )
+    width = hash_width(examples, F.col("terms"))
     return Classifier.fit(_with_features(examples, width), width)
 
 

@@ -71,9 +71,10 @@ def forecast_week(days: DataFrame, last_day: date) -> DataFrame:
 
 
 def _weighted_calendar(totals: DataFrame, last_day: date) -> DataFrame:
-    """One row per day with data. ``exposure`` is the weight of an average campaign from then on.
+    """One row per day with data, which makes it small enough to broadcast.
 
-    Days without any data are gaps in loading, not pauses, and so carry no weight.
+    ``exposure`` is what one event on each day from then on would weigh. Days without any data are
+    gaps in loading, not pauses, and so carry no weight.
     """
     age = F.datediff(F.lit(last_day), "event_date")
     from_then_on = Window.orderBy(F.desc("event_date"))

@@ -55,18 +55,18 @@ def parse_lines(headers: DataFrame, lines: DataFrame, feeds: Sequence[Feed] = FE
         "* EXCEPT (header)", "size(header) AS width", *(_position(field, feeds) for field in fields)
     )
     placed = lines.where("line_text <> ''").join(layouts, "file_id")
-    texts = with_columns_once(placed, cells=split_record("line_text")).selectExpr(
+    texts = placed.withColumn("cells", split_record("line_text")).selectExpr(
         "*", *(f"nullif(get(cells, {f.name}_at), '') AS {f.name}" for f in fields)
     )
-    values = with_columns_once(
-        texts, **{f"{f.name}_value": _STRICT_PARSERS[f.dataType](f.name) for f in typed}
+    values = texts.withColumns(
+        {f"{f.name}_value": _STRICT_PARSERS[f.dataType](f.name) for f in typed}
     )
     kept = [name for name in headers.columns if name not in ("file_id", "header")]
     readings = [
         f"if(problem IS NULL, {f.name}{'_value' if f in typed else ''}, NULL) AS {f.name}"
         for f in fields
     ]
-    return values.withColumn("problem", _problem(typed)).selectExpr(
+    return with_columns_once(values, problem=_problem(typed)).selectExpr(
         *lines.columns, *kept, "problem", *readings
     )
 

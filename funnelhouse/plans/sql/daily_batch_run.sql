@@ -16,7 +16,8 @@ SELECT run_date, if(run_id IS NULL, 'failed', 'done') AS status,
        run_id, ad_rows, payment_rows, mart_rows,
        CASE WHEN run_id IS NOT NULL
             THEN greatest(0, 100 - if(ad_rows = 0, 40, 0) - if(payment_rows = 0, 40, 0)
-                                 - if(mart_rows = 0, 30, 0) - if(has_duplicate, 30, 0)) END AS score,
+                                 - if(mart_rows = 0, 30, 0) - if(has_duplicate, 30, 0))
+       END AS score,
        ad_revenue,
        CASE WHEN with_insight AND mart_rows > 0 THEN headline END AS headline,
        CASE WHEN with_insight AND mart_rows > 0 THEN risk_level END AS risk_level

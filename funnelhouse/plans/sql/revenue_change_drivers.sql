@@ -9,7 +9,8 @@ WITH changes AS (
 )
 SELECT event_date,
        (row_number() OVER (PARTITION BY event_date
-                           ORDER BY round(abs(today - yesterday), 6) DESC, campaign_id))::INT AS place,
+                           ORDER BY round(abs(today - yesterday), 6) DESC, campaign_id))::INT
+           AS place,
        campaign_id, today AS ad_revenue, yesterday AS prev_ad_revenue,
        today - yesterday AS revenue_change
 FROM changes

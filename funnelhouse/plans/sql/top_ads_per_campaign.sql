@@ -1,7 +1,8 @@
 -- Each campaign's three best-converting ads.
 SELECT campaign_id,
        (row_number() OVER (PARTITION BY campaign_id
-                           ORDER BY conversions DESC, clicks DESC, impressions, ad_id))::INT AS place,
+                           ORDER BY conversions DESC, clicks DESC, impressions, ad_id))::INT
+           AS place,
        * EXCLUDE (campaign_id),
        ad_cost / nullif(sum(ad_cost) OVER (PARTITION BY campaign_id), 0) AS cost_share
 FROM (SELECT campaign_id, ad_id,

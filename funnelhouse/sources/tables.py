@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from funnelhouse.functions.columns import ColumnOrName
+from funnelhouse.functions.columns import ColumnOrName, conform
 from funnelhouse.functions.dates import storage_day
 from funnelhouse.schemas import DATE
 from funnelhouse.session import temporary_setting
@@ -75,8 +75,8 @@ class Table:
         self.folder.make_folder()
 
     def no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.columns))
+        return conform(nulls, self.schema).limit(0)
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been stored yet."""
@@ -85,18 +85,18 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        writer = rows.select(self.columns).write.options(**_own_attempt_folder())
+        writer = conform(rows, self.schema).write.options(**_own_attempt_folder())
         writer.mode("append").parquet(self.path)
 
     def replace_all(self, rows: DataFrame) -> None:
-        rows.select(self.columns).write.mode("overwrite").parquet(self.path)
+        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
 
 class BatchTable(Table):
     """A table that a stream appends to. Each micro-batch has a folder, which a replay rewrites."""
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         return super().read().select(self.columns)
@@ -168,6 +168,6 @@ class DayTable(Table):
         return self.folder / f"{self.partition}={day or _NO_DAY_FOLDER}"
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        placed = rows.select(self.columns).withColumn(self.partition, self.day)
+        placed = conform(rows, self.schema).withColumn(self.partition, self.day)
         with partitioned_writer(placed, self.partition) as writer:
             writer.mode(mode).options(**options).parquet(self.path)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import NumberFormatException
 
 from funnelhouse.jobs import daily_batch, loading, mart_refresh
 from funnelhouse.operators.mart import daily_campaign_kpi
@@ -90,6 +91,15 @@ def test_importing_again_does_not_undo_later_loads(spark, history):
     assert_same_rows(history.raw(ADS).read(), FINAL_ADS)
 
 
+def test_imported_columns_are_picked_by_name_and_cast_strictly(spark, store):
+    as_text = ads_of(spark, [ad()]).selectExpr(*(f"string({c}) AS {c}" for c in ADS.columns[::-1]))
+    payments = payments_of(spark, [])
+    with pytest.raises(NumberFormatException):
+        loading.import_history(store, as_text.replace("0.0", "free"), payments)
+    loading.import_history(store, as_text.selectExpr("*", "1 AS extra"), payments)
+    assert_same_rows(store.raw(ADS).read(), [ad()])
+
+
 def test_a_corrected_delivery_leaves_the_quarantine(spark, store):
     assert loading.load_runs(store, *deliver(spark, DELIVERIES[:1])) == {}
     refused = store.refused_lines.read().select("file_name", "line_id", "reason")

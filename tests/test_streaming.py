@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch sizes and the stops."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet
@@ -130,6 +130,16 @@ def test_a_late_row_joins_a_session_that_ends_days_later(spark, tmp_path):
     assert_same_rows(merged, [("1", at(hours=-1), marathon[-1]["event_ts"], 202, 1, 1, 0.0)])
 
 
+def test_placeholder_times_do_not_stop_a_stream(spark, tmp_path):
+    times = [datetime.min, datetime.max]
+    rows = [ad(kind, time) for time in times for kind in ("click", "conversion")]
+    stream = Inbox(spark, tmp_path, ADS.name).deliver(rows).stream
+    matches = entities.ClickConversionMatch(spark, tmp_path / "matches").catch_up(stream)
+    assert_same_rows(matches.select("delay_seconds"), [(0,), (0,)])
+    visits = entities.UserSessions(spark, tmp_path / "visits").catch_up(stream)
+    assert_same_rows(visits.select("event_count"), [(2,), (2,)])
+
+
 def test_a_batch_leaves_other_days_alone(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ADS.name)
     job = aggregates.HourlyFunnel(spark, tmp_path / "job")
