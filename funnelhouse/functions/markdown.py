@@ -71,8 +71,8 @@ def risk_level(
 ) -> Column:
     """The most severe level that has a keyword anywhere in the text.
 
-    The usual heading of the second section holds a MEDIUM keyword itself, so a write-up that
-    uses it is LOW only with ``ignore_headings``.
+    A heading such as ``## 2) 이상 징후`` ("signs of anomalies") holds a MEDIUM keyword itself, so a
+    write-up that has one can be LOW only with ``ignore_headings``.
     """
     if ignore_headings:
         text = F.regexp_replace(_with_leading_break(text), rf"{_LINE_START}#\V*+", "")

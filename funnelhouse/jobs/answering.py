@@ -50,10 +50,12 @@ def ask(
     store: Store, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Answer one question from the serving tables. Raises as :func:`guard.run_guarded` does."""
-    request = store.require().spark.range(1).select(
-        F.lit(model.name).alias("model"), F.lit(question.strip()).alias("question")
+    store.require()
+    text = F.lit(question.strip())
+    request = store.spark.range(1).select(
+        F.lit(model.name).alias("model"), text.alias("question"), text.alias("prompt")
     )
-    answer = model.answer(request.withColumn("prompt", F.col("question")), SQL_BRIEFING).first()
+    answer = model.answer(request, SQL_BRIEFING).first()
     if answer.error:
         raise ConnectionError(f"The model did not answer: {answer.error}")
     return guard.run_guarded(store, answer.response, policy)

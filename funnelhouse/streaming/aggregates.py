@@ -38,7 +38,10 @@ REFUSED_REQUESTS = StructType([*ASK_LOG, *schema_of(reason=TEXT)])
 
 
 class LiveMart(StreamJob):
-    """Keeps a store's mart current from a stream of ad events and a stream of payments."""
+    """Keeps a store's mart current from a stream of ad events and a stream of payments.
+
+    It adds to whatever the mart holds, and must be its only writer.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
