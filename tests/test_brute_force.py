@@ -14,6 +14,7 @@ from funnelhouse.operators.mix_adjustment import mix_adjusted_ctr
 from funnelhouse.operators.ranking import exact_median
 from funnelhouse.schemas import LONG, TEXT, schema_of
 from funnelhouse.session import temporary_setting
+from funnelhouse.sources.inputs import read_ads
 from tests.awkward import awkward_tables
 from tests.support import ad, ads_of, assert_same_rows, at, frame
 
@@ -181,6 +182,21 @@ def test_click_rings(spark):
     )
 
 
+def test_click_rings_on_typical_data(spark, data_dir):
+    ads = read_ads(spark, data_dir)
+    clicks = complete(ads.where("event_type = 'click'").collect(), "user_id", "ad_id", "event_ts")
+    times = Counter((("user", user), ("ad", ad_id)) for user, ad_id, _ in clicks)
+    links = [link for link, count in times.items() if count >= 5]
+    linked_ads = Counter(user for (_, user), _ in links)
+    expected = []
+    for ring in groups_of(links):
+        users = [name for kind, name in ring if kind == "user"]
+        size = (len(users), len(ring) - len(users))
+        expected += [(user, linked_ads[user], min(users), *size) for user in users]
+    assert max(row[3] for row in expected) > 2
+    assert_same_rows(click_fraud.click_rings(ads), expected)
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_audience_overlap_counts_broad_users_exactly(spark, min_shared):
     dice = random.Random(4)
