@@ -58,9 +58,11 @@ class ClickConversionMatch(StreamJob):
         return ads.where("event_type IN ('click', 'conversion')").select(self.log.columns).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch)
+        with cached(batch.distinct()) as arrived:
+            self.log.append(arrived)
+            touched = distinct_days(arrived, self.log.day)
         reach = [timedelta(days) for days in range(math.ceil(self.within / timedelta(1)) + 1)]
-        affected = {day + step for day in distinct_days(batch, self.log.day) for step in reach}
+        affected = {day + step for day in touched for step in reach}
         events = self.log.read({day - step for day in affected for step in reach})
         matches = click_before_conversion(events, self.within)
         self.matches.replace_days(matches.where(self.matches.day.isin(affected)))

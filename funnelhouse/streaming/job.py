@@ -11,9 +11,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.session import cached
+from funnelhouse.session import cached, fits_broadcast
 from funnelhouse.sources.tables import Days, DayTable, Table, distinct_days
 
 # The whole new content of some days of a table, and those days.
@@ -86,7 +87,15 @@ def accumulate(
 def unseen_rows(table: DayTable, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``table`` lacks, null being equal to null.
 
-    Copies share a day, so only the days of ``rows`` are searched.
+    Copies share a day, so only the days of ``rows`` are searched. For a small batch, its row hashes
+    pick the candidates, so that those whole days are not shuffled.
     """
+    distinct = rows.select(table.columns).distinct()
+    if not table.days():
+        return distinct
     stored = table.read(distinct_days(rows, table.day))
-    return rows.select(table.columns).distinct().subtract(stored)
+    row_hash = F.xxhash64(*table.columns)
+    hashes = rows.select(row_hash.alias("row_hash"))
+    if fits_broadcast(hashes):
+        stored = stored.join(F.broadcast(hashes), row_hash == F.col("row_hash"), "left_semi")
+    return distinct.subtract(stored)
