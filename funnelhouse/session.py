@@ -1,10 +1,13 @@
 """Sessions, the cluster's shared work folder, and small helpers for running Spark actions."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from funnelhouse.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
+LIBRARY_ARCHIVE = "funnelhouse-tasks.zip"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,7 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the whole cluster shares.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelhouse-"))
+    own = SharedPath(spark, tempfile.gettempdir()) / f"funnelhouse-{uuid.uuid4().hex}"
+    own.make_temporary_folder()
+    context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
 
 
@@ -69,6 +75,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, once per application.
+
+    A package that was itself imported from an archive has come through ``--py-files`` already.
+    """
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    target = SharedPath(spark, scratch_folder(spark, "code")) / LIBRARY_ARCHIVE
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.uri())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing."""
     context = rows.sparkSession.sparkContext

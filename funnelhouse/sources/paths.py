@@ -80,10 +80,13 @@ class SharedPath:
             raise OSError(f"Could not create {self._location}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
