@@ -25,6 +25,8 @@ def connected_components(edges: DataFrame, block_size: int = 500_000) -> DataFra
         blocks = edges.coalesce(math.ceil(edge_count / block_size))
         merged = materialize_as_table(_merge_within_blocks(blocks, block_size, seed=len(merges)))
         merges.append(merged)
+        if edge_count <= block_size:
+            break
         edges = materialize_as_table(
             edges.join(merged.toDF("one", "first"), "one")
             .join(merged.toDF("other", "second"), "other")
