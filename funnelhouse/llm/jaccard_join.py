@@ -5,11 +5,12 @@
 3. A canopy is cut into blocks of bounded size, and tasks verify one or two blocks at a time.
 
 Shingles are compared by 64-bit hashes. A text without words is linked with nothing, and neither is
-a row without an id. Rows that share an id are one document, linked through any of its texts.
+a row without an id. Repeated rows get the same result. A set goes by the smallest id that has it,
+so different texts under one id count as one document wherever that id stands for them.
 """
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +36,35 @@ PAIR_COLUMNS = "left_id long, right_id long, intersection_size long, union_size
 
 
 class JaccardJoin:
-    """The similar documents of one table. Signatures are computed once for all of its results."""
+    """The similar documents of one table. The canopies are built at once, for all its results."""
 
     def __init__(
         self, docs: DataFrame, scheme: PartEnum = PartEnum(), block_shingles: int = BLOCK_SHINGLES
     ):
         self._docs = docs
-        self._texts = ids_and_texts(docs)
         self._scheme = scheme
         self._block_shingles = block_shingles
 
+        texts = ids_and_texts(docs).withColumn("row_key", row_key())
+        described = annotate(texts, partial(_describe_sets, scheme), SET_COLUMNS)
+        rows = materialize_as_table(described.drop("text"))
+        sets = materialize_as_table(
+            rows.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles", "guaranteed")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        )
+        copied = sets.where("doc_id < last").selectExpr("digest", "doc_id AS first")
+        representative = F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id"))
+        self._rows = rows.join(copied, "digest", "left").withColumn("representative", representative)
+
+        copies = as_lookup(self._rows.where("doc_id > representative").select("row_key"))
+        texts = texts.where("doc_id IS NOT NULL").join(copies, "row_key", "left_anti").drop("row_key")
+        signature_count = rows.agg(F.sum("n_signatures")).first()[0] or 0
+        shared = materialize_as_table(shared_signatures(texts, scheme, signature_count))
+        self._members = materialize_as_table(canopies(shared, sets))
+        wanted = as_lookup(self._members.select("doc_id"))
+        self._member_texts = materialize_as_table(texts.join(wanted, "doc_id", "left_semi").distinct())
+
     def classes(self) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -81,66 +101,15 @@ class JaccardJoin:
         counted = members.join(totals, "representative", "left")
         return counted.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
-    @cached_property
-    def _rows(self) -> DataFrame:
-        """Every input row without its text, with the figures and the representative of its set."""
-        keyed = self._texts.withColumn("row_key", row_key())
-        described = annotate(keyed, partial(_describe_sets, self._scheme), SET_COLUMNS)
-        rows = materialize_as_table(described.drop("text"))
-        firsts = materialize_as_table(
-            rows.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last")
-        )
-        representative = F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id"))
-        return materialize_as_table(
-            rows.join(firsts, "digest", "left")
-            .withColumn("representative", representative)
-            .drop("digest", "first", "last")
-        )
-
-    @cached_property
-    def _documents(self) -> DataFrame:
-        """One row per id, whatever the number of its rows."""
-        guaranteed = F.array(*(F.min(F.col("guaranteed")[parity]) for parity in (0, 1)))
-        return materialize_as_table(
-            self._rows.where("doc_id IS NOT NULL")
-            .groupBy("doc_id")
-            .agg(
-                F.bool_or(F.col("doc_id") == F.col("representative")).alias("represents"),
-                F.min("representative").alias("lowest"),
-                F.max("representative").alias("highest"),
-                F.max("n_shingles").alias("n_shingles"),
-                F.sum("n_signatures").alias("n_signatures"),
-                guaranteed.alias("guaranteed"),
-            )
-        )
-
-    @cached_property
-    def _members(self) -> DataFrame:
-        """The representatives in each canopy."""
-        sets = self._documents.where("represents")
-        copies = as_lookup(self._documents.where("NOT represents").select("doc_id"))
-        texts = self._texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-        signature_count = sets.agg(F.sum("n_signatures")).first()[0] or 0
-        shared = materialize_as_table(shared_signatures(texts, self._scheme, signature_count))
-        return materialize_as_table(canopies(shared, sets))
-
-    @cached_property
-    def _member_texts(self) -> DataFrame:
-        wanted = as_lookup(self._members.select("doc_id").distinct())
-        return materialize_as_table(self._texts.join(wanted, "doc_id", "left_semi").distinct())
-
     def _classified(self) -> DataFrame:
-        mixed_ids = self._documents.where("lowest < highest").select("doc_id", "lowest")
-        same_id = self._rows.join(mixed_ids, "doc_id").select("lowest", "representative")
-        links = self._verify(self._anchored_tiles(), _spanning_links, LINK_COLUMNS)
-        classes = _components(links.union(same_id))
-        undecided = self._undecided_members(classes)
-        if not undecided.isEmpty():
-            links = self._verify(self._all_tiles(undecided), _spanning_links, LINK_COLUMNS)
-            classes = _components(links.union(classes))
+        layout = materialize_as_table(self._layout())
+        links = self._verify(self._anchored_tiles(layout), _spanning_links, LINK_COLUMNS)
+        classes = _components(links)
+        if not layout.where("blocks > 1").isEmpty():
+            undecided = materialize_as_table(self._undecided_members(layout, classes))
+            if not undecided.isEmpty():
+                links = self._verify(self._all_tiles(undecided), _spanning_links, LINK_COLUMNS)
+                classes = _components(links.union(classes))
         return self._rows.join(
             classes.toDF("representative", "class_id"), "representative", "left"
         ).withColumn("component_id", F.coalesce("class_id", "representative"))
@@ -150,10 +119,9 @@ class JaccardJoin:
         weight = F.sum(F.when(members, F.col("n_shingles") + SET_OVERHEAD).otherwise(0))
         return F.least(F.ceil(weight / self._block_shingles), F.count_if(members))
 
-    @cached_property
-    def _canopies(self) -> DataFrame:
+    def _layout(self) -> DataFrame:
         """Each canopy's number of ``blocks``, and its most central member as the ``anchor``."""
-        return materialize_as_table(
+        return (
             self._members.groupBy("canopy")
             .agg(
                 F.count("*").alias("size"),
@@ -163,22 +131,22 @@ class JaccardJoin:
             .where("size > 1")
         )
 
-    def _anchored_tiles(self) -> DataFrame:
+    def _anchored_tiles(self, layout: DataFrame) -> DataFrame:
         """Each block by itself, with the canopy's anchor added to tie the blocks together."""
         blocks = F.when(
             F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)
         ).otherwise(F.array(_block_among("blocks")))
-        return self._members.join(self._canopies, "canopy").select(
+        return self._members.join(layout, "canopy").select(
             "doc_id", "canopy", F.explode(blocks).alias("tile")
         )
 
-    def _undecided_members(self, classes: DataFrame) -> DataFrame:
+    def _undecided_members(self, layout: DataFrame, classes: DataFrame) -> DataFrame:
         """The members of canopies that have several blocks and still hold several classes.
 
         Those in a canopy's largest class are ``settled``: they need no comparing with each other.
         """
         members = (
-            self._members.join(self._canopies.where("blocks > 1"), "canopy", "left_semi")
+            self._members.join(layout.where("blocks > 1"), "canopy", "left_semi")
             .join(classes, "doc_id", "left")
             .withColumn("class_id", F.coalesce("class_id", "doc_id"))
         )
@@ -193,9 +161,7 @@ class JaccardJoin:
             .where("classes > 1")
         )
         settled = (F.col("class_id") == F.col("largest")).alias("settled")
-        return materialize_as_table(
-            members.join(largest, "canopy").select("canopy", "doc_id", "n_shingles", settled)
-        )
+        return members.join(largest, "canopy").select("canopy", "doc_id", "n_shingles", settled)
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Every pair of blocks in a canopy, except those where both blocks are ``settled``."""
@@ -274,4 +240,4 @@ def _components(links: DataFrame) -> DataFrame:
     smallest = materialize_as_table(
         labels.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     )
-    return materialize_as_table(labels.join(smallest, "component").select("doc_id", "class_id"))
+    return labels.join(smallest, "component").select("doc_id", "class_id")

@@ -4,19 +4,44 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelhouse.llm.arrays import Ragged
+from funnelhouse.llm.chat import conversation_digests, format_conversations
+from funnelhouse.llm.decontamination import contamination_report
 from funnelhouse.llm.exact_dedup import exact_duplicates
+from funnelhouse.llm.html_text import extract_main_text
 from funnelhouse.llm.jaccard_join import JaccardJoin
 from funnelhouse.llm.partenum import PartEnum
+from funnelhouse.llm.personal_data import KINDS, find_personal_data
+from funnelhouse.llm.positive_unlabelled import Classifier
+from funnelhouse.llm.quality import MIN_SCORE, fit_quality_model, score_quality
+from funnelhouse.llm.sentence_pieces import encode_pieces
 from funnelhouse.llm.tasks import map_partitions
 from funnelhouse.llm.token_store import TokenStore
-from funnelhouse.session import scratch_folder, spread
+from funnelhouse.session import materialize_as_table, scratch_folder, spread
 from funnelhouse.sources.inputs import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+FOLDS, HELD_OUT_FOLD = 4, 2
+
+# In DuckDB's dialect. The tests compare the queries with these statements.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH normalised AS (
+  SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+  FROM documents
+)
+SELECT doc_id,
+       min(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       row_number() OVER (same_text ORDER BY doc_id NULLS LAST) = 1 AS kept,
+       sha256(text) AS text_sha256
+FROM normalised
+WINDOW same_text AS (PARTITION BY text)
+"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +84,66 @@ def stored_token_checksums(
 
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return map_partitions(store.documents(), checksum, columns)
+
+
+def _is_held_out() -> Column:
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return fold.eqNullSafe(HELD_OUT_FOLD)
+
+
+def quality_model_from_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Trust the documents labelled good, except for a quarter that is held out for evaluation."""
+    return fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~_is_held_out()))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was kept from the model."""
+    docs = read_documents(spark, data_dir)
+    model = quality_model_from_labels(docs, read_corpus_table(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with whether it holds benchmark items, how many, and how much of one."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination_report(read_documents(spark, data_dir), benchmark)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format and store all conversations, and read back the digests of their turns and loss masks."""
+    return conversation_digests(materialize_as_table(format_conversations(turns)))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its plain identifiers, and the spans of all of them."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")
+
+    plain = F.filter("spans", lambda span: ~span.disguised)
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"),
+    )

@@ -14,6 +14,11 @@ def row_key() -> Column:
     )
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``row_key`` beside the whole ``row`` as a struct, where its names can clash with nothing."""
+    return docs.select(row_key().alias("row_key"), F.struct(*map(named, docs.columns)).alias("row"))
+
+
 def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` that has a true ``kept`` among the ``verdicts``.
 
@@ -25,7 +30,7 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )
-    keyed = docs.select(row_key().alias("row_key"), F.struct(*map(named, docs.columns)).alias("row"))
+    keyed = keyed_rows(docs)
     survivors = keyed.join(exceptions, "row_key", "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():

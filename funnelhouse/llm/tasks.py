@@ -29,13 +29,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def size_slices(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges whose sizes add up to about ``target``. No item is cut."""
+    slice_of_item = (np.cumsum(sizes) - sizes) // target
+    return pairwise([*np.flatnonzero(np.diff(slice_of_item, prepend=-1)).tolist(), len(sizes)])
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-        firsts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
-        for first, stop in pairwise([*firsts, len(sizes)]):
+        for first, stop in size_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch.slice(first, stop - first)
 
 
