@@ -1,7 +1,8 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
-The distinct words of a batch that a task has not met before are concatenated and indexed. Binary
-searches give each piece's occurrences, which are sorted by position and relaxed as lattice edges.
+A batch is cut into words wherever no piece can span the cut. The distinct words that a worker has
+not met before are concatenated and indexed. Binary searches give each piece's occurrences, which
+are sorted by position and relaxed as lattice edges.
 The ``sentencepiece`` library only parses the model and applies its normalisation rules.
 
 Unigram and BPE models are supported, with or without byte fallback, but no user-defined pieces.
@@ -10,6 +11,7 @@ Nothing is shuffled, and each row is encoded by itself whatever its id.
 
 import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from funnelhouse.llm.arrays import Ragged, WordCache
+from funnelhouse.llm.arrays import Ragged, WordCache, run_starts
 from funnelhouse.llm.piece_lattice import NO_PIECE, Edges, MergeLattice, UnigramLattice
 from funnelhouse.llm.suffix_array import SEPARATOR, SuffixArray, symbols
 from funnelhouse.llm.tasks import annotate, named, size_slices
@@ -53,6 +55,7 @@ class PieceModel:
         self._lengths = self._patterns.sizes.tolist()
         self._lattice = LATTICES[model.trainer_spec.model_type](surfaces, scores)
         self._keeps_words_apart = not any(map(_MARK_INSIDE_PIECE.search, surfaces))
+        self._adjacent = _adjacent_bytes(surfaces)
         self._words = WordCache(self._segment_all)
 
         spellings = [_spelling(piece, model) for piece in pieces]
@@ -75,13 +78,19 @@ class PieceModel:
         normalised = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.large_string())
         content, text_starts = Ragged.of_bytes(normalised)
         cuts = np.zeros(len(content) + 1, bool)
+        cuts[1:-1] = ~self._adjacent[content[:-1].astype(np.uint16) << 8 | content[1:]]
         cuts[text_starts] = True
         if self._keeps_words_apart:
             cuts[_word_starts(content)] = True
         cuts = np.flatnonzero(cuts)
         coded = Ragged(content, cuts).to_binary().dictionary_encode()
         words = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
-        return words.substitute(self._words.token_ids(coded.dictionary))
+        ids = words.substitute(self._words.token_ids(coded.dictionary))
+        if self._byte_ids:
+            return ids
+        # Without byte fallback, a run of unknown characters is one unknown piece.
+        starts_run = run_starts(ids.values) | run_starts(ids.owners())
+        return ids.where(starts_run | (ids.values != self._unknown_id))
 
     def decode(self, ids: Ragged) -> pa.Array:
         in_range = (ids.values >= 0) & (ids.values < self._size)
@@ -124,7 +133,7 @@ class PieceModel:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in reversed(chr(piece - known).encode())]
-            elif ids[-1:] != [self._unknown_id]:
+            else:
                 ids.append(self._unknown_id)
             position -= self._lengths[piece] if piece < known else 1
         return ids[::-1]
@@ -150,6 +159,15 @@ def _spelling(piece: _Piece, model: ModelProto) -> bytes:
     return piece.piece.replace(SPACE_MARK, " ").encode()
 
 
+def _adjacent_bytes(surfaces: list[str]) -> np.ndarray:
+    """For each pair of bytes, whether it can lie inside one piece or one character."""
+    adjacent = np.zeros((256, 256), bool)
+    adjacent[:, 0x80:0xC0] = True
+    for first, second in {pair for surface in surfaces for pair in pairwise(surface.encode())}:
+        adjacent[first, second] = True
+    return adjacent.ravel()
+
+
 def _word_starts(content: np.ndarray) -> np.ndarray:
     """Where each run of space marks begins in UTF-8 text."""
     first, second, third = SPACE_MARK.encode()
