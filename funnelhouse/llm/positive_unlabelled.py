@@ -29,7 +29,8 @@ RISK_RIDGE = 0.05
 MIN_RIDGE = 2e-4
 START_SLOPE = 8.0
 TOLERANCE = 1e-4
-PRIOR_RANGE = (0.01, 1.0)
+PRIOR_CUTS = np.linspace(0, 1, 21)
+PRIOR_DOUBT = 0.1
 
 Summands = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 
@@ -86,8 +87,8 @@ def fit_classifier(rows: DataFrame, width: int, prior: float | None = None) -> C
 
 
 def _fit(basis: Basis, means: Callable, n_rows: int, n_trusted: int, prior: float | None):
-    ratio, estimate = _density_ratio(means, n_rows, n_trusted)
-    prior = prior or estimate
+    ratio, typical = _density_ratio(means, n_trusted)
+    prior = prior or _estimate_prior(means, ratio / typical, n_rows, n_trusted)
     # The prior times the density ratio is the chance of being positive, which starts the descent.
     weights = START_SLOPE * (prior * ratio - np.eye(len(ratio))[0] / 2)
     ridge = np.full(len(ratio), max(RISK_RIDGE / n_trusted, MIN_RIDGE))
@@ -131,23 +132,25 @@ def _add_up(rows: DataFrame, width: int, summands: Summands) -> list[np.ndarray]
     return [values.reshape(part.shape) for values, part in zip(np.split(flat, ends), zeros)]
 
 
-def _density_ratio(means: Callable, n_rows: int, n_trusted: int) -> tuple[np.ndarray, float]:
-    """Least-squares weights for the density of positives over that of all rows, and the prior.
+def _density_ratio(means: Callable, n_trusted: int) -> tuple[np.ndarray, float]:
+    """Least-squares weights for the density of positives over that of all rows, and its mean."""
+    centre, square = means(lambda x, shares: [shares[0] @ x, (x.T * shares[1]) @ x])
+    penalty = np.diag(np.arange(len(centre)) > 0) * max(RATIO_RIDGE / n_trusted, MIN_RIDGE)
+    ratio = np.linalg.solve(square + penalty, centre)
+    return ratio, float(ratio @ centre)
 
-    Where the classes do not overlap, the ratio is one over the prior on every positive (du Plessis
-    and Sugiyama, 2014). What the fit gains from the chance features of few positives is taken off.
-    """
 
-    def moments(x: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
-        return [shares[0] @ x, *((x.T * share) @ x for share in shares)]
+def _estimate_prior(means: Callable, ranking: np.ndarray, n_rows: int, n_trusted: int) -> float:
+    """Best bin estimation (Garg, Wu, Smola, Balakrishnan and Lipton, NeurIPS 2021).
 
-    centre, positive_square, square = means(moments)
-    penalty = np.diag(np.arange(len(centre)) > 0) * max(RATIO_RIDGE / n_trusted, MIN_RIDGE)
-    inverse = np.linalg.inv(square + penalty)
-    ratio = inverse @ centre
-    spread = positive_square - np.outer(centre, centre)
-    optimism = np.trace(inverse @ spread) * (1 / n_trusted - 1 / n_rows)
-    return ratio, float(np.clip(1 / max(ratio @ centre - optimism, 1), *PRIOR_RANGE))
+    Above a cut that only positives pass, the share of all rows is the prior times the share of the
+    trusted ones. The cut with the lowest upper confidence bound on that quotient is taken.
+    """
+    (passing,) = means(lambda x, shares: [shares @ np.greater_equal.outer(x @ ranking, PRIOR_CUTS)])
+    of_trusted, of_all = passing[:, passing[0] > 0]
+    slack = np.sqrt(np.log(4 / PRIOR_DOUBT) / 2) * (n_rows**-0.5 + n_trusted**-0.5)
+    best = np.argmin((of_all + slack) / of_trusted)
+    return float(min(of_all[best] / of_trusted[best], 1))
 
 
 class _Assessment(NamedTuple):

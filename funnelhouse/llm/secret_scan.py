@@ -13,14 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from funnelhouse.llm.secret_features import context_words, measures
+from funnelhouse.llm.secret_features import MEASURES, context_words, measures
 from funnelhouse.llm.tasks import map_partitions, named, text_or_empty, text_slices
 from funnelhouse.session import materialize_as_table, ship_library
 
@@ -147,6 +147,7 @@ def fit_secret_filter(
         return SecretFilter(None, dictionary)
     stages = [
         CountVectorizer(inputCol="words", outputCol="context", vocabSize=CONTEXT_VOCABULARY, binary=True),
+        VectorSizeHint(inputCol="measures", size=len(MEASURES)),
         VectorAssembler(inputCols=["measures", "context"], outputCol="features"),
         RandomForestClassifier(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=0
