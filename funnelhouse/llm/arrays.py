@@ -136,28 +136,36 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
 
 
 class WordCache:
-    """Remembers the token ids of words, so that a task encodes each frequent word only once."""
+    """Remembers the token ids of words, so that a worker encodes each frequent word only once.
 
-    ENTRY_OVERHEAD = 120
+    Once it holds ``max_bytes``, it forgets the half that has gone unused the longest.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Ragged], max_bytes: int = 96 * 2**20):
+    def __init__(self, encode: Callable[[list[str]], Ragged], max_bytes: int = 32 * 2**20):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._bytes = 0
-        self._known: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._age = np.empty(0, np.int32)
 
     def token_ids(self, vocabulary: pa.Array) -> Ragged:
         """The 32-bit ids of each of the distinct words."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        if new:
-            encoded = self._encode([words[index].decode(errors="replace") for index in new])
-            content = encoded.values.astype(np.int32).tobytes()
-            for index, (first, stop) in zip(new, pairwise((4 * encoded.offsets).tolist())):
-                packed[index] = self._known[words[index]] = content[first:stop]
-                self._bytes += len(words[index]) + stop - first + self.ENTRY_OVERHEAD
-        content, offsets = Ragged.of_bytes(pa.array(packed, pa.large_binary()))
-        return Ragged(content.view(np.int32), offsets // 4)
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            recent = self._age < np.median(self._age)
+            self._words, self._ids = self._words.filter(recent), self._ids.filter(recent)
+            self._age = self._age[recent]
+        vocabulary = vocabulary.cast(pa.large_binary())
+        asked_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        self._age = np.where(asked_as < 0, self._age + 1, 0)
+        entry = np.full(len(vocabulary), -1)
+        entry[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        if len(new := np.flatnonzero(entry < 0)):
+            entry[new] = len(self._words) + np.arange(len(new))
+            self._learn(vocabulary.take(new))
+        return Ragged.of_lists(self._ids.take(entry))
+
+    def _learn(self, words: pa.Array) -> None:
+        encoded = self._encode(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, encoded.to_arrow()])
+        self._age = np.concatenate([self._age, np.zeros(len(words), np.int32)])

@@ -7,6 +7,7 @@ the store as complete.
 """
 
 import json
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,13 +28,18 @@ from funnelhouse.session import fits_broadcast
 TOKEN_COLUMNS = "shard_start long, shard_stop long, token_ids array<int>"
 WORDS_PER_CALL = 256
 
-# Tokenizer parts that never look across ASCII white space, and splitters that discard it.
+# Tokenizer parts that never look across ASCII white space or from a Latin letter to the punctuation
+# after it, and splitters that also cut at both.
+LOWERCASE = {"type": "Lowercase"}
 WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    LOWERCASE,
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+LETTER_THEN_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;?@])"
 WORDWISE_SPLITTERS = [
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -81,16 +88,30 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words) if _is_wordwise(definition) else None
+        parts = json.loads(definition)
+        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
+        self._lowercases = LOWERCASE in _normalizers(parts)
+        self._words = WordCache(self._encode_words) if _is_wordwise(parts) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._words:
-            vocabulary, words = split_words(texts)
-            return words.substitute(self._words.token_ids(vocabulary))
+            spellings, words = split_words(texts)
+            vocabulary, parts = split_words(self._base_forms(spellings))
+            return words.substitute(parts.substitute(self._words.token_ids(vocabulary)))
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
+    def _base_forms(self, spellings: pa.Array) -> pa.Array:
+        """Texts with the same ids, in which "Word," and "word." share their word."""
+        folded = pc.ascii_lower(spellings) if self._lowercases else spellings
+        folded = pc.replace_substring_regex(folded, LETTER_THEN_PUNCTUATION, r"\1 \2")
+        if not self._added_tokens:
+            return folded
+        added = "|".join(map(re.escape, self._added_tokens))
+        has_added = pc.match_substring_regex(spellings, added, ignore_case=True)
+        return pc.if_else(has_added, spellings, folded)
+
     def _encode_words(self, words: list[str]) -> Ragged:
         ids, sizes = [], []
         for some in batched(words, WORDS_PER_CALL):
@@ -100,14 +121,17 @@ class TextEncoder:
         return Ragged.of_sizes(np.array(ids, np.int32), np.concatenate(sizes))
 
 
-def _is_wordwise(definition: str) -> bool:
+def _normalizers(parts: dict) -> list[dict]:
+    normalizer = parts["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _is_wordwise(parts: dict) -> bool:
     """Whether a text's ids are known to be those of its words, one after the other."""
-    parts = json.loads(definition)
-    normalizer, splitter = parts["normalizer"], parts["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    splitter = parts["pre_tokenizer"] or {}
     first, *later = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in WORDWISE_NORMALIZERS for step in normalizers)
+        all(step in WORDWISE_NORMALIZERS for step in _normalizers(parts))
         and first in WORDWISE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
         and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])

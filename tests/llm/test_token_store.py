@@ -14,6 +14,8 @@ from funnelhouse.llm import queries
 from funnelhouse.llm.token_store import Layout, TextEncoder, TokenStore
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tally, with_clashing_columns
 
+FRAGMENTS = [*" \x0b\x85\x1c'sS1ΣΑİÉe\u0301.,!_@", "<|endoftext|>", "<|EndOfText|>", *ODD_TEXTS[1:]]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_path(tokenizer_dir):
@@ -32,8 +34,8 @@ def both_encoders(request, tokenizer_dir):
     return TextEncoder(definition), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text(" \x0b\x85\x1c's1ΣΑé.") | st.sampled_from(ODD_TEXTS[1:])))
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_remembering_words_changes_no_id(both_encoders, texts):
     encoder, tokenizer = both_encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
