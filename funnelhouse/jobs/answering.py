@@ -1,11 +1,12 @@
 """From natural-language questions to SQL, and on to results."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.sql_text import without_fence_marks
 from funnelhouse.jobs import guard
-from funnelhouse.jobs.statement_runner import run_statements
 from funnelhouse.operators.questions import SQL_BRIEFING, distinct_questions
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
 from funnelhouse.sources.language_models import LanguageModel, ask_once
@@ -22,33 +23,18 @@ def translate_questions(store: Store, log: DataFrame, model: LanguageModel) -> D
     return answers.withColumn("sql_text", without_fence_marks(F.coalesce("response", F.lit(""))))
 
 
-def answer_questions(
-    store: Store, log: DataFrame, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Translate, check and run each distinct question of ``log`` on the serving tables.
+@dataclass(frozen=True)
+class Answer:
+    """What the model wrote, the statement that the policy let run, and its rows."""
 
-    ``status`` is 'answered', with the rows as JSON in ``result``, or else 'model_error', 'refused'
-    or 'failed', with the reason in ``detail``. The policy sees the raw response, so prose around a
-    fenced statement does no harm.
-    """
-    audited = guard.audit_for_running(translate_questions(store, log, model), policy).select(
-        "model", "question", "requests", "safe_sql", "local_sql", "reason", "error"
-    )
-    return run_statements(store, audited, policy).selectExpr(
-        "model",
-        "question",
-        "requests",
-        "coalesce(status, if(error IS NULL, 'refused', 'model_error')) AS status",
-        "coalesce(detail, error, reason) AS detail",
-        "safe_sql",
-        "row_count",
-        "result",
-    )
+    generated_sql: str
+    validated_sql: str
+    rows: DataFrame
 
 
 def ask(
     store: Store, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
-) -> DataFrame:
+) -> Answer:
     """Answer one question from the serving tables. Raises as :func:`guard.run_guarded` does."""
     store.require()
     text = F.lit(question.strip())
@@ -58,4 +44,5 @@ def ask(
     answer = model.answer(request, SQL_BRIEFING).first()
     if answer.error:
         raise ConnectionError(f"The model did not answer: {answer.error}")
-    return guard.run_guarded(store, answer.response, policy)
+    statement = guard.accept(store.spark, answer.response, policy)
+    return Answer(answer.response, statement.safe_sql, statement.run(store))

@@ -1,12 +1,11 @@
 """Running one model-written statement, read-only, on a store's serving tables.
 
-The statement gets the tables as DataFrames under one-part names, so it neither needs nor changes
-anything in the catalog.
+The statement runs in a session of its own and gets the tables as DataFrames under one-part names,
+so it neither needs nor changes anything in the catalog.
 """
 
 import re
-from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,12 +22,21 @@ from funnelhouse.sources.store import Store
 # What lets a Spark SELECT call into the JVM, or build a name that no text rule can see.
 ENGINE_BLOCKED_WORDS = ("reflect", "try_reflect", "java_method", "identifier")
 
+# Standard SQL: "clicks" is a column and not a text, and an error is not a null.
+STATEMENT_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+}
+
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 _QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`)"""
 _RELATION = re.compile(r"UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
 # Scripts, table functions, or a description that Spark cut short and that may hide either.
 _OTHER_SOURCE = re.compile(r"ScriptTransformation|TableValuedFunction|\d more characters\s*\Z")
+_JOIN_NODE = re.compile(r"^[ :+-]*'?\w*Join\b", re.MULTILINE)
+_ALL_PAIRS_NODE = re.compile(r"^[ :+-]*(?:CartesianProduct|BroadcastNestedLoopJoin)", re.MULTILINE)
 
 
 class StatementRefused(Exception):
@@ -43,26 +51,62 @@ class StatementFailed(Exception):
     """The policy allows the statement, but Spark could not run it."""
 
 
-def run_guarded(store: Store, text: str | None, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Check a model's response and run its statement.
-
-    Raises :class:`StatementRefused` or :class:`StatementFailed`. The result has been computed
-    when this returns, so no error is left to surface later. The cap on its rows also holds for
-    ``LIMIT ALL`` and for a limit that only a subquery has.
-    """
-    spark, tables = store.spark, readable_tables(store, policy)
+@dataclass(frozen=True)
+class AcceptedStatement:
+    """A statement that has passed the policy. ``safe_sql`` is its text with the row limit."""
+
+    safe_sql: str
+    local_sql: str
+    session: SparkSession
+    policy: SqlPolicy
+
+    def run(self, store: Store) -> DataFrame:
+        """Compute the result, so that no error is left to surface later.
+
+        The cap on its rows also holds for ``LIMIT ALL`` and for a limit that only a subquery has. A
+        subquery that Spark could only answer by comparing all pairs of rows is still refused.
+        """
+        tables = readable_tables(Store(self.session, store.root), self.policy)
+        bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        statement = self.local_sql.replace("{", "{{").replace("}", "}}")
+        try:
+            result = self.session.sql(f"WITH {bindings} {statement}", **tables)
+            result = result.limit(self.policy.max_limit)
+            if _ALL_PAIRS_NODE.search(result._jdf.queryExecution().executedPlan().treeString()):
+                raise StatementRefused("cross_join")
+            return materialize(result)
+        except SPARK_FAILURES as failure:
+            raise StatementFailed(describe_failure(failure)) from failure
+
+
+def accept(
+    spark: SparkSession, text: str | None, policy: SqlPolicy = DEFAULT_POLICY
+) -> AcceptedStatement:
+    """Check a model's response without touching any table."""
     response = spark.range(1, numPartitions=1).select(F.lit(text or "").alias("response"))
-    verdict = audit_for_running(response, policy).select("reason", "local_sql").first()
+    verdict = audit_for_running(response, policy).select("reason", "safe_sql", "local_sql").first()
     if verdict.reason:
         raise StatementRefused(verdict.reason)
-    bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-    statement = verdict.local_sql.replace("{", "{{").replace("}", "}}")
+    session = _statement_session(spark)
     try:
-        check_sources(spark, verdict.local_sql, tables)
-        result = spark.sql(f"WITH {bindings} {statement}", **tables)
-        return materialize(result.limit(policy.max_limit))
+        check_sources(session, verdict.local_sql, policy)
     except SPARK_FAILURES as failure:
         raise StatementFailed(describe_failure(failure)) from failure
+    return AcceptedStatement(verdict.safe_sql, verdict.local_sql, session, policy)
+
+
+def run_guarded(store: Store, text: str | None, policy: SqlPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Check a response and run it. Raises :class:`StatementRefused` or :class:`StatementFailed`."""
+    return accept(store.spark, text, policy).run(store)
+
+
+def _statement_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    fresh = session.conf.getAll
+    for name, value in (spark.conf.getAll | STATEMENT_SETTINGS).items():
+        if fresh.get(name) != value and spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def readable_tables(store: Store, policy: SqlPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
@@ -91,18 +135,32 @@ def _localize(statement: str) -> Column:
     return F.array_join(find_all(short, f"(?s)(?:{_QUOTED}|{VISIBLE})++"), " ")
 
 
-def check_sources(spark: SparkSession, local_sql: str, tables: Collection[str]) -> None:
-    """Refuse an accepted statement that would still read anything but ``tables``.
+def check_sources(spark: SparkSession, local_sql: str, policy: SqlPolicy) -> None:
+    """Refuse an accepted statement that would still read other tables, or join by a comma.
 
     Text rules miss quoted names and unusual syntax, so Spark's parser is asked what the statement
     reads, before any name is resolved. ``${...}`` would paste in settings or the environment.
     """
     if "${" in local_sql:
         raise StatementRefused("variable")
-    syntax = spark._jsparkSession.sessionState().sqlParser().parseQuery(local_sql).treeString()
+    syntax = _syntax_tree(spark, local_sql)
     named = {name.lower() for name in _RELATION.findall(syntax)}
+    tables = {name.rpartition(".")[2] for name in policy.tables}
     if _OTHER_SOURCE.search(syntax) or not named or not named.issubset(tables):
         raise StatementRefused("table_not_allowed")
+    if _JOIN_NODE.search(syntax) and not policy.allow_join:
+        raise StatementRefused("comma_join")
+
+
+def _syntax_tree(spark: SparkSession, statement: str) -> str:
+    """The parser takes its settings from the thread's active session, so ``spark`` is made that."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        return spark._jsparkSession.sessionState().sqlParser().parseQuery(statement).treeString()
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
 
 
 def describe_failure(failure: Exception) -> str:

@@ -26,6 +26,10 @@ Tables:
 The statement is refused unless it is a single SELECT on these tables, free of joins, comments and
 semicolons. Name the columns that you need, and end with a LIMIT of at most \
 {DEFAULT_POLICY.default_limit}.
+
+A divisor may be zero, and / then fails. Write every ratio as try_divide(a, b), and sort it with
+NULLS LAST. Return on ad spend is try_divide(sum(ad_revenue), sum(ad_cost)).
+Put an alias in double quotes unless it is plain ASCII: sum(ad_revenue) AS "매출".
 """,
     temperature=0.0,
     blank_is_answer=True,

@@ -10,7 +10,6 @@ from funnelhouse.operators.questions import replayed_translator
 from funnelhouse.plans.common import mart_of, open_store
 from funnelhouse.session import run_together
 from funnelhouse.sources.inputs import read_table
-from funnelhouse.sources.store import Store
 
 BUSIEST_DAYS_RESPONSE = """\
 These are the campaign days with the most clicks, and what each earned over its cost.
@@ -22,24 +21,22 @@ ORDER BY clicks DESC, event_date, campaign_id;
 ```"""
 
 
-def _filled_store(spark: SparkSession, data_dir: str, folder: str | None) -> Store:
-    store = open_store(spark, folder)
-    run_together(
-        spark,
-        lambda: store.mart.replace_all(mart_of(spark, data_dir)),
-        lambda: write_ups.upsert_insights(store, read_table(spark, data_dir, "insight_responses")),
-    )
-    return store
-
-
 def publish_serving_tables(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Store and publish the serving tables, and describe each by querying it under its name.
 
-    The names then point at this store, so with a shared metastore give a lasting ``folder``.
+    The names then point at this store, so a catalog that outlives the session needs a ``folder``.
     """
-    publishing.publish_serving_tables(_filled_store(spark, data_dir, folder))
+    if folder is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        raise ValueError("A lasting catalog must not point at a temporary store: give a folder.")
+    store = open_store(spark, folder)
+    run_together(
+        spark,
+        lambda: store.mart.replace_all(mart_of(spark, data_dir)),
+        lambda: write_ups.upsert_insights(store, read_table(spark, data_dir, "insight_responses")),
+    )
+    publishing.publish_serving_tables(store)
 
     def describe(name: str) -> DataFrame:
         table = spark.table(name)
@@ -58,10 +55,12 @@ def publish_serving_tables(
 def guarded_query(
     spark: SparkSession, data_dir: str, folder: str | None = None, text: str = BUSIEST_DAYS_RESPONSE
 ) -> DataFrame:
-    """Store the mart, then check a model's response and run it read-only."""
+    """Check a model's response and run it read-only. A store without a mart first gets one."""
+    statement = guard.accept(spark, text)
     store = open_store(spark, folder)
-    store.mart.replace_all(mart_of(spark, data_dir))
-    return guard.run_guarded(store, text)
+    if not store.mart.is_complete() and not store.mart.days():
+        store.mart.replace_all(mart_of(spark, data_dir))
+    return statement.run(store)
 
 
 def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -69,10 +68,3 @@ def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = No
     store, log = open_store(spark, folder), read_table(spark, data_dir, "ask_log")
     answers = answering.translate_questions(store, log, replayed_translator(log))
     return answers.select("model", "question", "requests", "sql_text")
-
-
-def answer_questions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The result, refusal or error of each distinct logged question, from end to end."""
-    log = read_table(spark, data_dir, "ask_log")
-    store = _filled_store(spark, data_dir, folder)
-    return answering.answer_questions(store, log, replayed_translator(log))

@@ -1,13 +1,13 @@
 """Publishing and guarded queries. The hostile statements and model answers are made up."""
 
-import json
-import re
 from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from funnelhouse.jobs import answering, guard, publishing
-from funnelhouse.plans import serving
+from funnelhouse.plans import kpis, serving
 from funnelhouse.plans.plain_sql import plain_sql
 from funnelhouse.schemas import ADS, ASK_LOG, MART
 from funnelhouse.schemas import MART_NAME as KPI
@@ -37,6 +37,8 @@ ANALYST_STATEMENTS = {
                                           WHERE payments_failed > 2)""",
     "scalars": f"""SELECT lower(campaign_id), ad_revenue / nullif(ad_cost, 0) FROM {KPI}
                    WHERE month(event_date) = 3 AND abs(round(ad_cost)) < 100""",
+    "quoted names": f"""SELECT "campaign_id", "clicks" AS "클릭" FROM {KPI}
+                        ORDER BY "clicks" DESC, "campaign_id" NULLS LAST LIMIT 5""",
     "latest insights": "SELECT event_date, headline, risk_level FROM mart_daily_insight_latest",
 }
 
@@ -54,6 +56,10 @@ HOSTILE_STATEMENTS = {
     f"SELECT * FROM (SELECT TRANSFORM(clicks) USING 'cat' FROM {KPI})": "table_not_allowed",
     f"SELECT * FROM (REDUCE clicks USING 'cat' FROM {KPI})": "table_not_allowed",
     f"SELECT clicks FROM {KPI} UNION SELECT * FROM(range(10))": "table_not_allowed",
+    f'SELECT clicks FROM {KPI} UNION SELECT cost FROM "raw"."ad_events"': "table_not_allowed",
+    f"SELECT count(*) FROM (SELECT clicks FROM {KPI}) a, {KPI} b": "comma_join",
+    f"SELECT count(*) FROM (SELECT clicks FROM {KPI}) a, LATERAL (SELECT 1 FROM {KPI})": "comma_join",
+    f"SELECT 1 FROM {KPI} a WHERE EXISTS (SELECT 1 FROM {KPI} b WHERE b.ctr > a.ctr)": "cross_join",
 }
 
 
@@ -108,6 +114,24 @@ def test_hostile_statements_are_refused(published):
             guard.run_guarded(published, text)
 
 
+def test_no_statement_touches_a_stored_file(spark, published, data_root, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(published.root).rglob("*")}
+
+    before, smaller = files(), str(data_root / "sf0.001")
+    for folder in (published.root, tmp_path / "new"):
+        with pytest.raises(guard.StatementRefused):
+            serving.guarded_query(spark, smaller, folder, "DROP TABLE x")
+    assert serving.guarded_query(spark, smaller, published.root).count() == 1000
+    assert files() == before and not (tmp_path / "new").exists()
+
+
+def test_a_lasting_catalog_needs_a_lasting_folder(data_dir):
+    with pytest.raises(ValueError, match="folder"):
+        session = SimpleNamespace(conf={"spark.sql.catalogImplementation": "hive"})
+        serving.publish_serving_tables(session, data_dir)
+
+
 @pytest.mark.parametrize("select_list", ["invented", "clicks / 0", "((clicks"])
 def test_errors_are_not_refusals(published, select_list):
     with pytest.raises(guard.StatementFailed):
@@ -149,47 +173,31 @@ def echoing_model() -> ClientModel:
 
 def test_one_question(published):
     answer = answering.ask(published, f" SELECT max(event_date) FROM {KPI} ", echoing_model())
-    assert_same_rows(answer, published.mart.read().selectExpr("max(event_date)"))
+    assert answer.generated_sql.startswith("Try this") and answer.validated_sql.endswith("LIMIT 1000")
+    assert_same_rows(answer.rows, published.mart.read().selectExpr("max(event_date)"))
     with pytest.raises(ConnectionError):
         answering.ask(published, "unreachable", echoing_model())
 
 
-def test_a_bad_question_does_not_spoil_the_others(spark, published):
-    expected = {
-        f"SELECT min(clicks) AS least, NULL AS gap FROM {KPI}": "answered",
-        f"SELECT clicks FROM {KPI} WHERE clicks < 0": "answered",
-        f"SELECT invented FROM {KPI}": "failed",
-        f"SELECT clicks / 0 FROM {KPI}": "failed",
-        f"SELECT 1 FROM {KPI}) UNION (SELECT 2": "failed",
-        f"SELECT * FROM {KPI} WHERE EXISTS (TABLE raw.ad_events)": "refused",
-        "DROP TABLE x": "refused",
-        "unreachable": "model_error",
-    }
-    log = frame(spark, [(1, NOON, question, "echo", None) for question in expected], ASK_LOG)
-    answers = answering.answer_questions(published, log, echoing_model()).collect()
-    assert {row.question: row.status for row in answers} == expected
-    assert {row.result for row in answers} == {None, "[]", '[{"least":0,"gap":null}]'}
-    assert all((row.status == "answered") == (row.detail is None) for row in answers)
+def test_the_best_campaigns_by_return_on_ad_spend(spark, published, data_dir):
+    def follows_its_briefing(model, system, prompt, temperature):
+        revenue, cost = "sum(ad_revenue)", "sum(ad_cost)"
+        ratio = f"try_divide({revenue}, {cost})" if "try_divide" in system else f"{revenue} / {cost}"
+        alias = '"광고수익률"' if "double quotes" in system else "광고수익률"
+        return f"""SELECT campaign_id, {ratio} AS {alias} FROM {KPI}
+                   WHERE event_date BETWEEN '2026-02-15' AND '2026-02-19' AND campaign_id IS NOT NULL
+                   GROUP BY campaign_id ORDER BY {alias} DESC NULLS LAST, campaign_id LIMIT 10"""
 
+    question = "2월 15일부터 19일까지 광고 수익률이 가장 높은 캠페인 10개는?"
+    answer = answering.ask(published, question, ClientModel(lambda: follows_its_briefing, "analyst"))
+    expected = kpis.top_campaigns_by_roas(spark, data_dir).select("campaign_id", "roas")
+    assert_same_rows(answer.rows, expected)
+
+
+def test_only_unanswered_questions_are_asked_again(spark, published):
+    log = frame(spark, [(1, NOON, text, "echo", None) for text in ("clicks?", "unreachable")], ASK_LOG)
+    answering.translate_questions(published, log, echoing_model())
     silent = ClientModel(lambda: lambda *request: "asked again", "echo")
     stored = answering.translate_questions(published, log, silent)
     asked_again = stored.where("sql_text = 'asked again'").select("question")
     assert_same_rows(asked_again, [("unreachable",)])
-
-
-def test_every_logged_question_gets_the_rows_of_its_statement(spark, data_root):
-    data_dir = data_root / "sf0.001"
-    database = serving_database(data_dir)
-    answers = serving.answer_questions(spark, data_dir).collect()
-    assert len(answers) == len(database.sql(plain_sql("questions_to_sql")).fetchall())
-    assert {row.status for row in answers} == {"answered", "refused"}
-    rankings = 0
-    for row in (row for row in answers if row.status == "answered"):
-        expected = database.sql(row.safe_sql).fetchall()
-        result = [list(values.values()) for values in json.loads(row.result)]
-        assert row.row_count == len(result) == len(expected)
-        # Tied rows may differ between engines, but the figures of a ranking and their order do not.
-        if re.match(r"(?is)select\s+campaign_id,.*\sdesc\s+limit", row.safe_sql):
-            assert [figure for _, figure in result] == pytest.approx([f for _, f in expected])
-            rankings += 1
-    assert rankings > 10
