@@ -12,7 +12,6 @@ from funnelhouse.jobs.loading import load_runs
 from funnelhouse.jobs.mart_refresh import refresh_mart
 from funnelhouse.jobs.quality_checks import report_quality
 from funnelhouse.jobs.write_ups import write_daily_insights
-from funnelhouse.operators import synthetic
 from funnelhouse.operators.trends import with_history
 from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.session import materialize, run_together
@@ -71,15 +70,11 @@ def run_daily_batch(
 
 
 def run_from_folder(
-    store: Store,
-    landing_folder: str,
-    days: Collection[date],
-    model: LanguageModel | None = None,
-    multiline: bool = False,
+    store: Store, landing_folder: str, days: Collection[date], model: LanguageModel | None = None
 ) -> DataFrame:
     """The daily batch for ``days``, from the CSV files in ``landing_folder``."""
     runs = runs_for_days(store.spark, days, with_insight=model is not None)
-    landing = read_landing_folder(store.spark, landing_folder, days, multiline)
+    landing = read_landing_folder(store.spark, landing_folder, days)
     return run_daily_batch(runs, landing, store.root, model)
 
 
@@ -90,18 +85,3 @@ def export_events(ads: DataFrame, payments: DataFrame, landing_folder: str) -> N
         lambda: write_daily_csv(ads, landing_folder, ADS),
         lambda: write_daily_csv(payments, landing_folder, PAYMENTS),
     )
-
-
-def deliver_synthetic_days(
-    volumes: DataFrame, landing_folder: str, seed: int | None = None, anomaly: bool = False
-) -> None:
-    """Generate ``row_count`` ad events per ``day`` and their payments, as landing files.
-
-    With ``anomaly``, one campaign loses most of its revenue and more of its payments fail.
-    """
-    ads = synthetic.generate_ad_events(volumes, seed)
-    payments = synthetic.generate_payment_events(ads, seed)
-    if anomaly:
-        ads = synthetic.inject_revenue_drop(ads)
-        payments = synthetic.inject_failure_spike(payments)
-    export_events(ads, payments, landing_folder)

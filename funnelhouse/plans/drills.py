@@ -1,26 +1,27 @@
-"""Synthetic twins of the event tables and planted incidents, for staging and for alert drills."""
+"""The event tables with a planted incident, for alert drills."""
+
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.operators import synthetic
+from funnelhouse.operators import incidents
 from funnelhouse.sources.inputs import read_ads, read_payments
 
-
-def generate_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic ad events, as many on each day as the real table has."""
-    return synthetic.generate_ad_events(synthetic.daily_volumes(read_ads(spark, data_dir)))
-
-
-def generate_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic payments, in number after each day's real conversions."""
-    return synthetic.generate_payment_events(read_ads(spark, data_dir))
+INCIDENT_DAYS = (date(2026, 2, 21),)
+# The alert wants three failures and three times the usual rate, even of a small campaign.
+OUTAGE_SHARE = 0.75
 
 
-def inject_revenue_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad events with one campaign's revenue collapsed."""
-    return synthetic.inject_revenue_drop(read_ads(spark, data_dir))
+def inject_revenue_drop(
+    spark: SparkSession, data_dir: str, days: Collection[date] = INCIDENT_DAYS
+) -> DataFrame:
+    """The ad events with one campaign's revenue collapsed on the incident's days."""
+    return incidents.inject_revenue_drop(read_ads(spark, data_dir), days)
 
 
-def inject_failure_spike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment events with one campaign failing a quarter of the time."""
-    return synthetic.inject_failure_spike(read_payments(spark, data_dir))
+def inject_failure_spike(
+    spark: SparkSession, data_dir: str, days: Collection[date] = INCIDENT_DAYS
+) -> DataFrame:
+    """The payment events with most of one campaign's payments failing on the incident's days."""
+    return incidents.inject_failure_spike(read_payments(spark, data_dir), days, share=OUTAGE_SHARE)

@@ -1,4 +1,4 @@
-"""Synthetic events of any volume, for staging stores, load tests and alert drills.
+"""Events of any volume, made up for the tests.
 
 Every value is a hash of the seed, the date and the row's number, so a day comes out the same on
 any cluster, and no two days are alike even under one seed.
@@ -15,9 +15,6 @@ from funnelhouse.functions.draws import Draws, date_seed
 from funnelhouse.functions.text import padded_id
 from funnelhouse.operators.payments import KNOWN_REASONS
 
-DEFAULT_ROWS = 20_000
-DRILL_CAMPAIGN = "C007"
-
 _SECONDS_PER_DAY = 86_400
 _ROWS_PER_CHUNK = 50_000
 _REASON_WEIGHTS = dict.fromkeys(KNOWN_REASONS, 1.0)
@@ -108,25 +105,6 @@ def daily_volumes(events: DataFrame, volume: Column | None = None) -> DataFrame:
     )
 
 
-def inject_revenue_drop(
-    ads: DataFrame, campaign: str = DRILL_CAMPAIGN, factor: float = 0.15
-) -> DataFrame:
-    """Scale down the revenue of one campaign's conversions."""
-    hit = (F.col("campaign_id") == campaign) & (F.col("event_type") == "conversion")
-    return ads.withColumn("revenue", F.col("revenue") * F.when(hit, factor).otherwise(1.0))
-
-
-def inject_failure_spike(
-    payments: DataFrame, campaign: str = DRILL_CAMPAIGN, fail_chance: float = 0.25
-) -> DataFrame:
-    """Draw the outcomes of one campaign's payments anew, with a higher chance to fail."""
-    hit = F.col("campaign_id") == campaign
-    redrawn = _outcome(Draws("order_id", "event_ts", "user_id"), fail_chance)
-    return payments.withColumns(
-        {name: F.when(hit, value).otherwise(F.col(name)) for name, value in redrawn.items()}
-    )
-
-
 def _numbered_rows(volumes: DataFrame, seed: int | None) -> DataFrame:
     """One row per event to be. Days are dealt out in chunks, so a large day uses many tasks."""
     tasks = volumes.sparkSession.sparkContext.defaultParallelism

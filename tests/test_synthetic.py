@@ -1,13 +1,14 @@
-"""Generated events follow their distributions and do not depend on how Spark splits the work."""
+"""Made-up events follow their distributions, and planted incidents raise their alerts."""
 
 from datetime import date
 
 import pytest
 
-from funnelhouse.operators import profiling, synthetic
+from funnelhouse.operators import incidents, mart, profiling, trends
 from funnelhouse.plans import drills
 from funnelhouse.schemas import ADS, DATE, LONG, PAYMENTS, schema_of
-from funnelhouse.sources.inputs import read_ads
+from funnelhouse.sources.inputs import read_events
+from tests import synthetic
 from tests.support import assert_same_rows, frame
 
 VOLUMES = schema_of(day=DATE, row_count=LONG)
@@ -69,13 +70,23 @@ def test_a_day_depends_only_on_its_date_and_seed(spark, monkeypatch):
 
 def test_a_failure_spike_hits_one_campaign_only(ads):
     calm = synthetic.generate_payment_events(ads, traffic=synthetic.Traffic(min_payments=20_000))
-    spiked = synthetic.inject_failure_spike(calm)
+    spiked = incidents.inject_failure_spike(calm, [BUSY, QUIET])
     hit = spiked.where("campaign_id = 'C007'").toArrow().to_pandas()
     assert shares(hit.status)["failed"] == pytest.approx(0.25, abs=0.03)
     assert (hit.fail_reason.notna() == (hit.status == "failed")).all()
     assert_same_rows(spiked.exceptAll(calm).select("campaign_id").distinct(), [("C007",)])
 
 
-def test_the_twin_of_a_table_has_its_daily_volumes(spark, awkward_dir):
-    real, twin = read_ads(spark, awkward_dir), drills.generate_ad_events(spark, awkward_dir)
-    assert_same_rows(synthetic.daily_volumes(twin), synthetic.daily_volumes(real))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_each_drill_raises_a_new_alert_on_its_day(spark, data_root, scale):
+    def alerts(ads, payments):
+        found = trends.revenue_drop_alerts(mart.ad_funnel(ads))
+        for rows in (found, trends.failure_spikes(mart.payment_outcomes(payments))):
+            yield set(map(tuple, rows.where("alert").select(mart.KEY).collect()))
+
+    data_dir = str(data_root / scale)
+    calm = read_events(spark, data_dir)
+    hit = drills.inject_revenue_drop(spark, data_dir), drills.inject_failure_spike(spark, data_dir)
+    for before, after in zip(alerts(*calm), alerts(*hit)):
+        assert after - before == {(*drills.INCIDENT_DAYS, incidents.DRILL_CAMPAIGN)}
+    assert_same_rows(calm[1].exceptAll(hit[1]).select("status").distinct(), [("success",)])
