@@ -13,7 +13,6 @@ from funnelhouse.jobs import answering, daily_batch, guard, loading, mart_refres
 from funnelhouse.jobs.quality_checks import report_quality
 from funnelhouse.jobs.write_ups import write_daily_insights
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY
-from funnelhouse.operators.synthetic import DEFAULT_ROWS
 from funnelhouse.operators.trends import with_history
 from funnelhouse.plans.catalog import all_plans
 from funnelhouse.schemas import REPORT_DAYS
@@ -33,22 +32,11 @@ def import_history(spark: SparkSession, options: Namespace) -> None:
     mart_refresh.rebuild_mart(store)
 
 
-def generate(spark: SparkSession, options: Namespace) -> None:
-    """Write synthetic days as landing files."""
-    volumes = [(day, options.rows) for day in _days(options)]
-    daily_batch.deliver_synthetic_days(
-        spark.createDataFrame(volumes, "day date, row_count long"),
-        options.landing,
-        options.seed,
-        options.anomaly,
-    )
-
-
 def batch(spark: SparkSession, options: Namespace) -> int:
     """Load days from landing files, refresh the mart and report on them."""
-    model = language_models.insight_writer(spark) if options.with_insight else None
+    model = language_models.hosted_model(spark) if options.with_insight else None
     summary = daily_batch.run_from_folder(
-        Store(spark, options.store), options.landing, _days(options), model, options.multiline
+        Store(spark, options.store), options.landing, _days(options), model
     )
     _show(summary)
     return 0 if summary.where("status = 'failed'").isEmpty() else EXIT_FAILED
@@ -73,7 +61,7 @@ def insights(spark: SparkSession, options: Namespace) -> int:
         store,
         spark.createDataFrame([(day,) for day in days], REPORT_DAYS),
         store.mart.read(with_history(days)),
-        language_models.insight_writer(spark),
+        language_models.hosted_model(spark),
         options.ask_again,
     )
     _show(outcomes.drop("summary_md"))
@@ -94,18 +82,21 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def ask(spark: SparkSession, options: Namespace) -> None:
-    """Answer a question through the hosted model."""
-    model = language_models.hosted_model(spark)
-    if model is None:
-        raise ConnectionError(f"Set {language_models.URL_SETTING} to the model's endpoint.")
-    _show(answering.ask(Store(spark, options.store), options.text, model))
+    """Answer a question through the hosted model, and show the SQL that it took."""
+    model = language_models.hosted_model(spark, language_models.SQL_NAME_SETTING)
+    answer = answering.ask(Store(spark, options.store), options.text, model)
+    print(f"Generated:\n{answer.generated_sql}\n\nValidated:\n{answer.validated_sql}\n")
+    _show(answer.rows)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     plan = all_plans()[options.name]
-    stores = "folder" in inspect.signature(plan).parameters
-    result = plan(spark, options.data_dir, **({"folder": options.folder} if stores else {}))
+    parameters = inspect.signature(plan).parameters
+    arguments = {"folder": options.folder} if "folder" in parameters else {}
+    if "model" in parameters:
+        arguments["model"] = language_models.hosted_model(spark)
+    result = plan(spark, options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -128,14 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(import_history, "store", "data-dir")
 
-    command = add(generate, "landing", dated=True)
-    command.add_argument("--rows", type=int, default=DEFAULT_ROWS, help="ad events per day")
-    command.add_argument("--seed", type=int, help="by default each date has its own")
-    command.add_argument("--anomaly", action="store_true", help="plant an incident")
-
     command = add(batch, "store", "landing", dated=True)
     command.add_argument("--with-insight", action="store_true", help="also write the days up")
-    command.add_argument("--multiline", action="store_true", help="values may hold line feeds")
 
     add(rebuild_mart, "store")
     add(quality, "store", dated=True)

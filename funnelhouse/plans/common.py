@@ -1,8 +1,10 @@
 """What the ready-made queries share."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.operators.mart import daily_campaign_kpi
+from funnelhouse.operators.mart import between_dates, daily_campaign_kpi
 from funnelhouse.session import scratch_folder, spread
 from funnelhouse.sources.inputs import read_events, read_table
 from funnelhouse.sources.store import Store
@@ -21,6 +23,13 @@ def mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_campaign_kpi(*read_events(spark, data_dir))
 
 
+def events_for(days: DataFrame, data_dir: str, days_before: int = 0) -> list[DataFrame]:
+    """Both event tables within the range of the ``report_date`` values, which reaches the scans."""
+    first, last = days.selectExpr("min(report_date)", "max(report_date)").first()
+    span = (first - timedelta(days_before), last) if first else (date.max, date.min)
+    return [between_dates(events, *span) for events in read_events(days.sparkSession, data_dir)]
+
+
 def write_ups_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "insight_responses"))
 

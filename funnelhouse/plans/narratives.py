@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from funnelhouse.jobs import write_ups
 from funnelhouse.operators import insights
-from funnelhouse.plans.common import mart_of, open_store, write_ups_of
+from funnelhouse.operators.mart import daily_campaign_kpi
+from funnelhouse.operators.trends import WEEK_DAYS
+from funnelhouse.plans.common import events_for, mart_of, open_store, write_ups_of
 from funnelhouse.sources.inputs import read_table
-from funnelhouse.sources.language_models import insight_writer
+from funnelhouse.sources.language_models import OFFLINE_TEMPLATE, LanguageModel
 
 
 def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,23 +18,28 @@ def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_insight_texts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    model: LanguageModel = OFFLINE_TEMPLATE,
 ) -> DataFrame:
-    """Send each day's prompt to the session's hosted model, and store each answer once.
+    """Send each day's prompt to ``model``, and store each answer once.
 
-    Where no model is set up, a fixed template answers, and the ``model`` column says so.
+    Pass ``hosted_model(spark)`` for real texts. The default is a stub for rehearsals: the ``model``
+    column names it, and nothing here reaches the insight table.
     """
     prompts = insight_prompts(spark, data_dir)
-    texts = write_ups.generate_texts(open_store(spark, folder), prompts, insight_writer(spark))
+    texts = write_ups.generate_texts(open_store(spark, folder), prompts, model)
     return texts.drop("answered_at")
 
 
 def daily_insights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write up, label and store each day that is due, with the recorded write-ups as the model."""
+    days = read_table(spark, data_dir, "report_days")
     return write_ups.write_daily_insights(
         open_store(spark, folder),
-        read_table(spark, data_dir, "report_days"),
-        mart_of(spark, data_dir),
+        days,
+        daily_campaign_kpi(*events_for(days, data_dir, WEEK_DAYS)),
         insights.replayed_writer(read_table(spark, data_dir, "insight_responses")),
     )
 

@@ -1,18 +1,36 @@
 """Chat clients that run on executors.
 
 A client is called as ``client(model, system, prompt, temperature)`` and returns the answer's text.
-This module is sent to executors by value, so it imports only the standard library.
 """
 
 import json
 import os
 import re
+import threading
+import time
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 KEY_VARIABLE = "FUNNELHOUSE_MODEL_KEY"
 
+ChatClient = Callable[[str, str, str, float], str | None]
+
+
+class Pacer:
+    """Keeps the calls of several threads at least ``interval`` seconds apart."""
+
+    def __init__(self, interval: float, first_delay: float = 0.0):
+        self._interval = interval
+        self._next_turn = time.monotonic() + first_delay
+        self._lock = threading.Lock()
+
+    def wait(self) -> None:
+        with self._lock:
+            time.sleep(max(self._next_turn - time.monotonic(), 0))
+            self._next_turn = time.monotonic() + self._interval
+
 
 @dataclass(frozen=True)
 class HostedChatClient:
@@ -37,7 +55,7 @@ class HostedChatClient:
 
 
 class TemplateWriter:
-    """Stands in where no hosted model is set up: fills a fixed write-up with a prompt's figures."""
+    """A stub for rehearsals without a network: fills a fixed write-up with a prompt's figures."""
 
     NAME = "offline-template"
 

@@ -3,13 +3,17 @@
 A request is a row with ``model`` and ``prompt``. Answering adds ``response`` and ``error``.
 """
 
+import math
+import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark import cloudpickle
+import pyarrow
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,16 +21,18 @@ from pyspark.sql.types import StructType
 from funnelhouse.functions.dates import utc_now
 from funnelhouse.functions.text import has_content
 from funnelhouse.schemas import TEXT, schema_of
-from funnelhouse.session import materialize
-from funnelhouse.sources import chat_clients
+from funnelhouse.session import as_lookup, materialize, materialize_as_table, ship_library
+from funnelhouse.sources.chat_clients import ChatClient, HostedChatClient, Pacer, TemplateWriter
 from funnelhouse.sources.tables import Table
 
 URL_SETTING = "spark.funnelhouse.model.url"
 NAME_SETTING = "spark.funnelhouse.model.name"
+SQL_NAME_SETTING = "spark.funnelhouse.model.sqlName"
+CALLS_PER_TASK_SETTING = "spark.funnelhouse.model.callsPerTask"
+CALLS_PER_SECOND_SETTING = "spark.funnelhouse.model.callsPerSecond"
 
-ChatClient = Callable[[str, str, str, float], str | None]
-
-cloudpickle.register_pickle_by_value(chat_clients)
+# Under a rate limit, answers are stored at least this often.
+SECONDS_PER_COMMIT = 30
 
 
 @dataclass(frozen=True)
@@ -44,49 +50,67 @@ class LanguageModel(Protocol):
     def answer(self, requests: DataFrame, briefing: Briefing) -> DataFrame:
         """``requests`` with the columns ``response`` and ``error`` added."""
 
+    def capacity(self, spark: SparkSession) -> int | None:
+        """How many requests it has in flight at once, or None if asking again costs nothing."""
+
 
 @dataclass(frozen=True)
 class ClientModel:
-    """Asks through the caller's client, made once per task, ``connections`` tasks at a time.
+    """Asks through the caller's client, ``calls_per_task`` requests at a time in each task.
 
-    A request that keeps failing gets its ``error`` instead of failing the task, which would throw
-    away the answers already paid for.
+    There are as many tasks as the requests can fill, up to the cluster's cores, and each thread
+    makes its own client. ``calls_per_second`` holds for all tasks together, retries included. A
+    request that keeps failing gets its ``error`` instead of failing the task.
     """
 
     client_factory: Callable[[], ChatClient]
     name: str
-    connections: int = 4
+    calls_per_task: int = 4
+    calls_per_second: float = math.inf
     attempts: int = 3
     first_pause_seconds: float = 1.0
 
+    def capacity(self, spark: SparkSession) -> int:
+        threads = spark.sparkContext.defaultParallelism * self.calls_per_task
+        return math.ceil(min(threads, self.calls_per_second * SECONDS_PER_COMMIT))
+
     def answer(self, requests: DataFrame, briefing: Briefing) -> DataFrame:
-        # The tasks capture only plain values, so executors need not have this package installed.
-        make_client = self.client_factory
-        system, temperature = briefing.system, briefing.temperature
+        spark = requests.sparkSession
+        ship_library(spark)
+        in_flight = min(max(requests.count(), 1), self.capacity(spark))
+        tasks = math.ceil(in_flight / self.calls_per_task)
+        schema = StructType([*requests.schema, *schema_of(response=TEXT, error=TEXT)])
+        return requests.repartition(tasks).mapInArrow(
+            lambda batches: self._answer_batches(batches, briefing, tasks), schema
+        )
+
+    def _answer_batches(self, batches: Iterable, briefing: Briefing, tasks: int) -> Iterator:
+        rate, own = self.calls_per_second, threading.local()
+        pacer = Pacer(tasks / rate, first_delay=TaskContext.get().partitionId() / rate)
         pauses = [0, *(self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1))]
 
-        def ask(client, model, prompt):
+        def ask(model: str, prompt: str) -> tuple[str | None, str | None]:
+            if not hasattr(own, "client"):
+                own.client = self.client_factory()
             for pause in pauses:
                 time.sleep(pause)
+                pacer.wait()
                 try:
-                    return client(model, system, prompt, temperature), None
+                    return own.client(model, briefing.system, prompt, briefing.temperature), None
                 except Exception as failure:
                     error = f"{type(failure).__name__}: {failure}"
             return None, error
 
-        def answer_batches(batches):
-            import pyarrow
-
-            client = make_client()
+        with ThreadPoolExecutor(self.calls_per_task) as pool:
             for batch in batches:
-                asked = zip(batch["model"].to_pylist(), batch["prompt"].to_pylist())
-                outcomes = [ask(client, model, prompt) for model, prompt in asked]
+                models, prompts = batch["model"].to_pylist(), batch["prompt"].to_pylist()
+                outcomes = list(pool.map(ask, models, prompts))
                 responses = pyarrow.array([response for response, _ in outcomes], "string")
                 errors = pyarrow.array([error for _, error in outcomes], "string")
                 yield batch.append_column("response", responses).append_column("error", errors)
 
-        schema = StructType([*requests.schema, *schema_of(response=TEXT, error=TEXT)])
-        return requests.repartition(self.connections).mapInArrow(answer_batches, schema)
+
+OFFLINE_TEMPLATE = ClientModel(TemplateWriter, TemplateWriter.NAME, calls_per_task=64)
 
 
 @dataclass(frozen=True)
@@ -100,24 +124,27 @@ class RecordedModel:
     keys: Sequence[str]
     name: str = "recorded"
 
+    def capacity(self, spark: SparkSession) -> None:
+        return None
+
     def answer(self, requests: DataFrame, briefing: Briefing) -> DataFrame:
         recorded = self.recordings.select(*self.keys, "response")
         answered = requests.join(recorded, list(self.keys), "left")
         return answered.withColumn("error", F.lit(None).cast(TEXT))
 
 
-def hosted_model(spark: SparkSession) -> ClientModel | None:
-    """The hosted model that the session's settings name, if they name one."""
+def hosted_model(spark: SparkSession, name_setting: str = NAME_SETTING) -> ClientModel:
+    """The hosted model that ``name_setting`` names, or else the one that ``NAME_SETTING`` does."""
     url = spark.conf.get(URL_SETTING, None)
-    if not url:
-        return None
-    return ClientModel(partial(chat_clients.HostedChatClient, url), spark.conf.get(NAME_SETTING))
-
-
-def insight_writer(spark: SparkSession) -> ClientModel:
-    """The hosted model, or the offline template where there is none."""
-    template = ClientModel(chat_clients.TemplateWriter, chat_clients.TemplateWriter.NAME)
-    return hosted_model(spark) or template
+    name = spark.conf.get(name_setting, None) or spark.conf.get(NAME_SETTING, None)
+    if not url or not name:
+        raise ConnectionError(f"Set {URL_SETTING} and {NAME_SETTING} to use a language model.")
+    return ClientModel(
+        partial(HostedChatClient, url),
+        name,
+        int(spark.conf.get(CALLS_PER_TASK_SETTING, str(ClientModel.calls_per_task))),
+        float(spark.conf.get(CALLS_PER_SECOND_SETTING, str(ClientModel.calls_per_second))),
+    )
 
 
 def ask_once(
@@ -129,21 +156,38 @@ def ask_once(
 ) -> DataFrame:
     """Answer distinct ``requests`` from ``log``, first asking the model those that it lacks.
 
-    Everything downstream reads the log, so neither a restart nor a recomputed stage repeats a
-    call or sees two different answers. Adds ``response``, ``error`` and ``answered_at``.
+    Answers are committed in waves of the model's capacity, so a stop loses only those in flight.
+    Everything downstream reads the log, so no recomputed stage repeats a call or sees two different
+    answers. Adds ``response``, ``error`` and ``answered_at``.
     """
     content = F.array("model", "prompt", F.lit(f"{briefing.temperature} {briefing.system}"))
     keyed = materialize(requests.withColumn("request_key", F.sha2(F.to_json(content), 256)))
     is_answer = F.isnull("error") if briefing.blank_is_answer else has_content("response")
+    keys = as_lookup(keyed.select("request_key"))
+
+    def logged() -> DataFrame:
+        return log.read().join(keys, "request_key", "left_semi")
+
     unanswered = keyed
     if not ask_again:
-        unanswered = keyed.join(log.read().where(is_answer), "request_key", "left_anti")
-    log.append(model.answer(unanswered, briefing).withColumn("answered_at", utc_now()))
+        unanswered = keyed.join(logged().where(is_answer), "request_key", "left_anti")
+    for wave in _waves(unanswered, model.capacity(requests.sparkSession)):
+        log.append(model.answer(wave, briefing).withColumn("answered_at", utc_now()))
     preference = ["answered_at"] if ask_again else [is_answer, "answered_at"]
     latest = (
-        log.read()
+        logged()
         .groupBy("request_key")
         .agg(F.max(F.struct(*preference, "response", "error")).alias("latest"))
         .select("request_key", "latest.response", "latest.error", "latest.answered_at")
     )
     return keyed.join(latest, "request_key").drop("request_key")
+
+
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """``requests`` in parts of about ``size``, stored in order so that each reads only its own."""
+    if size is None:
+        yield requests
+    elif waves := math.ceil(requests.count() / size):
+        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("request_key"), waves))
+        stored = materialize_as_table(numbered.orderBy("wave"))
+        yield from (stored.where(F.col("wave") == wave) for wave in range(waves))

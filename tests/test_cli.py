@@ -1,9 +1,15 @@
-"""The commands, from generated files to an answer."""
+"""The commands, from made-up files to an answer."""
+
+from datetime import date
 
 import pytest
 
 from funnelhouse import cli
+from funnelhouse.jobs.daily_batch import export_events
+from funnelhouse.operators.incidents import inject_revenue_drop
+from funnelhouse.sources import language_models
 from funnelhouse.sources.store import Store
+from tests import synthetic
 
 
 @pytest.fixture
@@ -16,11 +22,17 @@ def run(spark, capsys):
     return run_command
 
 
-def test_a_planted_incident_shows_up_in_the_mart(run, tmp_path):
+def test_a_planted_incident_shows_up_in_the_mart(spark, run, tmp_path, monkeypatch):
     store, landing = ("--store", tmp_path / "store"), ("--landing", tmp_path / "landing")
     days = ("--date", "2026-02-18", "--until", "2026-02-19")
-    assert run("generate", *landing, *days, "--anomaly")[0] == 0
+    dates = [date(2026, 2, 18), date(2026, 2, 19)]
+    volumes = spark.createDataFrame([(day, 20_000) for day in dates], "day date, row_count long")
+    ads = inject_revenue_drop(synthetic.generate_ad_events(volumes), dates)
+    export_events(ads, synthetic.generate_payment_events(ads), landing[1])
     assert run("batch", *store, *landing, *days)[0] == 0
+    assert run("insights", *store, *days)[0] == cli.EXIT_FAILED
+    assert Store(spark, store[1]).insights.read().isEmpty()
+    monkeypatch.setattr(language_models, "hosted_model", lambda _: language_models.OFFLINE_TEMPLATE)
     assert run("insights", *store, *days)[0] == 0
     assert len(list(tmp_path.glob("store/reports/*.md"))) == 4
 

@@ -3,12 +3,16 @@
 import io
 import json
 import re
+import threading
+import time
 import uuid
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from funnelhouse.jobs import write_ups
 from funnelhouse.operators import insights
@@ -153,6 +157,53 @@ def test_a_passing_failure_is_retried(spark):
     assert_same_rows(answered, [("flaky", "hello", "answer 1", None)])
 
 
+def requests_of(spark, count: int):
+    return spark.range(count).selectExpr("'m' AS model", "string(id) AS prompt")
+
+
+def test_a_stop_loses_only_the_answers_in_flight(spark, store, tmp_path):
+    def model_that_stops_after(calls: int) -> ClientModel:
+        def client(model, system, prompt, temperature):
+            if len(list(tmp_path.glob("*.call"))) >= calls:
+                raise KeyboardInterrupt("stopped on purpose")
+            (tmp_path / f"{uuid.uuid4()}.call").write_text(prompt)
+            return f"answer {prompt}"
+
+        return ClientModel(lambda: client, "m", calls_per_task=2)
+
+    def ask(model):
+        requests = requests_of(spark, 80)
+        return language_models.ask_once(requests, insights.INSIGHT_BRIEFING, model, store.sql_answers)
+
+    with pytest.raises((PythonException, Py4JJavaError), match="stopped on purpose"):
+        ask(model_that_stops_after(70))
+    stored = [row.prompt for row in store.sql_answers.read().collect()]
+    assert len(stored) >= 70 - 1.5 * model_that_stops_after(0).capacity(spark)
+
+    answers = ask(model_that_stops_after(1000)).select("prompt", "response")
+    assert_same_rows(answers, [(f"{number}", f"answer {number}") for number in range(80)])
+    assert all(calls_in(tmp_path).count(prompt) == 1 for prompt in stored)
+
+
+@pytest.mark.parametrize("requests, tasks", [(2, 1), (9, 5), (1000, 8)])
+def test_the_number_of_tasks_follows_the_requests(spark, requests, tasks):
+    model = ClientModel(chat_clients.TemplateWriter, "m", calls_per_task=2)
+    answered = model.answer(requests_of(spark, requests), insights.INSIGHT_BRIEFING)
+    assert answered.rdd.getNumPartitions() == tasks
+
+
+def test_calls_of_a_task_overlap_but_keep_to_the_rate(spark):
+    def client(*request):
+        started = time.monotonic()
+        time.sleep(2)
+        return f"{started} {threading.get_ident()}"
+
+    model = ClientModel(lambda: client, "m", calls_per_task=3, calls_per_second=4)
+    answers = model.answer(requests_of(spark, 3), insights.INSIGHT_BRIEFING).collect()
+    starts, threads = zip(*(map(float, row.response.split()) for row in answers))
+    assert len(set(threads)) == 3 and 0.4 <= max(starts) - min(starts) < 2
+
+
 def test_the_hosted_client_sends_a_chat_request(spark, monkeypatch):
     sent = []
 
@@ -165,8 +216,10 @@ def test_the_hosted_client_sends_a_chat_request(spark, monkeypatch):
     with (
         temporary_setting(spark, language_models.URL_SETTING, "https://model.invalid/chat"),
         temporary_setting(spark, language_models.NAME_SETTING, "writer"),
+        temporary_setting(spark, language_models.SQL_NAME_SETTING, "coder"),
     ):
-        model = language_models.insight_writer(spark)
+        model = language_models.hosted_model(spark)
+        assert language_models.hosted_model(spark, language_models.SQL_NAME_SETTING).name == "coder"
 
     assert model.client_factory()(model.name, "rules", "figures", 0.2) == "안녕"
     assert sent[0].full_url == "https://model.invalid/chat"
