@@ -11,7 +11,18 @@ from funnelhouse.functions.columns import ColumnOrName, as_column
 from funnelhouse.functions.text import find_all
 
 # One RFC 4180 field. Possessive loops keep long fields off the regex engine's stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
+
+
+def is_whole_record(text: Column) -> Column:
+    """Whether the quoting of ``text`` is sound and complete."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether ``text`` is a sound record up to a quoted field that it leaves open."""
+    return text.contains('"') & text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def split_record(record: ColumnOrName) -> Column:
@@ -19,7 +30,7 @@ def split_record(record: ColumnOrName) -> Column:
     record = as_column(record)
     raw_fields = find_all(F.concat(record, F.lit(",")), f"({_FIELD}),", 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw_fields, _unquote)
+        is_whole_record(record), F.transform(raw_fields, _unquote)
     )
 
 

@@ -7,15 +7,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.csv_text import ends_inside_quotes, is_whole_record
 from funnelhouse.operators import timeline
-from funnelhouse.schemas import LOAD_RUNS, LONG, TEXT, schema_of
+from funnelhouse.schemas import FLAG, LOAD_RUNS, LONG, TEXT, schema_of
 from funnelhouse.session import as_lookup, materialize, scratch_folder
 from funnelhouse.sources.paths import SharedPath
 from funnelhouse.sources.tables import Table
 
-MAX_RECORD_LINES = 100_000
-
-_SNAPSHOT = schema_of(path=TEXT, file_id=LONG, split_start=LONG, line_id=LONG, line_text=TEXT)
+_SNAPSHOT = schema_of(
+    path=TEXT, file_id=LONG, split_start=LONG, line_id=LONG, line_text=TEXT, opens=FLAG
+)
 _WITHOUT_CARRIAGE_RETURN = (
     "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 )
@@ -34,10 +35,7 @@ class Landing:
 
 
 def read_landing_folder(
-    spark: SparkSession,
-    folder: str,
-    days: Iterable[date] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, folder: str, days: Iterable[date] | None = None
 ) -> Landing:
     """Take in the real CSV files under ``folder``, or only those of ``days``.
 
@@ -46,24 +44,23 @@ def read_landing_folder(
     a hash of its path. Large files are read in parallel splits.
 
     The lines are copied to the shared folder, so that what gets loaded is what was validated even
-    if a file is redelivered meanwhile. Set ``multiline`` if quoted values hold line feeds, which
-    costs a shuffle.
+    if a file is redelivered meanwhile. Quoted values may hold line feeds, and only the files that
+    have such a value are shuffled.
     """
     keys = "[0-9]*" if days is None else "{" + ",".join(str(_run_id(day)) for day in days) + "}"
     root = SharedPath(spark, folder)
     paths = root.glob(f"*_{keys}.csv") + root.glob(f"*/date_key={keys}")
     snapshot = Table(spark, f"{scratch_folder(spark, 'landing')}/lines", _SNAPSHOT)
     if paths:
-        snapshot.append(
-            spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-                "_metadata.file_path AS path",
-                "xxhash64(_metadata.file_path) AS file_id",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS line_id",
-                "value AS line_text",
-            )
+        texts = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path",
+            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS line_id",
+            "value AS line_text",
         )
-    records = materialize(_join_quoted_lines(snapshot.read())) if multiline else snapshot.read()
+        snapshot.append(texts.withColumn("opens", ends_inside_quotes(F.col("line_text"))))
+    records = _records(snapshot.read())
     records = records.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
 
     flat_path = F.regexp_replace("path", r"/date_key=([0-9]{8})/[^/]*\z", "_$1.csv")
@@ -97,29 +94,53 @@ def _run_id(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. A record starts after an even number of quotes in its file.
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, however many there are.
 
-    A stray quote would swallow the rest of its file, so an overlong record is cut into parts,
-    which are then refused for their broken quoting.
+    Only a quote at the start of a field opens one. Lines are gathered only if a later line closes
+    the record soundly, so what follows a stray quote stays apart and is judged line by line.
     """
-    in_splits = lines.selectExpr("*", f"split_start AS {timeline.SLICE}", "line_id AS at")
-    counters = {
-        "number": timeline.sum_so_far(F.lit(1)),
-        "quotes": timeline.sum_so_far(F.regexp_count("line_text", F.lit('"'))),
-    }
-    counted = timeline.running(in_splits, ["file_id"], counters, before=True)
-    start = timeline.max_so_far(F.expr("if(quotes % 2 = 0, number, NULL)"))
-    pieces = F.sort_array(F.collect_list(F.struct("number", "split_start", "line_id", "line_text")))
-    return (
-        timeline.running(counted, ["file_id"], {"start": start})
-        .groupBy("path", "file_id", "start", F.expr(f"(number - start) div {MAX_RECORD_LINES}"))
-        .agg(pieces.alias("pieces"))
-        .selectExpr(
-            "path",
-            "file_id",
-            "pieces[0].split_start AS split_start",
-            "pieces[0].line_id AS line_id",
-            "array_join(pieces.line_text, chr(10)) AS line_text",
-        )
+    opening_files = as_lookup(lines.where("opens").select("file_id").distinct())
+    if opening_files.isEmpty():
+        return lines
+    marked = _with_record_starts(lines.join(opening_files, "file_id", "left_semi"))
+    closed = as_lookup(marked.where("inside AND closes").select("start"))
+    joined = (
+        marked.join(closed, "start", "left_semi")
+        .groupBy("path", "file_id", "start")
+        .agg(F.expr("sort_array(collect_list(struct(split_start, line_id, line_text))) AS pieces"))
+        .selectExpr("path", "file_id", "start.*", "array_join(pieces.line_text, chr(10)) line_text")
+    )
+    single = marked.join(closed, "start", "left_anti").select(joined.columns)
+    plain = lines.join(opening_files, "file_id", "left_anti").select(joined.columns)
+    return materialize(joined).union(single).union(plain)
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add whether a line begins ``inside`` quotes, and the position of its record's ``start``.
+
+    A line either fixes whether the next one begins inside quotes, or keeps or flips the state that
+    it met. The state is thus the last fixed one, flipped as often as lines have done so since, and
+    all splits of a file can work that out side by side.
+    """
+
+    def sweep(rows: DataFrame, before: bool = False, **folds: timeline.Fold) -> DataFrame:
+        return materialize(timeline.running(rows, ["file_id"], folds, before=before))
+
+    # How the line reads from inside quotes. If that breaks the record, it starts a new one.
+    resumed = F.concat(F.lit('"'), F.expr(_WITHOUT_CARRIAGE_RETURN))
+    lines = lines.withColumns(
+        {"closes": is_whole_record(resumed), "continues": ends_inside_quotes(resumed)}
+    ).selectExpr(
+        "*",
+        f"split_start AS {timeline.SLICE}",
+        "line_id AS at",
+        "struct(split_start, line_id) AS position",
+        "opens = (continues OR opens AND NOT closes) AS fixes",
     )
+    lines = sweep(lines, flips=timeline.sum_so_far(F.expr("int(opens AND closes)")))
+    fixed = F.expr("if(fixes, struct(position, flips + int(opens) AS state), NULL)")
+    lines = sweep(lines, before=True, fixed=timeline.max_so_far(fixed))
+    inside = F.expr("(flips - int(opens AND closes) + coalesce(fixed.state, 0)) % 2 = 1")
+    start = F.expr("if(inside AND (continues OR closes), NULL, position)")
+    return sweep(lines.withColumn("inside", inside), start=timeline.max_so_far(start))

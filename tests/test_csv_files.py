@@ -1,5 +1,7 @@
 """Real CSV files, written and read. The damaged lines here are made up for the tests."""
 
+import random
+import re
 from datetime import date
 
 import pytest
@@ -45,15 +47,38 @@ def test_an_export_can_be_loaded_even_when_records_straddle_splits(spark, tmp_pa
     rows = AWKWARD_ADS[:-1] * 5
     write_daily_csv(ads_of(spark, rows), tmp_path, ADS)
     with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "211"):
-        landing = read_landing_folder(spark, tmp_path, multiline=True)
+        landing = read_landing_folder(spark, tmp_path)
     assert_same_rows(read_feed(landing, ADS).select(ADS.columns), rows)
 
 
-def test_a_stray_quote_does_not_gather_a_whole_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("funnelhouse.sources.landing.MAX_RECORD_LINES", 4)
-    (tmp_path / "ad_events_20260216.csv").write_text('header\n"stray' + "\nline" * 9)
-    records = read_landing_folder(spark, tmp_path, multiline=True).lines.collect()
-    assert [len(record.line_text.split()) for record in sorted(records)] == [4, 4, 2]
+def test_a_record_of_any_number_of_lines_loads_whole(spark, tmp_path):
+    rows = [ad(ad_id="x\n" * 100_001), ad("click")]
+    write_daily_csv(ads_of(spark, rows), tmp_path, ADS)
+    assert_same_rows(read_feed(read_landing_folder(spark, tmp_path), ADS).select(ADS.columns), rows)
+
+
+def records_by_a_plain_loop(lines: list[str]) -> list[str]:
+    field = '("([^"]|"")*+"|[^,"]*+)'
+    whole, unclosed = f"{field}(,{field})*", f'({field},)*"([^"]|"")*'
+    records, pending = [], []
+    for line in lines:
+        if pending and not re.fullmatch(f"{whole}|{unclosed}", "\n".join([*pending, line])):
+            records, pending = records + pending, []
+        pending.append(line)
+        if not re.fullmatch(unclosed, "\n".join(pending)):
+            records, pending = [*records, "\n".join(pending)], []
+    return records + pending
+
+
+def test_stray_quotes_gather_nothing_that_is_not_a_sound_record(spark, tmp_path):
+    dice = random.Random(3)
+    noisy = ["".join(dice.choices('""",,ab', k=dice.randrange(5))) for _ in range(600)]
+    unclosed = ['"stray', *["line"] * 9]
+    for day, lines in ((16, noisy), (17, unclosed)):
+        (tmp_path / f"ad_events_202602{day}.csv").write_text("\n".join(["header", *lines, ""]))
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "211"):
+        records = read_landing_folder(spark, tmp_path).lines.select("line_text")
+    assert_same_rows(records, [(text,) for text in records_by_a_plain_loop(noisy) + unclosed])
 
 
 @pytest.fixture
@@ -91,5 +116,5 @@ def test_each_file_is_read_by_its_own_header(spark, folder):
 def test_days_of_a_folder_are_judged_like_runs(spark, folder, verdicts):
     days = [date(2026, 2, day) for day in verdicts]
     loads = RequestedLoads(runs_for_days(spark, days), read_landing_folder(spark, folder, days))
-    judged = loads.judge(loads.refused_lines()).collect()
+    judged = loads.judge().collect()
     assert {run.run_date.day: run.verdict for run in judged} == verdicts
