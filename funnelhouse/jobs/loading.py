@@ -31,12 +31,11 @@ def import_history(store: Store, ads: DataFrame, payments: DataFrame) -> None:
 def validate_runs(store: Store, loads: RequestedLoads) -> DataFrame:
     """Judge each run, and put the lines that stop it into the quarantine.
 
-    The lines are parsed once: the verdicts count what was quarantined. For each date the
-    quarantine keeps the findings of the latest validation.
+    For each date the quarantine keeps the findings of the latest validation.
     """
     days = distinct_days(loads.runs, "run_date")
     store.refused_lines.replace_days(loads.refused_lines(), days)
-    return loads.judge(store.refused_lines.read(days))
+    return loads.judge()
 
 
 def load_runs(store: Store, runs: DataFrame, landing: Landing) -> dict[date, int]:

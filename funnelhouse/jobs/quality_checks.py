@@ -12,7 +12,11 @@ from funnelhouse.sources.store import Store
 
 
 def report_quality(
-    store: Store, days: DataFrame, ads: DataFrame, payments: DataFrame, mart: DataFrame
+    store: Store,
+    days: DataFrame,
+    ads: DataFrame,
+    payments: DataFrame,
+    mart: DataFrame | None = None,
 ) -> DataFrame:
     """Score each ``report_date`` of ``days``, write its report, and return the scored rows."""
     figures = quality.quality_figures(days, ads, payments, mart)

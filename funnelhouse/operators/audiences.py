@@ -103,7 +103,7 @@ def audience_overlap(ads: DataFrame, min_shared: int = 3, tile_size: int = 64) -
         .join(held, ["user_id", "campaign_id"], "left_anti")
         .withColumn("tiles", F.expr(f"coalesce(ceil(count / {tile_size}), 1)"))
     )
-    shared = _add_held_users(_shared_by_tiles(proposers), held, broad)
+    shared = _add_held_users(_shared_by_tiles(proposers), held, broad, min_shared)
     sizes = members.groupBy("campaign_id").count()
     return (
         shared.where(F.col("shared_users") >= min_shared)
@@ -145,15 +145,22 @@ def _shared_by_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_held_users(pairs: DataFrame, held: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to each pair the users that either campaign held back and that belong to both."""
-    held_lists = held.groupBy("campaign_id").agg(F.collect_list("user_id"))
+def _add_held_users(
+    pairs: DataFrame, held: DataFrame, members: DataFrame, min_shared: int
+) -> DataFrame:
+    """Add to each pair the users that either campaign held back and that belong to both.
+
+    Pairs that would miss ``min_shared`` even with all those users go first. A campaign that holds
+    nobody back has no broad user, and so shares none.
+    """
+    held_lists = as_lookup(held.groupBy("campaign_id").agg(F.collect_list("user_id")))
     membership = members.select("user_id", "campaign_id", F.lit(True))
-    held_user = "explode_outer(array_union(coalesce(held_a, array()), coalesce(held_b, array())))"
     return (
         pairs.join(held_lists.toDF("campaign_a", "held_a"), "campaign_a", "left")
         .join(held_lists.toDF("campaign_b", "held_b"), "campaign_b", "left")
-        .selectExpr(*pairs.columns, f"{held_user} AS user_id")
+        .withColumn("held", F.expr("coalesce(array_union(held_a, held_b), array())"))
+        .where(F.col("shared_users") + F.size("held") >= min_shared)
+        .selectExpr(*pairs.columns, "explode_outer(held) AS user_id")
         .join(membership.toDF("user_id", "campaign_a", "in_a"), ["user_id", "campaign_a"], "left")
         .join(membership.toDF("user_id", "campaign_b", "in_b"), ["user_id", "campaign_b"], "left")
         .groupBy(_PAIR)

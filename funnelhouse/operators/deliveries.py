@@ -13,10 +13,11 @@ from funnelhouse.functions.dates import date_key, parse_time
 from funnelhouse.functions.numbers import parse_number
 from funnelhouse.functions.text import text_array
 from funnelhouse.schemas import DOUBLE, FEEDS, TIME, Feed
-from funnelhouse.session import as_lookup
+from funnelhouse.session import as_lookup, materialize_as_table
 from funnelhouse.sources.landing import Landing
 
 _STRICT_PARSERS = {TIME: parse_time, DOUBLE: parse_number}
+_REFUSAL = ["run_id", "run_date", "file_id", "file_name", "line_id", "line_text", "reason"]
 
 _VERDICT = """CASE WHEN (has_ads AND has_payments) IS NOT TRUE THEN 'missing_file'
                    WHEN NOT headers_complete THEN 'missing_column'
@@ -89,60 +90,54 @@ def _problem(typed: Sequence[StructField]) -> Column:
 
 def read_feed(landing: Landing, feed: Feed) -> DataFrame:
     """One row per non-empty line of a feed's files: its typed event, or the reason it has none."""
-    parsed = parse_lines(read_headers(landing.files), landing.lines, [feed])
+    parsed = parse_lines(as_lookup(read_headers(landing.files)), landing.lines, [feed])
     return parsed.select("line_id", "file_id", "problem", *feed.columns)
 
 
 class RequestedLoads:
     """Load runs together with what was delivered for them.
 
-    Only a file that bears exactly the name that its run expects counts as delivered.
+    Only a file that bears exactly the name that its run expects counts as delivered. Its lines are
+    parsed once, into a staged table that validation and loading both read. Without ``keep_events``
+    that table holds only what validation needs.
     """
 
-    def __init__(self, runs: DataFrame, landing: Landing):
+    def __init__(self, runs: DataFrame, landing: Landing, keep_events: bool = True):
         expected_name = F.concat("feed", F.lit("_"), date_key("run_date"), F.lit(".csv"))
         self.runs = runs
-        self._lines = landing.lines
         self._files = as_lookup(
             read_headers(landing.files)
             .join(runs.select("run_id", "run_date"), "run_id")
             .where(F.col("file_name") == expected_name)
         )
-
-    def refused_lines(self) -> DataFrame:
-        """The lines that stop their run, with the reason: unreadable, or of another date."""
         stray = "if(event_date <=> string(run_date), NULL, 'stray_date')"
-        return (
-            parse_lines(self._files, self._lines)
+        parsed = (
+            parse_lines(self._files, landing.lines)
             .withColumn("reason", F.expr(f"coalesce(problem, {stray})"))
-            .where("reason IS NOT NULL")
-            .select("run_id", "run_date", "file_id", "file_name", "line_id", "line_text", "reason")
+            .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
         )
+        self._lines = materialize_as_table(parsed if keep_events else parsed.select("feed", *_REFUSAL))
 
-    def judge(self, refused: DataFrame) -> DataFrame:
-        """Each run with its line counts and its ``verdict``, given the :meth:`refused_lines`."""
-        line_counts = self._lines.where("line_text <> ''").groupBy("file_id").count()
+    def refused_lines(self) -> DataFrame:
+        """The lines that stop their run, with the reason: unreadable, or of another date."""
+        return self._lines.where("reason IS NOT NULL").select(_REFUSAL)
+
+    def judge(self) -> DataFrame:
+        """Each run with its line counts and its ``verdict``."""
         delivered = self._files.groupBy("run_id").agg(
             F.expr("any(feed = 'ad_events') AS has_ads"),
             F.expr("any(feed = 'payment_events') AS has_payments"),
             F.expr("every(header_complete) AS headers_complete"),
         )
-        sizes = (
-            line_counts.join(self._files, "file_id")
-            .groupBy("run_id")
-            .agg(
-                F.expr("sum(if(feed = 'ad_events', count, 0)) AS ad_lines"),
-                F.expr("sum(if(feed = 'payment_events', count, 0)) AS payment_lines"),
-            )
-        )
-        faults = refused.groupBy("run_id").agg(
+        counts = self._lines.groupBy("run_id").agg(
+            F.expr("count_if(feed = 'ad_events') AS ad_lines"),
+            F.expr("count_if(feed = 'payment_events') AS payment_lines"),
             F.expr("count_if(reason <> 'stray_date') AS bad_lines"),
             F.expr("count_if(reason = 'stray_date') AS stray_lines"),
         )
         return (
             self.runs.join(delivered, "run_id", "left")
-            .join(faults, "run_id", "left")
-            .join(sizes, "run_id", "left")
+            .join(counts, "run_id", "left")
             .selectExpr(
                 *self.runs.columns,
                 "if(has_ads, coalesce(ad_lines, 0), NULL) AS ad_lines",
@@ -155,8 +150,8 @@ class RequestedLoads:
 
     def events(self, feed: Feed, run_ids: Collection[int]) -> DataFrame:
         """The events that some accepted runs deliver for one feed, repeats included."""
-        files = self._files.where(F.col("run_id").isin(list(run_ids)))
-        return parse_lines(files, self._lines, [feed]).select(feed.columns)
+        wanted = F.col("run_id").isin(list(run_ids)) & (F.col("feed") == feed.name)
+        return self._lines.where(wanted).select(feed.columns)
 
 
 def final_runs(judged: DataFrame) -> dict[date, int]:

@@ -78,12 +78,18 @@ def on_date(rows: DataFrame, day: date) -> DataFrame:
     return between_dates(rows, day, day)
 
 
+def per_campaign_day(events: DataFrame, *measures: Column) -> DataFrame:
+    """Additive ``measures`` by day and campaign. The day is parsed once per group, not per event."""
+    by_text = events.groupBy(KEY).agg(*measures)
+    return normalize_event_date(by_text).groupBy(KEY).agg(*sums(*by_text.columns[len(KEY) :]))
+
+
 def ad_funnel(ads: DataFrame) -> DataFrame:
-    return normalize_event_date(ads).groupBy(KEY).agg(*funnel_measures())
+    return per_campaign_day(ads, *funnel_measures())
 
 
 def payment_outcomes(payments: DataFrame) -> DataFrame:
-    return normalize_event_date(payments).groupBy(KEY).agg(*payment_measures())
+    return per_campaign_day(payments, *payment_measures())
 
 
 def align_ads_and_payments(funnel: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from funnelhouse.functions.columns import sums
 from funnelhouse.functions.dates import day_text, parse_day
 from funnelhouse.functions.markdown import report_name
 from funnelhouse.functions.numbers import fixed_text, ratio
+from funnelhouse.operators.mart import KEY, payment_outcomes, per_campaign_day
 
 FULL_SCORE = 100
 
@@ -65,13 +66,14 @@ def raw_counts(events: DataFrame, name: str) -> DataFrame:
     return counted.select(parse_day().alias("report_date"), name)
 
 
-def mart_health(mart: DataFrame) -> DataFrame:
-    """Per ``report_date``: mart rows, keys that occur more than once, and the fail rate."""
+def mart_health(mart: DataFrame, *totals: str) -> DataFrame:
+    """Per ``report_date``: mart rows, repeated keys, the fail rate and the sums of ``totals``."""
     return (
         mart.groupBy(F.col("event_date").alias("report_date"), "campaign_id")
-        .agg(F.expr("count(*) AS key_rows"), *sums("payments_failed", "payments_total"))
+        .agg(F.expr("count(*) AS key_rows"), *sums("payments_failed", "payments_total", *totals))
         .groupBy("report_date")
         .agg(
+            *sums(*totals),
             F.expr("sum(key_rows) AS mart_rows"),
             F.expr("count_if(key_rows > 1) AS duplicate_keys"),
             ratio(F.sum("payments_failed"), F.sum("payments_total")).alias("fail_rate"),
@@ -80,16 +82,22 @@ def mart_health(mart: DataFrame) -> DataFrame:
 
 
 def quality_figures(
-    days: DataFrame, ads: DataFrame, payments: DataFrame, mart: DataFrame
+    days: DataFrame, ads: DataFrame, payments: DataFrame, mart: DataFrame | None = None
 ) -> DataFrame:
-    """The figures of each ``report_date`` in ``days``, including days without any data."""
-    return (
-        days.select("report_date")
-        .join(raw_counts(ads, "ad_rows"), "report_date", "left")
-        .join(raw_counts(payments, "payment_rows"), "report_date", "left")
-        .join(mart_health(mart), "report_date", "left")
-        .fillna(0, ["ad_rows", "payment_rows", "mart_rows", "duplicate_keys"])
-    )
+    """The figures of each ``report_date`` in ``days``, including days without any data.
+
+    Without a stored ``mart`` to check, its rows are derived in the same scan that counts the events.
+    """
+    if mart is None:
+        counted = per_campaign_day(ads, F.expr("count(*) AS ad_rows"))
+        outcomes = payment_outcomes(payments).withColumn("payment_rows", F.col("payments_total"))
+        parts = [mart_health(counted.join(outcomes, KEY, "full"), "ad_rows", "payment_rows")]
+    else:
+        parts = [raw_counts(ads, "ad_rows"), raw_counts(payments, "payment_rows"), mart_health(mart)]
+    figures = days.select("report_date")
+    for part in parts:
+        figures = figures.join(part, "report_date", "left")
+    return figures.fillna(0, ["ad_rows", "payment_rows", "mart_rows", "duplicate_keys"])
 
 
 def with_score(figures: DataFrame, checks: tuple[Check, ...] = CHECKS) -> DataFrame:

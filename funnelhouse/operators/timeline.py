@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnOrName
 from funnelhouse.functions.dates import micros
-from funnelhouse.session import materialize
+from funnelhouse.session import materialize, materialize_as_table
 
 SLICE = "time_slice"
 
@@ -28,6 +28,7 @@ PERIOD = timedelta(hours=1)
 SLICES_PER_HOT_PERIOD = 256
 
 _ROWS_TO_SPOT_A_KEY = 200
+_HAS_HOT_KEYS = "has_hot_keys"
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,6 +49,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         hashed.join(hot.toDF("key_hash", "key_width"), "key_hash", "left")
         .join(hot.toDF("period_hash", "slice_width"), "period_hash", "left")
         .selectExpr(*rows.columns, f"{place} AS {SLICE}")
+        .withMetadata(SLICE, {_HAS_HOT_KEYS: True})
     )
 
 
@@ -105,6 +107,9 @@ def running(
     Rows that are equal in that order all see each other. With ``before``, a row sees only the
     rows ahead of it, and the order must be unique. ``rows`` come from :func:`slice_hot_keys`.
     """
+    if rows.schema[SLICE].metadata.get(_HAS_HOT_KEYS):
+        # The slices and their summaries both need the rows, which are to be computed only once.
+        rows = materialize_as_table(rows)
     in_order = Window.partitionBy(*keys, SLICE).orderBy("at", *ties)
     if before:
         in_order = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,9 +7,8 @@ from funnelhouse.functions.dates import day_text
 from funnelhouse.jobs import daily_batch, loading, mart_refresh, quality_checks
 from funnelhouse.operators import deliveries, mart, profiling
 from funnelhouse.operators.insights import replayed_writer
-from funnelhouse.plans.common import mart_of, open_store, work_folder
+from funnelhouse.plans.common import events_for, mart_of, open_store, work_folder
 from funnelhouse.schemas import ADS, FEEDS, PAYMENTS
-from funnelhouse.session import run_together
 from funnelhouse.sources.csv_export import read_daily_csv
 from funnelhouse.sources.inputs import read_events, read_landing, read_table
 from funnelhouse.sources.landing import Landing
@@ -32,7 +31,7 @@ def read_payment_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_load_runs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Whether each requested load has both its files, readable and of the right date."""
-    loads = deliveries.RequestedLoads(*_runs_and_landing(spark, data_dir))
+    loads = deliveries.RequestedLoads(*_runs_and_landing(spark, data_dir), keep_events=False)
     judged = loading.validate_runs(open_store(spark, folder), loads)
     return judged.drop("requested_at", "with_insight")
 
@@ -57,18 +56,12 @@ def daily_campaign_kpi(spark: SparkSession, data_dir: str, folder: str | None =
 def refresh_reloaded_days(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The stored mart after the requested loads, with only their dates recomputed.
-
-    A load replaces its whole date, so the raw history of the other dates is not even copied.
-    """
+    """The stored mart after the requested loads, with only their dates recomputed."""
     store = open_store(spark, folder)
-    runs, landing = _runs_and_landing(spark, data_dir)
-
-    def store_starting_mart() -> None:
-        if not store.mart.is_complete():
-            store.mart.replace_all(mart_of(spark, data_dir))
-
-    run_together(spark, store_starting_mart, lambda: loading.load_runs(store, runs, landing))
+    loading.import_history(store, *read_events(spark, data_dir))
+    if not store.mart.is_complete():
+        mart_refresh.rebuild_mart(store)
+    loading.load_runs(store, *_runs_and_landing(spark, data_dir))
     days = mart_refresh.refresh_mart(store)
     return store.mart.read().withColumn("refreshed", among_days(store.mart.day, days))
 
@@ -76,7 +69,7 @@ def refresh_reloaded_days(
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that the requested loads would add, remove or change. Nothing is loaded."""
     loads = deliveries.RequestedLoads(*_runs_and_landing(spark, data_dir))
-    applied = deliveries.final_runs(loads.judge(loads.refused_lines()))
+    applied = deliveries.final_runs(loads.judge())
     reloaded = F.col("event_date").isin([day.isoformat() for day in applied])
     stored = [events.where(reloaded) for events in read_events(spark, data_dir)]
     delivered = [loads.events(feed, applied.values()) for feed in FEEDS]
@@ -88,9 +81,8 @@ def daily_quality_report(
 ) -> DataFrame:
     """Score each day that is due a report, days without data included, and write the reports."""
     days = read_table(spark, data_dir, "report_days")
-    events = read_events(spark, data_dir)
     store = open_store(spark, folder)
-    return quality_checks.report_quality(store, days, *events, mart.daily_campaign_kpi(*events))
+    return quality_checks.report_quality(store, days, *events_for(days, data_dir))
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from funnelhouse.plans.plain_sql import plain_sql
@@ -117,6 +119,33 @@ def plan_of(result) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Gathers the plan of everything that is written, checkpointed or collected meanwhile."""
+    plans = []
+
+    def recording(action):
+        def record_and_run(target, *arguments, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        return record_and_run
+
+    actions = {DataFrameWriter: ["parquet", "csv"], DataFrame: ["checkpoint", "collect", "count"]}
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
+def scans_of(plans: list[str], *columns: str) -> int:
+    """How many Parquet scans read all of ``columns``."""
+    scans = re.findall(r"FileScan parquet \[[^\]]*", "\n".join(plans))
+    return sum(all(f"{column}#" in scan for column in columns) for scan in scans)
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or a list, in an order that rounding noise does not change."""
     rows = result if isinstance(result, list) else result.collect()

@@ -4,7 +4,6 @@ Small queries spend most of their time being planned on one core, so the selecte
 run side by side, and each test then reports the outcome of its own.
 """
 
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from unittest import mock
 
@@ -14,7 +13,7 @@ from funnelhouse.operators import timeline
 from funnelhouse.plans.catalog import all_plans
 from funnelhouse.plans.plain_sql import stated_queries
 from funnelhouse.session import temporary_setting
-from tests.support import FEW_ROWS, assert_matches_sql, plan_of
+from tests.support import FEW_ROWS, assert_matches_sql, executed_plans
 
 
 def run_selected(request, check) -> dict[str, Future]:
@@ -37,7 +36,13 @@ def typical(request, spark, data_dir):
 
 
 @pytest.fixture(scope="class")
-def awkward(request, spark, awkward_dir):
+def plans():
+    with executed_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="class")
+def awkward(request, spark, awkward_dir, plans):
     with (
         temporary_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"),
         mock.patch.object(timeline, "HOT_KEY_ROWS", FEW_ROWS),
@@ -46,12 +51,13 @@ def awkward(request, spark, awkward_dir):
 
 
 @pytest.fixture(scope="class")
-def empty(request, spark, empty_dir):
-    def plan_and_rows(name: str) -> tuple[str, list]:
-        result = all_plans()[name](spark, empty_dir)
-        return plan_of(result), result.collect()
+def empty(request, spark, empty_dir, plans):
+    return run_selected(request, lambda name: all_plans()[name](spark, empty_dir).collect())
+
 
-    return run_selected(request, plan_and_rows)
+def assert_no_cross_joins_or_row_udfs(plans: list[str]) -> None:
+    forbidden = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    assert plans and [plan for plan in plans if any(node in plan for node in forbidden)] == []
 
 
 @pytest.mark.parametrize("name", stated_queries())
@@ -62,13 +68,14 @@ class TestTypicalTables:
 
 @pytest.mark.parametrize("name", stated_queries())
 class TestAwkwardTablesWithHotKeysInAnotherTimeZone:
-    def test_the_result_equals_the_plain_sql(self, awkward, name):
+    def test_the_result_equals_the_plain_sql(self, awkward, plans, name):
         awkward[name].result()
+        assert_no_cross_joins_or_row_udfs(plans)
 
 
 @pytest.mark.parametrize("name", all_plans())
 class TestEmptyTables:
-    def test_the_query_runs_without_cross_joins_or_row_udfs(self, empty, name):
-        plan, rows = empty[name].result()
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    def test_the_query_runs_without_cross_joins_or_row_udfs(self, empty, plans, name):
+        rows = empty[name].result()
+        assert_no_cross_joins_or_row_udfs(plans)
         assert len(rows) == {"raw_column_profile": 19, "publish_serving_tables": 3}.get(name, 0)

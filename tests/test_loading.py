@@ -8,9 +8,11 @@ from pyspark.errors import NumberFormatException
 
 from funnelhouse.jobs import daily_batch, loading, mart_refresh
 from funnelhouse.operators.mart import daily_campaign_kpi
+from funnelhouse.plans import warehouse
 from funnelhouse.schemas import ADS, LANDING_FILES, LANDING_LINES, LOAD_RUNS, PAYMENTS
 from funnelhouse.sources.landing import Landing
-from funnelhouse.sources.language_models import insight_writer
+from funnelhouse.sources.language_models import OFFLINE_TEMPLATE
+from funnelhouse.sources.store import Store
 from tests.support import (
     Stopped,
     ad,
@@ -110,6 +112,13 @@ def test_a_corrected_delivery_leaves_the_quarantine(spark, store):
     assert store.refused_lines.read().isEmpty()
 
 
+def test_a_rebuild_after_a_refresh_changes_nothing(spark, awkward_dir, tmp_path):
+    refreshed = warehouse.refresh_reloaded_days(spark, awkward_dir, tmp_path).collect()
+    store = Store(spark, tmp_path)
+    mart_refresh.rebuild_mart(store)
+    assert_same_rows(store.mart.read(), [row[:-1] for row in refreshed])
+
+
 def test_an_interrupted_refresh_is_finished_without_the_files(spark, history):
     loading.load_runs(history, *deliver(spark))
     with stopping_before_write("mart/daily_campaign_kpi"), pytest.raises(Stopped):
@@ -122,7 +131,7 @@ def test_an_interrupted_refresh_is_finished_without_the_files(spark, history):
     "table", ["raw/payment_events", "logs/loads", "logs/mart_refreshes", "mart/daily_insight"]
 )
 def test_the_batch_recovers_from_a_stop(spark, history, table):
-    arguments = (*deliver(spark), history.root, insight_writer(spark))
+    arguments = (*deliver(spark), history.root, OFFLINE_TEMPLATE)
     with stopping_before_write(table), pytest.raises(Stopped):
         daily_batch.run_daily_batch(*arguments)
 

@@ -9,7 +9,7 @@ from funnelhouse import session
 from funnelhouse.plans import kpis, warehouse
 from funnelhouse.plans.catalog import all_plans
 from funnelhouse.session import as_lookup, materialize, shared_folder, temporary_setting
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, executed_plans, plan_of, scans_of
 
 
 def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir):
@@ -19,6 +19,28 @@ def test_a_date_range_and_the_used_columns_reach_the_scan(spark, data_dir):
     assert "struct<event_date:string,campaign_id:string,cost:double,revenue:double>" in plan
 
 
+@pytest.mark.parametrize("name", ["last_click_attribution", "ordered_user_funnel"])
+def test_hot_keys_cost_one_scan_to_spot_them_and_no_other(spark, awkward_dir, many_hot_keys, name):
+    with executed_plans() as plans:
+        all_plans()[name](spark, awkward_dir).collect()
+    assert scans_of(plans, "event_ts", "event_type") == 2
+
+
+def test_the_quality_report_scans_each_feed_once_and_within_its_dates(spark, awkward_dir):
+    with executed_plans() as plans:
+        warehouse.daily_quality_report(spark, awkward_dir).collect()
+    assert scans_of(plans, "event_date") == "".join(plans).count("GreaterThanOrEqual(event_date") == 2
+
+
+def test_a_load_parses_its_lines_once_and_never_shuffles_them_by_file(spark, awkward_dir):
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with executed_plans() as plans:
+            warehouse.load_daily_files(spark, awkward_dir)
+        (parsing,) = [plan for plan in plans if "split(line_text" in plan]
+        for plan in (parsing, plan_of(warehouse.read_ad_event_files(spark, awkward_dir))):
+            assert "hashpartitioning(file_id" not in plan
+
+
 def test_the_stored_mart_is_pruned_by_day(spark, data_dir):
     one_day = warehouse.daily_campaign_kpi(spark, data_dir).where("event_date = '2026-02-15'")
     assert re.search("PartitionFilters:.*2026-02-15", plan_of(one_day))
