@@ -104,10 +104,16 @@ def multi_touch_attribution(ads: DataFrame, lookback: timedelta = LOOKBACK) -> D
     points = swept.where("edge = 0").unionByName(
         edges.where("sharers > 0"), allowMissingColumns=True
     )
-    # A sum cannot take back an infinity or a NaN, so those are counted while their span is open.
+    # Only decimals take back exactly what they added. A share too vast for them has a sum of its
+    # own, which like an infinity or a NaN counts only while its span is open.
+    share = finite("revenue") / F.expr("edge * sharers")
+    exact_share = share.try_cast("decimal(32, 12)")
+    is_vast = share.isNotNull() & exact_share.isNull()
     owed = {
         "conversions_each": sum_so_far(F.expr("edge * events / sharers")),
-        "revenue_each": sum_so_far(finite("revenue") / F.expr("edge * sharers")),
+        "revenue_each": sum_so_far(exact_share),
+        "vast_each": sum_so_far(F.when(is_vast, share)),
+        "open_vast": sum_so_far(F.when(is_vast, F.col("edge"))),
         "open_above": sum_so_far(F.expr("if(revenue >= double('inf'), edge, 0)")),
         "open_below": sum_so_far(F.expr("if(-revenue >= double('inf'), edge, 0)")),
     }
@@ -117,8 +123,9 @@ def multi_touch_attribution(ads: DataFrame, lookback: timedelta = LOOKBACK) -> D
         .selectExpr(
             "campaign_id",
             "events * conversions_each AS conversions",
-            """events * revenue_each + if(open_above > 0, double('inf'), 0)
-                                     - if(open_below > 0, double('inf'), 0) AS revenue""",
+            """events * (double(revenue_each) + if(open_vast > 0, vast_each, 0))
+               + if(open_above > 0, double('inf'), 0)
+               - if(open_below > 0, double('inf'), 0) AS revenue""",
         )
     )
     return (

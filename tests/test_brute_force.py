@@ -224,3 +224,15 @@ def test_unusable_revenue_reaches_only_the_campaigns_that_share_it(spark, revenu
     ]
     credits = attribution.multi_touch_attribution(ads_of(spark, rows))
     assert_same_rows(credits, [("early", 1.0, revenue), ("late", 1.0, 4.0)])
+
+
+@pytest.mark.parametrize("huge", [1e12, 1e17, 1e300])
+def test_a_small_credit_survives_a_huge_one(spark, huge):
+    rows = [
+        ad("click", at(days=-5), campaign_id="early"),
+        ad("conversion", at(), revenue=huge),
+        ad("click", at(days=1), campaign_id="late"),
+        ad("conversion", at(days=4), revenue=2.01),
+    ]
+    credits = attribution.multi_touch_attribution(ads_of(spark, rows))
+    assert_same_rows(credits, [("early", 1.0, huge), ("late", 1.0, 2.01)])
