@@ -1,62 +1,77 @@
 """How unusual each campaign day is, measured against the campaign's own habits."""
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import sums
 from funnelhouse.functions.numbers import finite
 from funnelhouse.learning.seasonality import with_weekday_index
-from funnelhouse.operators.mart import KEY, campaign_days
+from funnelhouse.operators.mart import KEY, MEASURES, campaign_days
 from funnelhouse.operators.ranking import leaders
 from funnelhouse.session import materialize
 
-# Each signal is an observed figure and what it should be proportional to. The success rate is
-# split into its two causes, so that one incident is not counted twice.
+
+class Signal(NamedTuple):
+    """An observed figure, and what it should be proportional to."""
+
+    observed: str
+    exposure: str
+    is_money: bool = False
+
+
+# The success rate is split into its two causes, so that one incident is not counted twice.
 SIGNALS = {
-    "impressions": ("impressions", "ad_weekday_index"),
-    "ctr": ("clicks", "impressions"),
-    "cvr": ("conversions", "clicks"),
-    "cost_per_click": ("ad_cost", "clicks"),
-    "revenue_per_conversion": ("ad_revenue", "conversions"),
-    "payments_total": ("payments_total", "payment_weekday_index"),
-    "payment_fail_rate": ("payments_failed", "payments_total"),
-    "payment_open_rate": ("payments_total - payments_success - payments_failed", "payments_total"),
-    "amount_per_payment": ("pay_amount_success", "payments_success"),
+    "impressions": Signal("impressions", "ad_weekday_index"),
+    "ctr": Signal("clicks", "impressions"),
+    "cvr": Signal("conversions", "clicks"),
+    "cost_per_click": Signal("ad_cost", "clicks", is_money=True),
+    "revenue_per_conversion": Signal("ad_revenue", "conversions", is_money=True),
+    "payments_total": Signal("payments_total", "payment_weekday_index"),
+    "payment_fail_rate": Signal("payments_failed", "payments_total"),
+    "payment_open_rate": Signal(
+        "payments_total - payments_success - payments_failed", "payments_total"
+    ),
+    "amount_per_payment": Signal("pay_amount_success", "payments_success", is_money=True),
 }
 
-MIN_OTHER_DAYS = 4
-
 _WEEKDAY_INDEXES = {"impressions": "ad_weekday_index", "payments_total": "payment_weekday_index"}
 
 # A count's square root has a variance of about 1/4. A few such days steady a short history.
 _PRIOR_DAYS = 4
 _PRIOR_VARIANCE = 0.25
+# How many days of evidence a campaign needs to get halfway to a weekday effect of its own.
+# Schedules make volumes differ widely by weekday, while rates seldom do.
+_VOLUME_WEEKDAY_PRIOR, _RATE_WEEKDAY_PRIOR = 0.25, 4.0
 
 
 def anomaly_scores(mart: DataFrame) -> DataFrame:
-    """Each campaign day's ``score``, and the ``signal`` that deviates most.
+    """A ``score`` for every day of each campaign's life, and the ``signal`` that deviates most.
 
     A signal's ``expected`` figure and its spread are learned from the campaign's other days, so an
-    outlier cannot hide itself. ``deviation`` is the gap between the square roots of ``observed``
-    and ``expected`` in units of that spread, which treats small and large campaigns alike. The
-    score is the length of the vector of deviations.
+    outlier cannot hide itself. A short history leans on the rate of all campaigns, and a campaign's
+    weekday effects lean on the shared ones. ``deviation`` is the gap between the square roots of
+    ``observed`` and ``expected`` in units of that spread, which treats small and large campaigns
+    alike. The score is the length of the vector of deviations.
     """
     history = Window.partitionBy("campaign_id", "signal")
-
-    def of_other_days(value: str) -> Column:
-        return F.expr(f"sum({value})").over(history) - F.expr(value)
+    same_weekday = Window.partitionBy("campaign_id", "signal", F.weekday("event_date"))
+    exposure, prior_exposure = F.col("exposure"), F.expr("unit / abs(pooled_rate)")
+    is_volume = F.col("signal").isin(*_WEEKDAY_INDEXES)
+    weekday_prior = F.when(is_volume, _VOLUME_WEEKDAY_PRIOR).otherwise(_RATE_WEEKDAY_PRIOR)
+    weekday_rate = _shrunk_rate(same_weekday, "own_rate", weekday_prior * exposure)
 
     gap = "signum(observed) * sqrt(abs(observed)) - signum(expected) * sqrt(abs(expected))"
-    variance = (of_other_days("gap * gap") + _PRIOR_DAYS * _PRIOR_VARIANCE) / (
-        of_other_days("1") + _PRIOR_DAYS
-    )
-    usual_rate = F.try_divide(of_other_days("observed"), of_other_days("exposure"))
+    squares = _of_other_days("gap * gap", history) + _PRIOR_DAYS * _PRIOR_VARIANCE * F.col("unit")
+    variance = squares / (_of_other_days("1", history) + _PRIOR_DAYS)
+    doubt = 1 + exposure / (_of_other_days("exposure", history) + prior_exposure)
     return (
-        _signals(materialize(campaign_days(mart)))
-        .withColumns({"expected": usual_rate * F.col("exposure"), "other_days": of_other_days("1")})
-        .where(f"other_days >= {MIN_OTHER_DAYS} AND expected IS NOT NULL")
+        _with_pooled_rates(_signals(materialize(campaign_days(mart))))
+        .withColumn("own_rate", _shrunk_rate(history, "pooled_rate", prior_exposure))
+        .withColumn("expected", weekday_rate * exposure)
         .withColumn("gap", F.expr(gap))
-        .withColumn("deviation", F.col("gap") / F.sqrt(variance))
+        .withColumn("deviation", F.col("gap") / F.sqrt(variance * doubt))
         .groupBy(KEY)
         .agg(
             F.expr("sqrt(sum(deviation * deviation)) AS score"),
@@ -72,19 +87,55 @@ def most_unusual(mart: DataFrame, count: int = 5) -> DataFrame:
     return leaders(anomaly_scores(mart), highest_first, count, per=["event_date"])
 
 
-def _signals(rows: DataFrame) -> DataFrame:
-    """One row per campaign day and signal that can be measured. The broadcast has one per day."""
+def _of_other_days(value: str, days: WindowSpec) -> Column:
+    return F.expr(f"sum({value})").over(days) - F.expr(value)
+
+
+def _shrunk_rate(days: WindowSpec, prior_rate: str, prior_exposure: Column) -> Column:
+    """The rate of the other ``days``, as if ``prior_exposure`` more had run at ``prior_rate``."""
+    observed = _of_other_days("observed", days) + F.col(prior_rate) * prior_exposure
+    return observed / (_of_other_days("exposure", days) + prior_exposure)
+
+
+def _with_pooled_rates(signals: DataFrame) -> DataFrame:
+    """Add each signal's rate over all campaigns, and the ``unit`` that one event adds to it."""
+    signals = materialize(signals)
+    money = [name for name, signal in SIGNALS.items() if signal.is_money]
+    pooled = (
+        signals.groupBy("signal")
+        .agg(F.expr("sum(observed) / sum(exposure) AS pooled_rate"))
+        .where("pooled_rate <> 0")
+        .withColumn("unit", F.when(F.col("signal").isin(money), F.abs("pooled_rate")).otherwise(1))
+    )
+    return signals.join(F.broadcast(pooled), "signal")
+
+
+def _calendar(rows: DataFrame) -> DataFrame:
+    """The days that have any data, numbered, with their weekday indexes."""
     days = rows.groupBy("event_date").agg(*sums(*_WEEKDAY_INDEXES))
     for volume, index in _WEEKDAY_INDEXES.items():
         # A day on which a whole feed is missing says nothing about any one campaign.
         days = with_weekday_index(days, volume, index)
         days = days.withColumn(index, F.expr(f"if({volume} > 0, {index}, 0)"))
+    numbered = days.withColumn("day_number", F.row_number().over(Window.orderBy("event_date")))
+    return F.broadcast(materialize(numbered.drop(*_WEEKDAY_INDEXES)))
+
+
+def _signals(rows: DataFrame) -> DataFrame:
+    """One row per signal that can be measured, and day from a campaign's first to its last."""
+    calendar = _calendar(rows)
     triples = ", ".join(
-        f"'{name}', double({observed}), double({exposure})"
-        for name, (observed, exposure) in SIGNALS.items()
+        f"'{name}', double({signal.observed}), double({signal.exposure})"
+        for name, signal in SIGNALS.items()
     )
     return (
-        rows.join(F.broadcast(days.drop(*_WEEKDAY_INDEXES)), "event_date")
+        rows.join(calendar, "event_date")
+        .groupBy("campaign_id")
+        .agg(F.expr("sequence(min(day_number), max(day_number)) AS life"))
+        .selectExpr("campaign_id", "explode(life) AS day_number")
+        .join(calendar, "day_number")
+        .join(rows, KEY, "left")
+        .withColumns({name: F.zeroifnull(name) for name in MEASURES})
         .selectExpr(*KEY, f"stack({len(SIGNALS)}, {triples}) AS (signal, observed, exposure)")
         .where((F.col("exposure") > 0) & F.isnotnull(finite("observed")))
     )

@@ -1,10 +1,9 @@
 """The expected click rate of a campaign on a device in a country."""
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.learning.logistic import Classifier, hash_width
+from funnelhouse.learning.logistic import Classifier, terms_of
 from funnelhouse.operators.mart import funnel_measures
 
 CELL = ["campaign_id", "device_os", "country"]
@@ -21,17 +20,16 @@ def fit(cells: DataFrame) -> Classifier:
 
     A cell is two weighted examples, so training never revisits the events.
     """
-    width = hash_width(cells, F.array(*CELL))
     outcomes = """stack(2, true, least(clicks, impressions), false, impressions - clicks)
                   AS (label, weight)"""
-    examples = _with_features(cells, width).selectExpr("features", outcomes)
-    return Classifier.fit(examples, width, prior_spread=0.5)
+    examples = _with_features(cells).selectExpr("terms", "numbers", outcomes)
+    return Classifier.fit(examples, prior_spread=0.5)
 
 
 def predict(classifier: Classifier, cells: DataFrame) -> DataFrame:
     """Add ``predicted_ctr``. A value that training never saw has no effect of its own."""
-    return classifier.predict(_with_features(cells, classifier.width), "predicted_ctr")
+    return classifier.predict(_with_features(cells), "predicted_ctr")
 
 
-def _with_features(cells: DataFrame, width: int) -> DataFrame:
-    return FeatureHasher(numFeatures=width, inputCols=CELL, outputCol="features").transform(cells)
+def _with_features(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"terms": terms_of(*CELL), "numbers": F.array()})

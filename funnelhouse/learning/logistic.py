@@ -1,75 +1,167 @@
-"""The logistic regression behind all the yes-or-no predictions."""
+"""The logistic regression behind all the yes-or-no predictions.
 
+A row is described by ``terms``, an array of texts such as its campaign or its words, and by
+``numbers``, an array of doubles. Every term has an effect of its own. The effects are a table that
+scoring joins, so there may be any number of them.
+"""
+
+import json
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.session import materialize
+from funnelhouse.schemas import DOUBLE, TEXT, schema_of
+from funnelhouse.session import (
+    MAX_BROADCAST_BYTES,
+    as_lookup,
+    materialize,
+    materialize_as_table,
+    scratch_folder,
+)
+from funnelhouse.sources.paths import SharedPath
+from funnelhouse.sources.tables import Table
+
+EFFECTS = schema_of(term=TEXT, effect=DOUBLE)
+# The optimiser broadcasts one double per term, and keeps a few dozen such vectors.
+TERMS_PER_FIT = MAX_BROADCAST_BYTES // 64
+UNTIL_CONVERGED = 2**31 - 1
 
 _CERTAINTY = 1e-9
-_SLOTS_PER_VALUE = 16
-_MIN_WIDTH, _MAX_WIDTH = 2**12, 2**22
+_SUMMARY_FILE = "model.json"
 
 
-def hash_width(rows: DataFrame, values: Column) -> int:
-    """How many coefficients the members of the array ``values`` need for collisions to be rare."""
-    members = rows.select(F.explode(values).alias("value"))
-    distinct = members.select(F.approx_count_distinct("value")).first()[0]
-    return min(max(2 ** (distinct * _SLOTS_PER_VALUE).bit_length(), _MIN_WIDTH), _MAX_WIDTH)
+def terms_of(*names: str) -> Column:
+    """The non-null values of some columns as terms, each marked with its column."""
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in names)))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model over a ``features`` vector."""
+    """A fitted model: an intercept, a slope for each number and the ``effects`` of the terms."""
 
-    model: LogisticRegressionModel
-
-    @property
-    def width(self) -> int:
-        return self.model.numFeatures
+    intercept: float
+    slopes: Sequence[float]
+    effects: DataFrame
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, width: int, prior_spread: float = 1.0, max_passes: int = 30
-    ) -> "Classifier":
-        """Fit on rows of ``features`` (of length ``width``), boolean ``label`` and ``weight``.
+    def fit(cls, examples: DataFrame, width: int = 0, prior_spread: float = 1.0) -> "Classifier":
+        """Fit, to convergence, on ``terms``, ``width`` ``numbers``, a boolean ``label``, a ``weight``.
 
         Coefficients get a normal prior with standard deviation ``prior_spread``, which pulls rare
-        values towards no effect and fades as data grows. One blank example of each class keeps
-        the fit defined when the data has one class or no rows.
+        terms towards no effect and fades as data grows. A vocabulary that is too large for one fit
+        is taken in blocks, each of which learns what the ones before it left unexplained.
         """
-        blanks = examples.sparkSession.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), width)), F.expr("double(id)"), F.lit(1.0)
-        )
-        typed = examples.selectExpr(
-            "features", "double(label) AS label", "double(weight) AS weight"
+        examples = materialize(
+            examples.where("weight > 0")
+            .groupBy(F.array_distinct("terms").alias("terms"), "numbers", "label")
+            .agg(F.expr("double(sum(weight)) AS weight"))
         )
-        training = materialize(typed.where("weight > 0").union(blanks))
-        total_weight = training.select(F.sum("weight")).first()[0]
-        regression = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=1 / (total_weight * prior_spread**2),
-            standardization=False,
-            maxIter=max_passes,
-            tol=1e-5,
-        )
-        return cls(regression.fit(training))
+        vocabulary = materialize(examples.selectExpr("explode(terms) AS term").distinct())
+        blocks = max(math.ceil(vocabulary.count() / TERMS_PER_FIT), 1)
+        fitted = None
+        for block in range(blocks):
+            terms = vocabulary.where(F.pmod(F.xxhash64("term"), blocks) == block)
+            fitted = _fit_block(examples, terms, width, prior_spread, fitted)
+        return fitted
 
     @classmethod
-    def load(cls, folder: str) -> "Classifier":
-        return cls(LogisticRegressionModel.load(str(folder)))
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """The newest version in ``folder`` that was saved to the end."""
+        summaries = SharedPath(spark, folder).glob(f"v*/{_SUMMARY_FILE}")
+        if not summaries:
+            raise FileNotFoundError(f"No model has been saved in {folder}")
+        version = SharedPath(spark, max(summaries).rpartition("/")[0])
+        summary = json.loads((version / _SUMMARY_FILE).read_text())
+        return cls(**summary, effects=Table(spark, version / "effects", EFFECTS).read())
 
     def save(self, folder: str) -> None:
-        """Keep the model in a folder that does not exist yet."""
-        self.model.save(str(folder))
+        """Add this model to ``folder`` as a new version. Readers switch once it is complete."""
+        spark = self.effects.sparkSession
+        root = SharedPath(spark, folder)
+        taken = [int(path.rpartition("/v")[2]) for path in root.glob("v[0-9]*")]
+        version = root / f"v{max(taken, default=0) + 1:09}"
+        Table(spark, version / "effects", EFFECTS).append(self.effects)
+        summary = {"intercept": self.intercept, "slopes": list(self.slopes)}
+        (version / _SUMMARY_FILE).write_marker(json.dumps(summary))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace ``features`` by the column ``name``: a probability strictly between 0 and 1."""
-        chance = vector_to_array(F.col("probability"))[1]
+        """Replace ``terms`` and ``numbers`` by ``name``: a probability strictly between 0 and 1."""
+        chance = F.expr("1 / (1 + exp(-log_odds))")
         bounded = F.greatest(F.lit(_CERTAINTY), F.least(chance, F.lit(1 - _CERTAINTY)))
-        kept = [column for column in rows.columns if column != "features"]
-        return self.model.transform(rows).select(*kept, bounded.alias(name))
+        kept = [column for column in rows.columns if column not in ("terms", "numbers")]
+        return self.with_log_odds(rows).select(*kept, bounded.alias(name))
+
+    def with_log_odds(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_odds``. A term that training never saw has no effect."""
+        linear = sum(slope * F.col("numbers")[at] for at, slope in enumerate(self.slopes))
+        summed = _over_terms(rows, self.effects, F.sum("effect").alias("log_odds"))
+        return summed.withColumn("log_odds", F.zeroifnull("log_odds") + linear + self.intercept)
+
+
+def _over_terms(rows: DataFrame, by_term: DataFrame, aggregate: Column) -> DataFrame:
+    """Add an aggregate over what ``by_term`` holds for a row's terms, once per distinct list."""
+    lists = rows.select("terms").distinct()
+    members = lists.selectExpr("terms", "explode(array_distinct(terms)) AS term")
+    totals = as_lookup(members.join(by_term, "term").groupBy("terms").agg(aggregate))
+    return rows.join(totals, "terms", "left")
+
+
+def _fit_block(
+    examples: DataFrame, terms: DataFrame, width: int, spread: float, earlier: Classifier | None
+) -> Classifier:
+    """Fit effects for a bounded set of ``terms``, with the ``earlier`` log odds as one more input."""
+    if earlier:
+        examples = earlier.with_log_odds(examples).withColumn("numbers", F.array("log_odds"))
+        width = 1
+    slot = F.row_number().over(Window.orderBy("term")) + (width - 1)
+    slots = materialize_as_table(terms.withColumn("slot", slot))
+    size = max(width + slots.count(), 1)
+    placed = _over_terms(examples, slots, F.sort_array(F.collect_list("slot")).alias("slots"))
+    model = _regress(placed, width, size, spread)
+
+    coefficients = model.coefficients.toArray()
+    by_slot = pyarrow.table({"slot": range(size), "effect": coefficients})
+    effects = slots.join(examples.sparkSession.createDataFrame(by_slot), "slot").drop("slot")
+    intercept, slopes = model.intercept, coefficients[:width].tolist()
+    if earlier:
+        (trust,) = slopes
+        intercept += trust * earlier.intercept
+        slopes = [trust * slope for slope in earlier.slopes]
+        effects = effects.union(earlier.effects.withColumn("effect", trust * F.col("effect")))
+    return Classifier(intercept, slopes, materialize_as_table(effects))
+
+
+def _regress(placed: DataFrame, width: int, size: int, spread: float) -> LogisticRegressionModel:
+    """One blank example of each class keeps the fit defined if the data has one class or no rows."""
+    spark = placed.sparkSession
+
+    def as_examples(rows: DataFrame, indices: str, values: str) -> DataFrame:
+        vector = f"struct(0Y AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+        return rows.selectExpr(f"{vector} AS features", "double(label) AS label", "weight")
+
+    real = as_examples(
+        placed.withColumn("slots", F.expr("coalesce(slots, array())")),
+        f"concat(array({', '.join(map(str, range(width)))}), slots)",
+        "concat(numbers, array_repeat(1D, size(slots)))",
+    )
+    blanks = spark.range(2, numPartitions=1).selectExpr("id AS label", "1D AS weight")
+    stored = real.sortWithinPartitions(*real.columns).union(as_examples(blanks, "array()", "array()"))
+    # No SQL function makes a sparse vector, but its stored form can be written and read as one.
+    path = f"{scratch_folder(spark, 'examples')}/rows"
+    stored.write.parquet(path)
+    schema = schema_of(features=VectorUDT(), label=DOUBLE, weight=DOUBLE)
+    training = spark.read.schema(schema).parquet(path)
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=1 / (training.select(F.sum("weight")).first()[0] * spread**2),
+        standardization=False,
+        maxIter=UNTIL_CONVERGED,
+    )
+    return regression.fit(training)

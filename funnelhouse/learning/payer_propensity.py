@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +49,17 @@ def users_as_of(days: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS)
         .agg(
             F.expr("sum(if(age > 0, ad_events, 0)) AS history_events"),
             F.expr(f"any(successes > 0 AND age <= 0 AND age > -{horizon_days}) AS paid"),
-            array_to_vector(F.array(*decayed)).alias("features"),
+            F.array(*decayed).alias("numbers"),
         )
         .where("history_events > 0")
+        .withColumn("terms", F.array().cast("array<string>"))
     )
 
 
 def fit(days: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> Classifier:
     """Learn from the last horizon before ``cutoff``, so that nothing later is used."""
     earlier = users_as_of(days, cutoff - timedelta(horizon_days), horizon_days)
-    examples = earlier.selectExpr("features", "paid AS label", "1 AS weight")
+    examples = earlier.selectExpr("terms", "numbers", "paid AS label", "1 AS weight")
     return Classifier.fit(examples, len(_SIGNALS) * len(_HALF_LIFE_DAYS))
 
 

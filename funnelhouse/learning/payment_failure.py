@@ -1,15 +1,14 @@
 """The chance that a payment attempt fails, from what is known when it is made."""
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import epoch_micros
 from funnelhouse.functions.numbers import finite
-from funnelhouse.learning.logistic import Classifier, hash_width
+from funnelhouse.learning.logistic import Classifier, terms_of
 from funnelhouse.operators.timeline import SLICE, max_so_far, running, slice_hot_keys
 
-_INPUTS = ["log_amount", "currency", "campaign_id", "hour", "previous_outcome"]
+_CATEGORIES = ["currency", "campaign_id", "hour", "previous_outcome"]
 
 
 def payment_attempts(payments: DataFrame) -> DataFrame:
@@ -40,16 +39,14 @@ def payment_attempts(payments: DataFrame) -> DataFrame:
 
 def fit(attempts: DataFrame) -> Classifier:
     """Learn from :func:`payment_attempts`."""
-    width = hash_width(attempts, F.array("currency", "campaign_id"))
-    examples = attempts.selectExpr(*_INPUTS, "failed AS label", "1 AS weight")
-    return Classifier.fit(_with_features(examples, width), width, prior_spread=0.5)
+    examples = _with_features(attempts).selectExpr("*", "failed AS label", "1 AS weight")
+    return Classifier.fit(examples, width=1, prior_spread=0.5)
 
 
 def predict(classifier: Classifier, attempts: DataFrame) -> DataFrame:
     """Add ``fail_probability`` to :func:`payment_attempts`."""
-    return classifier.predict(_with_features(attempts, classifier.width), "fail_probability")
+    return classifier.predict(_with_features(attempts), "fail_probability")
 
 
-def _with_features(attempts: DataFrame, width: int) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=width, inputCols=_INPUTS, outputCol="features")
-    return hasher.transform(attempts)
+def _with_features(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumns({"terms": terms_of(*_CATEGORIES), "numbers": F.array("log_amount")})

@@ -1,37 +1,24 @@
 """The chance that a model's SQL will be refused, from the question's words alone."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import find_all
-from funnelhouse.learning.logistic import Classifier, hash_width
-from funnelhouse.session import materialize
+from funnelhouse.learning.logistic import Classifier, terms_of
 
 
 def fit(audited: DataFrame) -> Classifier:
     """Learn from audited requests. Those with the same terms become one weighted example."""
-    examples = materialize(
-        _with_terms(audited)
-        .groupBy("terms", F.expr("NOT accepted AS label"))
-        .agg(F.expr("count(*) AS weight"))
-    )
-    width = hash_width(examples, F.col("terms"))
-    return Classifier.fit(_with_features(examples, width), width)
+    examples = _with_features(audited).selectExpr("*", "NOT accepted AS label", "1 AS weight")
+    return Classifier.fit(examples)
 
 
 def predict(classifier: Classifier, requests: DataFrame) -> DataFrame:
     """Add ``reject_probability`` to rows with a ``question`` and a ``model``."""
-    rows = _with_features(_with_terms(requests), classifier.width)
-    return classifier.predict(rows, "reject_probability")
+    return classifier.predict(_with_features(requests), "reject_probability")
 
 
-def _with_terms(requests: DataFrame) -> DataFrame:
+def _with_features(requests: DataFrame) -> DataFrame:
     """The model's name and the question's words in any script. Digits would add noise."""
-    model = F.array(F.concat(F.lit("model:"), "model"))
-    return requests.withColumn("terms", F.concat(model, find_all(F.lower("question"), r"\p{L}+")))
-
-
-def _with_features(rows: DataFrame, width: int) -> DataFrame:
-    hasher = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="features")
-    return hasher.transform(rows).drop("terms")
+    words = find_all(F.expr("lower(coalesce(question, ''))"), r"\p{L}+")
+    return requests.withColumns({"terms": F.concat(terms_of("model"), words), "numbers": F.array()})

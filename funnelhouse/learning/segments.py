@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.numbers import finite, ratio
+from funnelhouse.learning.logistic import UNTIL_CONVERGED
 from funnelhouse.operators.mart import funnel_measures
 from funnelhouse.session import materialize
 
@@ -47,5 +48,5 @@ def campaign_segments(ads: DataFrame, count: int = 5, seed: int = 1) -> DataFram
     if not scores:
         return traits.withColumn("segment", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=count, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    clustering = KMeans(k=count, seed=seed, maxIter=UNTIL_CONVERGED, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")

@@ -1,6 +1,6 @@
 """The learned models, each fitted on the days before a cutoff and tried on the days from it on.
 
-A fitted classifier is kept in ``<folder>/model``, where ``Classifier.load`` finds it.
+Each fit adds a version to ``<folder>/model``, where ``Classifier.load`` finds the newest.
 """
 
 from datetime import date
