@@ -10,7 +10,7 @@ from funnelhouse.functions.columns import total
 from funnelhouse.plans.common import work_folder
 from funnelhouse.schemas import FEEDS
 from funnelhouse.sources.inputs import read_table
-from funnelhouse.sources.streams import stream_table
+from funnelhouse.sources.streams import stream_in_batches, stream_table
 from funnelhouse.streaming import aggregates, entities, ingest
 
 
@@ -24,11 +24,12 @@ def stream_landing_ingest(
 
 
 def stream_daily_campaign_kpi(
-    spark: SparkSession, data_dir: str, min_batches: int = 3
+    spark: SparkSession, data_dir: str, folder: str | None = None, min_batches: int = 3
 ) -> DataFrame:
-    """Replay both event tables in several batches into a new mart, and return that mart."""
-    job = aggregates.LiveMart(spark, work_folder(spark, None))
-    return job.catch_up(*(stream_table(spark, data_dir, f.name, min_batches) for f in FEEDS))
+    """Stream both event tables in several batches into a stored mart, and return that mart."""
+    job = aggregates.LiveMart(spark, work_folder(spark, folder))
+    streams = [stream_in_batches(spark, data_dir, f.name, min_batches, job.root) for f in FEEDS]
+    return job.catch_up(*streams)
 
 
 def stream_hourly_funnel(

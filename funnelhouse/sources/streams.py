@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelhouse.session import scratch_folder
 from funnelhouse.sources.inputs import INPUT_SCHEMAS, read_table, table_path
 from funnelhouse.sources.paths import SharedPath
 
@@ -22,24 +21,35 @@ def stream_folder(
     return reader.parquet(str(folder))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
-    """An input table as a stream, read in place.
-
-    Only a table with too few files for ``min_batches`` is first copied into that many.
-    """
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """An input table as a stream, read in place."""
     path = table_path(data_dir, name)
-    files_per_batch = None
-    if min_batches > 1:
-        table = read_table(spark, data_dir, name)
-        files = len(table.inputFiles())
-        if files < min_batches:
-            path = f"{scratch_folder(spark, 'replay')}/{name}"
-            rows_per_file = math.ceil(table.count() / min_batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-            files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-        largest = FILES_PER_CORE * spark.sparkContext.defaultParallelism
-        files_per_batch = min(files // min_batches, largest)
     if not SharedPath(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     return stream_folder(spark, path, INPUT_SCHEMAS[name], files_per_batch)
+
+
+def stream_in_batches(
+    spark: SparkSession, data_dir: str, name: str, min_batches: int, folder: str
+) -> DataFrame:
+    """An input table as a stream of at least ``min_batches`` batches, if it has that many rows.
+
+    A table with too few files is relayed into smaller ones under ``folder``. The relay is a stream
+    with a checkpoint of its own, so a later call copies only what is new and gives the same source.
+    """
+    table, relay = read_table(spark, data_dir, name), SharedPath(spark, f"{folder}/relay/{name}")
+    files = len(table.inputFiles())
+    if files >= min_batches and not relay.exists():
+        largest = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        return stream_table(spark, data_dir, name, min(files // min_batches, largest))
+    writer = stream_table(spark, data_dir, name).writeStream.trigger(availableNow=True)
+    writer.start(
+        f"{relay}/files",
+        "parquet",
+        checkpointLocation=f"{relay}/checkpoint",
+        maxRecordsPerFile=math.ceil(table.count() / min_batches),
+    ).awaitTermination()
+    return stream_folder(spark, f"{relay}/files", table.schema, files_per_batch=1)

@@ -1,9 +1,12 @@
-"""Streams that follow single conversions, orders and visits, whose events come in any order."""
+"""Streams that follow single conversions, orders and visits, whose events come in any order.
+
+A micro-batch shuffles and writes only the keys that occur in it, however late its rows are.
+"""
 
 import math
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import storage_day
@@ -13,13 +16,13 @@ from funnelhouse.operators.payments import attempts_as_orders, merge_orders
 from funnelhouse.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, schema_of
 from funnelhouse.session import cached
 from funnelhouse.sources.tables import Days, DayTable, day_of, distinct_days
-from funnelhouse.streaming.job import Rewrite, StreamJob, rewrite_once, unseen_rows
+from funnelhouse.streaming.changes import ChangeTable, keys_of
+from funnelhouse.streaming.job import StreamJob
 
 CLICKS_AND_CONVERSIONS = schema_of(user_id=TEXT, ad_id=TEXT, event_ts=TIME, event_type=TEXT)
 MATCHES = schema_of(
     user_id=TEXT, ad_id=TEXT, conversion_ts=TIME, click_ts=TIME, delay_seconds=LONG
 )
-ATTEMPTS = schema_of(order_id=TEXT, event_ts=TIME, status=TEXT)
 ORDERS = schema_of(
     order_id=TEXT,
     attempts=LONG,
@@ -40,98 +43,102 @@ SESSIONS = schema_of(
     ad_cost=DOUBLE,
 )
 
+_LONG_VISIT = timedelta(days=1)
+
 
 class ClickConversionMatch(StreamJob):
     """Links each conversion to the latest click before it, even one that arrives afterwards.
 
-    Clicks and conversions are logged, and the matches of each affected day are derived from the
-    log. A replay logs its rows twice, which changes no match.
+    Clicks and conversions are logged, and the matches of a batch's users and ads are derived again
+    from the days around its rows. A replay logs its rows twice, which changes no match.
     """
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = CLICK_TO_CONVERSION):
         super().__init__(spark, root)
         self.within = within
         self.log = DayTable(spark, f"{self.root}/log", CLICKS_AND_CONVERSIONS, day_of("event_ts"))
-        self.matches = DayTable(spark, f"{self.root}/matches", MATCHES, day_of("conversion_ts"))
+        key, day = ["user_id", "ad_id", "conversion_ts"], day_of("conversion_ts")
+        self.matches = ChangeTable(spark, f"{self.root}/matches", MATCHES, key, day)
 
     def prepare(self, ads: DataFrame) -> DataFrame:
         return ads.where("event_type IN ('click', 'conversion')").select(self.log.columns).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.matches.compact_if_due(batch_id)
+        reach = [timedelta(days) for days in range(math.ceil(self.within / timedelta(1)) + 1)]
         with cached(batch.distinct()) as arrived:
             self.log.append(arrived)
-            touched = distinct_days(arrived, self.log.day)
-        reach = [timedelta(days) for days in range(math.ceil(self.within / timedelta(1)) + 1)]
-        affected = {day + step for day in touched for step in reach}
-        events = self.log.read({day - step for day in affected for step in reach})
-        matches = click_before_conversion(events, self.within)
-        self.matches.replace_days(matches.where(self.matches.day.isin(affected)))
+            affected = {day + step for day in distinct_days(arrived, self.log.day) for step in reach}
+            nearby = self.log.read({day - step for day in affected for step in reach})
+            pairs = keys_of(arrived, "user_id", "ad_id")
+            with cached(nearby.join(pairs, pairs.columns, "left_semi")) as events:
+                matches = click_before_conversion(events, self.within)
+                self.matches.record(batch_id, matches.where(self.matches.versions.day.isin(affected)))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
 class OrderStatus(StreamJob):
-    """Keeps one row per order, stored under the day of its first attempt.
+    """Keeps one row per order, which may be retried at any age.
 
-    A log of the distinct attempts tells new ones from redelivered ones. It is extended last, so a
-    replay that has yet to stage the orders still sees the batch's attempts as new.
+    Spark's state store tells new attempts from redelivered ones and holds each order's figures, so
+    a batch looks up its own orders and never reads the stored table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.attempts = DayTable(spark, f"{self.root}/attempts", ATTEMPTS, day_of("event_ts"))
-        self.orders = DayTable(spark, f"{self.root}/orders", ORDERS, day_of("first_ts"))
+        path = f"{self.root}/orders"
+        self.orders = ChangeTable(spark, path, ORDERS, ["order_id"], day_of("first_ts"))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return payments.select(self.attempts.columns).dropna()
+        attempts = payments.select("order_id", "event_ts", "status").dropna().dropDuplicates()
+        return merge_orders(attempts_as_orders(attempts))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(unseen_rows(self.attempts, batch)) as attempts:
-            rewrite_once(self.orders, batch_id, lambda: self._merge(attempts_as_orders(attempts)))
-            self.attempts.append(attempts)
-
-    def _merge(self, updates: DataFrame) -> Rewrite:
-        """An order may be retried at any age, so its day is looked up among all order ids."""
-        known = self.orders.read().join(updates.select("order_id").distinct(), "order_id")
-        days = distinct_days(known.unionByName(updates), self.orders.day)
-        return merge_orders(self.orders.read(days).unionByName(updates)), days
+        self.orders.compact_if_due(batch_id)
+        self.orders.record(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.orders.read()
 
 
 class UserSessions(StreamJob):
-    """Keeps each user's visits, open ones included, stored under the day on which they end."""
+    """Keeps each user's visits, open ones included.
+
+    A visit is stored under the day on which it ends. The few that last over a day are stored under
+    no day, so that a late row need not search all later days for a visit that spans it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = sessions.SESSION_GAP):
         super().__init__(spark, root)
         self.gap = gap
-        self.sessions = DayTable(spark, f"{self.root}/sessions", SESSIONS, day_of("session_end"))
+        key = ["user_id", "session_start", "session_end"]
+        self.sessions = ChangeTable(spark, f"{self.root}/sessions", SESSIONS, key, _session_day)
 
     def prepare(self, ads: DataFrame) -> DataFrame:
         return ads.select("user_id", "event_ts", "event_type", "cost")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.sessions
+        table.compact_if_due(batch_id)
         with cached(sessions.session_pieces(batch, self.gap)) as pieces:
-            rewrite_once(self.sessions, batch_id, lambda: self._merge(pieces))
-
-    def _merge(self, pieces: DataFrame) -> Rewrite:
-        days = self._affected_days(pieces)
-        return sessions.merge_sessions(self.sessions.read(days).unionByName(pieces), self.gap), days
-
-    def _affected_days(self, pieces: DataFrame) -> Days:
-        """The days within a gap of a new piece, and the end days of sessions that span those."""
+            stored = table.before(batch_id, self._days_near(pieces), keys_of(pieces, "user_id"))
+            merged = sessions.merge_sessions(stored.unionByName(pieces), self.gap)
+            with cached(stored), cached(merged):
+                changed = merged.join(stored, [*table.key, "event_count"], "left_anti")
+                table.record(batch_id, changed, stored.join(merged, table.key, "left_anti"))
+
+    def _days_near(self, pieces: DataFrame) -> Days:
+        """Where the visits are stored that may come within a gap of a new piece."""
         first = storage_day(F.col("session_start") - self.gap)
-        last = storage_day(F.col("session_end") + self.gap)
-        near = distinct_days(pieces, F.explode(F.sequence(first, last)))
-        earliest = min(near, default=date.max)
-        later = [day for day in self.sessions.days() if day > earliest and day not in near]
-        if not later:
-            return near
-        start_day = storage_day("session_start")
-        spans_one = F.exists(F.lit(near), lambda day: day.between(start_day, self.sessions.day))
-        return near + distinct_days(self.sessions.read(later).where(spans_one), self.sessions.day)
+        last = storage_day(F.col("session_end") + self.gap + _LONG_VISIT)
+        return [None, *distinct_days(pieces, F.explode(F.sequence(first, last)))]
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _session_day() -> Column:
+    is_short = F.col("session_end") <= F.col("session_start") + _LONG_VISIT
+    return F.when(is_short, storage_day("session_end"))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.columns import total
-from funnelhouse.functions.dates import parse_day
 from funnelhouse.operators import deliveries
 from funnelhouse.schemas import ADS, FEEDS, LONG, TEXT, Feed, schema_of
-from funnelhouse.session import cached, run_together
-from funnelhouse.sources.tables import BatchTable, DayTable
-from funnelhouse.streaming.job import StreamJob, unseen_rows
+from funnelhouse.session import as_lookup, cached, run_together
+from funnelhouse.sources.tables import BatchTable
+from funnelhouse.streaming.job import StreamJob
 
 _ORIGIN = schema_of(file_id=LONG, file_name=TEXT, line_id=LONG)
 QUARANTINED_LINES = StructType([*_ORIGIN, *schema_of(line_text=TEXT, problem=TEXT)])
@@ -35,7 +34,7 @@ class LandingIngest(StreamJob):
         return BatchTable(self.spark, f"{self.root}/{feed.name}", schema)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        parsed = deliveries.parse_lines(deliveries.read_headers(self.files), lines)
+        parsed = deliveries.parse_lines(as_lookup(deliveries.read_headers(self.files)), lines)
         return parsed.withColumn("line_text", F.expr("if(problem IS NULL, NULL, line_text)"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,15 +63,20 @@ class LandingIngest(StreamJob):
 class DistinctAdEvents(StreamJob):
     """Stores each distinct ad event once, however much later a copy arrives.
 
-    A replayed batch needs no care of its own: what it stored before now counts as a copy.
+    Spark's state store knows the events so far, so a batch never reads the stored table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = DayTable(spark, f"{self.root}/{ADS.name}", ADS.schema, parse_day)
+        self.events = BatchTable(spark, f"{self.root}/{ADS.name}", ADS.schema)
+
+    def prepare(self, ads: DataFrame) -> DataFrame:
+        # The state compares bytes, so zero and NaN must each have one spelling.
+        money = {name: F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in ("cost", "revenue")}
+        return ads.select(ADS.columns).withColumns(money).dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(unseen_rows(self.events, batch))
+        self.events.put(batch.sortWithinPartitions("event_date"), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -1,25 +1,35 @@
 """What the streaming jobs share.
 
-A watermark bounds Spark's state store by dropping late rows, and here rows arrive weeks late and
-must all count. So the jobs keep their state in day-partitioned tables instead: a micro-batch
-reads and rewrites only the days it touches, and executors hold nothing between batches.
+A watermark bounds Spark's state by dropping late rows, and here rows arrive weeks late and must
+all count. So no job has one. Small aggregates live in day-partitioned tables, of which a
+micro-batch rewrites the days it touches. State per event or order lives in RocksDB, on disk, and
+state per user in tables that a batch only appends to.
 """
 
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.session import cached, fits_broadcast
+from funnelhouse.session import cached, temporary_setting
 from funnelhouse.sources.tables import Days, DayTable, Table, distinct_days
 
 # The whole new content of some days of a table, and those days.
 Rewrite = tuple[DataFrame, Days]
 
+# With a changelog, a batch uploads only the state that it changed. No disk is reserved in advance.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under one ``root`` folder."""
@@ -29,7 +39,7 @@ class StreamJob(ABC):
         self.root = str(root).rstrip("/")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the job, which runs ahead of :meth:`apply`."""
+        """The streaming plan, whose new and updated rows :meth:`apply` gets."""
         return stream
 
     @abstractmethod
@@ -42,10 +52,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+        with ExitStack() as settings:
+            for name, value in STATE_SETTINGS.items():
+                settings.enter_context(temporary_setting(self.spark, name, value))
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the :meth:`result`."""
@@ -82,20 +95,3 @@ def accumulate(
 
     with cached(delta):
         return rewrite_once(table, batch_id, compute)
-
-
-def unseen_rows(table: DayTable, rows: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``table`` lacks, null being equal to null.
-
-    Copies share a day, so only the days of ``rows`` are searched. For a small batch, its row hashes
-    pick the candidates, so that those whole days are not shuffled.
-    """
-    distinct = rows.select(table.columns).distinct()
-    if not table.days():
-        return distinct
-    stored = table.read(distinct_days(rows, table.day))
-    row_hash = F.xxhash64(*table.columns)
-    hashes = rows.select(row_hash.alias("row_hash"))
-    if fits_broadcast(hashes):
-        stored = stored.join(F.broadcast(hashes), row_hash == F.col("row_hash"), "left_semi")
-    return distinct.subtract(stored)

@@ -1,25 +1,31 @@
 """Streams give the batch result whatever the arrival order, the batch sizes and the stops."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from funnelhouse.plans import live
 from funnelhouse.schemas import ADS, PAYMENTS
-from funnelhouse.sources.inputs import INPUT_SCHEMAS, read_table
-from funnelhouse.sources.streams import stream_folder, stream_table
-from funnelhouse.streaming import aggregates, entities, ingest
+from funnelhouse.session import temporary_setting
+from funnelhouse.sources.inputs import INPUT_SCHEMAS
+from funnelhouse.sources.streams import stream_folder
+from funnelhouse.streaming import aggregates, changes, entities, ingest
 from tests.awkward import awkward_tables
 from tests.support import (
     ad,
+    ads_of,
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     at,
     connect,
+    executed_plans,
     payment,
     stopping_before_write,
 )
@@ -32,6 +38,8 @@ JOBS = {
     "stream_click_conversion_match": (entities.ClickConversionMatch, ["ad_events"]),
     "stream_order_status": (entities.OrderStatus, ["payment_events"]),
     "stream_user_sessions": (entities.UserSessions, ["ad_events"]),
+    "stream_dedup_ad_events": (ingest.DistinctAdEvents, ["ad_events"]),
+    "stream_landing_ingest": (ingest.LandingIngest, ["landing_lines", "landing_files"]),
 }
 
 
@@ -40,7 +48,7 @@ class Inbox:
 
     def __init__(self, spark, folder, table: str):
         self.schema = INPUT_SCHEMAS[table]
-        self.folder = folder / table
+        self.folder = folder / f"{table}.parquet"
         self.folder.mkdir()
         self.stream = stream_folder(spark, self.folder, self.schema, files_per_batch=1)
 
@@ -50,60 +58,48 @@ class Inbox:
         return self
 
 
-def run_with_a_stop(spark, folder, make_job, tables: list[str]):
-    """Stream shuffled thirds of the tables, stopping when the second is stored but uncommitted."""
-    streams = []
+@pytest.mark.parametrize("name", JOBS)
+def test_a_replayed_batch_counts_once(spark, tmp_path, awkward_dir, monkeypatch, name):
+    """Streams shuffled thirds of the tables, stopping when the second is stored but uncommitted."""
+    job, tables = JOBS[name]
     for table in tables:
         rows = awkward_tables()[table]
         random.Random(1).shuffle(rows)
-        inbox = Inbox(spark, folder, table)
+        inbox = Inbox(spark, tmp_path, table)
         for third in range(3):
             inbox.deliver(rows[third::3])
-        streams.append(inbox.stream)
-
-    job = make_job(spark, folder / "job")
+    monkeypatch.setattr(
+        "funnelhouse.sources.streams.stream_folder", lambda *source: stream_folder(*source[:3], 1)
+    )
+    monkeypatch.setattr(changes, "COMPACTION_INTERVAL", 1)
     apply = job.apply
 
-    def apply_then_stop(batch, batch_id):
-        apply(batch, batch_id)
+    def apply_then_stop(self, batch, batch_id):
+        apply(self, batch, batch_id)
         if batch_id == 1:
             raise InterruptedError("stopped on purpose")
 
-    job.apply = apply_then_stop
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        job.catch_up(*streams)
-    return make_job(spark, folder / "job").catch_up(*streams)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_a_replayed_batch_counts_once(spark, tmp_path, awkward_dir, name):
-    assert_matches_sql(run_with_a_stop(spark, tmp_path, *JOBS[name]), name, awkward_dir)
-
-
-def test_replayed_landing_lines_are_stored_once(spark, tmp_path, awkward_dir):
-    files = read_table(spark, awkward_dir, "landing_files")
-    result = run_with_a_stop(
-        spark, tmp_path, lambda *place: ingest.LandingIngest(*place, files), ["landing_lines"]
-    )
-    assert_matches_sql(result, "stream_landing_ingest", awkward_dir)
-
-
-def test_copies_are_dropped_across_batches_and_restarts(spark, tmp_path, awkward_dir):
-    stored = run_with_a_stop(spark, tmp_path, ingest.DistinctAdEvents, ["ad_events"])
-    distinct = connect(awkward_dir).sql("SELECT DISTINCT * FROM ad_events")
-    assert_same_rows(stored, distinct.fetchall())
+    with mock.patch.object(job, "apply", apply_then_stop):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            getattr(live, name)(spark, tmp_path, tmp_path / "job")
+    assert_matches_sql(getattr(live, name)(spark, tmp_path, tmp_path / "job"), name, awkward_dir)
+    if job is ingest.DistinctAdEvents:
+        distinct = connect(awkward_dir).sql("SELECT DISTINCT * FROM ad_events")
+        assert_same_rows(job(spark, tmp_path / "job").result(), distinct.fetchall())
 
 
-def test_files_left_by_a_crashed_write_are_never_published(spark, tmp_path):
-    job = ingest.DistinctAdEvents(spark, tmp_path / "job")
-    leftovers = Path(job.events.path, "_temporary/0/task_1_0001_m_000000/day=2026-02-16")
+def test_files_left_by_a_crashed_write_are_never_published(spark, store):
+    table = store.raw(ADS)
+    leftovers = Path(table.path, "_temporary/0/task_1_0001_m_000000/day=2026-02-16")
     leftovers.mkdir(parents=True)
     pyarrow.parquet.write_table(arrow_table([ad()], ADS.schema), leftovers / "part-0.parquet")
-    assert_same_rows(job.catch_up(Inbox(spark, tmp_path, ADS.name).deliver([ad()]).stream), [ad()])
+    table.append(ads_of(spark, [ad()]))
+    assert_same_rows(table.read(), [ad()])
 
 
-@pytest.mark.parametrize("table", ["orders_staged", "orders", "attempts"])
-def test_orders_survive_a_stop_inside_a_batch(spark, tmp_path, table):
+@pytest.mark.parametrize("table", ["orders_staged", "orders"])
+def test_orders_survive_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(changes, "COMPACTION_INTERVAL", 1)
     inbox = Inbox(spark, tmp_path, PAYMENTS.name)
     job = entities.OrderStatus(spark, tmp_path / "job")
     job.catch_up(inbox.deliver([payment("success")]).stream)
@@ -114,6 +110,41 @@ def test_orders_survive_a_stop_inside_a_batch(spark, tmp_path, table):
     assert_same_rows(job.catch_up(inbox.stream), expected)
 
 
+@pytest.mark.parametrize(
+    "name, table, most_written",
+    [
+        ("stream_click_conversion_match", "matches", 1),
+        ("stream_order_status", "orders", 1),
+        ("stream_user_sessions", "sessions", 2),
+        ("stream_dedup_ad_events", "ad_events", 1),
+    ],
+)
+def test_a_small_late_batch_neither_shuffles_nor_rewrites_other_keys(
+    spark, tmp_path, name, table, most_written
+):
+    if name == "stream_order_status":
+        history = [payment(order_id=f"O{number}") for number in range(500)]
+        late = payment("failed", at(minutes=-5))
+    else:
+        history = [ad("conversion", user_id=str(number)) for number in range(500)]
+        late = ad("click", at(minutes=-5))
+    inbox, folder = Inbox(spark, tmp_path, *JOBS[name][1]).deliver(history), tmp_path / "job"
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        getattr(live, name)(spark, tmp_path, folder)
+        before = set((folder / table).rglob("*.parquet"))
+        inbox.deliver([late])
+        with executed_plans() as plans:
+            getattr(live, name)(spark, tmp_path, folder)
+
+    after = set((folder / table).rglob("*.parquet"))
+    assert before < after
+    assert sum(pyarrow.parquet.read_metadata(file).num_rows for file in after - before) == most_written
+    for plan in plans:
+        for scan in re.finditer(r"FileScan parquet \[[^\]]*\bday#", plan):
+            above = plan[: scan.start()]
+            assert above.rfind("BroadcastHashJoin") > above.rfind("Exchange hashpartitioning")
+
+
 def test_later_successes_withdraw_an_alert(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PAYMENTS.name)
     job = aggregates.FailureAlerts(spark, tmp_path / "job")
@@ -149,8 +180,12 @@ def test_a_batch_leaves_other_days_alone(spark, tmp_path):
     assert before and before < set(tmp_path.glob("job/hours/*/*"))
 
 
-def test_a_table_of_one_file_can_be_replayed_in_several_batches(spark, tmp_path, awkward_dir):
-    job = ingest.DistinctAdEvents(spark, tmp_path)
-    query = job.start(stream_table(spark, awkward_dir, ADS.name, min_batches=3), availableNow=True)
-    query.awaitTermination()
-    assert query.lastProgress.batchId == 2
+def test_a_table_of_one_file_comes_in_several_batches_and_resumes(spark, tmp_path):
+    ads = Inbox(spark, tmp_path, ADS.name).deliver([ad()] * 9)
+    Inbox(spark, tmp_path, PAYMENTS.name).deliver([payment()] * 3)
+    with stopping_before_write("_staged"), pytest.raises(StreamingQueryException):
+        live.stream_daily_campaign_kpi(spark, tmp_path, tmp_path / "job")
+    ads.deliver([ad()])
+    mart = live.stream_daily_campaign_kpi(spark, tmp_path, tmp_path / "job")
+    assert_same_rows(mart.select("impressions", "payments_total"), [(10, 3)])
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 4
