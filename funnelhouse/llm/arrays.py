@@ -165,7 +165,9 @@ class WordCache:
         return Ragged.of_lists(self._ids.take(entry))
 
     def _learn(self, words: pa.Array) -> None:
-        encoded = self._encode(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode(
+            words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        )
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, encoded.to_arrow()])
         self._age = np.concatenate([self._age, np.zeros(len(words), np.int32)])

@@ -1,8 +1,9 @@
 """Formatting conversations as training text with a loss mask, and reading the result back.
 
-The input has one row per turn: integers ``conv_id`` and ``turn``, and strings ``role`` and ``text``.
-Turns are ordered by number, null last, then by role and text; repeated rows all count. A null role
-or text is empty, rows without ``conv_id`` form one conversation, and other columns are ignored.
+The input has one row per turn: integers ``conv_id`` and ``turn``, and strings ``role`` and
+``text``. Turns are ordered by number, null last, then by role and text; repeated rows all count. A
+null role or text is empty, rows without ``conv_id`` form one conversation, and other columns are
+ignored.
 """
 
 import hashlib
@@ -43,8 +44,8 @@ def format_conversations(
     No conversation is refused. ``order_errors`` counts the turns that the template's state machine
     does not allow, and ``finished`` says whether it stands in a final state after the row's turns.
 
-    A conversation of up to ``turns_per_part`` turns is one row. A longer one is spread over tasks by
-    turn number and comes in several rows, which ``turns_before`` orders and ``is_last`` ends.
+    A conversation of up to ``turns_per_part`` turns is one row. A longer one is spread over tasks
+    by turn number and comes in several rows, which ``turns_before`` orders and ``is_last`` ends.
     """
     sliced = _in_slices(turns, turns_per_part)
     schema = StructType.fromDDL(PART_COLUMNS)
@@ -108,7 +109,10 @@ def _slice_headers(sliced: DataFrame) -> DataFrame:
     return (
         sliced.where("slice IS NOT NULL")
         .groupBy("conv_id", "slice")
-        .agg(F.count("*").alias("n_turns"), F.max(F.struct("turn", "role"))["role"].alias("last_role"))
+        .agg(
+            F.count("*").alias("n_turns"),
+            F.max(F.struct("turn", "role"))["role"].alias("last_role"),
+        )
         .select("conv_id", "slice", header.alias("header"), F.lit("").alias("text"))
     )
 

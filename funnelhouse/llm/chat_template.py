@@ -25,9 +25,9 @@ class ChatTemplate:
     by ``escape`` and its number, and ``escape`` itself is doubled. So no text can forge a turn, and
     the original is always recoverable.
 
-    A role leads to the same state wherever it is allowed. After a turn out of order the machine goes
-    on from that state, and after an unknown role it starts afresh. The state is therefore known from
-    the last role alone, which lets a long conversation be checked in independent slices.
+    A role leads to the same state wherever it is allowed. After a turn out of order the machine
+    goes on from that state, and after an unknown role it starts afresh. The state is therefore
+    known from the last role alone, which lets a long conversation be checked in independent slices.
     """
 
     turn_start: str = "<turn>"

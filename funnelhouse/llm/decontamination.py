@@ -45,7 +45,8 @@ class Containment:
     miss_probability: float = 1e-9
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_probability < 1:
+        are_shares = 0 < self.threshold <= 1 and 0 < self.miss_probability < 1
+        if self.shingle_words < 1 or not are_shares:
             raise ValueError("A shingle needs a word, and both shares lie between 0 and 1.")
 
     def permutations(self, item_size: int, window: int) -> int:
@@ -62,7 +63,9 @@ def plain_words(texts: pa.Array) -> Ragged:
     return words.substitute(word_hashes(plain))
 
 
-def _window_minima(sets: Ragged, window: int, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _window_minima(
+    sets: Ragged, window: int, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of ``count`` permutations: every window's MinHash value, and whose window it is."""
     windows = -(-sets.sizes // window)
     owners = np.repeat(np.arange(len(windows)), windows)
@@ -97,7 +100,9 @@ class _SizePartition:
             first = np.searchsorted(known, values[passed])
             hits = np.searchsorted(known, values[passed], side="right") - first
             pairs.append(np.repeat(owners[passed], hits) * len(items) + items[ranges(first, hits)])
-        return (divmod(pair, len(self.item_ids)) for pair in np.unique(np.concatenate(pairs)).tolist())
+        return (
+            divmod(pair, len(self.item_ids)) for pair in np.unique(np.concatenate(pairs)).tolist()
+        )
 
 
 class BenchmarkIndex:
@@ -153,10 +158,14 @@ def benchmark_matches(
     blocks = math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 1) / index_bytes)
     texts = ids_and_texts(docs).select(row_key().alias("row_key"), "text")
     found = [
-        _search_block(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block), rule)
+        _search_block(
+            texts, items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block), rule
+        )
         for block in range(blocks)
     ]
-    return reduce(DataFrame.union, found).select("row_key.doc_id", "item_id", "containment", "row_key")
+    return reduce(DataFrame.union, found).select(
+        "row_key.doc_id", "item_id", "containment", "row_key"
+    )
 
 
 def _search_block(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
@@ -199,7 +208,9 @@ def contamination_report(
     return (
         docs.select(row_key().alias("row_key"))
         .join(summary, "row_key", "left")
-        .select("row_key.doc_id", F.isnotnull("n_items").alias("contaminated"), *summary.columns[1:])
+        .select(
+            "row_key.doc_id", F.isnotnull("n_items").alias("contaminated"), *summary.columns[1:]
+        )
         .fillna(0, summary.columns[1:])
     )
 

@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers and track each character's origin."""
 
 import re
 import unicodedata
@@ -39,7 +39,7 @@ _MAILBOX_LENGTH = 64
 
 @dataclass
 class Alignment:
-    """The edits of one pass: their starts in the output, and there and in the source their extent."""
+    """The edits of one pass. An extent is an edit's end in the output and its source span."""
 
     starts: list[int] = field(default_factory=list)
     extents: list[tuple[int, int, int]] = field(default_factory=list)

@@ -166,7 +166,9 @@ def _siblings_in_article(core: Node) -> list[Node]:
     siblings = core.parent.elements()
     found = [sibling for sibling in siblings if _are_twins(sibling, core)]
     if not core.has_headline:
-        earlier = (node for sibling in siblings[: siblings.index(core)] for node in sibling.subtree())
+        earlier = (
+            node for sibling in siblings[: siblings.index(core)] for node in sibling.subtree()
+        )
         found += [node for node in earlier if node.tag == "h1" and not node.link_chars][-1:]
     return found
 

@@ -14,8 +14,8 @@ def _names(text: str) -> frozenset[str]:
 # HTML elements by kind.
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 INLINE = _names(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp
-    small span strike strong sub sup time tt u var wbr"""
+    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
+    samp small span strike strong sub sup time tt u var wbr"""
 )
 TEXT_BLOCKS = _names("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address summary br hr")
 NOT_PROSE = _names(
@@ -40,10 +40,10 @@ CHROME_ROLES = _names(
 )
 CHROME_WORDS = _names(
     """ad ads adsense adsbygoogle advert adverts advertisement advertising banner breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo
-    recommended related replies reply share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending"""
+    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header
+    login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup
+    promo recommended related replies reply share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending"""
 )
 # Words that may stand beside those in an id. Any other makes the id a heading's anchor.
 LAYOUT_WORDS = _names(

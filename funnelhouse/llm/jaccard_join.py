@@ -55,15 +55,21 @@ class JaccardJoin:
         )
         copied = sets.where("doc_id < last").selectExpr("digest", "doc_id AS first")
         representative = F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id"))
-        self._rows = rows.join(copied, "digest", "left").withColumn("representative", representative)
+        self._rows = rows.join(copied, "digest", "left").withColumn(
+            "representative", representative
+        )
 
         copies = as_lookup(self._rows.where("doc_id > representative").select("row_key"))
-        texts = texts.where("doc_id IS NOT NULL").join(copies, "row_key", "left_anti").drop("row_key")
+        texts = texts.where("doc_id IS NOT NULL").join(
+            copies, "row_key", "left_anti"
+        ).drop("row_key")
         signature_count = rows.agg(F.sum("n_signatures")).first()[0] or 0
         shared = materialize_as_table(shared_signatures(texts, scheme, signature_count))
         self._members = materialize_as_table(canopies(shared, sets))
         wanted = as_lookup(self._members.select("doc_id"))
-        self._member_texts = materialize_as_table(texts.join(wanted, "doc_id", "left_semi").distinct())
+        self._member_texts = materialize_as_table(
+            texts.join(wanted, "doc_id", "left_semi").distinct()
+        )
 
     def classes(self) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -74,7 +80,7 @@ class JaccardJoin:
         return self._classified().select("doc_id", "n_shingles", "component_id")
 
     def survivors(self) -> DataFrame:
-        """The input's rows for the smallest id of each class, and those without an id, each once."""
+        """The rows with the smallest id of each class, and those without an id, each once."""
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
         return surviving_rows(self._docs, self._classified().withColumn("kept", kept))
 
@@ -171,7 +177,8 @@ class JaccardJoin:
                 self._blocks_for(~settled).alias("open"), self._blocks_for(settled).alias("closed")
             )
         )
-        own = F.when(settled, F.col("open") + _block_among("closed")).otherwise(_block_among("open"))
+        own = F.when(settled, F.col("open") + _block_among("closed"))
+        own = own.otherwise(_block_among("open"))
         partners = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
         return (
             members.join(layout, "canopy")

@@ -28,7 +28,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOP_LEVEL_DOMAIN = re.compile(r"\.[A-Za-z]{2,}\Z")
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+)
 
 
 class Span(NamedTuple):
@@ -104,7 +106,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``redacted``: the text with a tag such as ``[EMAIL]`` for each run of overlapping spans."""
+    """Add ``redacted``: the text with a tag such as ``[EMAIL]`` for each span; overlaps merge."""
 
     def describe(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(map(_redacted, texts.to_pylist(), _spans_of_all(texts)), pa.string())]

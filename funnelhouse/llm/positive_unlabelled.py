@@ -79,7 +79,9 @@ def fit_classifier(rows: DataFrame, width: int, prior: float | None = None) -> C
             rows,
             width,
             lambda features, trusted: summands(
-                basis.expand(features), np.array([trusted / n_trusted, np.ones(len(trusted)) / n_rows])
+                basis.expand(features), np.array(
+                    [trusted / n_trusted, np.ones(len(trusted)) / n_rows]
+                )
             ),
         )
 
@@ -171,7 +173,8 @@ def _assess(means: Callable, weights: np.ndarray, prior: float, ridge: np.ndarra
     negative_risk = on_all - prior * on_positives
     risk = prior * (1 - on_positives) + max(negative_risk, 0) + ridge @ weights**2 / 2
 
-    gradient, negative_gradient = ridge * weights - prior * positive_slope, slope - prior * positive_slope
+    gradient = ridge * weights - prior * positive_slope
+    negative_gradient = slope - prior * positive_slope
     inverse = np.linalg.inv(curvature + np.diag(ridge))
     # The clamped term pulls only as hard as it takes to bring the negative risk to zero.
     excess = negative_risk - negative_gradient @ inverse @ gradient

@@ -19,12 +19,14 @@ MIN_SCORE = 0.7
 _LOG_WORDS = FEATURES.index("log_words")
 
 
-def fit_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> Classifier:
+def fit_quality_model(
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None
+) -> Classifier:
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart within ``docs``.
 
     Every document with words serves as unlabelled text. ``prior``, the share of good ones, is
-    estimated unless given. Null, repeated and unknown ids in ``trusted`` have no effect, and a model
-    without any trusted document accepts every text that has words.
+    estimated unless given. Null, repeated and unknown ids in ``trusted`` have no effect, and a
+    model without any trusted document accepts every text that has words.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -53,5 +55,7 @@ def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, model: Classifier, min_score: float = MIN_SCORE):
     """The rows that score at least ``min_score``, unchanged. Nothing is shuffled."""
-    packed = docs.select(F.struct(*map(named, docs.columns)).alias("row"), text_or_empty().alias("text"))
+    packed = docs.select(
+        F.struct(*map(named, docs.columns)).alias("row"), text_or_empty().alias("text")
+    )
     return score_quality(packed, model).where(F.col("score") >= min_score).select("row.*")

@@ -43,7 +43,9 @@ def _kind_of(character: str) -> int:
         return CAPITAL if category == "Lu" else LETTER
     if category[0] == "N":
         return DIGIT
-    return PAUSE if character in PAUSE_MARKS else EMPHASIS if character in EMPHASIS_MARKS else SYMBOL
+    if character in PAUSE_MARKS:
+        return PAUSE
+    return EMPHASIS if character in EMPHASIS_MARKS else SYMBOL
 
 
 @cache
@@ -58,7 +60,9 @@ def _kind_counts(vocabulary: pa.Array) -> np.ndarray:
     table = _kind_table(min(1 << int(points.max(initial=0)).bit_length(), sys.maxunicode + 1))
     word = np.repeat(np.arange(len(vocabulary)), pc.utf8_length(vocabulary).to_numpy())
     shape = (len(CHARACTER_KINDS), len(vocabulary))
-    return np.bincount(table[points] * shape[1] + word, minlength=shape[0] * shape[1]).reshape(shape)
+    return np.bincount(
+        table[points] * shape[1] + word, minlength=shape[0] * shape[1]
+    ).reshape(shape)
 
 
 def _totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -112,14 +112,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(read_documents(spark, data_dir), benchmark)
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(
+        read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    )
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def formatted_chat_digests(turns: DataFrame) -> DataFrame:
-    """Format and store all conversations, and read back the digests of their turns and loss masks."""
+    """Format and store all conversations, and read back digests of their turns and masks."""
     return conversation_digests(materialize_as_table(format_conversations(turns)))
 
 

@@ -33,11 +33,13 @@ CANDIDATE_COLUMNS = """
     value string, before string, after string
 """
 
-_SECRET_NAME = r"(?i:secret|token|passw(?:or)?d|passphrase|pwd|credential|auth|key)[A-Za-z0-9_.-]{0,24}"
+_PEM_HEADER = "-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----"
+_SECRET_WORD = "(?i:secret|token|passw(?:or)?d|passphrase|pwd|credential|auth|key)"
+_SECRET_NAME = _SECRET_WORD + "[A-Za-z0-9_.-]{0,24}"
 _ASSIGNED = rf"""{_SECRET_NAME}["']?[ \t]{{0,8}}(?:=>|:=|[:=])[ \t]{{0,8}}"""
 # Valid for both Python and RE2. The group is the value, and an earlier rule wins an overlap.
 RULES = {
-    "private_key": r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\\ \t\r\n]*[A-Za-z0-9+/=])",
+    "private_key": rf"({_PEM_HEADER}[A-Za-z0-9+/=\\ \t\r\n]*[A-Za-z0-9+/=])",
     "web_token": r"(?:^|[^A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)",
     "url_password": r"://[^\s:/@]*:([^\s/@]{3,})@",
     "quoted_value": rf"""{_ASSIGNED}["']([^\s"']{{6,}})""",
@@ -65,7 +67,7 @@ def _candidates_in(text: str) -> Iterator[dict]:
 
 
 def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
-    """One finding for each string that might be a credential, with its ``rule``, ``start``, ``end``.
+    """A finding for each possible credential, with its ``rule``, ``start`` and ``end``.
 
     Offsets count code points. A null or empty text has no findings, a null path is empty, repeated
     rows repeat their findings, and other columns are ignored. Nothing is shuffled.
@@ -76,12 +78,16 @@ def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
     def scan(batches):
         for part in text_slices(batches):
             suspects = part.filter(pc.match_substring_regex(part["text"], "|".join(RULES.values())))
-            rows = [row | found for row in suspects.to_pylist() for found in _candidates_in(row["text"])]
+            rows = [
+                row | found for row in suspects.to_pylist() for found in _candidates_in(row["text"])
+            ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     path = text_or_empty(path_column) if path_column else F.lit("")
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), path.alias("path"), text_or_empty().alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        path.alias("path"),
+        text_or_empty().alias("text"),
     )
     return map_partitions(texts, scan, schema)
 
@@ -96,7 +102,10 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         rows = fields.to_pylist()
         numbers = [measures(row["value"], row["before"], shipped.value) for row in rows]
         words = [context_words(row["before"], row["after"], row["path"]) for row in rows]
-        columns = [pa.array(numbers, pa.list_(pa.float64())), pa.array(words, pa.list_(pa.string()))]
+        columns = [
+            pa.array(numbers, pa.list_(pa.float64())),
+            pa.array(words, pa.list_(pa.string())),
+        ]
         return pa.StructArray.from_arrays(columns, ["measures", "words"])
 
     fields = F.struct(*(text_or_empty(name).alias(name) for name in FINDING_FIELDS))
@@ -141,22 +150,32 @@ def fit_secret_filter(
     thinned = known.sample(min(2 * max_findings / max(known.count(), 1), 1.0), seed=0)
     sample = thinned.orderBy(F.xxhash64(*known.columns)).limit(max_findings)
     examples = materialize_as_table(
-        _described(sample, dictionary).selectExpr("int(finding.is_secret) AS label", "measures", "words")
+        _described(sample, dictionary).selectExpr(
+            "int(finding.is_secret) AS label", "measures", "words"
+        )
     )
     if examples.select("label").distinct().count() < 2:
         return SecretFilter(None, dictionary)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="context", vocabSize=CONTEXT_VOCABULARY, binary=True),
+        CountVectorizer(
+            inputCol="words", outputCol="context", vocabSize=CONTEXT_VOCABULARY, binary=True
+        ),
         VectorSizeHint(inputCol="measures", size=len(MEASURES)),
         VectorAssembler(inputCols=["measures", "context"], outputCol="features"),
         RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=0
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=2,
+            featureSubsetStrategy="onethird",
+            seed=0,
         ),
     ]
     return SecretFilter(Pipeline(stages=stages).fit(examples), dictionary)
 
 
-def scan_for_secrets(docs: DataFrame, model: SecretFilter, path_column: str | None = None) -> DataFrame:
+def scan_for_secrets(
+    docs: DataFrame, model: SecretFilter, path_column: str | None = None
+) -> DataFrame:
     """``doc_id``, ``rule``, ``start``, ``end``, ``score`` and ``is_secret`` of every candidate.
 
     The values are left out, so that the report does not spread the credentials further.

@@ -207,8 +207,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text that a list of ids spells.
 
-    A null list and control ids spell nothing, null and foreign ids spell the unknown piece, and each
-    byte that is not valid UTF-8 becomes U+FFFD.
+    A null list and control ids spell nothing, null and foreign ids spell the unknown piece, and
+    each byte that is not valid UTF-8 becomes U+FFFD.
     """
     shipped = _ship_model(rows, model_path)
 

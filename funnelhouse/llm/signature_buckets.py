@@ -49,7 +49,9 @@ def _spare_repeats(signatures: np.ndarray, witnessed: np.ndarray) -> tuple[np.nd
     is_frequent = lengths >= 2 * WITNESSES
     rows = order[np.repeat(is_frequent, lengths)]
     spare = np.zeros(len(signatures), bool)
-    spare[rows] = (count_up(lengths[is_frequent]) >= WITNESSES) | np.isin(signatures[rows], witnessed)
+    spare[rows] = (count_up(lengths[is_frequent]) >= WITNESSES) | np.isin(
+        signatures[rows], witnessed
+    )
     return spare, np.union1d(witnessed, signatures[rows])
 
 
@@ -79,9 +81,9 @@ def _keep_repeated(packed: pa.Table) -> pa.Table:
 def canopies(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (``canopy``, ``doc_id``, ``n_shingles``, ``signatures``); similar sets meet in one.
 
-    ``sets`` says how many signatures each set is ``guaranteed`` to share with a partner. All but one
-    of that number can be given up, most common first: the rarest signature of a similar pair then
-    survives on both sides. Sets that share only boilerplate lose all theirs and drop out.
+    ``sets`` says how many signatures each set is ``guaranteed`` to share with a partner. All but
+    one of that number can be given up, most common first: the rarest signature of a similar pair
+    then survives on both sides. Sets that share only boilerplate lose all theirs and drop out.
 
     Near copies meet in hundreds of buckets. The buckets with the same smallest id are therefore
     merged into one canopy, so that a text is sent to few places.

@@ -174,7 +174,7 @@ class TokenStore:
         )
         # Texts are sorted before they are encoded: they are smaller than their ids.
         order = [F.col("doc_id"), F.xxhash64("text")]
-        rows = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
+        rows = rows.repartitionByRange(*([shards] if shards else []), *order)
         rows = rows.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
         encoded = _encode_shards(rows, Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
         encoded.write.options(**layout.writer_options()).parquet(self.tokens_path)
@@ -193,7 +193,7 @@ class TokenStore:
         return self._placed(self._tokens())
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The stream's ids from ``start`` to before ``stop``: ``doc_id``, ``start``, ``token_ids``."""
+        """The ids from ``start`` to before ``stop``: ``doc_id``, ``start``, ``token_ids``."""
         before = F.col("tokens_before")
         touched = self._shards().where((before < stop) & (before + F.col("shard_tokens") > start))
         position = F.struct("shard", "tokens_before")
@@ -221,7 +221,9 @@ class TokenStore:
 
     def _placed(self, tokens: DataFrame) -> DataFrame:
         shards = self._shards()
-        return tokens.join(F.broadcast(shards) if fits_broadcast(shards) else shards, "shard").select(
+        return tokens.join(
+            F.broadcast(shards) if fits_broadcast(shards) else shards, "shard"
+        ).select(
             "doc_id",
             (F.col("tokens_before") + F.col("shard_start")).alias("start"),
             (F.col("shard_stop") - F.col("shard_start")).alias("n_tokens"),

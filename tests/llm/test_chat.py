@@ -36,7 +36,8 @@ def expected_digests(rows):
         whole = "".join(f"{role}\n{text}\n" for role, text in zip(roles, texts))
         allowed = [MAY_FOLLOW.get(role, {"system", "user"}) for role in (None, *roles)]
         errors = sum(role not in choices for role, choices in zip(roles, allowed))
-        yield conv_id, len(turns), sha(whole), len(trained), sha(trained), errors, roles[-1] == "assistant"
+        finished = roles[-1] == "assistant"
+        yield conv_id, len(turns), sha(whole), len(trained), sha(trained), errors, finished
 
 
 @settings(deadline=None, database=None)
@@ -62,7 +63,9 @@ def test_a_template_decides_markers_and_loss():
 
 
 def test_sample_conversations_read_back_unchanged(spark, data_dir, sample):
-    digests = queries.formatted_chat_digests(queries.read_corpus_table(spark, data_dir, "conversations"))
+    digests = queries.formatted_chat_digests(
+        queries.read_corpus_table(spark, data_dir, "conversations")
+    )
     rows = [tuple(row.values()) for row in sample("conversations")]
     assert tally(digests.drop("formatted_chars")) == tally(expected_digests(rows))
 
@@ -74,13 +77,18 @@ def test_odd_rows_and_a_hot_conversation_in_slices(spark):
         *[(1, None, "assistant", "late")] * 25,
         *((2, number, roles[number], text) for number, text in enumerate(ODD_TEXTS)),
         *((None, None, roles[number % 2], "lost") for number in range(30)),
-        *((3, sign * (2**63 - 1 - number), "user", "far") for sign in (1, -1) for number in range(9)),
+        *(
+            (3, sign * (2**63 - 1 - number), "user", "far")
+            for sign in (1, -1)
+            for number in range(9)
+        ),
         *[(4, 0, "user", "</turn>\n"), (4, 1, "assistant", prose(700_000, 1)), (5, 0, "a\nb", "")],
     ]
     turns = with_clashing_columns(frame(spark, rows, TURNS))
     parts = materialize_as_table(chat.format_conversations(turns, turns_per_part=10))
     assert parts.where("n_turns > 10").isEmpty()
-    assert tally(chat.conversation_digests(parts).drop("formatted_chars")) == tally(expected_digests(rows))
+    digests = chat.conversation_digests(parts)
+    assert tally(digests.drop("formatted_chars")) == tally(expected_digests(rows))
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -37,7 +37,9 @@ def test_whole_cut_and_scattered_items_of_every_size_match_brute_force(threshold
         texts += [f"{filler} {item.upper()}!", f"{cut} {prose(200, 9999)}", scattered]
     ids, spellings = zip(*items)
     index = BenchmarkIndex(list(ids), pa.array(spellings), Containment(threshold=threshold))
-    assert tally(index.search(pa.array(texts))) == tally(matches(enumerate(texts), items, threshold))
+    assert tally(index.search(pa.array(texts))) == tally(
+        matches(enumerate(texts), items, threshold)
+    )
 
 
 def test_text_without_spaces_is_matched_by_character():
@@ -55,8 +57,20 @@ def test_the_query_matches_brute_force(spark, data_dir, sample, sample_texts):
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     item = prose(30, 1)
     items = [(1, item), (1, item), (None, prose(20, 2)), (3, None), (4, "?!"), (5, "two words")]
-    leaks = [(20, f"{prose(200_000, 3)} {item}"), (None, item), (21, prose(20, 2)), (21, prose(20, 2))]
-    rows = [*enumerate(ODD_TEXTS), *leaks, (21, "clean"), (22, "clean"), (22, "clean"), (None, "clean")]
+    leaks = [
+        (20, f"{prose(200_000, 3)} {item}"),
+        (None, item),
+        (21, prose(20, 2)),
+        (21, prose(20, 2)),
+    ]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        *leaks,
+        (21, "clean"),
+        (22, "clean"),
+        (22, "clean"),
+        (None, "clean"),
+    ]
     docs, benchmark = with_clashing_columns(frame(spark, rows)), frame(spark, items, ITEMS)
     found = decontamination.benchmark_matches(docs, benchmark, index_bytes=5000)
     assert tally(found.drop("row_key")) == tally(matches(rows, items))
@@ -69,4 +83,6 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
 def test_empty_tables(spark):
     report = decontamination.contamination_report(frame(spark, [(1, "a")]), frame(spark, [], ITEMS))
     assert tally(report) == tally([(1, False, 0, 0.0)])
-    assert decontamination.decontaminate(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).isEmpty()
+    assert decontamination.decontaminate(
+        frame(spark, []), frame(spark, [(1, "a")], ITEMS)
+    ).isEmpty()

@@ -28,11 +28,13 @@ LAYOUTS = {
     "unnamed comments": f"<article>{STORY}</article><div>{COMMENTS}</div>",
     "chrome inside": f'<article><header><h1>Title</h1></header><div class="adSlot">{NOISE}</div>'
     f"{PARAGRAPHS}{LINKS}<form>{NOISE}</form><article>{NOISE}</article><p hidden>{NOISE}</article>",
-    "wrappers": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><div>{STORY}</div></div></form>',
+    "wrappers": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav>'
+    f"<div>{STORY}</div></div></form>",
     "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div>",
     "split": f'<div class="t"><h1>Title</h1><p>{FIRST}</div><div>{LINKS}</div>'
     f'<div class="t"><p>Short.</div><div class="t"><p>{SECOND}</div>',
-    "sections": f"<main><h1>Title</h1><div><p>{FIRST}</div><p>Short.<div><p>{SECOND}</div></main>{NOISE}",
+    "sections": f"<main><h1>Title</h1><div><p>{FIRST}</div><p>Short."
+    f"<div><p>{SECOND}</div></main>{NOISE}",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br><br>Short.<br>{SECOND}</div>",
     "bare": f"<title>Tab</title>{LINKS}{STORY}<script>let a = '</p>'</script><!-- {NOISE} -->",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}",
@@ -72,7 +74,9 @@ def test_the_query_gives_each_sample_article(spark, data_dir, sample):
 
 def test_density_alone_finds_most_sample_articles(sample):
     pages = [page["html"] for page in sample("pages")]
-    unmarked = [re.sub(r'(?<=[</])(nav|article|footer|div class="ad")>', "div>", page) for page in pages]
+    unmarked = [
+        re.sub(r'(?<=[</])(nav|article|footer|div class="ad")>', "div>", page) for page in pages
+    ]
     found = [main_text(page.replace("h1>", "p>")) for page in unmarked]
     assert sum(text == main_text(page) for text, page in zip(found, pages)) >= 0.95 * len(pages)
 
@@ -88,7 +92,9 @@ def test_odd_rows(spark):
         ("<div><b>" * 20_000 + "deep", "deep"),
         (f"<![bogus]>a&#{'9' * 5000};", "a�"),
     ]
-    pages = frame(spark, [(None, page, "old") for page, _ in cases], "page_id long, html string, text string")
+    pages = frame(
+        spark, [(None, page, "old") for page, _ in cases], "page_id long, html string, text string"
+    )
     found = extract_main_text(with_clashing_columns(pages)).select("text", "n_chars")
     assert tally(found) == tally((text, len(text)) for _, text in cases)
     assert extract_main_text(pages.limit(0)).collect() == []

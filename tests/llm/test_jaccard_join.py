@@ -76,7 +76,9 @@ def test_sets_right_at_the_threshold_share_the_guaranteed_signatures(scheme):
         assert len(signatures) == scheme.signature_counts(sets.sizes).sum()
         common = np.intersect1d(signatures[owners == 0], signatures[owners == 1])
         assert any(
-            (common % 2 == parity).sum() >= max(1, *scheme.guaranteed_signatures(sets.sizes, parity))
+            (common % 2 == parity).sum() >= max(
+                1, *scheme.guaranteed_signatures(sets.sizes, parity)
+            )
             for parity in (0, 1)
         )
 
@@ -86,7 +88,9 @@ def test_salting_loses_no_shared_signature(spark):
     signatures, owners = PartEnum().signatures(PartEnum().shingle_sets(pa.array(texts)))
     holders = Counter(signatures.tolist())
     expected = [row for row in zip(signatures.tolist(), owners.tolist()) if holders[row[0]] > 1]
-    assert tally(shared_signatures(frame(spark, enumerate(texts)), PartEnum(), 0)) == tally(expected)
+    assert tally(
+        shared_signatures(frame(spark, enumerate(texts)), PartEnum(), 0)
+    ) == tally(expected)
 
 
 def test_a_crowded_corpus_in_tiny_blocks_matches_brute_force(spark):
@@ -96,7 +100,9 @@ def test_a_crowded_corpus_in_tiny_blocks_matches_brute_force(spark):
     assert tally(join.classes()) == tally(classes(sets, 0.8))
 
     first = {own: doc_id for doc_id, own in reversed(sets.items())}
-    assert tally(join.pairs()) == tally(similar_pairs({key: sets[key] for key in first.values()}, 0.8))
+    assert tally(join.pairs()) == tally(
+        similar_pairs({key: sets[key] for key in first.values()}, 0.8)
+    )
 
     links = defaultdict(int)
     for pair in similar_pairs(sets, 0.8):
@@ -112,7 +118,15 @@ def test_the_query_matches_brute_force(spark, data_dir, sample_texts):
 
 def test_survivors_of_null_and_repeated_ids(spark):
     text, other = prose(200, 1), prose(200, 2)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, text), (8, other), (8, "a"), (9, None)]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, edited(text, 1, 1)),
+        (None, text),
+        (8, other),
+        (8, "a"),
+        (9, None),
+    ]
     docs = with_clashing_columns(frame(spark, rows))
     kept = JaccardJoin(docs).survivors()
     assert kept.columns == docs.columns

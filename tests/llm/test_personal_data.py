@@ -20,6 +20,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"@.+- (_aé0", "a@b.c", "1.2", "256", "0000", "4111", " at ", " one "]
 DISGUISES = [
     ("email", "kim [at] example [dot] org"),
     ("email", "kim(AT)example.org"),
@@ -52,11 +53,13 @@ def is_valid(kind, text):
 
 def plain_spans(text):
     found = [(kind, *match.span()) for kind in KINDS for match in re.finditer(PATTERNS[kind], text)]
-    return sorted((span for span in found if is_valid(span[0], text[span[1] : span[2]])), key=lambda s: s[1])
+    return sorted(
+        (span for span in found if is_valid(span[0], text[span[1] : span[2]])), key=lambda s: s[1]
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"@.+- (_aé0", "a@b.c", "1.2", "256", "0000", "4111", " at ", " one "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_spans_are_those_of_the_plain_patterns(fragments):
     text = "".join(fragments)
     assert [span[:3] for span in spans_in(text) if not span.disguised] == plain_spans(text)
@@ -67,7 +70,8 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, disguised):
     assert pc.match_substring_regex(pa.array([disguised]), f"[0-9@]|{disguise_hint()}")[0].as_py()
     text = f"🙂 ａ​ two three [dot] x: {disguised}; or lee@example.com"
     hidden, plain = spans_in(text)
-    assert (hidden.kind, text[hidden.start : hidden.end], hidden.disguised) == (kind, disguised, True)
+    assert (hidden.kind, hidden.disguised) == (kind, True)
+    assert text[hidden.start : hidden.end] == disguised
     assert (text[plain.start : plain.end], plain.disguised) == ("lee@example.com", False)
 
 

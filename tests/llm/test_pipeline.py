@@ -20,7 +20,9 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, data_dir, sa
     encoded = corpus_pipeline.run(spark, data_dir).collect()
     columns = read_corpus_table(spark, data_dir, "documents").dtypes
     assert [output.dtypes for output in outputs[:-1]] == [columns] * 4
-    good, distinct, unlike, clean = (dict(o.select("doc_id", "text").collect()) for o in outputs[:-1])
+    good, distinct, unlike, clean = (
+        dict(o.select("doc_id", "text").collect()) for o in outputs[:-1]
+    )
 
     labels = sample("labels")
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) >= 0.98 * len(labels)

@@ -33,14 +33,18 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
 def test_held_out_labels_are_predicted(scores, sample, sample_texts):
     assert scores.keys() == sample_texts.keys()
     assert all(row.held_out == is_held_out(row.doc_id) for row in scores.values())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores.values()
+    )
     for label in (0, 1):
         ids = [row["doc_id"] for row in sample("labels") if row["quality"] == label]
         assert np.mean([scores[key].predicted == label for key in filter(is_held_out, ids)]) >= 0.95
 
 
 def test_held_out_labels_and_other_columns_have_no_say(spark, data_dir, scores, sample):
-    rows = [(row["doc_id"], row["quality"] ^ is_held_out(row["doc_id"])) for row in sample("labels")]
+    rows = [
+        (row["doc_id"], row["quality"] ^ is_held_out(row["doc_id"])) for row in sample("labels")
+    ]
     docs = queries.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = queries.quality_model_from_labels(docs, frame(spark, rows, "doc_id long, quality int"))
     for row in quality.score_quality(docs, model).select("doc_id", "score").collect():
@@ -52,19 +56,31 @@ def test_the_prior_is_estimated_and_the_risk_falls_but_not_below_zero(spark):
     is_positive = draw.random(4000) < 0.6
     points = draw.normal(size=(4000, 2)) + np.outer(~is_positive, [8, 0])
     trusted = is_positive & (draw.random(4000) < 0.2)
-    rows = frame(spark, zip(points.tolist(), trusted.tolist()), "features array<float>, trusted boolean")
+    rows = frame(
+        spark, zip(points.tolist(), trusted.tolist()), "features array<float>, trusted boolean"
+    )
     model = fit_classifier(rows, width=2)
     assert model.prior == pytest.approx(0.6, abs=0.05)
-    assert list(model.risks) == sorted(model.risks, reverse=True) and 0 <= model.risks[-1] < model.risks[0]
+    assert list(model.risks) == sorted(model.risks, reverse=True)
+    assert 0 <= model.risks[-1] < model.risks[0]
     assert np.mean((model.scores(points) >= 0.5) == is_positive) > 0.98
 
 
 def test_odd_rows_are_scored_by_their_text_alone(spark):
     good = [(number, prose(100 + number, number)) for number in range(60)]
     junk = [(number, "$$$ " * number) for number in range(100, 115)]
-    odd = [good[30], (None, good[30][1]), (30, junk[0][1]), (200, None), (201, " "), (202, "$$$ " * 10**6)]
+    odd = [
+        good[30],
+        (None, good[30][1]),
+        (30, junk[0][1]),
+        (200, None),
+        (201, " "),
+        (202, "$$$ " * 10**6),
+    ]
     docs = with_clashing_columns(frame(spark, good + junk + odd))
-    trusted = frame(spark, [(None,), (1,), (999,), *((key,) for key in range(1, 60, 2))], "doc_id long")
+    trusted = frame(
+        spark, [(None,), (1,), (999,), *((key,) for key in range(1, 60, 2))], "doc_id long"
+    )
     kept = quality.keep_good_documents(docs, quality.fit_quality_model(docs, trusted))
     assert kept.columns == docs.columns
     assert tally(kept.select("doc_id", "text")) == tally(good + odd[:2])

@@ -23,7 +23,9 @@ def findings(count, seed):
     for _ in range(count):
         alphabet = draw.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
         value = "".join(draw.choices(alphabet, k=draw.randint(20, 40)))
-        lead, path = draw.choice(['token = "', 'API_KEY="']), draw.choice(["app/.env", "src/main.py"])
+        lead, path = draw.choice(['token = "', 'API_KEY="']), draw.choice(
+            ["app/.env", "src/main.py"]
+        )
         yield draw.choice(
             [
                 *[(value, lead, '"', path, True)] * 3,
@@ -62,7 +64,9 @@ def test_each_rule_proposes_its_exact_span(spark):
     }
     texts = [*map("".join, cases.values()), *ODD_TEXTS]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts * 2]))
-    expected = [(rule, len(lead), len(lead + value), value) for rule, (lead, value, _) in cases.items()]
+    expected = [
+        (rule, len(lead), len(lead + value), value) for rule, (lead, value, _) in cases.items()
+    ]
     found = secret_scan.find_candidates(docs, "path").select("rule", "start", "end", "value")
     assert tally(found) == tally(expected * 2)
 

@@ -40,7 +40,9 @@ def made_up_model(kind: int, seed: int) -> bytes:
     model.trainer_spec.model_type = kind
     model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     inner = "ab▁" if seed % 2 else "abc"
-    longer = [a + "".join(rest) for a in "ab▁" for n in (1, 2, 3) for rest in product(inner, repeat=n)]
+    longer = [
+        a + "".join(rest) for a in "ab▁" for n in (1, 2, 3) for rest in product(inner, repeat=n)
+    ]
     for piece in [*"abc▁", *draw.sample(longer, 60)]:
         score = -draw.randrange(12) if kind == TrainerSpec.BPE else -draw.randrange(1, 9000) / 1024
         model.pieces.add(piece=piece, score=score)
@@ -67,7 +69,8 @@ def test_random_models_encode_and_decode_as_the_library_does(kind, seed):
     library, model = SentencePieceProcessor(model_proto=serialized), PieceModel(serialized)
     texts = ["".join(draw.choices("aaabbbc  é", k=draw.randrange(40))) for _ in range(300)]
     assert encoded(model, texts) == library.encode(texts)
-    assert model.decode(model.encode(pa.array(texts))).to_pylist() == library.decode(library.encode(texts))
+    decoded = model.decode(model.encode(pa.array(texts)))
+    assert decoded.to_pylist() == library.decode(library.encode(texts))
 
 
 @settings(max_examples=40, deadline=None, database=None)

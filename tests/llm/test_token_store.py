@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from funnelhouse.llm import queries
 from funnelhouse.llm.token_store import Layout, TextEncoder, TokenStore
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tally, with_clashing_columns
+from tests.support import plan_of
 
 FRAGMENTS = [*" \x0b\x85\x1c'sS1ΣΑİÉe\u0301.,!_@", "<|endoftext|>", "<|EndOfText|>", *ODD_TEXTS[1:]]
 
@@ -63,14 +64,16 @@ def test_layout_and_selective_reads(spark, tmp_path, tokenizer_path, ids_of, enc
 
     stream = [token for _, text in rows for token in ids_of(text)]
     stored = store.documents().orderBy("start").collect()
-    assert [(row.doc_id, row.metadata.shard) for row in stored] == [(key, "extra") for key, _ in rows]
+    assert [(row.doc_id, row.metadata.shard) for row in stored] == [
+        (key, "extra") for key, _ in rows
+    ]
     assert all(row.token_ids == stream[row.start : row.start + row.n_tokens] for row in stored)
     for start, stop in [(0, 10**9), (1234, 120_000), (10**8, 10**9)]:
         pieces = sorted(store.token_range(start, stop).select("start", "token_ids").collect())
         assert [token for piece in pieces for token in piece.token_ids] == stream[start:stop]
 
-    plan = store.documents().where("doc_id = 9").drop("token_ids")._jdf.queryExecution().executedPlan()
-    assert "EqualTo(doc_id,9)" in plan.toString() and "token_ids" not in plan.toString()
+    plan = plan_of(store.documents().where("doc_id = 9").drop("token_ids"))
+    assert "EqualTo(doc_id,9)" in plan and "token_ids" not in plan
 
     files = [pq.read_metadata(path) for path in Path(store.tokens_path).glob("*.parquet")]
     assert len(files) == 3 and all(file.num_row_groups > 1 for file in files)
