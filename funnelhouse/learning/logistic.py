@@ -51,7 +51,7 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, width: int = 0, prior_spread: float = 1.0) -> "Classifier":
-        """Fit, to convergence, on ``terms``, ``width`` ``numbers``, a boolean ``label``, a ``weight``.
+        """Fit to convergence on ``terms``, ``width`` ``numbers``, ``label`` and ``weight``.
 
         Coefficients get a normal prior with standard deviation ``prior_spread``, which pulls rare
         terms towards no effect and fades as data grows. A vocabulary that is too large for one fit
@@ -115,7 +115,7 @@ def _over_terms(rows: DataFrame, by_term: DataFrame, aggregate: Column) -> DataF
 def _fit_block(
     examples: DataFrame, terms: DataFrame, width: int, spread: float, earlier: Classifier | None
 ) -> Classifier:
-    """Fit effects for a bounded set of ``terms``, with the ``earlier`` log odds as one more input."""
+    """Fit effects for a bounded set of ``terms``, with the ``earlier`` log odds as the input."""
     if earlier:
         examples = earlier.with_log_odds(examples).withColumn("numbers", F.array("log_odds"))
         width = 1
@@ -138,7 +138,7 @@ def _fit_block(
 
 
 def _regress(placed: DataFrame, width: int, size: int, spread: float) -> LogisticRegressionModel:
-    """One blank example of each class keeps the fit defined if the data has one class or no rows."""
+    """One blank example of each class keeps the fit defined on data with one class or none."""
     spark = placed.sparkSession
 
     def as_examples(rows: DataFrame, indices: str, values: str) -> DataFrame:
@@ -151,7 +151,9 @@ def _regress(placed: DataFrame, width: int, size: int, spread: float) -> Logisti
         "concat(numbers, array_repeat(1D, size(slots)))",
     )
     blanks = spark.range(2, numPartitions=1).selectExpr("id AS label", "1D AS weight")
-    stored = real.sortWithinPartitions(*real.columns).union(as_examples(blanks, "array()", "array()"))
+    stored = real.sortWithinPartitions(*real.columns).union(
+        as_examples(blanks, "array()", "array()")
+    )
     # No SQL function makes a sparse vector, but its stored form can be written and read as one.
     path = f"{scratch_folder(spark, 'examples')}/rows"
     stored.write.parquet(path)

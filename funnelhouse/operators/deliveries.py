@@ -116,7 +116,9 @@ class RequestedLoads:
             .withColumn("reason", F.expr(f"coalesce(problem, {stray})"))
             .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
         )
-        self._lines = materialize_as_table(parsed if keep_events else parsed.select("feed", *_REFUSAL))
+        self._lines = materialize_as_table(
+            parsed if keep_events else parsed.select("feed", *_REFUSAL)
+        )
 
     def refused_lines(self) -> DataFrame:
         """The lines that stop their run, with the reason: unreadable, or of another date."""

@@ -79,7 +79,7 @@ def on_date(rows: DataFrame, day: date) -> DataFrame:
 
 
 def per_campaign_day(events: DataFrame, *measures: Column) -> DataFrame:
-    """Additive ``measures`` by day and campaign. The day is parsed once per group, not per event."""
+    """Additive ``measures`` by day and campaign. The day is parsed only once per group."""
     by_text = events.groupBy(KEY).agg(*measures)
     return normalize_event_date(by_text).groupBy(KEY).agg(*sums(*by_text.columns[len(KEY) :]))
 

@@ -86,14 +86,19 @@ def quality_figures(
 ) -> DataFrame:
     """The figures of each ``report_date`` in ``days``, including days without any data.
 
-    Without a stored ``mart`` to check, its rows are derived in the same scan that counts the events.
+    Without a stored ``mart`` to check, its rows are derived in the same scan that counts the
+    events.
     """
     if mart is None:
         counted = per_campaign_day(ads, F.expr("count(*) AS ad_rows"))
         outcomes = payment_outcomes(payments).withColumn("payment_rows", F.col("payments_total"))
         parts = [mart_health(counted.join(outcomes, KEY, "full"), "ad_rows", "payment_rows")]
     else:
-        parts = [raw_counts(ads, "ad_rows"), raw_counts(payments, "payment_rows"), mart_health(mart)]
+        parts = [
+            raw_counts(ads, "ad_rows"),
+            raw_counts(payments, "payment_rows"),
+            mart_health(mart),
+        ]
     figures = days.select("report_date")
     for part in parts:
         figures = figures.join(part, "report_date", "left")

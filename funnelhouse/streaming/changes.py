@@ -62,7 +62,7 @@ class ChangeTable:
         )
 
     def compact_if_due(self, batch_id: int) -> None:
-        """Now and then, drop the outdated versions of much-changed days. A batch calls this first."""
+        """At times, drop outdated versions of much-changed days. A batch calls this first."""
         if batch_id and batch_id % COMPACTION_INTERVAL == 0:
             rewrite_once(self.versions, batch_id, self._compacted)
 

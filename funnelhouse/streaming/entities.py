@@ -68,12 +68,16 @@ class ClickConversionMatch(StreamJob):
         reach = [timedelta(days) for days in range(math.ceil(self.within / timedelta(1)) + 1)]
         with cached(batch.distinct()) as arrived:
             self.log.append(arrived)
-            affected = {day + step for day in distinct_days(arrived, self.log.day) for step in reach}
+            affected = {
+                day + step for day in distinct_days(arrived, self.log.day) for step in reach
+            }
             nearby = self.log.read({day - step for day in affected for step in reach})
             pairs = keys_of(arrived, "user_id", "ad_id")
             with cached(nearby.join(pairs, pairs.columns, "left_semi")) as events:
                 matches = click_before_conversion(events, self.within)
-                self.matches.record(batch_id, matches.where(self.matches.versions.day.isin(affected)))
+                self.matches.record(
+                    batch_id, matches.where(self.matches.versions.day.isin(affected))
+                )
 
     def result(self) -> DataFrame:
         return self.matches.read()

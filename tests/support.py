@@ -136,7 +136,9 @@ def executed_plans() -> Iterator[list[str]]:
     with ExitStack() as patches:
         for owner, names in actions.items():
             for name in names:
-                patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+                patches.enter_context(
+                    mock.patch.object(owner, name, recording(getattr(owner, name)))
+                )
         yield plans
 
 

@@ -29,7 +29,9 @@ def test_hot_keys_cost_one_scan_to_spot_them_and_no_other(spark, awkward_dir, ma
 def test_the_quality_report_scans_each_feed_once_and_within_its_dates(spark, awkward_dir):
     with executed_plans() as plans:
         warehouse.daily_quality_report(spark, awkward_dir).collect()
-    assert scans_of(plans, "event_date") == "".join(plans).count("GreaterThanOrEqual(event_date") == 2
+    assert scans_of(plans, "event_date") == "".join(plans).count(
+        "GreaterThanOrEqual(event_date"
+    ) == 2
 
 
 def test_a_load_parses_its_lines_once_and_never_shuffles_them_by_file(spark, awkward_dir):

@@ -58,7 +58,7 @@ HOSTILE_STATEMENTS = {
     f"SELECT clicks FROM {KPI} UNION SELECT * FROM(range(10))": "table_not_allowed",
     f'SELECT clicks FROM {KPI} UNION SELECT cost FROM "raw"."ad_events"': "table_not_allowed",
     f"SELECT count(*) FROM (SELECT clicks FROM {KPI}) a, {KPI} b": "comma_join",
-    f"SELECT count(*) FROM (SELECT clicks FROM {KPI}) a, LATERAL (SELECT 1 FROM {KPI})": "comma_join",
+    f"SELECT 1 FROM (SELECT clicks FROM {KPI}) a, LATERAL (SELECT 1 FROM {KPI})": "comma_join",
     f"SELECT 1 FROM {KPI} a WHERE EXISTS (SELECT 1 FROM {KPI} b WHERE b.ctr > a.ctr)": "cross_join",
 }
 
@@ -173,7 +173,8 @@ def echoing_model() -> ClientModel:
 
 def test_one_question(published):
     answer = answering.ask(published, f" SELECT max(event_date) FROM {KPI} ", echoing_model())
-    assert answer.generated_sql.startswith("Try this") and answer.validated_sql.endswith("LIMIT 1000")
+    assert answer.generated_sql.startswith("Try this")
+    assert answer.validated_sql.endswith("LIMIT 1000")
     assert_same_rows(answer.rows, published.mart.read().selectExpr("max(event_date)"))
     with pytest.raises(ConnectionError):
         answering.ask(published, "unreachable", echoing_model())
@@ -181,21 +182,26 @@ def test_one_question(published):
 
 def test_the_best_campaigns_by_return_on_ad_spend(spark, published, data_dir):
     def follows_its_briefing(model, system, prompt, temperature):
-        revenue, cost = "sum(ad_revenue)", "sum(ad_cost)"
-        ratio = f"try_divide({revenue}, {cost})" if "try_divide" in system else f"{revenue} / {cost}"
+        sums = "sum(ad_revenue)", "sum(ad_cost)"
+        ratio = ("try_divide({}, {})" if "try_divide" in system else "{} / {}").format(*sums)
         alias = '"광고수익률"' if "double quotes" in system else "광고수익률"
         return f"""SELECT campaign_id, {ratio} AS {alias} FROM {KPI}
-                   WHERE event_date BETWEEN '2026-02-15' AND '2026-02-19' AND campaign_id IS NOT NULL
+                   WHERE event_date BETWEEN '2026-02-15' AND '2026-02-19'
+                   AND campaign_id IS NOT NULL
                    GROUP BY campaign_id ORDER BY {alias} DESC NULLS LAST, campaign_id LIMIT 10"""
 
     question = "2월 15일부터 19일까지 광고 수익률이 가장 높은 캠페인 10개는?"
-    answer = answering.ask(published, question, ClientModel(lambda: follows_its_briefing, "analyst"))
+    answer = answering.ask(
+        published, question, ClientModel(lambda: follows_its_briefing, "analyst")
+    )
     expected = kpis.top_campaigns_by_roas(spark, data_dir).select("campaign_id", "roas")
     assert_same_rows(answer.rows, expected)
 
 
 def test_only_unanswered_questions_are_asked_again(spark, published):
-    log = frame(spark, [(1, NOON, text, "echo", None) for text in ("clicks?", "unreachable")], ASK_LOG)
+    log = frame(
+        spark, [(1, NOON, text, "echo", None) for text in ("clicks?", "unreachable")], ASK_LOG
+    )
     answering.translate_questions(published, log, echoing_model())
     silent = ClientModel(lambda: lambda *request: "asked again", "echo")
     stored = answering.translate_questions(published, log, silent)

@@ -138,7 +138,9 @@ def test_a_small_late_batch_neither_shuffles_nor_rewrites_other_keys(
 
     after = set((folder / table).rglob("*.parquet"))
     assert before < after
-    assert sum(pyarrow.parquet.read_metadata(file).num_rows for file in after - before) == most_written
+    assert sum(
+        pyarrow.parquet.read_metadata(file).num_rows for file in after - before
+    ) == most_written
     for plan in plans:
         for scan in re.finditer(r"FileScan parquet \[[^\]]*\bday#", plan):
             above = plan[: scan.start()]

@@ -173,7 +173,9 @@ def test_a_stop_loses_only_the_answers_in_flight(spark, store, tmp_path):
 
     def ask(model):
         requests = requests_of(spark, 80)
-        return language_models.ask_once(requests, insights.INSIGHT_BRIEFING, model, store.sql_answers)
+        return language_models.ask_once(
+            requests, insights.INSIGHT_BRIEFING, model, store.sql_answers
+        )
 
     with pytest.raises((PythonException, Py4JJavaError), match="stopped on purpose"):
         ask(model_that_stops_after(70))
