@@ -112,12 +112,17 @@ def measure_densities(body: Node) -> None:
             elif not node.in_link:
                 node.density_sum += composite_density(len(child.strip()), 0, 0, 0, link_share)
         if node.is_container:
-            if node.article or node.in_main or any(part.tag == "h1" for part in node.elements()):
+            if node.article or node.in_main or _has_headline_and_text(node):
                 node.density_sum *= LANDMARK_WEIGHT
             contenders.append(node)
         node.densest = max(contenders, key=_standing, default=None)
 
 
+def _has_headline_and_text(node: Node) -> bool:
+    """Whether a headline and its paragraphs are the node's own children."""
+    return {"h1", "p"} <= {part.tag for part in node.elements()}
+
+
 def _standing(node: Node) -> tuple[bool, float]:
     """No mass of text outside it, such as a thread of comments, outranks a headlined article."""
     return bool(node.article and node.article.has_headline), node.density_sum

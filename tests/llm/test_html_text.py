@@ -30,7 +30,8 @@ LAYOUTS = {
     f"{PARAGRAPHS}{LINKS}<form>{NOISE}</form><article>{NOISE}</article><p hidden>{NOISE}</article>",
     "wrappers": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav>'
     f"<div>{STORY}</div></div></form>",
-    "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div>",
+    "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div>"
+    f"<div><div><b>reader</b><p>{NOISE}</p></div></div></div>",
     "split": f'<div class="t"><h1>Title</h1><p>{FIRST}</div><div>{LINKS}</div>'
     f'<div class="t"><p>Short.</div><div class="t"><p>{SECOND}</div>',
     "sections": f"<main><h1>Title</h1><div><p>{FIRST}</div><p>Short."
