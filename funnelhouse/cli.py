@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.jobs import answering, daily_batch, guard, loading, mart_refresh, publishing
 from funnelhouse.jobs.quality_checks import report_quality
+from funnelhouse.jobs.restoring import restore_store
 from funnelhouse.jobs.write_ups import write_daily_insights
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY
 from funnelhouse.operators.trends import with_history
@@ -32,6 +33,13 @@ def import_history(spark: SparkSession, options: Namespace) -> None:
     mart_refresh.rebuild_mart(store)
 
 
+def restore(spark: SparkSession, options: Namespace) -> int:
+    """Rebuild a store from all the daily CSV files in a folder."""
+    totals = restore_store(Store(spark, options.store), options.landing).orderBy("event_date")
+    _show(totals)
+    return 0 if totals.where("status <> 'loaded'").isEmpty() else EXIT_FAILED
+
+
 def batch(spark: SparkSession, options: Namespace) -> int:
     """Load days from landing files, refresh the mart and report on them."""
     model = language_models.hosted_model(spark) if options.with_insight else None
@@ -118,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(import_history, "store", "data-dir")
+    add(restore, "store", "landing")
 
     command = add(batch, "store", "landing", dated=True)
     command.add_argument("--with-insight", action="store_true", help="also write the days up")
@@ -142,13 +151,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return options.run(build_session(), options) or 0
     except guard.StatementRefused as refusal:
-        print(refusal, file=sys.stderr)
+        _complain(refusal)
         return EXIT_REFUSED
     except (guard.StatementFailed, StoreMissingError, ConnectionError) as failure:
-        print(failure, file=sys.stderr)
+        _complain(failure)
         return EXIT_FAILED
 
 
+def _complain(problem: Exception) -> None:
+    print(problem, *getattr(problem, "__notes__", ()), sep="\n", file=sys.stderr)
+
+
 def _days(options: Namespace) -> list[date]:
     span = (options.until or options.date) - options.date
     if span.days < 0:

@@ -34,12 +34,16 @@ def is_fenced(response: ColumnOrName) -> Column:
     return F.coalesce(F.rlike(response, F.lit(_FENCED)), F.lit(False))
 
 
-def extract_statement(response: ColumnOrName) -> Column:
-    """The first ``sql`` fence, or else the whole response, less one final semicolon."""
-    body = F.when(is_fenced(response), F.regexp_extract(response, _FENCED, 1)).otherwise(
+def generated_sql(response: ColumnOrName) -> Column:
+    """The first ``sql`` fence, or else the whole response."""
+    return F.when(is_fenced(response), F.regexp_extract(response, _FENCED, 1)).otherwise(
         F.replace(response, F.lit(FENCE))
     )
-    return strip(F.regexp_replace(body, rf";{WHITE}*+\z", ""))
+
+
+def extract_statement(response: ColumnOrName) -> Column:
+    """The :func:`generated_sql`, trimmed and less one final semicolon."""
+    return strip(F.regexp_replace(generated_sql(response), rf";{WHITE}*+\z", ""))
 
 
 def without_fence_marks(response: ColumnOrName) -> Column:

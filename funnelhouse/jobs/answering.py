@@ -1,11 +1,13 @@
 """From natural-language questions to SQL, and on to results."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.sql_text import without_fence_marks
+from funnelhouse.functions.sql_text import generated_sql, without_fence_marks
+from funnelhouse.functions.text import strip
 from funnelhouse.jobs import guard
 from funnelhouse.operators.questions import SQL_BRIEFING, distinct_questions
 from funnelhouse.operators.sql_audit import DEFAULT_POLICY, SqlPolicy
@@ -35,14 +37,33 @@ class Answer:
 def ask(
     store: Store, question: str, model: LanguageModel, policy: SqlPolicy = DEFAULT_POLICY
 ) -> Answer:
-    """Answer one question from the serving tables. Raises as :func:`guard.run_guarded` does."""
+    """Answer one question from the serving tables.
+
+    Raises as :func:`guard.run_guarded` does, with the generated SQL as a note on the exception.
+    """
     store.require()
+    return ask_then_open(store.spark, lambda: store, question, model, policy)
+
+
+def ask_then_open(
+    spark: SparkSession,
+    open_store: Callable[[], Store],
+    question: str,
+    model: LanguageModel,
+    policy: SqlPolicy = DEFAULT_POLICY,
+) -> Answer:
+    """:func:`ask` on a store that is opened, or filled, only once the statement is accepted."""
     text = F.lit(question.strip())
-    request = store.spark.range(1).select(
+    request = spark.range(1, numPartitions=1).select(
         F.lit(model.name).alias("model"), text.alias("question"), text.alias("prompt")
     )
-    answer = model.answer(request, SQL_BRIEFING).first()
+    answered = model.answer(request, SQL_BRIEFING)
+    answer = answered.withColumn("sql", strip(generated_sql("response"))).first()
     if answer.error:
         raise ConnectionError(f"The model did not answer: {answer.error}")
-    statement = guard.accept(store.spark, answer.response, policy)
-    return Answer(answer.response, statement.safe_sql, statement.run(store))
+    try:
+        statement = guard.accept(spark, answer.response, policy)
+        return Answer(answer.sql, statement.safe_sql, statement.run(open_store()))
+    except (guard.StatementRefused, guard.StatementFailed) as problem:
+        problem.add_note(f"Generated:\n{answer.sql or ''}")
+        raise

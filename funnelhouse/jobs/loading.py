@@ -45,8 +45,12 @@ def load_runs(store: Store, runs: DataFrame, landing: Landing) -> dict[date, int
     tables, but a replacement depends only on the files, so running again repairs a stop between
     them. The load is logged last, which is what tells the mart to follow.
     """
+    return apply_loads(store, RequestedLoads(runs, landing))
+
+
+def apply_loads(store: Store, loads: RequestedLoads) -> dict[date, int]:
+    """:func:`load_runs` for a caller that also wants the verdicts of ``loads``."""
     store.create()
-    loads = RequestedLoads(runs, landing)
     applied = final_runs(validate_runs(store, loads))
     run_ids = list(applied.values())
 
@@ -54,7 +58,7 @@ def load_runs(store: Store, runs: DataFrame, landing: Landing) -> dict[date, int
         store.raw(feed).replace_days(loads.events(feed, run_ids), applied.keys())
 
     run_together(store.spark, *(partial(replace, feed) for feed in FEEDS))
-    entries = runs.where(F.col("run_id").isin(run_ids))
+    entries = loads.runs.where(F.col("run_id").isin(run_ids))
     store.load_log.append(entries.withColumns({"load_id": F.uuid(), "loaded_at": utc_now()}))
     return applied
 

@@ -99,9 +99,12 @@ class Classifier:
 
     def with_log_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds``. A term that training never saw has no effect."""
-        linear = sum(slope * F.col("numbers")[at] for at, slope in enumerate(self.slopes))
+        products = (slope * F.col("numbers")[at] for at, slope in enumerate(self.slopes))
+        linear = sum(products, F.lit(self.intercept))
+        if self.effects.isEmpty():
+            return rows.withColumn("log_odds", linear)
         summed = _over_terms(rows, self.effects, F.sum("effect").alias("log_odds"))
-        return summed.withColumn("log_odds", F.zeroifnull("log_odds") + linear + self.intercept)
+        return summed.withColumn("log_odds", F.zeroifnull("log_odds") + linear)
 
 
 def _over_terms(rows: DataFrame, by_term: DataFrame, aggregate: Column) -> DataFrame:

@@ -9,14 +9,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import total
 from funnelhouse.functions.draws import Draws
+from funnelhouse.operators import mart, trends
 from funnelhouse.operators.payments import KNOWN_REASONS
 
 DRILL_CAMPAIGN = "C007"
+# The standard incident: what is left of conversion revenue, and the share of payments that fail.
+REVENUE_LEFT, FAIL_RATE = 0.15, 0.25
 
 
 def inject_revenue_drop(
-    ads: DataFrame, days: Collection[date], campaign: str = DRILL_CAMPAIGN, factor: float = 0.15
+    ads: DataFrame,
+    days: Collection[date],
+    campaign: str = DRILL_CAMPAIGN,
+    factor: float = REVENUE_LEFT,
 ) -> DataFrame:
     """Scale down the revenue of one campaign's conversions on ``days``."""
     hit = _in_incident(days, campaign) & (F.col("event_type") == "conversion")
@@ -42,6 +49,33 @@ def inject_failure_spike(
     )
 
 
+def alert_blind_spots(ads: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per ``kind`` of alert and campaign: the days on which the standard incident would be noticed.
+
+    Each day is tried by itself against its real past week, so one scan covers all of them.
+    """
+    scaled = F.expr(f"revenue * if(event_type = 'conversion', {REVENUE_LEFT}, 1)")
+    funnel = mart.per_campaign_day(ads, *mart.funnel_measures(), total(scaled).alias("left_over"))
+    revenue = trends.revenue_drop_alerts(funnel, keep=["left_over"]).withColumns(
+        {"kind": F.lit("revenue_drop"), "noticed": trends.is_revenue_drop("left_over")}
+    )
+    failed = f"greatest(payments_failed, ceil(payments_total * {FAIL_RATE}))"
+    failures = trends.failure_spikes(mart.payment_outcomes(payments)).withColumns(
+        {"kind": F.lit("failure_spike"), "noticed": trends.is_failure_spike(failed)}
+    )
+    return (
+        revenue.unionByName(failures, allowMissingColumns=True)
+        .groupBy("kind", "campaign_id")
+        .agg(
+            F.expr("count(*) AS days_tested"),
+            F.expr("count_if(alert) AS days_alerting"),
+            F.expr("count_if(NOT alert AND noticed) AS days_caught"),
+            F.expr("count_if(NOT alert AND NOT noticed) AS days_missed"),
+        )
+        .withColumn("catch_rate", F.expr("try_divide(days_caught, days_caught + days_missed)"))
+    )
+
+
 def _in_incident(days: Collection[date], campaign: str) -> Column:
     on_days = F.col("event_date").isin([day.isoformat() for day in days])
     return on_days & (F.col("campaign_id") == campaign)

@@ -7,7 +7,7 @@ A window partition has one row per day, however many events there are.
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import sums
@@ -18,6 +18,8 @@ from funnelhouse.operators.ranking import leaders
 from funnelhouse.session import materialize
 
 WEEK_DAYS = 7
+REVENUE_DROP_TO, MIN_BASE_CONVERSIONS = 0.3, 3
+FAILURE_FACTOR, MIN_FAILED = 3, 3
 
 COMPARED_METRICS = (
     "ad_revenue",
@@ -103,15 +105,35 @@ def campaign_baselines(
     )
 
 
+def is_revenue_drop(
+    revenue: str, drop_to: float = REVENUE_DROP_TO, min_base_conversions: int = MIN_BASE_CONVERSIONS
+) -> Column:
+    """Whether a row of :func:`revenue_drop_alerts` would alert if its day had this ``revenue``."""
+    alert = f"""base_conversions >= {min_base_conversions} AND base_value > 0
+                AND {revenue} / conversions < {drop_to} * base_value"""
+    return F.expr(f"({alert}) IS TRUE")
+
+
+def is_failure_spike(
+    failed: str, factor: int = FAILURE_FACTOR, min_failed: int = MIN_FAILED
+) -> Column:
+    """Whether a row of :func:`failure_spikes` would alert if so many payments had ``failed``.
+
+    The two rates are cross-multiplied as decimals, so the comparison is exact and cannot overflow.
+    """
+    jumped = f"""CAST({failed} AS DECIMAL(18)) * base_total
+                 >= CAST(base_failed AS DECIMAL(18)) * payments_total * {factor}"""
+    return F.expr(f"{failed} >= {min_failed} AND base_total > 0 AND {jumped}")
+
+
 def revenue_drop_alerts(
-    funnel: DataFrame, drop_to: float = 0.3, min_base_conversions: int = 3
+    funnel: DataFrame,
+    drop_to: float = REVENUE_DROP_TO,
+    min_base_conversions: int = MIN_BASE_CONVERSIONS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Flag the days on which a conversion is worth less than ``drop_to`` of the past week's."""
     week = preceding_days(WEEK_DAYS, ["campaign_id"])
-    alert = F.expr(
-        f"""base_conversions >= {min_base_conversions} AND base_value > 0
-            AND value_per_conversion < {drop_to} * base_value"""
-    )
     return (
         campaign_days(funnel)
         .withColumns(
@@ -127,19 +149,19 @@ def revenue_drop_alerts(
             "ad_revenue / conversions AS value_per_conversion",
             "base_conversions",
             "try_divide(base_revenue, base_conversions) AS base_value",
+            "ad_revenue",
+            *keep,
         )
-        .withColumn("alert", F.coalesce(alert, F.lit(False)))
+        .withColumn("alert", is_revenue_drop("ad_revenue", drop_to, min_base_conversions))
+        .drop("ad_revenue")
     )
 
 
-def failure_spikes(outcomes: DataFrame, factor: int = 3, min_failed: int = 3) -> DataFrame:
-    """Flag the days on which a campaign's fail rate is ``factor`` times the past week's, or more.
-
-    The two rates are cross-multiplied as decimals, so the comparison is exact and cannot overflow.
-    """
+def failure_spikes(
+    outcomes: DataFrame, factor: int = FAILURE_FACTOR, min_failed: int = MIN_FAILED
+) -> DataFrame:
+    """Flag the days on which a campaign's fail rate is at least ``factor`` times last week's."""
     week = preceding_days(WEEK_DAYS, ["campaign_id"])
-    jumped = f"""CAST(payments_failed AS DECIMAL(18)) * base_total
-                 >= CAST(base_failed AS DECIMAL(18)) * payments_total * {factor}"""
     return (
         campaign_days(outcomes)
         .withColumns(
@@ -156,8 +178,8 @@ def failure_spikes(outcomes: DataFrame, factor: int = 3, min_failed: int = 3) ->
             "base_total",
             "base_failed",
             "try_divide(base_failed, base_total) AS base_rate",
-            f"payments_failed >= {min_failed} AND base_total > 0 AND {jumped} AS alert",
         )
+        .withColumn("alert", is_failure_spike("payments_failed", factor, min_failed))
     )
 
 

@@ -1,4 +1,4 @@
-"""The event tables with a planted incident, for alert drills."""
+"""Planted incidents, and whether the alerts would catch them."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators import incidents
-from funnelhouse.sources.inputs import read_ads, read_payments
+from funnelhouse.sources.inputs import read_ads, read_events, read_payments
 
-INCIDENT_DAYS = (date(2026, 2, 21),)
+INCIDENT_DAYS = (date(2026, 2, 25),)
 # The alert wants three failures and three times the usual rate, even of a small campaign.
 OUTAGE_SHARE = 0.75
 
@@ -25,3 +25,8 @@ def inject_failure_spike(
 ) -> DataFrame:
     """The payment events with most of one campaign's payments failing on the incident's days."""
     return incidents.inject_failure_spike(read_payments(spark, data_dir), days, share=OUTAGE_SHARE)
+
+
+def alert_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, the days on which the standard incident would be caught or go unnoticed."""
+    return incidents.alert_blind_spots(*read_events(spark, data_dir))

@@ -1,8 +1,9 @@
 """Publishing the serving tables, and answering questions from them."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.jobs import answering, guard, publishing, write_ups
@@ -10,6 +11,8 @@ from funnelhouse.operators.questions import replayed_translator
 from funnelhouse.plans.common import mart_of, open_store
 from funnelhouse.session import run_together
 from funnelhouse.sources.inputs import read_table
+from funnelhouse.sources.language_models import ClientModel, LanguageModel
+from funnelhouse.sources.store import Store
 
 BUSIEST_DAYS_RESPONSE = """\
 These are the campaign days with the most clicks, and what each earned over its cost.
@@ -20,6 +23,26 @@ WHERE event_date IS NOT NULL AND campaign_id IS NOT NULL
 ORDER BY clicks DESC, event_date, campaign_id;
 ```"""
 
+BEST_RETURN_QUESTION = "2026년 2월 15일부터 19일까지 광고비 대비 매출이 가장 높은 캠페인 10개는?"
+BEST_RETURN_SQL = (
+    'SELECT "campaign_id", SUM(ad_revenue) AS "매출", '
+    "SUM(ad_revenue) / NULLIF(SUM(ad_cost), 0) AS roas FROM mart.daily_campaign_kpi "
+    "WHERE event_date BETWEEN '2026-02-15' AND '2026-02-19' "
+    'AND "campaign_id" IS NOT NULL GROUP BY "campaign_id" '
+    'ORDER BY "roas" DESC NULLS LAST, "campaign_id" LIMIT 10;'
+)
+
+
+def _stand_in_translator(model: str, system: str, prompt: str, temperature: float) -> str:
+    return f"```sql\n{BEST_RETURN_SQL}\n```" if prompt == BEST_RETURN_QUESTION else ""
+
+
+def _store_with_mart(spark: SparkSession, data_dir: str, folder: str | None) -> Store:
+    store = open_store(spark, folder)
+    if not store.mart.is_complete() and not store.mart.days():
+        store.mart.replace_all(mart_of(spark, data_dir))
+    return store
+
 
 def publish_serving_tables(
     spark: SparkSession, data_dir: str, folder: str | None = None
@@ -57,10 +80,35 @@ def guarded_query(
 ) -> DataFrame:
     """Check a model's response and run it read-only. A store without a mart first gets one."""
     statement = guard.accept(spark, text)
-    store = open_store(spark, folder)
-    if not store.mart.is_complete() and not store.mart.days():
-        store.mart.replace_all(mart_of(spark, data_dir))
-    return statement.run(store)
+    return statement.run(_store_with_mart(spark, data_dir, folder))
+
+
+def ask_question(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    question: str = BEST_RETURN_QUESTION,
+    translator: LanguageModel | None = None,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The numbered rows that answer a question, with the SQL that was written and that ran.
+
+    Without a ``translator`` a stand-in answers, which knows only the default question. ``names``
+    replace the result's own column names, which ``column_names`` lists.
+    """
+    if translator is None:
+        translator = ClientModel(lambda: _stand_in_translator, "stand-in")
+        names = names or ("campaign_id", "ad_revenue", "roas")
+    opener = partial(_store_with_mart, spark, data_dir, folder)
+    answer = answering.ask_then_open(spark, opener, question, translator)
+    place = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
+    return answer.rows.toDF(*(names or answer.rows.columns)).select(
+        place.alias("place"),
+        "*",
+        F.lit(answer.generated_sql).alias("generated_sql"),
+        F.lit(answer.validated_sql).alias("safe_sql"),
+        F.lit(",".join(answer.rows.columns)).alias("column_names"),
+    )
 
 
 def questions_to_sql(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

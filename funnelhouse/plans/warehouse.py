@@ -1,12 +1,15 @@
 """Loading, the stored mart, data quality and the daily batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import day_text
 from funnelhouse.jobs import daily_batch, loading, mart_refresh, quality_checks
-from funnelhouse.operators import deliveries, mart, profiling
+from funnelhouse.operators import deliveries, drift, mart, profiling
 from funnelhouse.operators.insights import replayed_writer
+from funnelhouse.operators.trends import WEEK_DAYS
 from funnelhouse.plans.common import events_for, mart_of, open_store, work_folder
 from funnelhouse.schemas import ADS, FEEDS, PAYMENTS
 from funnelhouse.sources.csv_export import read_daily_csv
@@ -85,6 +88,14 @@ def daily_quality_report(
     return quality_checks.report_quality(store, days, *events_for(days, data_dir))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each due day's volume and mix of values differ from the week before."""
+    days = read_table(spark, data_dir, "report_days")
+    events = events_for(days, data_dir, WEEK_DAYS)
+    report = profiling.for_both_feeds(partial(drift.feed_drift, days), *events)
+    return report.selectExpr("report_date", "* EXCEPT (report_date)")
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole batch for the requested dates, with the recorded write-ups as the model."""
     store = open_store(spark, folder)

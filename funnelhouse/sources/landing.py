@@ -1,6 +1,7 @@
 """Delivered CSV files, seen as a table of files and a table of their lines."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -48,8 +49,7 @@ def read_landing_folder(
     have such a value are shuffled.
     """
     keys = "[0-9]*" if days is None else "{" + ",".join(str(_run_id(day)) for day in days) + "}"
-    root = SharedPath(spark, folder)
-    paths = root.glob(f"*_{keys}.csv") + root.glob(f"*/date_key={keys}")
+    paths = _delivery_paths(spark, folder, keys)
     snapshot = Table(spark, f"{scratch_folder(spark, 'landing')}/lines", _SNAPSHOT)
     if paths:
         texts = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -81,6 +81,20 @@ def read_landing_folder(
     return Landing(files.drop("line_id"), lines)
 
 
+def delivered_days(spark: SparkSession, folder: str) -> set[date]:
+    """The real dates that the names of the files under ``folder`` spell."""
+    days = set()
+    for path in _delivery_paths(spark, folder, "[0-9]" * 8):
+        with suppress(ValueError):
+            days.add(date.fromisoformat(path.removesuffix(".csv")[-8:]))
+    return days
+
+
+def _delivery_paths(spark: SparkSession, folder: str, keys: str) -> list[str]:
+    root = SharedPath(spark, folder)
+    return root.glob(f"*_{keys}.csv") + root.glob(f"*/date_key={keys}")
+
+
 def runs_for_days(
     spark: SparkSession, days: Iterable[date], with_insight: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from funnelhouse.jobs.restoring import restore_store
 from funnelhouse.operators.deliveries import RequestedLoads, read_feed
 from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.session import temporary_setting
@@ -118,3 +119,15 @@ def test_days_of_a_folder_are_judged_like_runs(spark, folder, verdicts):
     loads = RequestedLoads(runs_for_days(spark, days), read_landing_folder(spark, folder, days))
     judged = loads.judge().collect()
     assert {run.run_date.day: run.verdict for run in judged} == verdicts
+
+
+def test_a_restore_finds_its_dates_and_can_be_repeated(store, folder):
+    (folder / "ad_events_20260230.csv").write_text("no such date")
+    expected = [
+        (date(2026, 2, 16), "loaded", 0, 30, 1, 0, 0, 0.0, 300.0),
+        (date(2026, 2, 17), "bad_line", *[None] * 7),
+        (date(2026, 2, 18), "missing_file", *[None] * 7),
+    ]
+    for _ in range(2):
+        assert_same_rows(restore_store(store, folder), expected)
+    assert_same_rows(store.raw(PAYMENTS).read(), [payment()] * 30)

@@ -173,9 +173,11 @@ def echoing_model() -> ClientModel:
 
 def test_one_question(published):
     answer = answering.ask(published, f" SELECT max(event_date) FROM {KPI} ", echoing_model())
-    assert answer.generated_sql.startswith("Try this")
+    assert answer.generated_sql == f"SELECT max(event_date) FROM {KPI}"
     assert answer.validated_sql.endswith("LIMIT 1000")
     assert_same_rows(answer.rows, published.mart.read().selectExpr("max(event_date)"))
+    with pytest.raises(guard.StatementRefused, match="Generated:\nDROP TABLE x"):
+        answering.ask(published, "DROP TABLE x", echoing_model())
     with pytest.raises(ConnectionError):
         answering.ask(published, "unreachable", echoing_model())
 
@@ -198,6 +200,13 @@ def test_the_best_campaigns_by_return_on_ad_spend(spark, published, data_dir):
     assert_same_rows(answer.rows, expected)
 
 
+def test_the_default_question_comes_with_its_sql(spark, data_dir):
+    line = serving.BEST_RETURN_SQL
+    rows = enumerate(serving_database(data_dir).sql(line).fetchall(), 1)
+    expected = [(place, *row, line, line[:-1], "campaign_id,매출,roas") for place, row in rows]
+    assert_same_rows(serving.ask_question(spark, data_dir), expected)
+
+
 def test_only_unanswered_questions_are_asked_again(spark, published):
     log = frame(
         spark, [(1, NOON, text, "echo", None) for text in ("clicks?", "unreachable")], ASK_LOG
