@@ -10,7 +10,6 @@ Nothing is shuffled, and each row is encoded by itself whatever its id.
 """
 
 import re
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,7 +25,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from funnelhouse.llm.arrays import Ragged, WordCache, run_starts
 from funnelhouse.llm.piece_lattice import NO_PIECE, Edges, MergeLattice, UnigramLattice
 from funnelhouse.llm.suffix_array import SEPARATOR, SuffixArray, symbols
-from funnelhouse.llm.tasks import annotate, named, size_slices
+from funnelhouse.llm.tasks import annotate, kept_between_tasks, named, size_slices
 from funnelhouse.session import ship_library
 
 SPACE_MARK = "▁"
@@ -176,11 +175,6 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return marks[np.diff(marks, prepend=-4) != 3]
 
 
-@lru_cache(maxsize=1)
-def _task_model(serialized: bytes) -> PieceModel:
-    return PieceModel(serialized)
-
-
 def _ship_model(rows: DataFrame, model_path: str) -> Broadcast:
     serialized = Path(model_path).read_bytes()
     _supported_model(serialized)
@@ -197,7 +191,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     shipped = _ship_model(docs, model_path)
 
     def describe(texts: pa.Array) -> list[pa.Array]:
-        model = _task_model(shipped.value)
+        model = kept_between_tasks(PieceModel, shipped.value)
         ids = model.encode(texts)
         return [ids.to_arrow(), pa.array(ids.sizes), pc.equal(model.decode(ids), texts)]
 
@@ -213,7 +207,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "token_ids
     shipped = _ship_model(rows, model_path)
 
     def decode(lists: pa.Array) -> pa.Array:
-        model, texts = _task_model(shipped.value), []
+        model, texts = kept_between_tasks(PieceModel, shipped.value), []
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         for first, stop in size_slices(sizes, DECODED_IDS):
             ids = lists[first:stop].flatten().fill_null(-1).to_numpy()

@@ -1,18 +1,50 @@
 """Running array code over slices of a table, so that a task's memory does not follow its input."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.session import ship_library
 
 SLICE_BYTES = 3 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_kept_in_worker: dict[tuple, object] = {}
+_used_by_task: set[tuple] = set()
+
+
+def kept_between_tasks[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """Build a large object once per Python worker, which keeps it until a task does not use it."""
+    key = (build, *arguments)
+    _used_by_task.add(key)
+    if key not in _kept_in_worker:
+        _kept_in_worker[key] = build(*arguments)
+    return _kept_in_worker[key]
+
+
+def _end_task() -> None:
+    """Workers outlive their stage, so they hand back the memory that the next one will need."""
+    if unused := _kept_in_worker.keys() - _used_by_task:
+        for key in unused:
+            del _kept_in_worker[key]
+        gc.collect()
+    _used_by_task.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python one slice at a time."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def named(name: str) -> Column:
@@ -44,8 +76,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_partitions(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for task code that lives in this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run_task(batches):
+        yield from function(batches)
+        _end_task()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(run_task, schema)
 
 
 def annotate(
@@ -58,18 +95,20 @@ def annotate(
 
     ``describe`` sees no nulls. ``source`` gives the texts if they are not in the column ``text``.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(added)
     names = schema.names
 
-    def describe_batch(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays(
-            [pa.StructArray.from_arrays(describe(part["text"]), names) for part in slices]
-        )
+    def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = text_slices([pa.record_batch({"text": texts})])
+            yield pa.concat_arrays(
+                [pa.StructArray.from_arrays(describe(part["text"]), names) for part in slices]
+            )
+        _end_task()
 
     # Otherwise a filter on an added column would be pushed down as a second call.
-    described = F.arrow_udf(describe_batch, schema).asNondeterministic()
+    described = F.arrow_udf(describe_batches, schema).asNondeterministic()
     kept = [named(name) for name in rows.columns if name.lower() not in names]
     holder = names[0]
     texts = text_or_empty() if source is None else source
