@@ -37,6 +37,7 @@ WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 LETTER_THEN_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;?@])"
+PLAIN_WORD = re.compile("[a-z]+")
 WORDWISE_SPLITTERS = [
     {"type": "Whitespace"},
     {"type": "BertPreTokenizer"},
@@ -113,12 +114,21 @@ class TextEncoder:
         return pc.if_else(has_added, spellings, folded)
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        ids, sizes = [], []
-        for some in batched(words, WORDS_PER_CALL):
+        """Words of a-z pass every earlier step unchanged, so they go straight to the model."""
+        ids, others = [[] for _ in words], []
+        tokenize = self._tokenizer.model.tokenize
+        may_skip = not any(map(PLAIN_WORD.fullmatch, map(str.lower, self._added_tokens)))
+        for index, word in enumerate(words):
+            if may_skip and PLAIN_WORD.fullmatch(word):
+                ids[index] = [token.id for token in tokenize(word)]
+            else:
+                others.append(index)
+        for indexes in batched(others, WORDS_PER_CALL):
+            some = [words[index] for index in indexes]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return Ragged.of_sizes(np.array(ids, np.int32), np.concatenate(sizes))
+            for word_number, token_id in zip(encoded.word_ids, encoded.ids):
+                ids[indexes[word_number]].append(token_id)
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
 
 def _normalizers(parts: dict) -> list[dict]:
@@ -133,7 +143,7 @@ def _is_wordwise(parts: dict) -> bool:
     return (
         all(step in WORDWISE_NORMALIZERS for step in _normalizers(parts))
         and first in WORDWISE_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
         and not parts["model"].get("dropout")
     )
