@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+
+from funnelhouse.llm.html_tokens import tokens
 
 
 def _names(text: str) -> frozenset[str]:
@@ -132,15 +133,14 @@ def _is_named_chrome(classes: str, element_id: str) -> bool:
     )
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Adds the end tags that HTML lets authors leave out, and ignores those that close nothing."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.body = self._current = Node("body", {}, None)
         self._open = Counter()
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag == "a":
@@ -149,24 +149,20 @@ class _TreeBuilder(HTMLParser):
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._current.block.tag == ended:
                     self._close(ended)
-        node = Node(tag, {name: value or "" for name, value in attrs}, self._current)
+        node = Node(tag, attributes, self._current)
         self._current.children.append(node)
         if tag not in VOID:
             self._current = node
             self._open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in INLINE and tag != "a" and self._current.block is self._current:
             return
         if not self._close(tag) and tag not in INLINE:
-            self.handle_data(" ")
-
-    def handle_data(self, data):
-        self._current.children.append(data)
+            self.add_text(" ")
 
-    def parse_marked_section(self, i, report=1):
-        """Browsers read any ``<![...]>`` as a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        self._current.children.append(text)
 
     def _close(self, tag: str) -> bool:
         was_open = self._open[tag]
@@ -179,8 +175,11 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Node:
     """The body of a page. Comments are left out and character references are decoded."""
     builder = _TreeBuilder()
-    # Python refuses to convert thousands of digits, and no character has more than seven.
-    html = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff"))
-    builder.feed(html)
-    builder.close()
+    for token in tokens(html.removeprefix("\ufeff")):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.attributes is None:
+            builder.end(token.name)
+        else:
+            builder.start(*token)
     return builder.body
