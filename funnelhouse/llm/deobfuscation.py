@@ -3,9 +3,11 @@
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cache
+from html import unescape
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and the Latin letters that they look like.
 LOOKALIKE_LETTERS = {
@@ -14,27 +16,51 @@ LOOKALIKE_LETTERS = {
     "αικνορυ": "aikvopu",
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
 }
-LOOKALIKE_MARKS = {"。": ".", "｡": ".", "−": "-"}
-# Invisible characters vanish, and every space and dash becomes the plain one.
-PLAIN_BY_CATEGORY = {"Cf": "", "Zs": " ", "Pd": "-"}
+# Full stops, the minus sign, and the selectors that ask for a character's text or emoji form.
+LOOKALIKE_MARKS = {"。": ".", "｡": ".", "−": "-", "\ufe0e": "", "\ufe0f": ""}
+# Invisible characters and keycaps vanish, and every space and dash becomes the plain one.
+PLAIN_BY_CATEGORY = {"Cf": "", "Me": "", "Zs": " ", "Pd": "-"}
 LAST_LOOKALIKE = 0x1FBFF
 
-DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
-DIGIT_WORDS = {name: str(digit) for digit, name in enumerate(DIGIT_NAMES)} | {"oh": "0"}
-REPEATS = {"": 1, "double": 2, "triple": 3}
+# English number words.
+UNITS = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = {
+    "zero": 0,
+    "oh": 0,
+    **dict(zip(UNITS + TEENS, range(1, 20))),
+    **dict(zip(TENS, range(20, 100, 10))),
+}
+REPEATS = {"double": 2, "triple": 3}
 
 _FLAGS = re.IGNORECASE | re.ASCII
 _WORD_START, _WORD_END = r"(?u:\b)(?<!['’])", r"(?u:\b)"
-_DIGIT, _REPEAT = "|".join(DIGIT_WORDS), "double|triple"
+
+
+def _any_word(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)}){_WORD_END}"
+
+
+_UNIT, _DIGIT = _any_word(UNITS), _any_word(["zero", "oh", *UNITS])
+_TWO_DIGITS = rf"(?:{_any_word(TENS)}(?:[ -]{_UNIT})?|{_any_word(TEENS)})"
+# "Two hundred five" is 205, but "eight hundred five five five" is 800 555.
+_HUNDREDS = rf"{_UNIT} hundred{_WORD_END}(?: (?:and )?(?:{_TWO_DIGITS}|{_UNIT}(?![ -]{_DIGIT})))?"
+_NUMBER = rf"(?:{_any_word(REPEATS)} {_DIGIT}|{_HUNDREDS}|{_TWO_DIGITS}|{_DIGIT})"
+
+_GAP = r"\s{1,3}"
 _OPENING, _CLOSING = r"[\[({<] {0,3}", r" {0,3}[\])}>]"
 _BRACKETED_AT = rf" {{0,3}}{_OPENING}(?:at|@){_CLOSING} {{0,3}}"
-_BRACKETED_DOT = rf" {{0,3}}{_OPENING}(?:dot|\.){_CLOSING} {{0,3}}"
-_SPOKEN_DOT = r"(?: dot |_dot_|-dot-)"
+_BRACKETED_DOT = rf" {{0,3}}{_OPENING}(?:dot|period|\.){_CLOSING} {{0,3}}"
+_SPOKEN_DOT = rf"(?:{_GAP}dot{_GAP}|_dot_|-dot-)"
 _DOMAIN_IN_DISGUISE = re.compile(
     rf"[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{_BRACKETED_DOT}|{_SPOKEN_DOT})[a-z0-9]", _FLAGS
 )
+# What may stand just before a doubtful disguise, within ``_LOOK_BACK`` characters, to confirm it.
 _MAILBOX_NAME = re.compile(r"[a-z][._+0-9][a-z0-9._+-]*(?<![._+-])\Z", _FLAGS)
-_MAILBOX_LENGTH = 64
+_ANNOUNCED_NAME = re.compile(r"\be?mail(?: address| me| us)?(?::| me at| us at) ?\w+\Z", _FLAGS)
+_SPACED_DOMAIN = re.compile(rf"(?: @ |{_BRACKETED_AT})[a-z0-9-]+(?: \. [a-z0-9-]+)*\Z", _FLAGS)
+_LOOK_BACK = 64
 
 
 @dataclass
@@ -94,9 +120,9 @@ class Normalised:
 
 
 def _plain_form(character: str) -> str:
-    category = unicodedata.category(character)
-    if category == "Nd":
+    if character.isdigit():
         return str(unicodedata.digit(character))
+    category = unicodedata.category(character)
     compatible = unicodedata.normalize("NFKC", character)
     is_plain = len(compatible) == 1 and compatible.isascii()
     return compatible if is_plain else PLAIN_BY_CATEGORY.get(category, character)
@@ -112,17 +138,34 @@ def homoglyphs() -> dict[str, str]:
     return table | LOOKALIKE_MARKS
 
 
-def _spelled_digit(found: re.Match) -> str:
-    return DIGIT_WORDS[found[2].lower()] * REPEATS[(found[1] or "").lower()]
+def _spelled_number(found: re.Match) -> str:
+    words = re.split("[ -]", found[1].lower())
+    if words[0] in REPEATS:
+        return str(NUMBER_WORDS[words[1]]) * REPEATS[words[0]]
+    value = 0
+    for word in words:
+        value = value * 100 if word == "hundred" else value + NUMBER_WORDS.get(word, 0)
+    return str(value)
+
+
+def _follows(lead: re.Pattern, found: re.Match) -> bool:
+    return bool(lead.search(found.string, max(found.start() - _LOOK_BACK, 0), found.start()))
+
+
+def _spaced_dot(found: re.Match) -> str:
+    """A dot between spaces may end a sentence, unless it joins digits or a spaced-out domain."""
+    neighbours = found.string[found.start() - 1] + found.string[found.end()]
+    return "." if neighbours.isdigit() or _follows(_SPACED_DOMAIN, found) else found[0]
 
 
 def _spoken_at(found: re.Match) -> str:
     """A bare "at" is a disguise only where more says so. "Look at example.com" is no address."""
-    text, start = found.string, found.start()
+    text = found.string
     is_disguise = (
         _DOMAIN_IN_DISGUISE.match(text, found.end())
-        or _MAILBOX_NAME.search(text, max(start - _MAILBOX_LENGTH, 0), start)
-        or (found[0] == " AT " and text[start - 1].islower())
+        or _follows(_MAILBOX_NAME, found)
+        or _follows(_ANNOUNCED_NAME, found)
+        or (found[0].strip() == "AT" and text[found.start() - 1].islower())
     )
     return "@" if is_disguise else found[0]
 
@@ -132,15 +175,18 @@ def _rule(pattern: str, rewrite: Callable[[re.Match], str]) -> Transducer:
 
 
 CASCADE = (
+    _rule(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period);", lambda found: unescape(found[0])),
+    _rule(r"%(?:40|2e|2b)", lambda found: unquote(found[0])),
     _rule(r"[^\x00-\x7f]", lambda found: homoglyphs().get(found[0], found[0])),
     _rule(
-        rf"{_WORD_START}(?:({_REPEAT}) )?({_DIGIT}){_WORD_END}"
-        rf"(?:[ ,-]{{1,3}}(?=(?:(?:{_REPEAT}) )?(?:{_DIGIT}){_WORD_END}))?",
-        _spelled_digit,
+        r"(?<!\S)[a-z0-9](?: [a-z0-9._+@-](?![a-z0-9])){6,}",
+        lambda found: found[0].replace(" ", "") if "@" in found[0] else found[0],
     ),
+    _rule(rf"{_WORD_START}(?=[a-z])({_NUMBER})(?:[\s,-]{{1,3}}(?={_NUMBER}))?", _spelled_number),
     _rule(r"\bplus ?(?=[0-9])", lambda _: "+"),
-    _rule(rf"{_BRACKETED_AT}|(?<=[a-z0-9])(?: @ |_at_|-at-)(?=[a-z0-9])", lambda _: "@"),
-    _rule(r"(?<=[a-z0-9]) at (?=[a-z0-9])", _spoken_at),
+    _rule(r" (?<=[a-z0-9] )\. (?=[a-z0-9])", _spaced_dot),
+    _rule(rf"{_BRACKETED_AT}|(?<=[a-z0-9])(?:{_GAP}@{_GAP}|_at_|-at-)(?=[a-z0-9])", lambda _: "@"),
+    _rule(rf"(?<=[a-z0-9]){_GAP}at{_GAP}(?=[a-z0-9])", _spoken_at),
     _rule(
         rf"{_BRACKETED_DOT}|(?<=[a-z0-9]){_SPOKEN_DOT}(?=[a-z0-9])|(?<=[0-9]) point (?=[0-9])",
         lambda _: ".",
@@ -150,13 +196,17 @@ CASCADE = (
 
 @cache
 def disguise_hint() -> str:
-    """An RE2 pattern that matches every text in which the cascade could write a digit or an ``@``.
+    """An RE2 pattern that matches every text where an identifier could hide without digit or ``@``.
 
-    A bare "at" is left out unless a dot, plain or disguised, follows the next word.
+    Such a number has one number word near another. A bare "at" is left out unless a dot, plain or
+    disguised, follows the next word.
     """
     stand_ins = "".join(sorted(homoglyphs()))
-    at_signs = rf"{_OPENING}at|[_-]at[_-]| at [a-z0-9-]+(?:\.[a-z0-9]| *{_OPENING}|[ _-]dot)"
-    return rf"[{stand_ins}]|(?i:(?:^|\W)(?:{_DIGIT})(?:\W|$)|{at_signs})"
+    number = f"(?:{'|'.join([*NUMBER_WORDS, *REPEATS, 'hundred'])})"
+    numbers = rf"\b{number}\W+(?:{number}|dot|period|point)\b"
+    domain = rf"[a-z0-9-]+(?:\.[a-z0-9]| *{_OPENING}|[\s\v_-]+dot)"
+    at_signs = rf"&commat;|{_OPENING}at|[_-]at[_-]|[\s\v]at[\s\v]+{domain}"
+    return rf"[{stand_ins}]|(?i:{numbers}|{at_signs})"
 
 
 def normalise(text: str, cascade: Sequence[Transducer] = CASCADE) -> Normalised:

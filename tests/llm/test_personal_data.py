@@ -1,6 +1,7 @@
 """All addresses and numbers here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 import pyarrow as pa
@@ -30,12 +31,24 @@ DISGUISES = [
     ("email", "kim_at_example_dot_org"),
     ("email", "kim @ example.org"),
     ("email", "ｋｉｍ＠ехаmрlе．o​rg"),
+    ("email", "kim @ mail . example . org"),
+    ("email", "kim  at\nexample  dot  org"),
+    ("email", "kim [at] example [period] org"),
+    ("email", "&#107;im&#x40;example&period;org"),
+    ("email", "kim&commat;example.org"),
+    ("email", "kim%40example.org"),
+    ("email", "k i m @ e x a m p l e . o r g"),
+    ("ip", "192 . 0 . 2 . 44"),
+    ("ip", "one hundred and ninety-two dot zero dot two dot two hundred five"),
+    ("ip", "ten dot zero dot twenty dot seventeen"),
     ("ip", "one nine two dot zero dot two dot double four"),
     ("ip", "192[.]0[.]2[.]44"),
     ("ip", "١٩٢.٠.٢.٤٤"),
     ("card", "four " + "one " * 14 + "one"),
     ("card", "４１１１ 1111–1111 𝟏𝟏𝟏𝟏"),
     ("phone", "plus one two oh two, five five five, zero one four three"),
+    ("phone", "plus one eight hundred five five five zero one forty-three"),
+    ("phone", "+❶ 2\ufe0f\u20e302 555 0143"),
     ("phone", "+1 (202) five-five-five 0143"),
 ]
 
@@ -81,12 +94,36 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, disguised):
         "Look at example.com, or meet me at noon. Then one or two of us go.",
         "We start @ 5.30 on the dot and someone phones at nine point five.",
         "Это обычный текст. Version one point two.",
+        "Email us at example.org . The mail server at example.org is twenty-one years old .",
+        "Two hundred and five of the nineteen thousand came, 10%40 of them in a b c d e f g order.",
     ],
 )
 def test_ordinary_words_are_left_alone(text):
     assert spans_in(text) == []
 
 
+@pytest.mark.parametrize("lead", ["E-mail: ", "email me at ", "Mail address:"])
+def test_a_bare_at_counts_where_an_address_is_announced(lead):
+    text = f"{lead}kim at example.org today"
+    assert [text[span.start : span.end] for span in spans_in(text)] == ["kim at example.org"]
+
+
+def test_a_spaced_full_stop_does_not_extend_a_plain_address():
+    assert [span[:3] for span in spans_in("kim@example.org . Then")] == [("email", 0, 15)]
+
+
+def test_the_hint_passes_every_text_that_hides_an_identifier():
+    draw = random.Random(0)
+    names = "one,oh,ten,forty,double six,two hundred,kim,org,plus".split(",")
+    joints = [" ", "-", ".", " . ", " dot ", "\vdot\n", " [dot] ", " point ", " at ", "\vat\t", "(at)"]
+    texts = [
+        "".join(draw.choice(names) + draw.choice(joints) for _ in range(5)) for _ in range(20_000)
+    ]
+    hiding = [text for text in texts if spans_in(text)]
+    assert len(hiding) > 500
+    assert pc.all(pc.match_substring_regex(pa.array(hiding), disguise_hint())).as_py()
+
+
 def test_the_query_matches_the_plain_patterns(spark, data_dir, sample_texts):
     def expected(doc_id, text):
         spans = plain_spans(text)
