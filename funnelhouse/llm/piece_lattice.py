@@ -11,9 +11,15 @@ A piece is its number in ``surfaces``. A character outside the vocabulary gets t
 import math
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import compress
+
+import numpy as np
 
 NO_PIECE = -1
+# SentencePiece's scores: the cost of an unknown character, and the gain for each byte of a
+# user-defined piece after its first.
 UNKNOWN_PENALTY = 10.0
+USER_DEFINED_BONUS = 0.1
 
 Edges = Iterable[tuple[int, int, int]]
 
@@ -21,9 +27,14 @@ Edges = Iterable[tuple[int, int, int]]
 class UnigramLattice:
     """The path with the highest sum of log probabilities."""
 
-    def __init__(self, surfaces: list[str], scores: list[float]):
-        self._scores = scores
-        self._unknown_score = min(scores, default=0.0) - UNKNOWN_PENALTY
+    def __init__(self, surfaces: list[str], scores: list[float], user_defined: np.ndarray):
+        bonuses = [USER_DEFINED_BONUS * (len(surface.encode()) - 1) for surface in surfaces]
+        self._scores = np.where(user_defined, bonuses, scores).tolist()
+        self._unknown_score = min(compress(scores, ~user_defined), default=0.0) - UNKNOWN_PENALTY
+
+    def admits(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Every edge competes. A user-defined piece wins by its score."""
+        return np.ones(len(pieces), bool)
 
     def relax(self, edges: Edges, length: int) -> list[int]:
         last, totals = [NO_PIECE] * length, [0.0] * length
@@ -43,12 +54,25 @@ class MergeLattice:
     edge into each position continues the path to its start in that way, and relaxing finds it.
     """
 
-    def __init__(self, surfaces: list[str], scores: list[float]):
+    def __init__(self, surfaces: list[str], scores: list[float], user_defined: np.ndarray):
         self._surfaces = surfaces
+        self._whole = frozenset(np.flatnonzero(user_defined).tolist())
         self._priority = dict(zip(surfaces, scores))
         self._history = lru_cache(maxsize=2**16)(self._merge_history)
         self._may_follow = lru_cache(maxsize=2**18)(self._stay_apart)
 
+    def admits(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """User-defined pieces are placed first, leftmost and longest, and bar what they overlap."""
+        whole = np.flatnonzero(np.isin(pieces, list(self._whole)))
+        is_placed = np.zeros(len(pieces), bool)
+        is_taken, reached = np.zeros(ends.max(initial=0), bool), 0
+        for edge in whole[np.lexsort((-ends[whole], starts[whole]))]:
+            if starts[edge] >= reached:
+                reached = ends[edge]
+                is_placed[edge] = is_taken[starts[edge] : reached] = True
+        taken_before = np.concatenate([[0], np.cumsum(is_taken)])
+        return is_placed | (taken_before[starts] == taken_before[ends])
+
     def relax(self, edges: Edges, length: int) -> list[int]:
         last, may_follow = [NO_PIECE] * length, self._may_follow
         for start, end, piece in edges:
@@ -76,8 +100,10 @@ class MergeLattice:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Replay both histories by priority, and see that no merge across them ever comes first."""
+        if right in self._whole:
+            return True
         right_merges = self._history(right)
-        if right_merges is None or left == NO_PIECE:
+        if right_merges is None or left == NO_PIECE or left in self._whole:
             return right_merges is not None
         left_merges, done_left, done_right = self._history(left), 0, 0
         while True:

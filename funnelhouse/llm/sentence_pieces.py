@@ -5,7 +5,7 @@ not met before are concatenated and indexed. Binary searches give each piece's o
 are sorted by position and relaxed as lattice edges.
 The ``sentencepiece`` library only parses the model and applies its normalisation rules.
 
-Unigram and BPE models are supported, with or without byte fallback, but no user-defined pieces.
+Unigram and BPE models are supported, with or without byte fallback and user-defined pieces.
 Nothing is shuffled, and each row is encoded by itself whatever its id.
 """
 
@@ -34,6 +34,7 @@ INDEXED_CHARACTERS = 2**17
 DECODED_IDS = 2**20
 
 _Piece = ModelProto.SentencePiece
+_MATCHED_TYPES = (_Piece.NORMAL, _Piece.USER_DEFINED)
 _MARK_INSIDE_PIECE = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -47,12 +48,13 @@ class PieceModel:
         self._unknown_id = self._normalizer.unk_id()
         pieces = list(model.pieces)
 
-        self._ids = [index for index, piece in enumerate(pieces) if piece.type == _Piece.NORMAL]
+        self._ids = [index for index, piece in enumerate(pieces) if piece.type in _MATCHED_TYPES]
         surfaces = [pieces[index].piece for index in self._ids]
         scores = [pieces[index].score for index in self._ids]
+        user_defined = np.array([pieces[index].type == _Piece.USER_DEFINED for index in self._ids])
         self._patterns = symbols(surfaces)
         self._lengths = self._patterns.sizes.tolist()
-        self._lattice = LATTICES[model.trainer_spec.model_type](surfaces, scores)
+        self._lattice = LATTICES[model.trainer_spec.model_type](surfaces, scores, user_defined)
         self._keeps_words_apart = not any(map(_MARK_INSIDE_PIECE.search, surfaces))
         self._adjacent = _adjacent_bytes(surfaces)
         self._words = WordCache(self._segment_all)
@@ -123,6 +125,7 @@ class PieceModel:
         pieces = np.concatenate([pieces, len(self._ids) + index.text[unknown] - 1])
         starts, ends = np.concatenate([starts, unknown]), np.concatenate([ends, unknown + 1])
         order = np.argsort(ends << 32 | starts)
+        order = order[self._lattice.admits(starts, ends, pieces)[order]]
         return zip(*(memoryview(column[order]) for column in (starts, ends, pieces)))
 
     def _trace_back(self, last: list[int], position: int) -> list[int]:
@@ -142,8 +145,8 @@ def _supported_model(serialized: bytes) -> ModelProto:
     model = ModelProto.FromString(serialized)
     if model.trainer_spec.model_type not in LATTICES:
         raise ValueError("Only unigram and BPE models are supported.")
-    if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
-        raise ValueError("Models with user-defined or unused pieces are not supported.")
+    if any(piece.type == _Piece.UNUSED for piece in model.pieces):
+        raise ValueError("Models with unused pieces are not supported.")
     return model
 
 

@@ -73,6 +73,22 @@ def test_random_models_encode_and_decode_as_the_library_does(kind, seed):
     assert decoded.to_pylist() == library.decode(library.encode(texts))
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+@pytest.mark.parametrize("seed", range(4))
+def test_user_defined_pieces_encode_and_decode_as_the_library_does(kind, seed):
+    definition, draw = ModelProto.FromString(made_up_model(kind, seed)), random.Random(seed)
+    added = ["<t>", "<t>ab", "b<u", "é>", "#", "▁[a▁b]"]
+    for piece in added:
+        definition.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    serialized = definition.SerializeToString()
+    library, model = SentencePieceProcessor(model_proto=serialized), PieceModel(serialized)
+    fragments = [*"aabbc é<>u", *(piece.replace("▁", " ") for piece in added)]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(300)]
+    assert encoded(model, texts) == library.encode(texts)
+    decoded = model.decode(model.encode(pa.array(texts)))
+    assert decoded.to_pylist() == library.decode(library.encode(texts))
+
+
 @settings(max_examples=40, deadline=None, database=None)
 @given(st.lists(st.text() | st.text(" \n▁aethr=-é"), min_size=1))
 def test_any_text_encodes_as_the_library_does(model, library, texts):
