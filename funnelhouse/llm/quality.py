@@ -4,16 +4,19 @@ A score depends on the whole text and on nothing else, so equal texts score alik
 ids. A text without words, or a null one, scores 0.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.llm.arrays import Ragged
-from funnelhouse.llm.positive_unlabelled import Classifier, fit_classifier
+from funnelhouse.llm.positive_unlabelled import Basis, Classifier, fit_classifier
 from funnelhouse.llm.quality_features import FEATURES, text_features
 from funnelhouse.llm.tasks import annotate, ids_and_texts, named, text_or_empty
 from funnelhouse.session import as_lookup, materialize_as_table
+from funnelhouse.sources.paths import SharedPath
 
 MIN_SCORE = 0.7
 _LOG_WORDS = FEATURES.index("log_words")
@@ -53,9 +56,36 @@ def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
     return annotate(docs, describe, "score double")
 
 
-def keep_good_documents(docs: DataFrame, model: Classifier, min_score: float = MIN_SCORE):
+def keep_good_documents(
+    docs: DataFrame, model: Classifier, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows that score at least ``min_score``, unchanged. Nothing is shuffled."""
     packed = docs.select(
         F.struct(*map(named, docs.columns)).alias("row"), text_or_empty().alias("text")
     )
     return score_quality(packed, model).where(F.col("score") >= min_score).select("row.*")
+
+
+def save_quality_model(spark: SparkSession, model: Classifier, path: str) -> None:
+    """Write the model as JSON, so that later crawls are judged alike. The file must be new."""
+    file = SharedPath(spark, path)
+    if file.exists():
+        raise FileExistsError(path)
+    fields = {
+        "features": FEATURES,
+        "mean": model.basis.mean.tolist(),
+        "deviation": model.basis.deviation.tolist(),
+        "weights": model.weights.tolist(),
+        "prior": model.prior,
+        "risks": model.risks,
+    }
+    file.write_marker(json.dumps(fields, indent=1))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> Classifier:
+    """Read a saved model. One that was fitted on other features is refused."""
+    fields = json.loads(SharedPath(spark, path).read_text())
+    if tuple(fields["features"]) != FEATURES:
+        raise ValueError(f"The model in {path} was fitted on other features.")
+    basis = Basis(np.array(fields["mean"]), np.array(fields["deviation"]))
+    return Classifier(basis, np.array(fields["weights"]), fields["prior"], tuple(fields["risks"]))

@@ -5,6 +5,7 @@ document. A team labels some of the findings of :func:`find_candidates`, and the
 them to tell credentials from checksums, identifiers and placeholders.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,10 +24,12 @@ from pyspark.sql.types import StructType
 from funnelhouse.llm.secret_features import MEASURES, context_words, measures
 from funnelhouse.llm.tasks import map_partitions, named, text_or_empty, text_slices
 from funnelhouse.session import materialize_as_table, ship_library
+from funnelhouse.sources.paths import SharedPath
 
 CONTEXT_CHARACTERS = 80
 MAX_TRAINING_FINDINGS = 20_000
 CONTEXT_VOCABULARY = 128
+FOREST_FOLDER, MANIFEST_FILE = "forest", "filter.json"
 FINDING_FIELDS = ("value", "before", "after", "path")
 CANDIDATE_COLUMNS = """
     doc_id long, path string, rule string, start long, end long,
@@ -132,6 +135,24 @@ class SecretFilter:
             *(F.col("finding")[name].alias(name) for name in kept), score.alias("score")
         ).withColumn("is_secret", F.col("score") >= min_score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the filter to a new folder. Its manifest comes last, and so marks it complete."""
+        target = SharedPath(spark, folder)
+        if target.exists():
+            raise FileExistsError(folder)
+        if self.forest is not None:
+            self.forest.save(str(target / FOREST_FOLDER))
+        manifest = {"has_forest": self.forest is not None, "dictionary": sorted(self.dictionary)}
+        (target / MANIFEST_FILE).write_marker(json.dumps(manifest))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretFilter":
+        """Read a saved filter, so that a scan needs no access to the labelled findings."""
+        source = SharedPath(spark, folder)
+        manifest = json.loads((source / MANIFEST_FILE).read_text())
+        forest = PipelineModel.load(str(source / FOREST_FOLDER)) if manifest["has_forest"] else None
+        return cls(forest, frozenset(manifest["dictionary"]))
+
 
 def fit_secret_filter(
     labelled: DataFrame,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse.llm import quality, queries
-from funnelhouse.llm.positive_unlabelled import fit_classifier
+from funnelhouse.llm.positive_unlabelled import Basis, Classifier, fit_classifier
 from funnelhouse.llm.quality_features import FEATURES, text_features
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tally, with_clashing_columns
 
@@ -92,3 +92,19 @@ def test_without_trusted_documents_every_text_with_words_passes(spark):
     assert quality.keep_good_documents(nothing, model).collect() == []
     scored = quality.score_quality(frame(spark, enumerate(ODD_TEXTS)), model)
     assert tally(scored.select(F.round("score"))) == tally([(0,)] * 3 + [(1,)] * 4)
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path, monkeypatch):
+    draw, path = np.random.default_rng(0), str(tmp_path / "quality.json")
+    mean, deviation, *rows = draw.random((12, len(FEATURES)))
+    basis, features = Basis(mean, deviation), np.array(rows)
+    model = Classifier(basis, draw.normal(size=basis.expand(features).shape[1]), 0.8, (0.2, 0.1))
+    quality.save_quality_model(spark, model, path)
+    loaded = quality.load_quality_model(spark, path)
+    assert (loaded.scores(features) == model.scores(features)).all()
+    assert (loaded.prior, loaded.risks) == (model.prior, model.risks)
+    with pytest.raises(FileExistsError):
+        quality.save_quality_model(spark, model, path)
+    monkeypatch.setattr(quality, "FEATURES", FEATURES[1:])
+    with pytest.raises(ValueError, match="other features"):
+        quality.load_quality_model(spark, path)

@@ -23,9 +23,8 @@ def findings(count, seed):
     for _ in range(count):
         alphabet = draw.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
         value = "".join(draw.choices(alphabet, k=draw.randint(20, 40)))
-        lead, path = draw.choice(['token = "', 'API_KEY="']), draw.choice(
-            ["app/.env", "src/main.py"]
-        )
+        lead = draw.choice(['token = "', 'API_KEY="'])
+        path = draw.choice(["app/.env", "src/main.py"])
         yield draw.choice(
             [
                 *[(value, lead, '"', path, True)] * 3,
@@ -84,6 +83,18 @@ def test_unseen_documents_lose_their_false_positives(spark, model):
     assert model.forest.stages[-1].summary.predictions.count() == 600
 
 
+def test_a_saved_filter_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    unseen = frame(spark, findings(50, seed=3), FINDINGS)
+    untrained = secret_scan.SecretFilter(None, frozenset({"word"}))
+    for name, original in {"trained": model, "untrained": untrained}.items():
+        folder = str(tmp_path / name)
+        original.save(spark, folder)
+        loaded = secret_scan.SecretFilter.load(spark, folder)
+        assert tally(loaded.score(unseen)) == tally(original.score(unseen))
+        with pytest.raises(FileExistsError):
+            original.save(spark, folder)
+
+
 def test_empty_tables(spark, model, dictionary):
     assert secret_scan.scan_for_secrets(frame(spark, []), model).collect() == []
     untrained = secret_scan.fit_secret_filter(frame(spark, [], FINDINGS), dictionary)
