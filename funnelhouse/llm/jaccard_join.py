@@ -60,9 +60,8 @@ class JaccardJoin:
         )
 
         copies = as_lookup(self._rows.where("doc_id > representative").select("row_key"))
-        texts = texts.where("doc_id IS NOT NULL").join(
-            copies, "row_key", "left_anti"
-        ).drop("row_key")
+        identified = texts.where("doc_id IS NOT NULL")
+        texts = identified.join(copies, "row_key", "left_anti").drop("row_key")
         signature_count = rows.agg(F.sum("n_signatures")).first()[0] or 0
         shared = materialize_as_table(shared_signatures(texts, scheme, signature_count))
         self._members = materialize_as_table(canopies(shared, sets))

@@ -75,15 +75,12 @@ def fit_classifier(rows: DataFrame, width: int, prior: float | None = None) -> C
 
     def means(summands: Summands) -> list[np.ndarray]:
         """``summands`` gets expanded rows and their weights in the positive and unlabelled mean."""
-        return _add_up(
-            rows,
-            width,
-            lambda features, trusted: summands(
-                basis.expand(features), np.array(
-                    [trusted / n_trusted, np.ones(len(trusted)) / n_rows]
-                )
-            ),
-        )
+
+        def weighted(features: np.ndarray, trusted: np.ndarray) -> list[np.ndarray]:
+            shares = np.array([trusted / n_trusted, np.ones(len(trusted)) / n_rows])
+            return summands(basis.expand(features), shares)
+
+        return _add_up(rows, width, weighted)
 
     return _fit(basis, means, n_rows, n_trusted, prior)
 
