@@ -25,7 +25,10 @@ Edges = Iterable[tuple[int, int, int]]
 
 
 class UnigramLattice:
-    """The path with the highest sum of log probabilities."""
+    """The path with the highest sum of log probabilities.
+
+    Between paths whose sums tie, rounding decides, and the library may take the other one.
+    """
 
     def __init__(self, surfaces: list[str], scores: list[float], user_defined: np.ndarray):
         bonuses = [USER_DEFINED_BONUS * (len(surface.encode()) - 1) for surface in surfaces]
