@@ -23,7 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.arrays import Ragged, mix, ranges, shingle_hashes, split_words, word_hashes
+from funnelhouse.llm.arrays import (
+    Ragged,
+    mix,
+    ranges,
+    run_lengths,
+    run_starts,
+    shingle_hashes,
+    split_words,
+    word_hashes,
+)
 from funnelhouse.llm.survivors import keyed_rows, row_key
 from funnelhouse.llm.tasks import ids_and_texts, map_partitions, text_or_empty, text_slices
 from funnelhouse.session import MAX_BROADCAST_BYTES, as_lookup, materialize_as_table
@@ -85,24 +94,41 @@ class _SizePartition:
         self.item_ids, self.sets, self.window = item_ids, sets, window
         count = rule.permutations(int(sets.sizes.min()), window)
         minima = np.array([values for values, _ in _window_minima(sets, window, count)])
-        self.items = np.argsort(minima, axis=1)
+        self.items = np.argsort(minima, axis=1).astype(np.int32)
         self.minima = np.take_along_axis(minima, self.items, axis=1)
+        lengths = map(run_lengths, self.minima)
+        self.bucket_sizes = np.array([np.repeat(runs, runs) for runs in lengths], np.int32)
         self.mask = (1 << max(minima.size.bit_length() + 3, 18)) - 1
         self.screen = np.zeros(self.mask + 1, bool)
         self.screen[minima & self.mask] = True
 
-    def candidates(self, shingles: Ragged) -> Iterator[tuple[int, int]]:
-        """Each text and item that agree on a MinHash value, ordered by text."""
-        pairs = []
+    def candidates(self, shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text that agrees with some items on a MinHash value, and those items.
+
+        Items with a common prompt fill the same buckets. These are opened for one text at a time,
+        so memory follows the size of the index and not the number of texts times items.
+        """
+        hits = []
         sketches = _window_minima(shingles, self.window, len(self.minima))
-        for known, items, (values, owners) in zip(self.minima, self.items, sketches):
+        for permutation, (values, owners) in enumerate(sketches):
+            known = self.minima[permutation]
             passed = np.flatnonzero(self.screen[values & self.mask])
             first = np.searchsorted(known, values[passed])
-            hits = np.searchsorted(known, values[passed], side="right") - first
-            pairs.append(np.repeat(owners[passed], hits) * len(items) + items[ranges(first, hits)])
-        return (
-            divmod(pair, len(self.item_ids)) for pair in np.unique(np.concatenate(pairs)).tolist()
-        )
+            agrees = known.take(first, mode="clip") == values[passed]
+            bucket = permutation * len(known) + first
+            hits.append(np.unique((owners[passed] * self.minima.size + bucket)[agrees]))
+        texts, buckets = np.divmod(np.sort(np.concatenate(hits)), self.minima.size)
+        buckets = Ragged.of_sizes(buckets, run_lengths(texts))
+        for text, own in zip(texts[run_starts(texts)].tolist(), buckets.rows()):
+            yield text, np.unique(self.items.take(ranges(own, self.bucket_sizes.take(own))))
+
+    def containments(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        """The exact share of each item's shingles that is among the ``shingles`` of a text."""
+        firsts = self.sets.offsets[items]
+        sizes = self.sets.offsets[items + 1] - firsts
+        wanted, ordered = self.sets.values[ranges(firsts, sizes)], np.sort(shingles)
+        is_held = ordered.take(np.searchsorted(ordered, wanted), mode="clip") == wanted
+        return np.add.reduceat(is_held, np.cumsum(sizes) - sizes, dtype=np.int64) / sizes
 
 
 class BenchmarkIndex:
@@ -128,15 +154,10 @@ class BenchmarkIndex:
         for width, partitions in self._partitions.items():
             shingles = shingle_hashes(words, width)
             for partition in partitions:
-                current, ordered = None, None
-                for text, item in partition.candidates(shingles):
-                    if text != current:
-                        current, ordered = text, np.sort(shingles.row(text))
-                    wanted = partition.sets.row(item)
-                    nearest = ordered.take(np.searchsorted(ordered, wanted), mode="clip")
-                    containment = np.count_nonzero(nearest == wanted) / len(wanted)
-                    if containment >= self._threshold:
-                        yield text, partition.item_ids[item], containment
+                for text, items in partition.candidates(shingles):
+                    shares = partition.containments(items, shingles.row(text))
+                    for match in np.flatnonzero(shares >= self._threshold):
+                        yield text, partition.item_ids[items[match]], float(shares[match])
 
 
 def benchmark_matches(

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -42,6 +43,22 @@ def test_whole_cut_and_scattered_items_of_every_size_match_brute_force(threshold
     )
 
 
+def test_a_prompt_shared_by_all_items_and_texts_takes_little_memory():
+    prompt = prose(20, 0)
+    items = [(key, f"{prompt} {prose(15, key)}") for key in range(1, 1001)]
+    texts = [f"{prose(30, 5000 + number)} {prompt}" for number in range(200)] + [items[7][1]]
+    ids, spellings = zip(*items)
+    index = BenchmarkIndex(list(ids), pa.array(spellings), Containment())
+    tracemalloc.start()
+    try:
+        found = list(index.search(pa.array(texts)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == list(matches(enumerate(texts), items)) == [(200, 8, 1.0)]
+    assert peak < 8 * 2**20
+
+
 def test_text_without_spaces_is_matched_by_character():
     index = BenchmarkIndex([1], pa.array(["东边的山上有七棵松树"]), Containment())
     assert list(index.search(pa.array(["他说：东边的山上，有七棵松树。", "西边"]))) == [(0, 1, 1.0)]
