@@ -7,6 +7,7 @@ ignored.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -19,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from funnelhouse.llm.chat_template import START, ChatTemplate
 from funnelhouse.llm.tasks import SLICE_BYTES, map_partitions, text_or_empty, text_slices
-from funnelhouse.session import as_lookup
+from funnelhouse.session import as_lookup, materialize_as_table
 
 TURNS_PER_PART = 4096
+# How much of a text decides its slice, which keeps the bounds between slices small.
+BOUND_CHARS = 64
 PART_COLUMNS = """
     conv_id long, turns_before long, n_turns long, is_last boolean,
     segments array<struct<text: string, loss: boolean>>, order_errors long, finished boolean
@@ -45,7 +48,7 @@ def format_conversations(
     does not allow, and ``finished`` says whether it stands in a final state after the row's turns.
 
     A conversation of up to ``turns_per_part`` turns is one row. A longer one is spread over tasks
-    by turn number and comes in several rows, which ``turns_before`` orders and ``is_last`` ends.
+    and comes in several rows, which ``turns_before`` orders and ``is_last`` ends.
     """
     sliced = _in_slices(turns, turns_per_part)
     schema = StructType.fromDDL(PART_COLUMNS)
@@ -75,27 +78,33 @@ def format_conversations(
 
 
 def _in_slices(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the ranges of turns in long conversations as ``slice``. It is null in all others."""
+    """Number the ranges of turns in long conversations as ``slice``. It is null in all others.
+
+    The ranges hold about equally many rows, whatever gaps, ties and nulls the turn numbers have.
+    """
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    number = F.col("turn").cast("double")
-    long_ones = as_lookup(
-        rows.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(
-            F.ceil(F.count("*") / turns_per_part).alias("slices"),
-            F.min(number).alias("lowest"),
-            (F.max(number) - F.min(number) + 1).alias("span"),
-        )
-        .where("slices > 1")
-    )
-    numbered = F.floor((number - F.col("lowest")) / F.col("span") * F.col("slices"))
-    return rows.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
-        *rows.columns, F.coalesce(numbered, F.col("slices") + 1).alias("slice")
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = as_lookup(sizes.where(F.col("count") > turns_per_part))
+    unsliced = rows.withColumn("slice", F.lit(None).cast("int"))
+    long_turns = long_ones.agg(F.sum("count")).first()[0]
+    if not long_turns:
+        return unsliced
+
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.substring("text", 1, BOUND_CHARS)]
+    # Stored, so that the turns and the headers of their slices see the same bounds.
+    sliced = materialize_as_table(
+        rows.join(long_ones, is_long, "left_semi")
+        .repartitionByRange(min(math.ceil(long_turns / turns_per_part), tasks), *order)
+        .withColumn("slice", F.spark_partition_id())
     )
+    return unsliced.join(long_ones, is_long, "left_anti").unionByName(sliced)
 
 
 def _slice_headers(sliced: DataFrame) -> DataFrame:
@@ -111,7 +120,7 @@ def _slice_headers(sliced: DataFrame) -> DataFrame:
         .groupBy("conv_id", "slice")
         .agg(
             F.count("*").alias("n_turns"),
-            F.max(F.struct("turn", "role"))["role"].alias("last_role"),
+            F.max(F.struct(F.isnull("turn"), "turn", "role"))["role"].alias("last_role"),
         )
         .select("conv_id", "slice", header.alias("header"), F.lit("").alias("text"))
     )

@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from funnelhouse.llm import chat, queries
 from funnelhouse.llm.chat_template import ChatTemplate
-from funnelhouse.session import materialize_as_table
+from funnelhouse.session import materialize_as_table, temporary_setting
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tally, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -91,5 +92,22 @@ def test_odd_rows_and_a_hot_conversation_in_slices(spark):
     assert tally(digests.drop("formatted_chars")) == tally(expected_digests(rows))
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[*range(599), 2**62], [7] * 600, [*range(100), *[None] * 500]],
+    ids=["outlier", "ties", "nulls"],
+)
+def test_a_hot_conversation_is_spread_however_its_turns_are_numbered(spark, numbers):
+    roles = ["user", "assistant"]
+    rows = [(1, turn, roles[place % 2], f"t{place}") for place, turn in enumerate(numbers)]
+    formatted = chat.format_conversations(frame(spark, rows, TURNS), turns_per_part=20)
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        parts = materialize_as_table(formatted.withColumn("task", F.spark_partition_id()))
+    loads = [load for _, load in parts.groupBy("task").sum("n_turns").collect()]
+    assert max(loads) < 0.6 * len(rows)
+    digests = chat.conversation_digests(parts.drop("task"))
+    assert tally(digests.drop("formatted_chars")) == tally(expected_digests(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert queries.formatted_chat_digests(frame(spark, [], TURNS)).collect() == []
