@@ -5,24 +5,27 @@ up those of its children, and peaks at the node that holds the paragraphs of the
 density on the path from the body to that node is the threshold for further parts of the article.
 
 Density cannot tell a long comment or notice from a paragraph. What the markup itself declares to be
-such is therefore taken out before the page is measured.
+such is therefore taken out before the page is measured, and an undeclared thread of comments counts
+only as much as its average post.
 """
 
 import math
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelhouse.llm.html_tree import INLINE, Node, parse_page
+from funnelhouse.llm.html_threads import is_comment_section, mark_threads
+from funnelhouse.llm.html_tree import HEADINGS, INLINE, PART_TAGS, Node, parse_page
 from funnelhouse.llm.tasks import annotate, text_or_empty
 
-# Containers that are a part of a text and never the whole of it.
-PART_TAGS = frozenset("blockquote ul ol dl figure details table thead tbody tr".split())
 # How much more a density sum counts where the markup points to the article.
 LANDMARK_WEIGHT = 4
 # The share of the highest density sum that an unrelated container needs to count as content.
 SUBSTANTIAL_SHARE = 0.5
+# The shares of linked text beyond which a container is a list of links, or at least no prose.
 MAX_LINK_SHARE = 0.7
+PROSE_LINK_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -70,6 +73,7 @@ def _remove_declared_chrome(body: Node) -> None:
     """Drop hidden nodes and declared chrome, unless it turns out to be a wrapper of the article."""
     nodes = body.subtree()
     _count(nodes)
+    mark_threads(nodes)
 
     def is_wrapper(node: Node) -> bool:
         if node.has_landmark or node.heads_article():
@@ -81,7 +85,8 @@ def _remove_declared_chrome(body: Node) -> None:
     for node in nodes:
         for index, child in enumerate(node.children):
             if isinstance(child, Node):
-                if child.is_hidden or (child.is_chrome and not is_wrapper(child)):
+                is_chrome = child.is_chrome or is_comment_section(child)
+                if child.is_hidden or (is_chrome and not is_wrapper(child)):
                     node.children[index] = "" if child.is_hidden or child.tag in INLINE else " "
 
 
@@ -104,10 +109,13 @@ def measure_densities(body: Node) -> None:
         node.density = composite_density(
             node.chars, node.tags, node.link_chars, node.link_tags, link_share
         )
+        if node.posts and not node.article:
+            node.density_sum, node.densest = _thread_density_sum(node), node
+            continue
         contenders = []
         for child in node.children:
             if isinstance(child, Node):
-                node.density_sum += child.density
+                node.density_sum += 0 if child.is_discussion else child.density
                 contenders += [child.densest] if child.densest else []
             elif not node.in_link:
                 node.density_sum += composite_density(len(child.strip()), 0, 0, 0, link_share)
@@ -118,6 +126,13 @@ def measure_densities(body: Node) -> None:
         node.densest = max(contenders, key=_standing, default=None)
 
 
+def _thread_density_sum(thread: Node) -> float:
+    """The average post, and whatever stands beside the posts."""
+    posts = set(thread.posts)
+    beside = sum(part.density for part in thread.elements() if part not in posts)
+    return fmean(post.density_sum for post in thread.posts) + beside
+
+
 def _has_headline_and_text(node: Node) -> bool:
     """Whether a headline and its paragraphs are the node's own children."""
     return {"h1", "p"} <= {part.tag for part in node.elements()}
@@ -133,7 +148,7 @@ def _content_regions(body: Node) -> set[Node]:
     best = body.densest
     threshold = min(node.density for node in best.lineage())
     core = _whole_of(best)
-    regions = {core, *_siblings_in_article(core)}
+    regions = {core, *_headline_before(core), *_twins_beside(core)}
 
     above, pending = set(core.lineage()), [body]
     may_have_unmarked_parts = not core.article and not core.has_headline
@@ -141,15 +156,20 @@ def _content_regions(body: Node) -> set[Node]:
         node = pending.pop()
         if node is core or node.densest is None or node.density < threshold:
             continue
-        pending += node.elements()
+        pending += [] if node.is_discussion else node.elements()
         found = node.densest
-        is_substantial = found.density_sum >= SUBSTANTIAL_SHARE * best.density_sum
-        belongs = _are_twins(found, best) or (may_have_unmarked_parts and is_substantial)
+        belongs = _are_twins(found, best) or (may_have_unmarked_parts and _rivals(found, best))
         if belongs and found not in above:
             regions.add(found)
     return regions
 
 
+def _rivals(node: Node, best: Node) -> bool:
+    """Whether a container is prose, and enough of it to be a part of the same article."""
+    is_prose = not node.is_discussion and node.link_chars <= PROSE_LINK_SHARE * node.chars
+    return is_prose and node.density_sum >= SUBSTANTIAL_SHARE * best.density_sum
+
+
 def _whole_of(node: Node) -> Node:
     """The article, or else the nearest container, that a list, table or quotation is a part of."""
     if node.article:
@@ -164,18 +184,25 @@ def _are_twins(one: Node, other: Node) -> bool:
     return is_telling and (one.tag, one.classes) == (other.tag, other.classes)
 
 
-def _siblings_in_article(core: Node) -> list[Node]:
-    """The core's twins, however short, and a headline that stands just outside it."""
+def _twins_beside(core: Node) -> list[Node]:
+    """The siblings that are built like the core, however short."""
     if core.parent is None or (core.article and core.has_headline):
         return []
-    siblings = core.parent.elements()
-    found = [sibling for sibling in siblings if _are_twins(sibling, core)]
-    if not core.has_headline:
-        earlier = (
-            node for sibling in siblings[: siblings.index(core)] for node in sibling.subtree()
-        )
-        found += [node for node in earlier if node.tag == "h1" and not node.link_chars][-1:]
-    return found
+    return [sibling for sibling in core.parent.elements() if _are_twins(sibling, core)]
+
+
+def _headline_before(core: Node) -> list[Node]:
+    """The headline, if it stands just outside the core or the boxes that hold nothing else."""
+    outer = core
+    while outer.parent and outer.parent.chars == core.chars:
+        outer = outer.parent
+    if core.has_headline or outer.parent is None:
+        return []
+    siblings = outer.parent.elements()
+    earlier = siblings[: siblings.index(outer)]
+    nested = (node for sibling in earlier for node in sibling.subtree() if node.tag == "h1")
+    lesser = [] if core.heading() else [node for node in earlier if node.tag in HEADINGS]
+    return [node for node in (*lesser, *nested) if not node.link_chars][-1:]
 
 
 def _text_of(body: Node, regions: set[Node]) -> str:

@@ -18,7 +18,10 @@ INLINE = _names(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
     samp small span strike strong sub sup time tt u var wbr"""
 )
-TEXT_BLOCKS = _names("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address summary br hr")
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+TEXT_BLOCKS = HEADINGS | _names("p pre li dt dd caption figcaption address summary br hr")
+# Containers that are a part of a text and never the whole of it.
+PART_TAGS = _names("blockquote ul ol dl figure details table thead tbody tr")
 NOT_PROSE = _names(
     """script style title template noscript iframe object svg canvas audio video button select
     textarea dialog"""
@@ -83,10 +86,31 @@ class Node:
         self.has_headline = self.has_landmark = False
         self.density = self.density_sum = 0.0
         self.densest: Node | None = None
+        self.post_shape: tuple | None = None
+        self.posts: list[Node] = []
+        self.is_discussion = False
 
     def elements(self) -> list["Node"]:
         return [child for child in self.children if isinstance(child, Node)]
 
+    def parts(self) -> list["Node | str"]:
+        """The children that hold any text, once characters have been counted."""
+        return [
+            child
+            for child in self.children
+            if (child.chars if isinstance(child, Node) else child.strip())
+        ]
+
+    def heading(self) -> "Node | None":
+        """The heading that this container opens with."""
+        first = next(iter(self.parts()), None) if self.is_container else None
+        return first if isinstance(first, Node) and first.tag in HEADINGS else None
+
+    def text(self) -> str:
+        """The text of this node and of its direct children."""
+        nested = ([child] if isinstance(child, str) else child.children for child in self.children)
+        return "".join(run for runs in nested for run in runs if isinstance(run, str))
+
     def lineage(self) -> Iterator["Node"]:
         """This node and its ancestors, up to the body."""
         node = self

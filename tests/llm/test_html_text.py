@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from funnelhouse.llm import queries
 from funnelhouse.llm.html_text import composite_density, extract_main_text, main_text
 from tests.llm.corpora import frame, prose, tally, with_clashing_columns
+from tests.llm.page_layouts import random_page
 
 FIRST, SECOND, NOISE = prose(60, 1), prose(45, 2), prose(15, 3)
 PARAGRAPHS = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
@@ -17,6 +18,7 @@ STORY = f"<h1>Title</h1>{PARAGRAPHS}"
 STORY_TEXT = f"Title {FIRST} Short. {SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Other page</a>' * 8 + "</ul>"
 COMMENTS = f"<div><b>reader</b><p>{prose(200, 4)}</p></div>" * 6
+BRIEF_POSTS = f"<div><b>reader</b><p>{prose(50, 5)}</p></div>" * 40
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -26,6 +28,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "long comments": f'<div>{STORY}</div><div id="comments">{COMMENTS}</div>',
     "unnamed comments": f"<article>{STORY}</article><div>{COMMENTS}</div>",
+    "nothing named": f"<div><h2>Title</h2>{PARAGRAPHS}</div><div>{BRIEF_POSTS}</div>",
+    "captioned comments inside": f"<article>{STORY}<div><h3>6 Comments</h3>{COMMENTS}</div>",
+    "lesser headline outside": f"<div><h2>Title</h2><div><div>{PARAGRAPHS}</div></div></div>",
     "chrome inside": f'<article><header><h1>Title</h1></header><div class="adSlot">{NOISE}</div>'
     f"{PARAGRAPHS}{LINKS}<form>{NOISE}</form><article>{NOISE}</article><p hidden>{NOISE}</article>",
     "wrappers": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav>'
@@ -47,6 +52,27 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "naming, share", [("semantic", 1), ("telling", 1), ("opaque", 0.95), ("none", 0.95)]
+)
+def test_random_layouts_give_exactly_the_article(naming, share):
+    pages = [random_page(seed, naming) for seed in range(1000, 1300)]
+    assert sum(main_text(page.html) == page.article for page in pages) >= share * len(pages)
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_glossary_and_a_section_about_comments_stay_in_the_article(box):
+    glossary = "<ul>" + f"<li><b>term</b><p>{NOISE}</p></li>" * 4 + "</ul>"
+    section = f"<section><h2>Comments</h2><p>{NOISE}</p></section>"
+    page = f"<div>{LINKS}</div><{box}>{STORY}{glossary}{section}</{box}>"
+    assert main_text(page) == " ".join([STORY_TEXT, *["term", NOISE] * 4, "Comments", NOISE])
+
+
+def test_a_page_that_is_only_a_thread_keeps_all_its_posts():
+    page = f"<div>{LINKS}</div><div>{BRIEF_POSTS}</div><div>{NOISE}</div>"
+    assert main_text(page) == " ".join(["reader", prose(50, 5)] * 40)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p>a&amp;lt;b &#x41;&#66;&nbsp;\n c<b>d<p>e</b>f <a href=x>g</a><br>h</p><ul><li>i<li>j"
     assert main_text(page) == "a&lt;b AB cd ef g h i j"
