@@ -104,35 +104,29 @@ def measure_densities(body: Node) -> None:
     """Give every node its density, its density sum and the ``densest`` container in its subtree."""
     nodes = body.subtree()
     _count(nodes)
+    mark_threads(nodes)
     link_share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
         node.density = composite_density(
             node.chars, node.tags, node.link_chars, node.link_tags, link_share
         )
-        if node.posts and not node.article:
-            node.density_sum, node.densest = _thread_density_sum(node), node
-            continue
-        contenders = []
+        contenders, posts = [], set(() if node.article else node.posts)
         for child in node.children:
-            if isinstance(child, Node):
+            if isinstance(child, str):
+                if not node.in_link:
+                    node.density_sum += composite_density(len(child.strip()), 0, 0, 0, link_share)
+            elif child not in posts:
                 node.density_sum += 0 if child.is_discussion else child.density
                 contenders += [child.densest] if child.densest else []
-            elif not node.in_link:
-                node.density_sum += composite_density(len(child.strip()), 0, 0, 0, link_share)
         if node.is_container:
             if node.article or node.in_main or _has_headline_and_text(node):
                 node.density_sum *= LANDMARK_WEIGHT
             contenders.append(node)
+        if posts:
+            node.density_sum += fmean(post.density_sum for post in node.posts)
         node.densest = max(contenders, key=_standing, default=None)
 
 
-def _thread_density_sum(thread: Node) -> float:
-    """The average post, and whatever stands beside the posts."""
-    posts = set(thread.posts)
-    beside = sum(part.density for part in thread.elements() if part not in posts)
-    return fmean(post.density_sum for post in thread.posts) + beside
-
-
 def _has_headline_and_text(node: Node) -> bool:
     """Whether a headline and its paragraphs are the node's own children."""
     return {"h1", "p"} <= {part.tag for part in node.elements()}

@@ -31,6 +31,9 @@ LAYOUTS = {
     "nothing named": f"<div><h2>Title</h2>{PARAGRAPHS}</div><div>{BRIEF_POSTS}</div>",
     "captioned comments inside": f"<article>{STORY}<div><h3>6 Comments</h3>{COMMENTS}</div>",
     "lesser headline outside": f"<div><h2>Title</h2><div><div>{PARAGRAPHS}</div></div></div>",
+    "named posts beside": f"<div>{NOISE}</div><div><h2>Title</h2>{PARAGRAPHS}</div>"
+    + COMMENTS.replace("<div>", '<div class="comment">'),
+    "unnamed posts beside": f"<main><div><h2>Title</h2>{PARAGRAPHS}</div>{BRIEF_POSTS}</main>",
     "chrome inside": f'<article><header><h1>Title</h1></header><div class="adSlot">{NOISE}</div>'
     f"{PARAGRAPHS}{LINKS}<form>{NOISE}</form><article>{NOISE}</article><p hidden>{NOISE}</article>",
     "wrappers": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav>'
