@@ -55,7 +55,8 @@ def apply_loads(store: Store, loads: RequestedLoads) -> dict[date, int]:
     run_ids = list(applied.values())
 
     def replace(feed: Feed) -> None:
-        store.raw(feed).replace_days(loads.events(feed, run_ids), applied.keys())
+        events = loads.events(feed, run_ids)
+        store.raw(feed).replace_days(events, applied.keys(), grouped=loads.by_day)
 
     run_together(store.spark, *(partial(replace, feed) for feed in FEEDS))
     entries = loads.runs.where(F.col("run_id").isin(run_ids))

@@ -13,7 +13,7 @@ from funnelhouse.functions.dates import date_key, parse_time
 from funnelhouse.functions.numbers import parse_number
 from funnelhouse.functions.text import text_array
 from funnelhouse.schemas import DOUBLE, FEEDS, TIME, Feed
-from funnelhouse.session import as_lookup, materialize_as_table
+from funnelhouse.session import as_lookup, materialize_packed
 from funnelhouse.sources.landing import Landing
 
 _STRICT_PARSERS = {TIME: parse_time, DOUBLE: parse_number}
@@ -99,12 +99,14 @@ class RequestedLoads:
 
     Only a file that bears exactly the name that its run expects counts as delivered. Its lines are
     parsed once, into a staged table that validation and loading both read. Without ``keep_events``
-    that table holds only what validation needs.
+    that table holds only what validation needs. An accepted file has a single day, so the events
+    lie ``by_day`` if the lines lay by file.
     """
 
     def __init__(self, runs: DataFrame, landing: Landing, keep_events: bool = True):
         expected_name = F.concat("feed", F.lit("_"), date_key("run_date"), F.lit(".csv"))
         self.runs = runs
+        self.by_day = landing.by_file
         self._files = as_lookup(
             read_headers(landing.files)
             .join(runs.select("run_id", "run_date"), "run_id")
@@ -116,7 +118,7 @@ class RequestedLoads:
             .withColumn("reason", F.expr(f"coalesce(problem, {stray})"))
             .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
         )
-        self._lines = materialize_as_table(
+        self._lines = materialize_packed(
             parsed if keep_events else parsed.select("feed", *_REFUSAL)
         )
 

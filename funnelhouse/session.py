@@ -17,6 +17,8 @@ from funnelhouse.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
+# So much compressed Parquet unfolds to a few hundred MB of rows, which a task can sort in memory.
+SMALL_SPLIT_BYTES = 16 * 2**20
 LIBRARY_ARCHIVE = "funnelhouse-tasks.zip"
 
 SETTINGS = {
@@ -101,7 +103,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, **options: str) -> DataFrame:
     """Like :func:`materialize`, for loops that join a result with itself.
 
     A checkpoint keeps the size estimate of its plan. Each self-join squares that number, until
@@ -109,10 +111,19 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_packed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize_as_table`, for a copy of a whole input, which is to take little room.
+
+    Version 2 of Parquet stores rising ids as differences, and the shared start of texts only once.
+    """
+    layout = {"parquet.writer.version": "v2", "parquet.block.size": str(SMALL_SPLIT_BYTES)}
+    return materialize_as_table(rows, compression="zstd", **layout)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to be sent to every executor."""
     size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
@@ -164,6 +175,13 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits of at most :data:`SMALL_SPLIT_BYTES` for the length of a block."""
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", str(SMALL_SPLIT_BYTES)):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable, width: int = 8) -> list:
     """Run independent Spark actions side by side, ``width`` at a time, and return their results."""
     with ThreadPoolExecutor(width) as pool:

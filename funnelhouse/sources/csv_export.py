@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from funnelhouse.functions.dates import date_key, parse_day
 from funnelhouse.schemas import TEXT, Feed, schema_of
+from funnelhouse.session import small_splits
 from funnelhouse.sources.tables import partitioned_writer
 
 # The key under which rows without a valid date are set aside.
@@ -24,10 +25,13 @@ _DIALECT = {
 
 
 def write_daily_csv(events: DataFrame, folder: str, feed: Feed) -> None:
-    """Export events by day, replacing the earlier export of those days and of no others."""
+    """Export events by day, replacing the earlier export of those days and of no others.
+
+    Rebalancing cannot cut up what one task has read of a day, so the splits are kept small.
+    """
     key = F.when(F.isnotnull(parse_day()), date_key("event_date")).otherwise(UNDATED)
     keyed = events.select(*feed.columns, key.alias("date_key"))
-    with partitioned_writer(keyed, "date_key") as writer:
+    with small_splits(events.sparkSession), partitioned_writer(keyed, "date_key") as writer:
         writer.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic")
         writer.mode("overwrite").csv(f"{folder}/{feed.name}")
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.csv_text import ends_inside_quotes, is_whole_record
 from funnelhouse.operators import timeline
 from funnelhouse.schemas import FLAG, LOAD_RUNS, LONG, TEXT, schema_of
-from funnelhouse.session import as_lookup, materialize, scratch_folder
+from funnelhouse.session import as_lookup, materialize, materialize_packed
 from funnelhouse.sources.paths import SharedPath
-from funnelhouse.sources.tables import Table
 
 _SNAPSHOT = schema_of(
     path=TEXT, file_id=LONG, split_start=LONG, line_id=LONG, line_text=TEXT, opens=FLAG
@@ -21,6 +20,7 @@ _SNAPSHOT = schema_of(
 _WITHOUT_CARRIAGE_RETURN = (
     "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 )
+_LINES_PER_MASK = 64
 
 
 @dataclass(frozen=True)
@@ -28,11 +28,12 @@ class Landing:
     """``files`` (file_id, run_id, file_name, header_line); ``lines`` (line_id, file_id, line_text).
 
     Several files of one run may share a name. They are then parts of one delivery, each with a
-    header of its own.
+    header of its own. ``by_file`` says that the lines lie file by file instead of being mixed.
     """
 
     files: DataFrame
     lines: DataFrame
+    by_file: bool = False
 
 
 def read_landing_folder(
@@ -45,12 +46,11 @@ def read_landing_folder(
     a hash of its path. Large files are read in parallel splits.
 
     The lines are copied to the shared folder, so that what gets loaded is what was validated even
-    if a file is redelivered meanwhile. Quoted values may hold line feeds, and only the files that
+    if a file is redelivered meanwhile. Quoted values may hold line feeds, and only the records that
     have such a value are shuffled.
     """
     keys = "[0-9]*" if days is None else "{" + ",".join(str(_run_id(day)) for day in days) + "}"
     paths = _delivery_paths(spark, folder, keys)
-    snapshot = Table(spark, f"{scratch_folder(spark, 'landing')}/lines", _SNAPSHOT)
     if paths:
         texts = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS path",
@@ -59,26 +59,24 @@ def read_landing_folder(
             "monotonically_increasing_id() AS line_id",
             "value AS line_text",
         )
-        snapshot.append(texts.withColumn("opens", ends_inside_quotes(F.col("line_text"))))
-    records = _records(snapshot.read())
+        opens = ends_inside_quotes(F.col("line_text"))
+        snapshot = materialize_packed(texts.withColumn("opens", opens))
+    else:
+        snapshot = spark.createDataFrame([], _SNAPSHOT)
+    records = _records(_numbered(snapshot))
     records = records.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
 
     flat_path = F.regexp_replace("path", r"/date_key=([0-9]{8})/[^/]*\z", "_$1.csv")
     files = as_lookup(
-        records.where("split_start = 0")
-        .groupBy("file_id")
-        .agg(F.expr("min(struct(line_id, line_text, path)) AS first"))
-        .select("file_id", "first.*")
-        .select(
+        records.where("split_start = 0 AND number = 0").select(
             "file_id",
             F.regexp_extract(flat_path, r"([0-9]{8})\.csv\z", 1).try_cast(LONG).alias("run_id"),
             F.substring_index(flat_path, "/", -1).alias("file_name"),
             F.col("line_text").alias("header_line"),
-            "line_id",
         )
     )
-    lines = records.join(files, "line_id", "left_anti").select("line_id", "file_id", "line_text")
-    return Landing(files.drop("line_id"), lines)
+    lines = records.where("number > 0").select("line_id", "file_id", "line_text")
+    return Landing(files, lines, by_file=True)
 
 
 def delivered_days(spark: SparkSession, folder: str) -> set[date]:
@@ -108,6 +106,18 @@ def _run_id(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's ``number`` in its file, from 0. Within a split the ids have no gaps."""
+    split = ["file_id", "split_start"]
+    lines_so_far = "sum(size) OVER (PARTITION BY file_id ORDER BY split_start)"
+    shifts = as_lookup(
+        lines.groupBy(split)
+        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"))
+        .selectExpr(*split, f"{lines_so_far} - size - first_id AS shift")
+    )
+    return lines.join(shifts, split).selectExpr(*lines.columns, "line_id + shift AS number")
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, however many there are.
 
@@ -117,25 +127,52 @@ def _records(lines: DataFrame) -> DataFrame:
     opening_files = as_lookup(lines.where("opens").select("file_id").distinct())
     if opening_files.isEmpty():
         return lines
-    marked = _with_record_starts(lines.join(opening_files, "file_id", "left_semi"))
-    closed = as_lookup(marked.where("inside AND closes").select("start"))
+    candidates = lines.join(opening_files, "file_id", "left_semi")
+    members = materialize(
+        _with_record_starts(candidates.where(F.col("line_text").contains('"')))
+        .where("inside AND closes")
+        .selectExpr("file_id", "start", "explode(sequence(start, at)) AS number")
+    )
+    marked = _with_membership(candidates, members)
     joined = (
-        marked.join(closed, "start", "left_semi")
+        marked.where("member")
+        .join(members, ["file_id", "number"])
         .groupBy("path", "file_id", "start")
         .agg(F.expr("sort_array(collect_list(struct(split_start, line_id, line_text))) AS pieces"))
-        .selectExpr("path", "file_id", "start.*", "array_join(pieces.line_text, chr(10)) line_text")
+        .selectExpr(
+            "path",
+            "file_id",
+            "start AS number",
+            "pieces[0].split_start AS split_start",
+            "pieces[0].line_id AS line_id",
+            "array_join(pieces.line_text, chr(10)) AS line_text",
+        )
+        .hint("rebalance", "file_id")
     )
-    single = marked.join(closed, "start", "left_anti").select(joined.columns)
+    single = marked.where("NOT member").select(joined.columns)
     plain = lines.join(opening_files, "file_id", "left_anti").select(joined.columns)
     return materialize(joined).union(single).union(plain)
 
 
+def _with_membership(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Add whether a line is a ``member``. As bit masks, millions of them still fit a broadcast."""
+    block = F.expr(f"number div {_LINES_PER_MASK}")
+    bit = f"shiftleft(1L, int(number % {_LINES_PER_MASK}))"
+    masks = members.groupBy("file_id", block.alias("block")).agg(F.expr(f"bit_or({bit}) AS mask"))
+    return (
+        lines.withColumn("block", block)
+        .join(as_lookup(masks), ["file_id", "block"], "left")
+        .selectExpr(*lines.columns, f"(coalesce(mask, 0) & {bit}) <> 0 AS member")
+    )
+
+
 def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add whether a line begins ``inside`` quotes, and the position of its record's ``start``.
+    """For the line ``at`` each number: whether it begins ``inside`` quotes, its record's ``start``.
 
     A line either fixes whether the next one begins inside quotes, or keeps or flips the state that
     it met. The state is thus the last fixed one, flipped as often as lines have done so since, and
-    all splits of a file can work that out side by side.
+    all splits of a file can work that out side by side. A line without a quote keeps the state, so
+    ``lines`` may leave it out. The texts are dropped ahead of the first shuffle.
     """
 
     def sweep(rows: DataFrame, before: bool = False, **folds: timeline.Fold) -> DataFrame:
@@ -146,15 +183,17 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     lines = lines.withColumns(
         {"closes": is_whole_record(resumed), "continues": ends_inside_quotes(resumed)}
     ).selectExpr(
-        "*",
+        "file_id",
         f"split_start AS {timeline.SLICE}",
-        "line_id AS at",
-        "struct(split_start, line_id) AS position",
+        "number AS at",
+        "opens",
+        "closes",
+        "continues",
         "opens = (continues OR opens AND NOT closes) AS fixes",
     )
     lines = sweep(lines, flips=timeline.sum_so_far(F.expr("int(opens AND closes)")))
-    fixed = F.expr("if(fixes, struct(position, flips + int(opens) AS state), NULL)")
+    fixed = F.expr("if(fixes, struct(at, flips + int(opens) AS state), NULL)")
     lines = sweep(lines, before=True, fixed=timeline.max_so_far(fixed))
     inside = F.expr("(flips - int(opens AND closes) + coalesce(fixed.state, 0)) % 2 = 1")
-    start = F.expr("if(inside AND (continues OR closes), NULL, position)")
+    start = F.expr("if(inside AND (continues OR closes), NULL, at)")
     return sweep(lines.withColumn("inside", inside), start=timeline.max_so_far(start))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from funnelhouse.functions.columns import ColumnOrName, conform
 from funnelhouse.functions.dates import storage_day
 from funnelhouse.schemas import DATE
-from funnelhouse.session import temporary_setting
+from funnelhouse.session import small_splits, temporary_setting
 from funnelhouse.sources.paths import SharedPath
 
 # None stands for the rows that have no valid day.
@@ -37,12 +37,21 @@ def among_days(day: Column, days: Days) -> Column:
 
 
 @contextmanager
-def partitioned_writer(rows: DataFrame, column: str) -> Iterator[DataFrameWriter]:
+def partitioned_writer(
+    rows: DataFrame, column: str, grouped: bool = False
+) -> Iterator[DataFrameWriter]:
     """A writer that makes one folder per value of ``column``, with evenly sized files.
 
     Rebalancing splits a large value over many tasks. Without the lower size floor, Spark would
     hand all the folders of a small table to one task, which then creates them one by one.
+
+    Rows from a table in which they lie ``grouped`` by that value need no shuffle. They are read in
+    small splits, because the writer sorts all that a task holds.
     """
+    if grouped:
+        with small_splits(rows.sparkSession):
+            yield rows.write.partitionBy(column)
+        return
     size_floor = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with temporary_setting(rows.sparkSession, size_floor, "1k"):
         yield rows.hint("rebalance", column).write.partitionBy(column)
@@ -147,10 +156,13 @@ class DayTable(Table):
         self.replace_days(rows, self.days())
         self.mark_complete()
 
-    def replace_days(self, rows: DataFrame, days: Days = ()) -> None:
-        """Replace every day that occurs in ``rows``, and empty those of ``days`` that do not."""
+    def replace_days(self, rows: DataFrame, days: Days = (), grouped: bool = False) -> None:
+        """Replace every day that occurs in ``rows``, and empty those of ``days`` that do not.
+
+        Rows that already lie ``grouped`` by day are written without a shuffle.
+        """
         old_files = {day: self._folder_of(day).any_child() for day in self.days() if day in days}
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", grouped, partitionOverwriteMode="dynamic")
         for day, old_file in old_files.items():
             # A dynamic overwrite passes over a day without new rows, so its old files survive.
             if old_file is not None and old_file.exists():
@@ -167,7 +179,7 @@ class DayTable(Table):
     def _folder_of(self, day: date | None) -> SharedPath:
         return self.folder / f"{self.partition}={day or _NO_DAY_FOLDER}"
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, grouped: bool = False, **options: str) -> None:
         placed = conform(rows, self.schema).withColumn(self.partition, self.day)
-        with partitioned_writer(placed, self.partition) as writer:
+        with partitioned_writer(placed, self.partition, grouped) as writer:
             writer.mode(mode).options(**options).parquet(self.path)

@@ -4,15 +4,18 @@ import random
 import re
 from datetime import date
 
+import pyarrow.parquet
 import pytest
 
+from funnelhouse import session
 from funnelhouse.jobs.restoring import restore_store
+from funnelhouse.operators import timeline
 from funnelhouse.operators.deliveries import RequestedLoads, read_feed
 from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.session import temporary_setting
 from funnelhouse.sources.csv_export import UNDATED, read_daily_csv, write_daily_csv
 from funnelhouse.sources.landing import read_landing_folder, runs_for_days
-from tests.support import ad, ads_of, assert_same_rows, at, payment
+from tests.support import ad, ads_of, arrow_table, assert_same_rows, at, executed_plans, payment
 
 AWKWARD_TEXTS = [
     *("a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', " padded ", " ", "\t", "#hash"),
@@ -44,6 +47,17 @@ def test_an_export_replaces_its_days_and_sets_undated_rows_aside(spark, tmp_path
     assert header == ",".join(ADS.columns) and line.startswith("2026-2-1,")
 
 
+def test_a_large_day_in_one_file_is_exported_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_SPLIT_BYTES", 10_000)
+    rows = [ad(user_id=str(number)) for number in range(2000)]
+    source = str(tmp_path / "day.parquet")
+    pyarrow.parquet.write_table(arrow_table(rows, ADS.schema), source, row_group_size=100)
+    with temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"):
+        write_daily_csv(spark.read.parquet(source), tmp_path, ADS)
+    assert len(list(tmp_path.glob("ad_events/*/*.csv"))) > 1
+    assert_same_rows(read_daily_csv(spark, tmp_path, ADS).drop("date_key"), rows)
+
+
 def test_an_export_can_be_loaded_even_when_records_straddle_splits(spark, tmp_path):
     rows = AWKWARD_ADS[:-1] * 5
     write_daily_csv(ads_of(spark, rows), tmp_path, ADS)
@@ -82,6 +96,36 @@ def test_stray_quotes_gather_nothing_that_is_not_a_sound_record(spark, tmp_path)
     assert_same_rows(records, [(text,) for text in records_by_a_plain_loop(noisy) + unclosed])
 
 
+def test_record_bounds_are_found_from_the_quoted_lines_alone(spark, tmp_path, monkeypatch):
+    swept, running = [], timeline.running
+
+    def record_and_run(rows, *arguments, **options):
+        swept.append((rows.count(), "line_text" in rows.columns))
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(timeline, "running", record_and_run)
+    records = [*["a,b"] * 500, 'a,"one\ntwo\nthree"', *["c,d"] * 500]
+    (tmp_path / "ad_events_20260216.csv").write_text("\n".join(["header", *records]))
+    lines = read_landing_folder(spark, tmp_path).lines.orderBy("line_id")
+    assert [line.line_text for line in lines.collect()] == records
+    assert set(swept) == {(2, False)}
+
+
+@pytest.mark.parametrize("allowed_bytes", [session.MAX_BROADCAST_BYTES, 0])
+def test_records_of_many_lengths_are_joined_with_or_without_a_broadcast(
+    spark, tmp_path, monkeypatch, allowed_bytes
+):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", allowed_bytes)
+    header = '"two\nlines",name'
+    records = [text for size in range(70) for text in ('"' + "x\n" * size + '"', f"plain,{size}")]
+    (tmp_path / "ad_events_20260216.csv").write_text("\n".join([header, *records]))
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+            landing = read_landing_folder(spark, tmp_path)
+        assert_same_rows(landing.files.select("header_line"), [(header,)])
+        assert_same_rows(landing.lines.select("line_text"), [(text,) for text in records])
+
+
 @pytest.fixture
 def folder(tmp_path):
     files = {
@@ -131,3 +175,11 @@ def test_a_restore_finds_its_dates_and_can_be_repeated(store, folder):
     for _ in range(2):
         assert_same_rows(restore_store(store, folder), expected)
     assert_same_rows(store.raw(PAYMENTS).read(), [payment()] * 30)
+
+
+def test_a_restore_neither_sorts_its_lines_nor_shuffles_its_events(store, folder):
+    with executed_plans() as plans:
+        restore_store(store, folder)
+    assert not re.search("SortAggregate.*line_text", "\n".join(plans))
+    raw_writes = [plan for plan in plans if "AS day#" in plan]
+    assert len(raw_writes) == 2 and not any("Exchange" in plan for plan in raw_writes)
