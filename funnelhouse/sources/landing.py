@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.csv_text import ends_inside_quotes, is_whole_record
 from funnelhouse.operators import timeline
 from funnelhouse.schemas import FLAG, LOAD_RUNS, LONG, TEXT, schema_of
-from funnelhouse.session import as_lookup, materialize, materialize_packed
+from funnelhouse.session import as_lookup, fits_broadcast, materialize, materialize_packed
 from funnelhouse.sources.paths import SharedPath
 
 _SNAPSHOT = schema_of(
@@ -20,6 +20,7 @@ _SNAPSHOT = schema_of(
 _WITHOUT_CARRIAGE_RETURN = (
     "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 )
+_SPLIT = ["file_id", "split_start"]
 _LINES_PER_MASK = 64
 
 
@@ -63,20 +64,22 @@ def read_landing_folder(
         snapshot = materialize_packed(texts.withColumn("opens", opens))
     else:
         snapshot = spark.createDataFrame([], _SNAPSHOT)
-    records = _records(_numbered(snapshot))
-    records = records.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
+    splits = _splits(snapshot)
+    headers, lines = (
+        records.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
+        for records in _records(_numbered(snapshot, splits), splits)
+    )
 
     flat_path = F.regexp_replace("path", r"/date_key=([0-9]{8})/[^/]*\z", "_$1.csv")
     files = as_lookup(
-        records.where("split_start = 0 AND number = 0").select(
+        headers.where("split_start = 0").select(
             "file_id",
             F.regexp_extract(flat_path, r"([0-9]{8})\.csv\z", 1).try_cast(LONG).alias("run_id"),
             F.substring_index(flat_path, "/", -1).alias("file_name"),
             F.col("line_text").alias("header_line"),
         )
     )
-    lines = records.where("number > 0").select("line_id", "file_id", "line_text")
-    return Landing(files, lines, by_file=True)
+    return Landing(files, lines.select("line_id", "file_id", "line_text"), by_file=True)
 
 
 def delivered_days(spark: SparkSession, folder: str) -> set[date]:
@@ -106,38 +109,51 @@ def _run_id(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split, the ``shift`` from line ids to line numbers and if its ``file_opens`` a quote."""
+    so_far = "PARTITION BY file_id ORDER BY split_start"
+    whole_file = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return as_lookup(
+        lines.groupBy(_SPLIT)
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(line_id) AS first_id"),
+            F.expr("any(opens) AS opens"),
+        )
+        .selectExpr(
+            *_SPLIT,
+            f"sum(size) OVER ({so_far}) - size - first_id AS shift",
+            f"any(opens) OVER ({whole_file}) AS file_opens",
+        )
+    )
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Add each line's ``number`` in its file, from 0. Within a split the ids have no gaps."""
-    split = ["file_id", "split_start"]
-    lines_so_far = "sum(size) OVER (PARTITION BY file_id ORDER BY split_start)"
-    shifts = as_lookup(
-        lines.groupBy(split)
-        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"))
-        .selectExpr(*split, f"{lines_so_far} - size - first_id AS shift")
+    return lines.join(splits, _SPLIT).selectExpr(
+        *lines.columns, "file_opens", "line_id + shift AS number"
     )
-    return lines.join(shifts, split).selectExpr(*lines.columns, "line_id + shift AS number")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, however many there are.
+def _records(lines: DataFrame, splits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first record of each file and all the later ones, however many lines each has.
 
     Only a quote at the start of a field opens one. Lines are gathered only if a later line closes
     the record soundly, so what follows a stray quote stays apart and is judged line by line.
     """
-    opening_files = as_lookup(lines.where("opens").select("file_id").distinct())
-    if opening_files.isEmpty():
-        return lines
-    candidates = lines.join(opening_files, "file_id", "left_semi")
+    if splits.where("file_opens").isEmpty():
+        return lines.where("number = 0"), lines.where("number > 0")
     members = materialize(
-        _with_record_starts(candidates.where(F.col("line_text").contains('"')))
+        _with_record_starts(lines.where(F.col("file_opens") & F.col("line_text").contains('"')))
         .where("inside AND closes")
         .selectExpr("file_id", "start", "explode(sequence(start, at)) AS number")
     )
-    marked = _with_membership(candidates, members)
-    joined = (
-        marked.where("member")
-        .join(members, ["file_id", "number"])
-        .groupBy("path", "file_id", "start")
+    marked = _with_membership(lines, members)
+    # First lines are gathered too, so that the headers need no scan of their own.
+    gathered = materialize(
+        marked.where("member OR number = 0")
+        .join(members, ["file_id", "number"], "left")
+        .groupBy("path", "file_id", F.coalesce("start", "number").alias("start"))
         .agg(F.expr("sort_array(collect_list(struct(split_start, line_id, line_text))) AS pieces"))
         .selectExpr(
             "path",
@@ -149,22 +165,31 @@ def _records(lines: DataFrame) -> DataFrame:
         )
         .hint("rebalance", "file_id")
     )
-    single = marked.where("NOT member").select(joined.columns)
-    plain = lines.join(opening_files, "file_id", "left_anti").select(joined.columns)
-    return materialize(joined).union(single).union(plain)
+    single = marked.where("NOT member").select(gathered.columns)
+    return gathered.where("number = 0"), gathered.union(single).where("number > 0")
 
 
 def _with_membership(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Add whether a line is a ``member``. As bit masks, millions of them still fit a broadcast."""
     block = F.expr(f"number div {_LINES_PER_MASK}")
     bit = f"shiftleft(1L, int(number % {_LINES_PER_MASK}))"
-    masks = members.groupBy("file_id", block.alias("block")).agg(F.expr(f"bit_or({bit}) AS mask"))
-    return (
-        lines.withColumn("block", block)
-        .join(as_lookup(masks), ["file_id", "block"], "left")
-        .selectExpr(*lines.columns, f"(coalesce(mask, 0) & {bit}) <> 0 AS member")
+    masks = materialize(
+        members.groupBy("file_id", block.alias("block")).agg(F.expr(f"bit_or({bit}) AS mask"))
     )
 
+    def mark(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("block", block)
+            .join(lookup, ["file_id", "block"], "left")
+            .selectExpr(*lines.columns, f"(coalesce(mask, 0) & {bit}) <> 0 AS member")
+        )
+
+    if fits_broadcast(masks):
+        return mark(lines, F.broadcast(masks))
+    # This join shuffles its lines, so the files that can have no member go around it.
+    plain = lines.where("NOT file_opens").withColumn("member", F.lit(False))
+    return mark(lines.where("file_opens"), masks).union(plain)
+
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """For the line ``at`` each number: whether it begins ``inside`` quotes, its record's ``start``.
@@ -176,7 +201,8 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     """
 
     def sweep(rows: DataFrame, before: bool = False, **folds: timeline.Fold) -> DataFrame:
-        return materialize(timeline.running(rows, ["file_id"], folds, before=before))
+        # A sweep reads its rows twice: within each split, and for what the splits carry over.
+        return timeline.running(materialize(rows), ["file_id"], folds, before=before)
 
     # How the line reads from inside quotes. If that breaks the record, it starts a new one.
     resumed = F.concat(F.lit('"'), F.expr(_WITHOUT_CARRIAGE_RETURN))

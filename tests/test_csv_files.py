@@ -15,7 +15,18 @@ from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.session import temporary_setting
 from funnelhouse.sources.csv_export import UNDATED, read_daily_csv, write_daily_csv
 from funnelhouse.sources.landing import read_landing_folder, runs_for_days
-from tests.support import ad, ads_of, arrow_table, assert_same_rows, at, executed_plans, payment
+from tests.support import (
+    ad,
+    ads_of,
+    arrow_table,
+    assert_same_rows,
+    at,
+    executed_plans,
+    payment,
+    payments_of,
+    plan_of,
+    scans_of,
+)
 
 AWKWARD_TEXTS = [
     *("a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', " padded ", " ", "\t", "#hash"),
@@ -126,6 +137,29 @@ def test_records_of_many_lengths_are_joined_with_or_without_a_broadcast(
         assert_same_rows(landing.lines.select("line_text"), [(text,) for text in records])
 
 
+@pytest.mark.parametrize("allowed_bytes", [session.MAX_BROADCAST_BYTES, 0])
+def test_files_with_and_without_open_quotes_keep_their_headers_and_records(
+    spark, tmp_path, monkeypatch, allowed_bytes
+):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", allowed_bytes)
+    files = {
+        20260216: ["spanning", '"a\n\nb"', "", '"a\n\nb"', "c"],
+        20260217: ["plain", '"a,b"', "", "c", "c"],
+        20260218: ['"never closed', "c"],
+        20260219: ["", "c"],
+        20260220: ["header alone"],
+        20260221: [],
+    }
+    for key, records in files.items():
+        (tmp_path / f"ad_events_{key}.csv").write_text("".join(f"{text}\r\n" for text in records))
+    landing = read_landing_folder(spark, tmp_path)
+    headers = [(key, records[0]) for key, records in files.items() if records]
+    assert_same_rows(landing.files.select("run_id", "header_line"), headers)
+    lines = landing.lines.join(landing.files, "file_id").select("run_id", "line_text")
+    assert_same_rows(lines, [(key, text) for key, records in files.items() for text in records[1:]])
+    assert ("NOT file_opens" in plan_of(landing.lines)) == (allowed_bytes == 0)
+
+
 @pytest.fixture
 def folder(tmp_path):
     files = {
@@ -183,3 +217,20 @@ def test_a_restore_neither_sorts_its_lines_nor_shuffles_its_events(store, folder
     assert not re.search("SortAggregate.*line_text", "\n".join(plans))
     raw_writes = [plan for plan in plans if "AS day#" in plan]
     assert len(raw_writes) == 2 and not any("Exchange" in plan for plan in raw_writes)
+
+
+def test_a_restore_keeps_odd_rows_and_repeats_no_scan(spark, store, tmp_path):
+    ads = [ad(ad_id="a\r\n\nb"), ad(None, None, campaign_id=None, ad_id=None, cost=None)] * 2
+    payments = [payment("failed", order_id=None, fail_reason="no\nfunds"), payment(), payment()]
+    folder = tmp_path / "export"
+    write_daily_csv(ads_of(spark, [*ads, ad(user_id=""), ad(event_date=None)]), folder, ADS)
+    write_daily_csv(payments_of(spark, payments), folder, PAYMENTS)
+    with executed_plans() as plans:
+        totals = restore_store(store, folder).collect()
+    assert_same_rows(totals, [(date(2026, 2, 16), "loaded", 5, 3, 2, 3, 23, 0.0, 20.0)])
+    assert_same_rows(store.raw(ADS).read(), [*ads, ad(user_id=None)])
+    assert_same_rows(store.raw(PAYMENTS).read(), payments)
+    # The copied lines are numbered, searched for quotes, gathered and parsed.
+    assert scans_of(plans, "split_start") == 4
+    # The parsed lines are quarantined and counted.
+    assert scans_of(plans, "run_id", ",reason") == 2
