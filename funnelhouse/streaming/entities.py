@@ -88,12 +88,16 @@ class OrderStatus(StreamJob):
 
     Spark's state store tells new attempts from redelivered ones and holds each order's figures, so
     a batch looks up its own orders and never reads the stored table.
+
+    Spark does not rebalance the output of a stateful batch, so each state partition writes a file
+    into every folder it touches. To keep those few, an order is stored under the first day of the
+    month in which it began.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        path = f"{self.root}/orders"
-        self.orders = ChangeTable(spark, path, ORDERS, ["order_id"], day_of("first_ts"))
+        path, month = f"{self.root}/orders", F.trunc("first_ts", "month")
+        self.orders = ChangeTable(spark, path, ORDERS, ["order_id"], day_of(month))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         attempts = payments.select("order_id", "event_ts", "status").dropna().dropDuplicates()

@@ -15,6 +15,7 @@ from funnelhouse.schemas import ADS, PAYMENTS
 from funnelhouse.session import temporary_setting
 from funnelhouse.sources.inputs import INPUT_SCHEMAS
 from funnelhouse.sources.streams import stream_folder
+from funnelhouse.sources.tables import day_of
 from funnelhouse.streaming import aggregates, changes, entities, ingest
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -110,6 +111,44 @@ def test_orders_survive_a_stop_inside_a_batch(spark, tmp_path, monkeypatch, tabl
     assert_same_rows(job.catch_up(inbox.stream), expected)
 
 
+def test_the_orders_of_a_month_take_one_file_per_state_partition(spark, tmp_path):
+    rows = [payment("success", at(days=-(n % 15)), order_id=f"O{n}") for n in range(300)]
+    job = entities.OrderStatus(spark, tmp_path / "job")
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        orders = job.catch_up(Inbox(spark, tmp_path, PAYMENTS.name).deliver(rows).stream)
+    assert orders.count() == 300
+    assert len(orders.inputFiles()) == 2
+
+
+def test_orders_skip_incomplete_and_repeated_attempts_and_keep_odd_ones(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, PAYMENTS.name)
+    job = entities.OrderStatus(spark, tmp_path / "job")
+    incomplete = [payment(order_id=None), payment(None), payment("failed", None)]
+    assert job.catch_up(inbox.deliver(incomplete).stream).isEmpty()
+    odd = [payment("", datetime.max, order_id=""), payment("success", datetime.min), payment()]
+    expected = [
+        ("", 1, 0, datetime.max, datetime.max, "", None, False),
+        ("O1", 2, 0, datetime.min, at(), "success", datetime.min, True),
+    ]
+    assert_same_rows(job.catch_up(inbox.deliver(odd * 2).stream), expected)
+
+
+def test_orders_that_were_stored_by_day_can_be_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACTION_INTERVAL", 1)
+    first_of_month = at(days=-15)
+    inbox = Inbox(spark, tmp_path, PAYMENTS.name)
+    inbox.deliver([payment("failed"), payment("failed", first_of_month, order_id="O2")])
+    with mock.patch.object(entities, "day_of", return_value=day_of("first_ts")):
+        entities.OrderStatus(spark, tmp_path / "job").catch_up(inbox.stream)
+    assert (tmp_path / "job/orders/day=2026-02-16").exists()
+    inbox.deliver([payment("success", at(days=1))]).deliver([payment("failed", at(days=-30))])
+    expected = [
+        ("O1", 3, 2, at(days=-30), at(days=1), "success", at(days=1), False),
+        ("O2", 1, 1, first_of_month, first_of_month, "failed", None, False),
+    ]
+    assert_same_rows(entities.OrderStatus(spark, tmp_path / "job").catch_up(inbox.stream), expected)
+
+
 @pytest.mark.parametrize(
     "name, table, most_written",
     [
