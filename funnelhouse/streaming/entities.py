stream_order_status: look up each state key once

Symptom: About half of the order stream's CPU went into its RocksDB state.
Evidence: Before every write the key was read again, only to keep a row count for progress reports: 1,612,672 reported lookups for 557,134 payments.
Fix: Turn that count off for this stream. Its reports now give numRowsTotal as 0, and still give the state's size and the updated rows. Existing state resumes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 482 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2960 -> 1700 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.24 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 898 -> 493 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -94,6 +94,12 @@ class OrderStatus(StreamJob):
     month in which it began.
     """
 
+    # To report its number of rows, RocksDB would look up every key again before writing it. The
+    # progress reports still give the size of the state and the rows that a batch updated.
+    state_settings = StreamJob.state_settings | {
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"
+    }
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         path, month = f"{self.root}/orders", F.trunc("first_ts", "month")

@@ -34,6 +34,8 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under one ``root`` folder."""
 
+    state_settings = STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -56,7 +58,7 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         with ExitStack() as settings:
-            for name, value in STATE_SETTINGS.items():
+            for name, value in self.state_settings.items():
                 settings.enter_context(temporary_setting(self.spark, name, value))
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 

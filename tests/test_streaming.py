@@ -17,6 +17,7 @@ from funnelhouse.sources.inputs import INPUT_SCHEMAS
 from funnelhouse.sources.streams import stream_folder
 from funnelhouse.sources.tables import day_of
 from funnelhouse.streaming import aggregates, changes, entities, ingest
+from funnelhouse.streaming.job import STATE_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import (
     ad,
@@ -120,6 +121,16 @@ def test_the_orders_of_a_month_take_one_file_per_state_partition(spark, tmp_path
     assert len(orders.inputFiles()) == 2
 
 
+def test_a_batch_looks_up_no_attempt_or_order_twice(spark, tmp_path):
+    rows = [payment(kind, order_id=f"O{n}") for n in range(50) for kind in ("failed", "success")]
+    stream = Inbox(spark, tmp_path, PAYMENTS.name).deliver(rows).stream
+    query = entities.OrderStatus(spark, tmp_path / "job").start(stream, availableNow=True)
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert sorted(state.numRowsUpdated for state in states) == [50, 100]
+    assert all(state.customMetrics["rocksdbGetCount"] <= state.numRowsUpdated for state in states)
+
+
 def test_orders_skip_incomplete_and_repeated_attempts_and_keep_odd_ones(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PAYMENTS.name)
     job = entities.OrderStatus(spark, tmp_path / "job")
@@ -133,13 +144,15 @@ def test_orders_skip_incomplete_and_repeated_attempts_and_keep_odd_ones(spark, t
     assert_same_rows(job.catch_up(inbox.deliver(odd * 2).stream), expected)
 
 
-def test_orders_that_were_stored_by_day_can_be_resumed(spark, tmp_path, monkeypatch):
+def test_orders_that_were_counted_and_stored_by_day_can_be_resumed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "COMPACTION_INTERVAL", 1)
     first_of_month = at(days=-15)
     inbox = Inbox(spark, tmp_path, PAYMENTS.name)
     inbox.deliver([payment("failed"), payment("failed", first_of_month, order_id="O2")])
     with mock.patch.object(entities, "day_of", return_value=day_of("first_ts")):
-        entities.OrderStatus(spark, tmp_path / "job").catch_up(inbox.stream)
+        earlier = entities.OrderStatus(spark, tmp_path / "job")
+    earlier.state_settings = STATE_SETTINGS
+    earlier.catch_up(inbox.stream)
     assert (tmp_path / "job/orders/day=2026-02-16").exists()
     inbox.deliver([payment("success", at(days=1))]).deliver([payment("failed", at(days=-30))])
     expected = [
